@@ -1,0 +1,24 @@
+"""Definitions that several reports share."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reelkeep.catalog.reading import Catalog
+
+
+def real_ratings(catalog: Catalog) -> DataFrame:
+    """The ratings that are not defaults: both the score and the votes are above zero."""
+    return catalog.read("ratings").where((F.col("averagerating") > 0) & (F.col("numvotes") > 0))
+
+
+def mean_rating() -> Column:
+    """The plain mean rating. The sum is exact, so the order of the rows cannot change it."""
+    return F.try_divide(F.sum("averagerating").cast("double"), F.count("averagerating"))
+
+
+def genre_lists(catalog: Catalog) -> DataFrame:
+    """Each title that has genres, with them sorted and joined by commas as ``genres``."""
+    genres = F.array_join(F.sort_array(F.collect_list("genre")), ",")
+    return catalog.keys("basics_genres").groupBy("tconst").agg(genres.alias("genres"))
