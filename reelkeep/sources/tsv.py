@@ -92,7 +92,7 @@ def _files_by_header(spark: SparkSession, path: str, feed: FeedSpec) -> dict[str
     for file, line in run_together(spark, Files(spark).first_line, files).items():
         if line is None:
             continue
-        header = line.removeprefix("﻿")
+        header = line.removeprefix("\ufeff")
         present = {*_header_names(header), *feed.optional}
         if lacking := [name for name in feed.header if name not in present]:
             raise FeedHeaderError(f"the header of {file} lacks {', '.join(lacking)}")
