@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkeep.backups.log import with_log_id
-from reelkeep.functions.json import as_array, as_object, as_string, member, parse_json
+from reelkeep.functions.json import as_string, member, object_shape, parse_json
 from reelkeep.functions.numbers import size_bytes
 from reelkeep.functions.text import ascii_lower, failed_checks
 from reelkeep.functions.times import from_epoch, parse_time
@@ -14,6 +14,7 @@ from reelkeep.operators.frames import any_of, compute_once
 
 FULL, DIFFERENTIAL, INCREMENTAL = BACKUP_TYPES = ("full", "diff", "incr")
 
+_MANIFEST_SHAPE = "struct<backup:array<struct<backup:array<variant>>>>"
 # Where a manifest entry holds each of its texts.
 _TEXT_PATHS = {
     "label": "$.label",
@@ -48,10 +49,8 @@ def good_runs(runs: DataFrame) -> DataFrame:
     return runs.where(is_good_run()).withColumn("backup_type", ascii_lower("backup_type"))
 
 
-def _own_entry(document: Column) -> Column:
+def _own_entry(lists: Column) -> Column:
     """The last entry of the first list if that has any, otherwise the last entry of all."""
-    groups = F.coalesce(as_array(document, "$.backup"), as_array(document, "$[0].backup"))
-    lists = F.transform(groups, lambda group: as_array(group, "$.backup"))
     last = F.lit(-1)
     return F.coalesce(
         F.try_element_at(F.get(lists, 0), last),
@@ -76,12 +75,13 @@ def read_manifests(runs: DataFrame) -> DataFrame:
     A member that is absent or of the wrong JSON type gives null. Nothing is shuffled.
     """
     entry, texts = F.col("_entry"), F.col("_texts")
-    parsed = compute_once(runs, "_document", parse_json("manifest"))
-    parsed = compute_once(parsed, "_entry", _own_entry(F.col("_document")))
+    document = parse_json("manifest", _MANIFEST_SHAPE, roots=("", "[0]"))
+    parsed = compute_once(runs, "_lists", document["backup"]["backup"])
+    parsed = compute_once(parsed, "_entry", _own_entry(F.col("_lists")))
     found = [as_string(member(entry, path)).alias(name) for name, path in _TEXT_PATHS.items()]
     return compute_once(parsed, "_texts", F.struct(*found)).select(
         *runs.columns,
-        as_object(entry, ["label"]).isNotNull().alias("has_entry"),
+        entry.try_cast(object_shape(["label"])).isNotNull().alias("has_entry"),
         *[texts[name].alias(name) for name in ("label", "wal_start", "wal_stop")],
         _stop_time(texts["stop"], member(entry, _EPOCH_PATH)).alias("logged_at"),
         size_bytes(texts["repo_size"]).alias("repo_size_bytes"),

@@ -90,17 +90,17 @@ class Loader:
         """
         spark, label = self.namespace.spark, label or new_label()
         wanted = set(tables_of(feeds) if tables is None else tables)
-        self.namespace.create()
+        names = [name for name in TABLES if name in wanted]
+        self.namespace.create(names)
 
         def load_one(name: str) -> LoadCounts:
             spec = TABLES[name]
             return self.load_rows(name, offered_rows(feeds[spec.feed], spec), label)
 
-        names = [name for name in TABLES if name in wanted]
         counts = run_together(spark, load_one, names, after=lambda name: TABLES[name].parents)
         reports = self.reports()
         report = report_frame(spark, [(label, *row) for row in counts.values()], reports.schema)
-        reports.append(report.coalesce(1), label)
+        reports.append(report, label)
         return counts
 
     def retry_parked(self, name: str, label: str | None = None) -> LoadCounts:
@@ -117,7 +117,6 @@ class Loader:
     def load_rows(self, name: str, offered: DataFrame, label: str | None = None) -> LoadCounts:
         """Load rows offered to one table. The stored files also keep each row's ``line_no``."""
         table, label = self.namespace.table(name), label or new_label()
-        table.create()
         spec = table.spec
         refusals = {INVALID: self.quarantine(name)}
         if self.park_orphans:
@@ -157,10 +156,13 @@ class Loader:
                 "offered_row": F.when(outcome.isin(itemized), F.to_json(F.struct(*offered.columns))),
             }
         )
-        settled = described.groupBy(*spec.key, "outcome", "reasons", "offered_row").agg(
-            F.count("*").alias("_rows"),
-            F.min("line_no").alias("line_no"),
-            *[F.min_by(name, "line_no").alias(name) for name in spec.value_names],
+        summaries = [F.count("*").alias("_rows"), F.min("line_no").alias("line_no")]
+        if spec.value_names:
+            summaries.append(F.min_by(F.struct(*spec.value_names), "line_no").alias("_first"))
+        settled = (
+            described.groupBy(*spec.key, "outcome", "reasons", "offered_row")
+            .agg(*summaries)
+            .withColumns({name: F.col("_first")[name] for name in spec.value_names})
         )
         if not self.namespace.table(spec.name).labels():
             return settled.withColumn("_stored", F.lit(False))

@@ -7,7 +7,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelkeep.catalog.tables import PARENT_TABLES, TABLES
+from reelkeep.catalog.tables import TABLES
 from reelkeep.operators.constraints import offered_rows, with_parents, within_limits
 from reelkeep.operators.keyed import first_per_key
 from reelkeep.sources.files import Files
@@ -34,6 +34,7 @@ class FeedCatalog:
         self._data_dir = data_dir
         self._feeds: dict[str, DataFrame] = {}
         self._keys: dict[str, DataFrame] = {}
+        self._rows: dict[str, DataFrame] = {}
 
     def feed(self, name: str) -> DataFrame:
         """The raw lines of a feed."""
@@ -59,15 +60,24 @@ class FeedCatalog:
 
     def read(self, name: str) -> DataFrame:
         """All rows of a table."""
+        if name in self._rows:
+            return self._rows[name]
         return first_per_key(self.eligible(name), TABLES[name].key, "line_no").drop("line_no")
 
-    def store_keys(self, names: Iterable[str] = PARENT_TABLES) -> FeedCatalog:
-        """Compute parent keys once, ahead of several jobs that each need them."""
+    def precompute(self, keys: Iterable[str] = (), rows: Iterable[str] = ()) -> FeedCatalog:
+        """Compute the keys or all rows of some tables once, ahead of the jobs that need them."""
+        whole = set(rows)
 
-        def store(name: str) -> None:
-            self._keys[name] = materialize(self.keys(name))
+        def compute(name: str) -> None:
+            if name in whole:
+                self._rows[name] = materialize(self.read(name))
+                self._keys[name] = self._rows[name].select(*TABLES[name].key)
+            else:
+                self._keys[name] = materialize(self.keys(name))
 
-        run_together(self.spark, store, names, after=lambda name: TABLES[name].parents)
+        wanted = whole.union(keys)
+        names = [name for name in TABLES if name in wanted]
+        run_together(self.spark, compute, names, after=lambda name: TABLES[name].parents)
         return self
 
 
@@ -76,12 +86,14 @@ def open_namespace(spark: SparkSession, location: str | None = None) -> Namespac
     return Namespace(spark, output_folder(spark, location, "catalog"), TABLES)
 
 
-def open_catalog(spark: SparkSession, folder: str, for_many_jobs: bool = False) -> Catalog:
+def open_catalog(
+    spark: SparkSession, folder: str, keys: Iterable[str] = (), rows: Iterable[str] = ()
+) -> Catalog:
     """The catalogue in a folder that holds either a loaded namespace or the feeds.
 
-    With ``for_many_jobs``, parent keys that come from feeds are computed once, up front.
+    Name the tables whose ``keys`` or ``rows`` will be needed several times, so that they are
+    derived from feeds only once.
     """
     if TABLES.keys() & Files(spark).names(folder):
         return open_namespace(spark, folder)
-    catalog = FeedCatalog(spark, folder)
-    return catalog.store_keys() if for_many_jobs else catalog
+    return FeedCatalog(spark, folder).precompute(keys, rows)

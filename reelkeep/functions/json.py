@@ -15,20 +15,28 @@ from pyspark.sql import functions as F
 from reelkeep.functions.numbers import integer, real_number
 
 
-def parse_json(text: Column | str) -> Column:
-    """The text as a variant, or null unless it is exactly one JSON value.
+def object_shape(names: Iterable[str], **nested: str) -> str:
+    """The type of an object whose named members stay variants and whose others have a shape."""
+    fields = dict.fromkeys(names, "variant") | nested
+    return f"struct<{','.join(f'`{name}`:{shape}' for name, shape in fields.items())}>"
+
+
+def parse_json(text: Column | str, shape: str = "variant", roots: Iterable[str] = ("",)) -> Column:
+    """Read a text as a ``shape`` of structs, arrays and variants; null unless it is strict JSON.
+
+    Any part that lacks its shape is null. ``roots`` are the paths at which to look, in turn.
 
     Spark's parser stops after the first value and ignores what follows. The text is therefore
     parsed as ``[text, hash of text]``: the hash comes back only if all of it was consumed.
     """
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    return F.transform(
-        F.array(F.try_parse_json(sealed)),
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "bigint") == seal, member(pair, "$[0]")
-        ),
-    )[0]
+
+    def unseal(pair: Column) -> Column:
+        found = [F.try_variant_get(pair, f"$[0]{root}", shape) for root in roots]
+        return F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, F.coalesce(*found))
+
+    return F.transform(F.array(F.try_parse_json(sealed)), unseal)[0]
 
 
 def member(value: Column, path: str) -> Column:
@@ -36,17 +44,6 @@ def member(value: Column, path: str) -> Column:
     return F.try_variant_get(value, path, "variant")
 
 
-def as_object(value: Column, names: Iterable[str]) -> Column:
-    """A struct of the named members, as variants; null unless the value is an object."""
-    fields = ",".join(f"`{name}`:variant" for name in names)
-    return F.try_variant_get(value, "$", f"struct<{fields}>")
-
-
-def as_array(value: Column, path: str = "$") -> Column:
-    """The elements at a JSON path, as variants; null unless it leads to an array."""
-    return F.try_variant_get(value, path, "array<variant>")
-
-
 def as_string(value: Column) -> Column:
     """The text of a JSON string; null for any other value."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
@@ -59,10 +56,11 @@ def as_boolean(value: Column) -> Column:
 
 def as_whole(value: Column) -> Column:
     """A number without a fractional value, or a string holding an integer, as a bigint."""
-    in_exponent_form = F.schema_of_variant(value) == "DOUBLE"
-    number = value.try_cast("double")
-    return F.when(in_exponent_form, F.when(number % 1 == 0, number.try_cast("bigint"))).otherwise(
-        integer(value.cast("string"))
+    kind, number = F.schema_of_variant(value), value.try_cast("double")
+    return (
+        F.when(kind.isin("BIGINT", "VOID"), value.try_cast("bigint"))
+        .when(kind == "DOUBLE", F.when(number % 1 == 0, number.try_cast("bigint")))
+        .otherwise(integer(value.cast("string")))
     )
 
 

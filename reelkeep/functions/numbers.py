@@ -53,16 +53,13 @@ def tenths(text: Column | str) -> Column:
 
 def size_bytes(text: Column | str) -> Column:
     """The bytes in a size such as ``1.5MB``, rounded half to even; null beyond 64 bits."""
-    amount, unit = _group(text, _SIZE), F.upper(_group(text, _SIZE, 2))
-
-    def scaled(factor: int) -> Column:
-        # The two precisions add up to what a decimal holds, so the product is exact.
-        width = len(str(factor))
-        exact = amount.try_cast(f"decimal({37 - width},17)")
-        return exact * F.lit(factor).cast(f"decimal({width},0)")
-
-    by_unit = [F.when(unit == name, scaled(factor)) for name, factor in SIZE_UNITS.items()]
-    return F.bround(F.coalesce(*by_unit)).try_cast("bigint")
+    units = F.map_from_arrays(F.lit(list(SIZE_UNITS)), F.lit(list(SIZE_UNITS.values())))
+    factor = F.try_element_at(units, F.upper(_group(text, _SIZE, 2))).cast("decimal(13,0)")
+    amount = _group(text, _SIZE).try_cast("decimal(37,18)")
+    # In two parts, both products fit a decimal exactly; the even part cannot affect a tie.
+    rest = (amount % 2).cast("decimal(19,18)")
+    even = (amount - rest).cast("decimal(19,0)")
+    return (even * factor + F.bround(rest * factor)).try_cast("bigint")
 
 
 def widened(number: Column | str) -> Column:

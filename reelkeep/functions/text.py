@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 # How a feed spells a missing value, and how a required text column stores one.
 MISSING = "\\N"
 
-# Unicode white space and U+001C to U+001F; the last of them is U+3000.
+# Unicode white space and U+001C to U+001F, as characters and as the inside of a regex class.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
-SPACE_CLASS = "".join(f"\\u{ord(character):04x}" for character in WHITE_SPACE)
+SPACE_CLASS = r"\p{Z}\t-\r\x1c-\x1f\x85"
 
 _LIST_ELEMENT = f"[^,{SPACE_CLASS}](?:[^,]*[^,{SPACE_CLASS}])?"
 

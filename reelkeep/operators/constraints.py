@@ -131,9 +131,10 @@ def place_in_feed() -> Column:
 
 def repeated_keys(offered: DataFrame, spec: TableSpec) -> DataFrame:
     """Each key that several rows hold, with the ``first_place`` at which it was offered."""
-    counted = offered.groupBy(*spec.key).agg(
-        F.count("*").alias("_rows"), F.min(place_in_feed()).alias("first_place")
-    )
+    # Without a list, the line alone decides, and a minimum of numbers needs no sort.
+    by_line = F.struct(F.min("line_no").alias("line_no"), F.lit(0).alias("element_pos"))
+    first = F.min(place_in_feed()) if spec.list_field else by_line
+    counted = offered.groupBy(*spec.key).agg(F.count("*").alias("_rows"), first.alias("first_place"))
     return counted.where(F.col("_rows") > 1).drop("_rows")
 
 

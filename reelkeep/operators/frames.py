@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
 
 
+def row_counts(frames: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The size of each of a few named frames, from a single job."""
+    tagged = union_all(rows.select(F.lit(name).alias("name")) for name, rows in frames.items())
+    return dict.fromkeys(frames, 0) | dict(tagged.groupBy("name").count().collect())
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """Whether at least one condition holds; false if there are none."""
     return reduce(operator.or_, conditions, F.lit(False))

@@ -7,15 +7,14 @@ per membership however large a group is. Lineage is cut in the shared folder as
 
 from __future__ import annotations
 
-from itertools import count
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkeep.operators.frames import union_all
 from reelkeep.operators.joins import lookup
-from reelkeep.workspace import materialize, materialize_counted, materialize_measured
+from reelkeep.workspace import materialize, materialize_counted, materialize_measured, run_together
 
+_MERGE_REACH = 2
 _PASSES_PER_CUT = 5
 
 
@@ -65,37 +64,35 @@ def with_ancestors_of(chosen: DataFrame, links: DataFrame) -> DataFrame:
         jumps = materialize(doubled.select("node", F.col("further").alias("ancestor")))
 
 
-def _proper_edges(edges: DataFrame) -> DataFrame:
-    a, b = edges.columns
-    undirected = edges.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-    return undirected.where(F.col("a") != F.col("b")).distinct()
+def _lowest_nearby(memberships: DataFrame, salt: int) -> DataFrame:
+    """For each member, the one of lowest salted hash within ``_MERGE_REACH`` links."""
+    lowest = F.min_by("component", F.xxhash64("component", F.lit(salt))).alias("component")
+    labelled = memberships.withColumn("component", F.col("member"))
+    for _ in range(_MERGE_REACH):
+        of_groups = labelled.groupBy("group").agg(lowest)
+        of_members = lookup(memberships, of_groups, "group").groupBy("member").agg(lowest)
+        labelled = lookup(memberships, of_members, "member")
+    return of_members
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
     """One row per ``member`` with a ``component``: some member that stands for all it reaches.
 
-    In each pass every node merges into its neighbour of lowest hash. That removes a constant
-    share of the nodes whatever the graph's shape, so even a long chain needs few passes.
+    In each pass every node merges into the nearby node of lowest hash (Lacki, Mirrokni and
+    Wlodarczyk, 2018). That removes a constant share of the nodes whatever the graph's shape, so
+    even a long chain needs few passes.
     """
-    memberships = memberships.toDF("group", "member")
-
-    def lowest(node: str, salt: int) -> Column:
-        return F.min(F.struct(F.xxhash64(node, F.lit(salt)), F.col(node).alias("id")))["id"]
-
-    hubs = memberships.groupBy("group").agg(lowest("member", 0).alias("hub"))
-    stars = lookup(memberships, hubs, "group").select("member", "hub")
-    edges, remaining = materialize_counted(_proper_edges(stars))
-    merges = [memberships.select("member", F.col("member").alias("component")).distinct()]
-    for salt in count():
+    memberships, merges = memberships.toDF("group", "member"), []
+    while True:
+        merges.append(materialize(_lowest_nearby(memberships, salt=len(merges))))
+        merged = lookup(memberships, merges[-1], "member").select("group", "component").distinct()
+        hubs = merged.groupBy("group").agg(F.min("component").alias("hub"))
+        spokes = lookup(merged, hubs, "group").where(F.col("component") != F.col("hub"))
+        links, remaining = materialize_counted(spokes.select("hub", "component").distinct())
         if not remaining:
             break
-        ends = F.array("a", "b")
-        near = edges.select(F.explode(ends).alias("member"), ends.alias("ends"))
-        near = near.select("member", F.explode("ends").alias("near"))
-        merged = materialize(near.groupBy("member").agg(lowest("near", salt).alias("component")))
-        renamed = lookup(lookup(edges, merged.toDF("a", "x"), "a"), merged.toDF("b", "y"), "b")
-        edges, remaining = materialize_counted(_proper_edges(renamed.select("x", "y")))
-        merges.append(merged)
+        ends = F.explode(F.array("hub", "component"))
+        memberships = links.select(F.struct("hub", "component"), ends).toDF("group", "member")
 
     # Working back from the last and smallest pass keeps most of these joins small.
     labels = merges.pop()
@@ -134,17 +131,28 @@ def breadth_first(memberships: DataFrame, start: DataFrame, member_count: int) -
 def influence(memberships: DataFrame, passes: int, damping: float) -> DataFrame:
     """PageRank through the groups: ``member``, its number of ``groups`` and its ``score``.
 
-    Members share their score equally among their groups, and groups among their members. Between
-    two cuts of the lineage, Spark reuses the two shuffles of the memberships.
+    Members share their score equally among their groups, and groups among their members. The
+    passes run on numbers in place of the ids, and reuse the two shuffles of the memberships.
     """
     memberships = memberships.toDF("group", "member")
-    degrees = F.count("*").alias("groups")
-    scores = memberships.groupBy("member").agg(degrees).withColumn("score", F.lit(1.0))
+    degree = F.count("*").alias("groups")
+
+    def numbered(side: str) -> DataFrame:
+        nodes = memberships.groupBy(side).agg(degree)
+        return materialize(nodes.withColumn(f"{side}_no", F.monotonically_increasing_id()))
+
+    groups, members = run_together(memberships.sparkSession, numbered, memberships.columns).values()
+    links = lookup(lookup(memberships, groups.drop("groups"), "group"), members, "member")
+    links = materialize(links.select("group_no", "member_no"))
+
+    scores = members.withColumn("score", F.lit(1.0))
+    score = (1 - damping + damping * F.sum("share")).alias("score")
     for done in range(1, passes + 1):
-        given = scores.select("member", (F.col("score") / F.col("groups")).alias("share"))
-        held = lookup(memberships, given, "member").groupBy("group").agg(F.avg("share").alias("share"))
-        score = (1 - damping + damping * F.sum("share")).alias("score")
-        scores = lookup(memberships, held, "group").groupBy("member").agg(degrees, score)
+        given = scores.select("member_no", (F.col("score") / F.col("groups")).alias("share"))
+        received = lookup(links, given, "member_no").groupBy("group_no")
+        held = received.agg(F.avg("share").alias("share"))
+        scores = lookup(links, held, "group_no").groupBy("member_no").agg(degree, score)
         if done % _PASSES_PER_CUT == 0:
             scores = materialize(scores)
-    return scores
+    named = members.join(scores.select("member_no", "score"), "member_no")
+    return named.select("member", "groups", "score")

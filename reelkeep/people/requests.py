@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 
 from reelkeep.catalog.tables import ID_LENGTH, NAME_LENGTH, TABLES
 from reelkeep.functions.json import (
-    as_array,
     as_boolean,
-    as_object,
     as_string,
     as_whole,
     is_given,
+    object_shape,
     parse_json,
 )
 from reelkeep.functions.text import failed_checks, trim
@@ -66,29 +65,28 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     names the members that don't in ``bad_fields``. Only a rejected request keeps its ``body``.
     """
     is_single, is_batch = F.col("route") == SINGLE_ROUTE, F.col("route") == BATCH_ROUTE
-    document, envelope = F.col("_document"), F.col("_envelope")
-    parsed = compute_once(requests, "_document", parse_json("body"))
-    parsed = compute_once(parsed, "_envelope", as_object(document, ["items", "upsert"]))
+    # One shape covers both kinds of body, so that each is parsed once.
+    names, document = [*TEXT_LENGTHS, *YEAR_RANGES], F.col("_document")
+    shape = object_shape([*names, "upsert"], items=f"array<{object_shape(names)}>")
+    parsed = compute_once(requests, "_document", parse_json("body", shape))
 
-    listed = F.when(is_single & envelope.isNotNull(), F.array(document)).when(
-        is_batch, as_array(envelope["items"])
-    )
-    members = F.transform(listed, lambda item: as_object(item, [*TEXT_LENGTHS, *YEAR_RANGES]))
+    itself = F.when(document.isNotNull(), F.array(document.dropFields("items", "upsert")))
+    members = F.when(is_single, itself).when(is_batch, document["items"])
     items = F.transform(F.transform(members, _read_members), _check_members)
     parsed = compute_once(parsed, "items", items)
 
-    batch_mode = F.when(envelope["upsert"].isNull(), True).otherwise(as_boolean(envelope["upsert"]))
+    batch_mode = F.when(document["upsert"].isNull(), True).otherwise(as_boolean(document["upsert"]))
     is_upsert = F.when(is_batch, batch_mode).otherwise(F.coalesce("upsert_param", F.lit(True)))
     status = (
         F.when(~is_single & ~is_batch, "unknown_route")
-        .when(envelope.isNull(), "malformed")
+        .when(document.isNull(), "malformed")
         .when(F.col("items").isNull() | is_upsert.isNull(), "bad_envelope")
         .when(F.array_join("items.bad_fields", "") != "", "bad_item")
         .otherwise(ACCEPTED)
     )
     judged = parsed.withColumns({"status": status, "is_upsert": is_upsert})
     evidence = F.when(~is_accepted(), F.col("body"))
-    return judged.withColumn("body", evidence).drop("_document", "_envelope")
+    return judged.withColumn("body", evidence).drop("_document")
 
 
 def is_accepted() -> Column:

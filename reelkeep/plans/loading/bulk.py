@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelkeep.catalog.loader import COUNTS_SCHEMA, Loader
 from reelkeep.catalog.reading import FeedCatalog, open_namespace
-from reelkeep.catalog.tables import TABLES, tables_of
+from reelkeep.catalog.tables import PARENT_TABLES, TABLES, tables_of
 from reelkeep.functions.text import failed_checks
 from reelkeep.operators.constraints import INVALID, broken_limits, judge
 from reelkeep.operators.frames import split_at_midpoint
@@ -116,13 +116,12 @@ def strict_load_gate(spark: SparkSession, data_dir: str, target: str | None = No
     Each table is judged on its own, against the parents that an ordinary load would give it. The
     verdicts, with the reason for each refusal, are kept in the namespace's ``gate_reports``.
     """
-    catalog = FeedCatalog(spark, data_dir).store_keys()
+    catalog = FeedCatalog(spark, data_dir).precompute(keys=PARENT_TABLES)
     namespace = open_namespace(spark, target)
-    namespace.create()
+    namespace.create(TABLES)
 
     def attempt(name: str) -> tuple:
         table = namespace.table(name)
-        table.create()
         spec = table.spec
         invalid = F.col("outcome") == INVALID
         fault = F.when(invalid, F.struct("line_no", failed_checks(broken_limits(spec))))
@@ -135,5 +134,5 @@ def strict_load_gate(spark: SparkSession, data_dir: str, target: str | None = No
         return name, offered, 0, None, None, True, table.append(fresh)
 
     verdicts = report_frame(spark, run_together(spark, attempt, TABLES).values(), GATE_SCHEMA)
-    StoredTable(spark, f"{namespace.location}/gate_reports", GATE_SCHEMA).append(verdicts.coalesce(1))
+    StoredTable(spark, f"{namespace.location}/gate_reports", GATE_SCHEMA).append(verdicts)
     return verdicts.drop("first_reasons")

@@ -9,14 +9,14 @@ from reelkeep.catalog.reading import open_catalog, open_namespace
 from reelkeep.catalog.tables import TABLES
 from reelkeep.functions.text import MISSING
 from reelkeep.operators.constraints import count_orphans, offered_rows, with_parents, within_limits
-from reelkeep.operators.frames import union_all
+from reelkeep.operators.frames import row_counts, union_all
 from reelkeep.operators.graph import with_ancestors_of
 from reelkeep.operators.keyed import require_same_rows
+from reelkeep.plans.reports.measures import genre_lists
 from reelkeep.sources.inputs import FEEDS
 from reelkeep.sources.tsv import quote, read_tsv, write_tsv
 from reelkeep.workspace import (
     materialize,
-    materialize_counted,
     materialize_measured,
     output_folder,
     report_frame,
@@ -31,15 +31,11 @@ def export_title_feed(spark: SparkSession, data_dir: str, target: str | None = N
     a field would derail any reader that splits at those, so it goes to ``multiline`` instead.
     """
     catalog, spec, feed = open_catalog(spark, data_dir), TABLES["title_basics"], FEEDS["title_feed"]
-    genre_list = F.array_join(F.sort_array(F.collect_list("genre")), ",")
-    genres = catalog.keys("basics_genres").groupBy("tconst").agg(genre_list.alias("genres"))
-    fields = [
-        F.coalesce(F.col(name).cast("int" if name == "isadult" else "string").cast("string"), F.lit(MISSING))
-        for name in feed.fields
-    ]
+    as_text = {name: F.col(name) for name in feed.fields} | {"isadult": F.col("isadult").cast("int")}
+    fields = [F.coalesce(value.cast("string"), F.lit(MISSING)) for value in as_text.values()]
     titles, seen = materialize_measured(
         catalog.read(spec.name)
-        .join(genres, "tconst", "left")
+        .join(genre_lists(catalog), "tconst", "left")
         .withColumn("multiline", F.concat(*fields).rlike(r"[\t\r\n]")),
         multiline=F.count_if("multiline"),
     )
@@ -64,17 +60,11 @@ def extract_catalog_subset(
     That is every series above a chosen episode, everyone who worked on a chosen title, and each
     other row whose parents are all there. Returns the rows that each table had and kept.
     """
-    catalog = open_catalog(spark, data_dir, for_many_jobs=True)
     copy = open_namespace(spark, target)
     copy.require_empty()
-    copy.create()
-
-    def snapshot(name: str) -> tuple[DataFrame, int]:
-        copy.table(name).create()
-        return materialize_counted(catalog.read(name))
-
-    snapshots = run_together(spark, snapshot, TABLES)
-    source = {name: rows for name, (rows, _) in snapshots.items()}
+    copy.create(TABLES)
+    catalog = open_catalog(spark, data_dir, rows=TABLES)
+    source = {name: catalog.read(name) for name in TABLES}
 
     voted = source["ratings"].where(F.col("numvotes") >= min_votes)
     chosen = source["title_basics"].where(~F.col("isadult")).join(voted, "tconst", "left_semi")
@@ -100,6 +90,6 @@ def extract_catalog_subset(
     kept_rows = run_together(spark, copy_table, TABLES, after=lambda name: TABLES[name].parents)
     return report_frame(
         spark,
-        [(name, snapshots[name][1], kept_rows[name]) for name in TABLES],
+        [(name, count, kept_rows[name]) for name, count in row_counts(source).items()],
         "table_name string, source_rows bigint, kept_rows bigint",
     )

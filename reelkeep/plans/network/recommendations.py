@@ -42,7 +42,7 @@ def recommend_similar_titles(spark: SparkSession, data_dir: str, neighbours: int
     the weight of their rarest shared person, plus that of their series and of their genre set
     where these are equal. The lists are exact; a title that shares nothing gets none.
     """
-    catalog = open_catalog(spark, data_dir, for_many_jobs=True)
+    catalog = open_catalog(spark, data_dir, keys=["title_basics", "name_basics"])
     title_count = catalog.keys("title_basics").count()
     work = union_all(
         catalog.read(name).select("tconst", "nconst")

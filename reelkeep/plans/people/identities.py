@@ -41,11 +41,11 @@ def _years_agree() -> Column:
 
 def _evidence(people: DataFrame, titles: DataFrame) -> DataFrame:
     """Rows of a ``clue`` and a person; the people with the same clue may be one."""
-    named = people.where(F.col("spelling") != "")
+    named = materialize(people).where(F.col("spelling") != "")
     born = named.where(F.col("birthyear").isNotNull())
     spread = born.groupBy("spelling").agg(F.count_distinct("birthyear").alias("birthyears"))
-    born = lookup(born, spread, "spelling")
-    rare = born.where(F.col("birthyears") < COMMON_NAME_YEARS)
+    common = materialize(spread.where(F.col("birthyears") >= COMMON_NAME_YEARS))
+    rare = lookup(born, common, "spelling", "left_anti")
     mistyped = one_deletion(rare.where(F.length("spelling") >= MIN_LENGTH_FOR_TYPOS), "spelling")
 
     def clues(rows: DataFrame, kind: str, *parts: str) -> DataFrame:
@@ -56,11 +56,25 @@ def _evidence(people: DataFrame, titles: DataFrame) -> DataFrame:
             clues(rare, "born", "birthyear", "spelling"),
             clues(mistyped, "born", "birthyear", "shortened"),
             clues(born.where(F.col("deathyear").isNotNull()), "lived", *_YEARS, "spelling"),
-            clues(lookup(titles, named, "nconst"), "worked", "spelling", "tconst"),
+            clues(materialize(lookup(titles, named.drop("primaryname"), "nconst")), "worked", "spelling", "tconst"),
         ]
     )
 
 
+def _matches(evidence: DataFrame) -> DataFrame:
+    """The (clue, nconst) rows of the clues that several people share without conflicting years.
+
+    Most clues have a single bearer. They are weeded out by their hashes, which are cheaper to
+    shuffle than the clues themselves.
+    """
+    hashed, person = evidence.withColumn("digest", F.xxhash64("clue")), F.xxhash64("nconst")
+    digests = hashed.groupBy("digest").agg((F.min(person) != F.max(person)).alias("shared"))
+    shared = lookup(hashed, materialize(digests.where("shared")), "digest", "left_semi")
+    shared = materialize(shared.distinct())
+    verdicts = shared.groupBy("clue").agg(_years_agree().alias("sound"))
+    return materialize(lookup(shared, verdicts.where("sound"), "clue").select("clue", "nconst"))
+
+
 def resolve_identities(people: DataFrame, titles: DataFrame) -> DataFrame:
     """Add ``identity``, equal for the ids of one person, given their distinct (tconst, nconst).
 
@@ -74,11 +88,8 @@ def resolve_identities(people: DataFrame, titles: DataFrame) -> DataFrame:
     would join conflicting years is broken up by them.
     """
     spelling = F.when(F.col("primaryname") != MISSING, fold_spelling("primaryname"))
-    evidence = materialize(_evidence(materialize(people.withColumn("spelling", spelling)), titles))
-    is_shared = F.min(F.xxhash64("nconst")) != F.max(F.xxhash64("nconst"))
-    verdicts = evidence.groupBy("clue").agg((is_shared & _years_agree()).alias("sound"))
-    matches = lookup(evidence, verdicts.where("sound"), "clue").select("clue", "nconst")
-    linked = connected_components(materialize(matches.distinct())).toDF("nconst", "component")
+    matches = _matches(_evidence(people.withColumn("spelling", spelling), titles))
+    linked = connected_components(matches).toDF("nconst", "component")
 
     linked = linked.join(people, "nconst")
     chains = linked.groupBy("component").agg(_years_agree().alias("consistent"))
@@ -96,7 +107,7 @@ def resolve_person_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     Among one person's ids, one from the feed survives before one from the service, then the one
     with the most titles, then the smallest.
     """
-    catalog = open_catalog(spark, data_dir, for_many_jobs=True)
+    catalog = open_catalog(spark, data_dir, keys=["title_basics"], rows=["name_basics"])
     writes = accepted_writes(parse_requests(read_input(spark, data_dir, "person_requests")))
     current = winning_writes(union_all([catalog.read("name_basics"), writes]))
     work = union_all(

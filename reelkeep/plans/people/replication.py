@@ -59,24 +59,31 @@ def failover_lost_writes(
 
     Each comes with the old primary's row and the repair that makes the standby agree with it.
     """
-    changes = read_changes(spark, data_dir).where(committed_before(at))
-    lost = materialize(
-        changes.where(~received_before(at))
+    values, lsn = F.struct(*PEOPLE.value_names), F.col("lsn")
+    outcome = F.struct(F.when(F.col("op") != DELETED, values).alias("row"))
+    lost_lsn = F.when(~received_before(at), lsn)
+    affected = (
+        read_changes(spark, data_dir)
+        .where(committed_before(at))
         .groupBy("nconst")
-        .agg(F.count_distinct("lsn").alias("lost_changes"), F.min("lsn").alias("first_lost_lsn"))
+        .agg(
+            F.count_distinct(lost_lsn).alias("lost_changes"),
+            F.min(lost_lsn).alias("first_lost_lsn"),
+            F.max_by(outcome, lsn).alias("last_committed"),
+            F.max_by(outcome, F.when(received_before(at), lsn)).alias("last_received"),
+        )
+        .where(F.col("lost_changes") > 0)
     )
-    # Everyone else is the same on both sides, so only these people are rebuilt.
-    people = open_catalog(spark, data_dir).read(PEOPLE.name).join(lost, "nconst", "left_semi")
-    changes = changes.join(lost, "nconst", "left_semi")
-    primary = people_as_of(people, changes, at)
-    standby = people_as_of(people, changes.where(received_before(at)), at)
+    loaded = open_catalog(spark, data_dir).read(PEOPLE.name).select("nconst", values.alias("loaded"))
 
-    op = F.col("op")
+    primary, received = F.col("last_committed.row"), F.col("last_received")
+    standby = F.when(received.isNull(), F.col("loaded")).otherwise(received["row"])
     action = (
-        F.when(op == INSERTED, "insert")
-        .when(op == DELETED, "delete")
-        .when(op == UPDATED, "update")
-        .otherwise("none")
+        F.when(primary.eqNullSafe(standby), "none")
+        .when(standby.isNull(), "insert")
+        .when(primary.isNull(), "delete")
+        .otherwise("update")
+    )
+    return affected.join(loaded, "nconst", "left").select(
+        "nconst", "lost_changes", "first_lost_lsn", action.alias("repair_action"), "last_committed.row.*"
     )
-    repairs = lost.join(compare(standby, primary, PEOPLE.key), "nconst", "left")
-    return repairs.select(*lost.columns, action.alias("repair_action"), *PEOPLE.value_names)

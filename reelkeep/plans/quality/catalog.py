@@ -67,7 +67,7 @@ def unmatched_credits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def implausible_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag years that come before the earliest one that another column or table allows."""
-    catalog = open_catalog(spark, data_dir)
+    catalog = open_catalog(spark, data_dir, rows=["title_basics", "name_basics"])
     titles, people = catalog.read("title_basics"), catalog.read("name_basics")
     starts, births = titles.select("tconst", "startyear"), people.select("nconst", "birthyear")
     episodes = lookup(

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkeep.catalog.reading import FeedCatalog
-from reelkeep.catalog.tables import TABLES
+from reelkeep.catalog.tables import PARENT_TABLES, TABLES
 from reelkeep.functions.numbers import integer
 from reelkeep.functions.text import MISSING, clean, list_elements, trim, verbatim_id
 from reelkeep.operators.constraints import (
@@ -24,7 +24,7 @@ from reelkeep.operators.constraints import (
 from reelkeep.operators.frames import compute_once, union_all
 from reelkeep.operators.joins import lookup
 from reelkeep.sources.inputs import FEEDS, read_input
-from reelkeep.workspace import output_folder, report_frame, run_together, save
+from reelkeep.workspace import materialize, output_folder, report_frame, run_together, save
 
 
 def _each_element(field: str) -> Column:
@@ -53,7 +53,7 @@ def check_constraints(spark: SparkSession, data_dir: str, target: str | None = N
     Nothing is dropped first, so one row may break several. The rows themselves are written under
     the target with their line and rule, in one folder per table.
     """
-    catalog = FeedCatalog(spark, data_dir).store_keys()
+    catalog = FeedCatalog(spark, data_dir).precompute(keys=PARENT_TABLES)
     folder = output_folder(spark, target, "violations")
 
     def audit(name: str) -> DataFrame:
@@ -72,7 +72,7 @@ def dropped_feed_rows(spark: SparkSession, data_dir: str, target: str | None = N
     A duplicate names the line that won its key. The rows are written under the target with their
     raw fields, in one folder per table; a list's row keeps only its own element of the list.
     """
-    catalog = FeedCatalog(spark, data_dir).store_keys()
+    catalog = FeedCatalog(spark, data_dir).precompute(keys=PARENT_TABLES)
     folder = output_folder(spark, target, "dropped")
     columns = ["line_no", "element_pos", "outcome", "kept_line_no"]
 
@@ -129,28 +129,33 @@ def missing_parent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the keys that a feed delivers more than once, and in how many different versions."""
+    """Show the keys that a feed delivers more than once, and in how many different versions.
+
+    Keys are counted first, so only the few repeated lines are cleaned and compared.
+    """
+    key = ["key_id", "key_ordering"]
 
     def conflicts(name: str) -> DataFrame:
         id_field, *rest = FEEDS[name].fields
         ordering = integer("ordering") if "ordering" in rest else F.lit(0).cast("bigint")
-        lines = compute_once(read_input(spark, data_dir, name), "key_ordering", ordering)
-        content = [clean(field).alias(field) for field in rest if field != "ordering"]
-        keyed = lines.where(F.col("key_ordering").isNotNull()).select(
-            verbatim_id(id_field).alias("key_id"), "key_ordering", *content, "line_no"
-        )
-        versions = keyed.groupBy(*keyed.columns[:-1]).agg(
-            F.count("*").alias("lines"), F.min("line_no").alias("low"), F.max("line_no").alias("high")
-        )
-        keys = versions.groupBy(F.lit(name).alias("feed_name"), "key_id", "key_ordering").agg(
-            F.sum("lines").alias("line_count"),
-            F.count("*").alias("versions"),
-            F.min("low").alias("first_line_no"),
-            F.max("high").alias("last_line_no"),
+        lines = read_input(spark, data_dir, name, spread=False)
+        lines = compute_once(lines.withColumn("key_id", verbatim_id(id_field)), "key_ordering", ordering)
+        counted = lines.groupBy(*key).agg(F.count("*").alias("line_count"))
+        repeated = materialize(counted.where(F.col("line_count") > 1))
+
+        content = F.array(*[clean(field) for field in rest if field != "ordering"])
+        return (
+            lookup(lines, repeated, key, "left_semi")
+            .groupBy(F.lit(name).alias("feed_name"), *key)
+            .agg(
+                F.count("*").alias("line_count"),
+                F.count_distinct(content).alias("versions"),
+                F.min("line_no").alias("first_line_no"),
+                F.max("line_no").alias("last_line_no"),
+            )
         )
-        return keys.where(F.col("line_count") > 1)
 
-    return union_all(map(conflicts, FEEDS))
+    return union_all(run_together(spark, conflicts, FEEDS).values())
 
 
 def profile_feed_columns(spark: SparkSession, data_dir: str) -> DataFrame:

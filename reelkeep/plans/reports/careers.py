@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkeep.catalog.reading import open_catalog
-from reelkeep.functions.json import as_array, as_string, parse_json
+from reelkeep.functions.json import as_string, parse_json
 from reelkeep.functions.text import trim
 from reelkeep.operators.frames import compute_once, union_all
 from reelkeep.operators.joins import lookup
@@ -53,7 +53,7 @@ def character_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the credits' JSON character lists: who played whom, in how many titles and when."""
     catalog = open_catalog(spark, data_dir)
     credits = catalog.read("principals").where(F.col("characters").isNotNull())
-    listed = credits.withColumn("element", F.explode(as_array(parse_json("characters"))))
+    listed = credits.withColumn("element", F.explode(parse_json("characters", "array<variant>")))
     named = compute_once(listed, "character_name", trim(as_string(F.col("element"))))
     roles = named.where(F.col("character_name") != "").select("tconst", "nconst", "character_name")
     starts = catalog.read("title_basics").select("tconst", "startyear")

@@ -17,7 +17,7 @@ def series_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Episodes without a season form a group of their own, which neither has nor is a predecessor.
     """
-    catalog = open_catalog(spark, data_dir)
+    catalog = open_catalog(spark, data_dir, rows=["title_basics"])
     titles = catalog.read("title_basics")
     points = F.sum(F.col("averagerating") * F.col("numvotes")).cast("double")
     seasons = (

@@ -29,7 +29,7 @@ def title_details(spark: SparkSession, data_dir: str, target: str | None = None)
 
     Every child table is reduced to one row per title before it is joined.
     """
-    catalog = open_catalog(spark, data_dir)
+    catalog = open_catalog(spark, data_dir, rows=["title_basics", "name_basics"])
     titles = catalog.read("title_basics").select("tconst", "titletype", "primarytitle", "startyear")
 
     names = catalog.read("name_basics").select("nconst", "primaryname")

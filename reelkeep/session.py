@@ -9,6 +9,12 @@ from pyspark.sql import SparkSession
 JOB_SETTINGS = {
     # A hot join key is split over many tasks, even if that costs the next stage a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Joins skip their sorts once the smaller side is known to have no partition above this size.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Ids compress so well that Spark's default of 1 MB would leave most cores idle in small steps.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # The JVM never compiles a longer method, so a stage that would need one is split up.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # JSON allows a repeated member name; the last one counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
@@ -30,13 +36,14 @@ def build_session(
     builder = SparkSession.builder.appName("reelkeep")
     if master:
         builder = builder.master(master)
-    return builder.config(map=SESSION_SETTINGS | JOB_SETTINGS | dict(settings or {})).getOrCreate()
+    return configure(builder.config(map=SESSION_SETTINGS | dict(settings or {})).getOrCreate())
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply ``JOB_SETTINGS`` to a session that was started elsewhere."""
+    """Apply those ``JOB_SETTINGS`` that the session's owner has not set otherwise."""
     for name, value in JOB_SETTINGS.items():
-        spark.conf.set(name, value)
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 

@@ -31,11 +31,6 @@ class Files:
         system, located = self._locate(path)
         return system.exists(located)
 
-    def is_folder(self, path: str) -> bool:
-        """Whether a folder is there."""
-        system, located = self._locate(path)
-        return system.isDirectory(located)
-
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without those that Spark hides; none if it is absent."""
         system, located = self._locate(folder)

@@ -7,13 +7,13 @@ import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from reelkeep.operators.frames import union_all
+from reelkeep.operators.frames import row_counts
 from reelkeep.session import configure
 from reelkeep.sources.files import Files
 from reelkeep.sources.tables import StoredTable
 from reelkeep.specs import TableSpec
+from reelkeep.workspace import run_together
 
 
 def _literal(text: str) -> str:
@@ -25,6 +25,7 @@ class DeclaredTable(StoredTable):
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec, sql_name: str) -> None:
         super().__init__(spark, path, spec.schema)
+        self.key = spec.key
         self.sql_name = sql_name
         self._initial_spec = spec
         self._limits_folder = f"{path}/_limits"
@@ -98,8 +99,7 @@ class Namespace:
         found = self.spark.catalog.getDatabase(f"`{self.name}`").locationUri
         if self.files.qualified(found) != self.location:
             raise ValueError(f"database {self.name} already exists at {found}")
-        for name in tables:
-            self.table(name).create()
+        run_together(self.spark, lambda name: self.table(name).create(), tables)
 
     def require_empty(self) -> None:
         """Raise if any table holds rows, so that a copy is never mixed into another."""
@@ -116,10 +116,8 @@ class Namespace:
 
     def keys(self, name: str) -> DataFrame:
         """The key columns of a table."""
-        return self.read(name).select(*self.table(name).spec.key)
+        return self.read(name).select(*self.table(name).key)
 
     def row_counts(self, names: Iterable[str]) -> dict[str, int]:
         """The size of each table, from one job that reads only Parquet footers."""
-        counts = dict.fromkeys(names, 0)
-        tagged = union_all(self.read(name).select(F.lit(name).alias("name")) for name in counts)
-        return counts | dict(tagged.groupBy("name").count().collect())
+        return row_counts({name: self.read(name) for name in names})

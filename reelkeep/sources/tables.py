@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelkeep.sources.files import Files
+from reelkeep.workspace import report_frame
 
 
 def new_label() -> str:
@@ -62,8 +63,9 @@ class StoredTable:
         """
         schema = f"{self.schema}, {extra}" if extra else self.schema
         folder = f"{self.location}/{label}" if label else self.location
-        folders = [folder] if self.files.exists(folder) else []
-        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+        if not self.files.exists(folder):
+            return report_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)
 
     def append(self, rows: DataFrame, label: str | None = None) -> int:
         """Add rows and return how many. Without rows, nothing changes."""

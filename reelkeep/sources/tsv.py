@@ -21,7 +21,7 @@ from reelkeep.operators.frames import compute_once, union_all
 from reelkeep.operators.ordered import number_blocks
 from reelkeep.sources.files import Files
 from reelkeep.specs import FeedSpec
-from reelkeep.workspace import run_together
+from reelkeep.workspace import report_frame, run_together
 
 _QUOTED = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"(.*)\z'
 
@@ -71,7 +71,7 @@ def read_tsv(spark: SparkSession, path: str, feed: FeedSpec, staged: bool = Fals
     """
     layouts = _files_by_header(spark, path, feed)
     if not layouts:
-        return spark.createDataFrame([], feed.schema)
+        return report_frame(spark, [], feed.schema)
     rows = union_all(
         _read_layout(spark, [path] if len(layouts) == 1 else files, header, feed, staged)
         for header, files in layouts.items()

@@ -14,10 +14,10 @@ from reelkeep.streaming.follower import Follower
 class FeedLoader(Follower):
     """Loads each batch of one feed by the rules of a bulk load, into all of the feed's tables."""
 
-    def __init__(self, namespace: Namespace, table: str) -> None:
+    def __init__(self, namespace: Namespace, table: str, small_deliveries: bool = True) -> None:
         self.inputs = (TABLES[table].feed,)
         super().__init__(namespace.spark, f"{namespace.location}/streams/{self.inputs[0]}")
-        self.loader = Loader(namespace, small_deliveries=True)
+        self.loader = Loader(namespace, small_deliveries=small_deliveries)
         self._shown = namespace.table(table)
 
     def prepare(self, lines: DataFrame) -> DataFrame:
@@ -36,4 +36,4 @@ def stream_load_principals(
 ) -> DataFrame:
     """Load credit files as they arrive, against the stored titles and people, adding new keys."""
     namespace = load_tables(spark, data_dir, TABLES["principals"].parents, target)
-    return FeedLoader(namespace, "principals").replay(data_dir, deliveries)
+    return FeedLoader(namespace, "principals", small_deliveries=False).replay(data_dir, deliveries)

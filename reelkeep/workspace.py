@@ -77,10 +77,11 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 def report_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
-    """A DataFrame of a few bookkeeping rows, such as one per table."""
+    """A DataFrame of a few bookkeeping rows, such as one per table, that writes as one file."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    table = pa.Table.from_pylist(records, to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct).coalesce(1)
 
 
 def run_together(
