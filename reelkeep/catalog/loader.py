@@ -12,10 +12,11 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from reelkeep.catalog.tables import TABLES, tables_of
+from reelkeep.catalog.reading import open_namespace
+from reelkeep.catalog.tables import TABLES, tables_of, with_ancestors
 from reelkeep.functions.text import failed_checks
 from reelkeep.operators.constraints import (
     ELIGIBLE,
@@ -27,7 +28,7 @@ from reelkeep.operators.constraints import (
     offered_rows,
 )
 from reelkeep.operators.frames import union_all
-from reelkeep.sources.inputs import FEEDS
+from reelkeep.sources.inputs import FEEDS, read_feeds
 from reelkeep.sources.namespace import Namespace
 from reelkeep.sources.tables import StoredTable, new_label
 from reelkeep.specs import TableSpec
@@ -38,6 +39,10 @@ logger = logging.getLogger(__name__)
 REFUSED_SCHEMA = "line_no bigint, reasons string, offered_row string"
 
 
+class InvalidRowsError(ValueError):
+    """A strict load met rows that break a limit."""
+
+
 class LoadCounts(NamedTuple):
     """What became of the rows offered to one table. The five outcomes add up to ``offered``."""
 
@@ -57,12 +62,14 @@ COUNTS_SCHEMA = "table_name string, " + ", ".join(f"{n} bigint" for n in LoadCou
 class Loader:
     """Loads feeds into a namespace.
 
+    ``strict`` stops at a table with invalid rows, and stores none of its rows or its children's.
     ``park_orphans`` keeps orphaned rows for ``retry_parked`` instead of only counting them.
     ``small_deliveries`` suits a trickle into large tables: stored keys are filtered by the
     delivery's own while they are scanned, instead of being shuffled.
     """
 
     namespace: Namespace
+    strict: bool = False
     park_orphans: bool = False
     small_deliveries: bool = False
 
@@ -131,14 +138,22 @@ class Loader:
             .select(*spec.column_names, "line_no", "reasons", "offered_row", "outcome")
         )
         with table.files.staging(table.path) as staging:
+
+            def publish(kind: str, destination: StoredTable) -> None:
+                if table.files.exists(folder := f"{staging}/rows/outcome={kind}"):
+                    destination.publish(folder, label)
+
             in_key_order = narrow(to_write, spec).sortWithinPartitions("outcome", *spec.key)
             in_key_order.write.partitionBy("outcome").parquet(f"{staging}/rows")
+            counts = LoadCounts(name, **observation.get)
             # The table comes last: once its rows are visible, their refusals are on record.
-            for kind, destination in (refusals | {ELIGIBLE: table}).items():
-                if table.files.exists(folder := f"{staging}/rows/outcome={kind}"):
-                    destination.publish(folder, label)
+            for kind, destination in refusals.items():
+                publish(kind, destination)
+            if self.strict and counts.invalid:
+                problem = f"{name} was offered {counts.invalid} invalid rows"
+                raise InvalidRowsError(f"{problem}; see {refusals[INVALID].path}")
+            publish(ELIGIBLE, table)
 
-        counts = LoadCounts(name, **observation.get)
         logger.info("%s", counts)
         return counts
 
@@ -153,7 +168,9 @@ class Loader:
         described = judge(offered, spec, parent_keys).withColumns(
             {
                 "reasons": F.when(outcome == INVALID, failed_checks(broken_limits(spec))),
-                "offered_row": F.when(outcome.isin(itemized), F.to_json(F.struct(*offered.columns))),
+                "offered_row": F.when(
+                    outcome.isin(itemized), F.to_json(F.struct(*offered.columns))
+                ),
             }
         )
         summaries = [F.count("*").alias("_rows"), F.min("line_no").alias("line_no")]
@@ -166,7 +183,9 @@ class Loader:
         )
         if not self.namespace.table(spec.name).labels():
             return settled.withColumn("_stored", F.lit(False))
-        stored = self._stored_keys(spec.name, offered, [spec.key]).withColumn("_stored", F.lit(True))
+        stored = (
+            self._stored_keys(spec.name, offered, [spec.key]).withColumn("_stored", F.lit(True))
+        )
         return settled.join(stored, list(spec.key), "left").fillna({"_stored": False})
 
     def _stored_keys(
@@ -182,6 +201,16 @@ class Loader:
         return StoredTable(self.namespace.spark, f"{self.namespace.location}/{folder}", schema)
 
 
+def load_tables(
+    spark: SparkSession, data_dir: str, tables: Iterable[str], target: str | None = None
+) -> Namespace:
+    """Load the named tables and their ancestors from a data folder, and return the namespace."""
+    namespace, needed = open_namespace(spark, target), with_ancestors(tables)
+    feeds = read_feeds(spark, data_dir, (TABLES[name].feed for name in needed))
+    Loader(namespace).load(feeds, needed)
+    return namespace
+
+
 def _tallies() -> list[Column]:
     """The fields of ``LoadCounts``. They are taken in the writing stage, so retries count once."""
     rows, outcome = F.col("_rows"), F.col("outcome")

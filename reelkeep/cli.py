@@ -46,6 +46,8 @@ def _instant(text: str) -> datetime:
 
 
 def _option_type(default: object) -> dict:
+    if isinstance(default, bool):
+        return {"action": argparse.BooleanOptionalAction}
     if isinstance(default, tuple):
         return {"nargs": "+"}
     if isinstance(default, datetime):

@@ -61,6 +61,8 @@ class BloomTable:
     def mark(self, rows: DataFrame, key: str, name: str) -> DataFrame:
         """Add a column that is false only if the row's key is certainly not in the set."""
         summary = F.broadcast(self.rows) if self.blocks <= _BROADCAST_BLOCKS else self.rows
-        probed = lookup(rows.withColumn("block", _block(key, self.blocks)), summary, "block", "left")
+        probed = lookup(
+            rows.withColumn("block", _block(key, self.blocks)), summary, "block", "left"
+        )
         all_set = all_of(F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits(key).items())
         return probed.select(*rows.columns, F.coalesce(all_set, F.lit(False)).alias(name))

@@ -36,7 +36,9 @@ def offered_rows(feed: DataFrame, spec: TableSpec) -> DataFrame:
         return feed.select("line_no", F.lit(0).alias("element_pos"), *columns)
     *own, element = spec.columns
     lines = feed.select(
-        "line_no", spec.list_field, *[column.parse(column.name).alias(column.name) for column in own]
+        "line_no",
+        spec.list_field,
+        *[column.parse(column.name).alias(column.name) for column in own],
     )
     elements = F.posexplode(list_elements(spec.list_field)).alias("element_pos", element.name)
     return lines.select("*", elements).select("line_no", "element_pos", *spec.column_names)
@@ -134,7 +136,9 @@ def repeated_keys(offered: DataFrame, spec: TableSpec) -> DataFrame:
     # Without a list, the line alone decides, and a minimum of numbers needs no sort.
     by_line = F.struct(F.min("line_no").alias("line_no"), F.lit(0).alias("element_pos"))
     first = F.min(place_in_feed()) if spec.list_field else by_line
-    counted = offered.groupBy(*spec.key).agg(F.count("*").alias("_rows"), first.alias("first_place"))
+    counted = offered.groupBy(*spec.key).agg(
+        F.count("*").alias("_rows"), first.alias("first_place")
+    )
     return counted.where(F.col("_rows") > 1).drop("_rows")
 
 

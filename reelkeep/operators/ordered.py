@@ -51,7 +51,9 @@ def number_rows(
 ) -> DataFrame:
     """Add a bigint column that numbers all rows along a total ``order``, from ``first``."""
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return number_blocks(ranged.withColumn("_block", F.spark_partition_id()), ["_block"], name, first)
+    return number_blocks(
+        ranged.withColumn("_block", F.spark_partition_id()), ["_block"], name, first
+    )
 
 
 @dataclass(frozen=True)

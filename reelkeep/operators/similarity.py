@@ -39,7 +39,9 @@ def pairs_sharing_groups(memberships: DataFrame, at_least: int) -> DataFrame:
             F.min(weight).alias("cut"), F.collect_list("group").alias("aside")
         )
     )
-    proposing = lookup(sized, profiles.select("member", "cut"), "member").where(weight < F.col("cut"))
+    proposing = (
+        lookup(sized, profiles.select("member", "cut"), "member").where(weight < F.col("cut"))
+    )
     proposed = _pairs_in_slices(proposing).groupBy("a", "b").agg(F.count("*").alias("met"))
 
     for side in "ab":
@@ -56,7 +58,9 @@ def pairs_sharing_groups(memberships: DataFrame, at_least: int) -> DataFrame:
     )
     held = sized.select("group", "member", F.lit(1).alias("found"))
     for position in range(at_least - 1):
-        probed = lookup(probes.withColumn("group", F.get("aside", position)), held, ["group", "member"], "left")
+        probed = lookup(
+            probes.withColumn("group", F.get("aside", position)), held, ["group", "member"], "left"
+        )
         shared = F.col("shared") + F.coalesce("found", F.lit(0))
         can_still_qualify = F.col("shared") >= position + 2
         probes = probed.withColumn("shared", shared).where(can_still_qualify).drop("found")
@@ -75,7 +79,9 @@ def _pairs_in_slices(rows: DataFrame) -> DataFrame:
 def one_deletion(rows: DataFrame, text: str) -> DataFrame:
     """One row per ``position`` of a text, with the ``shortened`` text that lacks that character."""
     length, position = F.length(text), F.col("position")
-    placed = rows.withColumn("position", F.explode(F.when(length > 0, F.sequence(F.lit(1), length))))
+    placed = rows.withColumn(
+        "position", F.explode(F.when(length > 0, F.sequence(F.lit(1), length)))
+    )
     return placed.withColumn("shortened", F.overlay(text, F.lit(""), position, 1))
 
 
@@ -143,7 +149,8 @@ def _by_deletion(shortened: DataFrame, spellings: DataFrame) -> DataFrame:
     distinct = shortened.where(character(0) != character(1))
     shorter = spellings.drop("second").toDF("block", "shortened", "its_bearers", "its_first")
     both_ways = F.array(
-        reported_to("text", "its_bearers", "its_first"), reported_to("shortened", "bearers", "first")
+        reported_to("text", "its_bearers", "its_first"),
+        reported_to("shortened", "bearers", "first"),
     )
     return distinct.join(shorter, ["block", "shortened"]).select("block", F.inline(both_ways))
 

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkeep.functions.times import elapsed_micros
+from reelkeep.functions.times import elapsed_micros, micros
 from reelkeep.operators.keyed import apply_changes
 from reelkeep.sources.inputs import read_input
 
+SLOW_AFTER = timedelta(seconds=60)
+
 
 def read_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All changes. ``lsn`` orders them, and rows with the same ``lsn`` are redeliveries."""
@@ -32,6 +34,11 @@ def lag_micros() -> Column:
     return elapsed_micros("committed_at", "received_at")
 
 
+def is_slow(lag: Column) -> Column:
+    """Whether a lag in microseconds is worth an operator's attention."""
+    return lag > micros(SLOW_AFTER)
+
+
 def people_as_of(people: DataFrame, changes: DataFrame, instant: datetime) -> DataFrame:
     """The person table once the changes committed strictly before an instant are applied."""
     return apply_changes(people, changes.where(committed_before(instant)), ["nconst"], "lsn")

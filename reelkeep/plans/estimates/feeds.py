@@ -39,7 +39,7 @@ def _sketch_columns(
     columns: Mapping[str, Sequence[str]],
     sketch: Callable[[str], Column],
 ) -> DataFrame:
-    """One row per feed and column, with its ``value_count`` and ``sketch``, in one pass per feed."""
+    """One row per feed and column, with its ``value_count`` and ``sketch``."""
 
     def summarise(feed: str) -> DataFrame:
         summaries = [
@@ -73,7 +73,9 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01) ->
     return hot.drop("value_count", "sketch").where(F.col("key_value").isNotNull())
 
 
-def approx_orphan_screen(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def approx_orphan_screen(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Flag the credit lines whose title or person is certainly unknown.
 
     The parents' ids are summarised under the target at two bytes each, and only those summaries

@@ -16,7 +16,6 @@ from reelkeep.operators.constraints import INVALID, broken_limits, judge
 from reelkeep.operators.frames import split_at_midpoint
 from reelkeep.operators.keyed import new_rows
 from reelkeep.sources.inputs import FEEDS, read_feeds, read_input
-from reelkeep.sources.namespace import Namespace
 from reelkeep.sources.tables import StoredTable
 from reelkeep.sources.tsv import read_tsv, stage_tsv
 from reelkeep.workspace import new_folder, report_frame, run_together
@@ -29,9 +28,9 @@ GATE_SCHEMA = (
 )
 
 
-def _load_and_account(namespace: Namespace, feeds: Mapping[str, DataFrame]) -> DataFrame:
-    namespace.create(name for name in TABLES if name not in tables_of(feeds))
-    counts = report_frame(namespace.spark, Loader(namespace).load(feeds).values(), COUNTS_SCHEMA)
+def _load_and_account(loader: Loader, feeds: Mapping[str, DataFrame]) -> DataFrame:
+    loader.namespace.create(TABLES.keys() - tables_of(feeds))
+    counts = report_frame(loader.namespace.spark, loader.load(feeds).values(), COUNTS_SCHEMA)
     repeats = F.col("duplicate") + F.col("already_stored")
     return counts.withColumn("duplicate", repeats).drop("already_stored")
 
@@ -41,14 +40,17 @@ def load_catalog(
     data_dir: str,
     target: str | None = None,
     feeds: Sequence[str] = tuple(FEEDS),
+    strict: bool = False,
+    park_orphans: bool = False,
 ) -> DataFrame:
     """Load the chosen feeds of a folder into a namespace, and account for every offered row.
 
     This is the everyday entry point. The namespace and its 13 tables are created if absent. A row
-    whose key was stored by an earlier load counts as a duplicate.
+    whose key was stored by an earlier load counts as a duplicate. A strict load fails on invalid
+    rows instead of only quarantining them, and parked orphans can be retried later.
     """
-    lines = run_together(spark, lambda name: read_input(spark, data_dir, name), feeds)
-    return _load_and_account(open_namespace(spark, target), lines)
+    loader = Loader(open_namespace(spark, target), strict, park_orphans)
+    return _load_and_account(loader, read_feeds(spark, data_dir, feeds))
 
 
 def bulk_load_catalog(
@@ -68,7 +70,8 @@ def bulk_load_catalog(
         stage_tsv(read_input(spark, data_dir, name), path, feed)
         return read_tsv(spark, path, feed, staged=True)
 
-    return _load_and_account(open_namespace(spark, target), run_together(spark, stage, feeds))
+    loader = Loader(open_namespace(spark, target))
+    return _load_and_account(loader, run_together(spark, stage, feeds))
 
 
 def resume_bulk_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -86,7 +89,9 @@ def resume_bulk_load(spark: SparkSession, data_dir: str, target: str | None = No
     namespace = open_namespace(spark, stopped.location)
     before = namespace.row_counts(TABLES)
     second_run = {name: feeds[name] for name in ("episode_feed", "principal_feed", "rating_feed")}
-    added = {name: (c.offered, c.inserted) for name, c in Loader(namespace).load(second_run).items()}
+    added = {
+        name: (c.offered, c.inserted) for name, c in Loader(namespace).load(second_run).items()
+    }
     after = before | namespace.row_counts(added)
     return report_frame(
         spark,

@@ -9,24 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkeep.catalog.loader import Loader
-from reelkeep.catalog.reading import open_catalog, open_namespace
-from reelkeep.catalog.tables import TABLES, tables_of, with_ancestors
+from reelkeep.catalog.loader import load_tables
+from reelkeep.catalog.reading import open_catalog
+from reelkeep.catalog.tables import TABLES, tables_of
 from reelkeep.operators.frames import union_all
-from reelkeep.sources.inputs import read_feeds
 from reelkeep.sources.namespace import Namespace
 
 
-def load_tables(
-    spark: SparkSession, data_dir: str, tables: list[str], target: str | None = None
-) -> Namespace:
-    """Load the named tables and their ancestors into a namespace, and return it."""
-    namespace, needed = open_namespace(spark, target), with_ancestors(tables)
-    feeds = read_feeds(spark, data_dir, (TABLES[name].feed for name in needed))
-    Loader(namespace).load(feeds, needed)
-    return namespace
-
-
 def _with_lists(namespace: Namespace, parent: str, **lists: str) -> DataFrame:
     """A stored table with the elements of each named list table, sorted and joined by commas."""
     rows, key = namespace.read(parent), list(TABLES[parent].key)

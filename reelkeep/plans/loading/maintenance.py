@@ -72,7 +72,9 @@ def refresh_ratings(spark: SparkSession, data_dir: str, target: str | None = Non
     table.replace(upsert(stored, delivery, spec.key, "line_no"))
 
     delivered = last_per_key(delivery.select("tconst", "line_no"), spec.key, "line_no")
-    same = (F.col("averagerating") == F.col("old_rating")) & (F.col("numvotes") == F.col("old_votes"))
+    same = (F.col("averagerating") == F.col("old_rating")) & (
+        F.col("numvotes") == F.col("old_votes")
+    )
     effect = (
         F.when(F.col("line_no").isNull(), "untouched")
         .when(F.col("old_rating").isNull(), "inserted")

@@ -83,7 +83,7 @@ def predict_genres(spark: SparkSession, data_dir: str, target: str | None = None
 def predict_credit_category(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Propose a category for every credit from its job, place, characters and person's professions."""
+    """Propose a category for every credit from its job, place, characters and professions."""
     catalog = open_catalog(spark, data_dir)
     professions = (
         catalog.read("name_professions")

@@ -40,4 +40,6 @@ def report_score(
         model.alias("model_score"),
         baseline.alias("baseline_score"),
     )
-    logger.info("%s on %d test rows: model %s, baseline %s", *save(scores, f"{folder}/score").first())
+    logger.info(
+        "%s on %d test rows: model %s, baseline %s", *save(scores, f"{folder}/score").first()
+    )

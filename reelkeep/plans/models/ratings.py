@@ -22,7 +22,11 @@ _SERIES_PRIOR = 2.0
 
 
 def _examples(catalog: Catalog) -> DataFrame:
-    genres = catalog.keys("basics_genres").groupBy("tconst").agg(F.collect_list("genre").alias("genres"))
+    genres = (
+        catalog.keys("basics_genres")
+        .groupBy("tconst")
+        .agg(F.collect_list("genre").alias("genres"))
+    )
     actual = F.when(F.col("averagerating").between(LOWEST, HIGHEST), F.col("averagerating"))
     traits = F.array(
         token("type", "titletype"),
@@ -79,7 +83,9 @@ def predict_ratings(spark: SparkSession, data_dir: str, target: str | None = Non
 
     folder = output_folder(spark, target, "rating_model")
     _fit(examples.where(in_fold(TRAIN)), f"{folder}/model")
-    predictions = save(_predict(examples, f"{folder}/model").select(*shown), f"{folder}/predictions")
+    predictions = save(
+        _predict(examples, f"{folder}/model").select(*shown), f"{folder}/predictions"
+    )
 
     def error(answer: Column) -> Column:
         return F.sqrt(F.avg((F.col("actual_rating") - answer) ** 2))

@@ -52,7 +52,9 @@ def degrees_of_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     centre = people.orderBy(F.desc("credits"), "nconst").limit(1).select("nconst")
     reached = breadth_first(credits.drop("credits"), centre, headcount)
-    paths = reached.select(F.col("member").alias("nconst"), "hops", F.col("via").alias("via_nconst"))
+    paths = reached.select(
+        F.col("member").alias("nconst"), "hops", F.col("via").alias("via_nconst")
+    )
     return people.select("nconst").join(paths, "nconst", "left")
 
 
@@ -60,4 +62,6 @@ def person_influence_rank(
     spark: SparkSession, data_dir: str, passes: int = 10, damping: float = 0.85
 ) -> DataFrame:
     """Score people by how central their titles make them. The scores average 1."""
-    return influence(_casts(spark, data_dir), passes, damping).toDF("nconst", "title_count", "score")
+    return influence(_casts(spark, data_dir), passes, damping).toDF(
+        "nconst", "title_count", "score"
+    )

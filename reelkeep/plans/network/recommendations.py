@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkeep.catalog.measures import genre_lists
 from reelkeep.catalog.reading import open_catalog
 from reelkeep.operators.frames import union_all
 from reelkeep.operators.joins import lookup
 from reelkeep.operators.similarity import nearest_by_best_trait
-from reelkeep.plans.reports.measures import genre_lists
 from reelkeep.workspace import materialize, run_together
 
 
@@ -68,7 +68,9 @@ def recommend_similar_titles(spark: SparkSession, data_dir: str, neighbours: int
             casts.select("tconst", F.inline(with_person)),
         ]
     )
-    nearest = nearest_by_best_trait(materialize(traits.where(F.col("weight").isNotNull())), neighbours)
+    nearest = nearest_by_best_trait(
+        materialize(traits.where(F.col("weight").isNotNull())), neighbours
+    )
     return nearest.select(
         F.col("item").alias("tconst"),
         F.col("rank").alias("similarity_rank"),

@@ -40,7 +40,7 @@ def person_history(spark: SparkSession, data_dir: str, target: str | None = None
     )
     history = versions.rows.where(state.isNotNull()).select(
         "nconst",
-        (F.coalesce("earlier", F.lit(0)) + 1).cast("int").alias("version_no"),
+        (F.zeroifnull("earlier") + 1).cast("int").alias("version_no"),
         "state.*",
         F.col("committed_at").alias("valid_from"),
         F.col("following.committed_at").alias("valid_to"),

@@ -56,7 +56,12 @@ def _evidence(people: DataFrame, titles: DataFrame) -> DataFrame:
             clues(rare, "born", "birthyear", "spelling"),
             clues(mistyped, "born", "birthyear", "shortened"),
             clues(born.where(F.col("deathyear").isNotNull()), "lived", *_YEARS, "spelling"),
-            clues(materialize(lookup(titles, named.drop("primaryname"), "nconst")), "worked", "spelling", "tconst"),
+            clues(
+                materialize(lookup(titles, named.drop("primaryname"), "nconst")),
+                "worked",
+                "spelling",
+                "tconst",
+            ),
         ]
     )
 
@@ -98,7 +103,9 @@ def resolve_identities(people: DataFrame, titles: DataFrame) -> DataFrame:
         "nconst", "component", years.alias("years")
     )
     identity = F.struct(F.coalesce("component", "nconst").alias("id"), "years")
-    return people.join(identities, "nconst", "left").select(*people.columns, identity.alias("identity"))
+    return people.join(identities, "nconst", "left").select(
+        *people.columns, identity.alias("identity")
+    )
 
 
 def resolve_person_identities(spark: SparkSession, data_dir: str) -> DataFrame:

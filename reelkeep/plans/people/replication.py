@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkeep.catalog.reading import open_catalog
+from reelkeep.functions.times import micros, time_slot
 from reelkeep.operators.frames import union_all
 from reelkeep.operators.keyed import DELETED, INSERTED, UPDATED, compare
-from reelkeep.people.changes import committed_before, people_as_of, read_changes, received_before
+from reelkeep.operators.ordered import number_rows
+from reelkeep.people.changes import (
+    committed_before,
+    is_slow,
+    lag_micros,
+    people_as_of,
+    read_changes,
+    received_before,
+)
 from reelkeep.people.requests import PEOPLE
-from reelkeep.workspace import materialize, output_folder, run_together, save
+from reelkeep.workspace import output_folder, run_together, save
 
 DEFAULT_CHECK_TIME = datetime(2025, 3, 5, 12, tzinfo=UTC)
 
@@ -28,7 +37,7 @@ def reconcile_replica(
     Both tables are written under the target. The one result row counts missing, extra and
     different rows, and says by how many log positions the standby trails.
     """
-    people = materialize(open_catalog(spark, data_dir).read(PEOPLE.name))
+    people = open_catalog(spark, data_dir, rows=[PEOPLE.name]).read(PEOPLE.name)
     changes = read_changes(spark, data_dir).where(committed_before(at))
     folder = output_folder(spark, target, "replica")
     seen = {"source": changes, "copy": changes.where(received_before(at))}
@@ -74,7 +83,11 @@ def failover_lost_writes(
         )
         .where(F.col("lost_changes") > 0)
     )
-    loaded = open_catalog(spark, data_dir).read(PEOPLE.name).select("nconst", values.alias("loaded"))
+    loaded = (
+        open_catalog(spark, data_dir)
+        .read(PEOPLE.name)
+        .select("nconst", values.alias("loaded"))
+    )
 
     primary, received = F.col("last_committed.row"), F.col("last_received")
     standby = F.when(received.isNull(), F.col("loaded")).otherwise(received["row"])
@@ -85,5 +98,38 @@ def failover_lost_writes(
         .otherwise("update")
     )
     return affected.join(loaded, "nconst", "left").select(
-        "nconst", "lost_changes", "first_lost_lsn", action.alias("repair_action"), "last_committed.row.*"
+        "nconst",
+        "lost_changes",
+        "first_lost_lsn",
+        action.alias("repair_action"),
+        "last_committed.row.*",
+    )
+
+
+def replication_outages(spark: SparkSession, data_dir: str, slot_minutes: int = 15) -> DataFrame:
+    """Find the periods in which the standby was effectively down, and what piled up in each.
+
+    A slot of commit time is down if most of its changes arrived late or never, so that single
+    stragglers raise no alarm. Down slots that touch form one outage.
+    """
+    length, lag = timedelta(minutes=slot_minutes), F.col("lag")
+    changes = read_changes(spark, data_dir).select("lsn", "committed_at", lag_micros().alias("lag"))
+    slots = (
+        changes.distinct()
+        .groupBy(time_slot("committed_at", length).alias("slot"))
+        .agg(
+            F.count("*").alias("change_count"),
+            F.count_if(lag.isNull() | is_slow(lag)).alias("delayed_changes"),
+            F.max(lag).alias("max_lag_us"),
+        )
     )
+    down = number_rows(slots.where("2 * delayed_changes > change_count"), ["slot"], "place")
+    # Within an unbroken series, slot and place advance together.
+    outages = down.groupBy((F.col("slot") - F.col("place")).alias("series"))
+    return outages.agg(
+        F.timestamp_micros(F.min("slot") * micros(length)).alias("outage_start"),
+        F.timestamp_micros((F.max("slot") + 1) * micros(length)).alias("outage_end"),
+        F.sum("change_count").alias("change_count"),
+        F.sum("delayed_changes").alias("delayed_changes"),
+        F.max("max_lag_us").alias("max_lag_us"),
+    ).drop("series")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkeep.catalog.loader import load_tables
 from reelkeep.catalog.reading import open_catalog
 from reelkeep.operators.frames import union_all
 from reelkeep.operators.ordered import Fold, OrderedGroups
@@ -19,7 +20,6 @@ from reelkeep.people.requests import (
     request_items,
     winning_writes,
 )
-from reelkeep.plans.loading.feeds import load_tables
 from reelkeep.sources.inputs import read_input
 from reelkeep.sources.namespace import Namespace
 from reelkeep.sources.tables import StoredTable

@@ -23,7 +23,9 @@ def episode_numbering_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     numbered = OrderedGroups.of(used, season, ["episodenumber"]).fold(previous=Fold("max", number))
     expected, holders = F.zeroifnull("previous") + 1, F.col("holders")
 
-    def findings(issue: str, first: Column, last: Column, count: Column, found: Column) -> DataFrame:
+    def findings(
+        issue: str, first: Column, last: Column, count: Column, found: Column
+    ) -> DataFrame:
         return numbered.rows.where(found).select(
             *season,
             first.alias("first_number"),
@@ -51,7 +53,11 @@ def unmatched_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     links = union_all([credited, *listed])
     facts = links.groupBy(*pair).agg(
-        *[F.bool_or(name).eqNullSafe(True).alias(name) for name in links.columns if name not in pair]
+        *[
+            F.bool_or(name).eqNullSafe(True).alias(name)
+            for name in links.columns
+            if name not in pair
+        ]
     )
     directs, writes = F.col("crew_directors"), F.col("crew_writers")
     issues = {

@@ -139,7 +139,9 @@ def feed_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         id_field, *rest = FEEDS[name].fields
         ordering = integer("ordering") if "ordering" in rest else F.lit(0).cast("bigint")
         lines = read_input(spark, data_dir, name, spread=False)
-        lines = compute_once(lines.withColumn("key_id", verbatim_id(id_field)), "key_ordering", ordering)
+        lines = compute_once(
+            lines.withColumn("key_id", verbatim_id(id_field)), "key_ordering", ordering
+        )
         counted = lines.groupBy(*key).agg(F.count("*").alias("line_count"))
         repeated = materialize(counted.where(F.col("line_count") > 1))
 
@@ -199,4 +201,8 @@ def profile_feed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         [(number, *column) for number, column in enumerate(columns)],
         "column_no int, feed_name string, column_name string",
     )
-    return names.join(profile, "column_no", "left").drop("column_no").fillna(0, [*counts, "integer_count"])
+    return (
+        names.join(profile, "column_no", "left")
+        .drop("column_no")
+        .fillna(0, [*counts, "integer_count"])
+    )

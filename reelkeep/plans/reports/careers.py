@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkeep.catalog.measures import mean_rating, real_ratings
 from reelkeep.catalog.reading import open_catalog
 from reelkeep.functions.json import as_string, parse_json
 from reelkeep.functions.text import trim
 from reelkeep.operators.frames import compute_once, union_all
 from reelkeep.operators.joins import lookup
-from reelkeep.plans.reports.measures import mean_rating, real_ratings
 
 
 def person_filmography(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,9 @@ def person_filmography(spark: SparkSession, data_dir: str) -> DataFrame:
             catalog.read("crew_writers").withColumn("written", F.lit(True)),
         ]
     )
-    work = links.groupBy(*pair).agg(*[F.bool_or(role).alias(role) for role in ("directed", "written")])
+    work = links.groupBy(*pair).agg(
+        *[F.bool_or(role).alias(role) for role in ("directed", "written")]
+    )
     titles = (
         catalog.read("title_basics")
         .select("tconst", "startyear")

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkeep.catalog.measures import mean_rating, real_ratings
 from reelkeep.catalog.reading import open_catalog
 from reelkeep.operators.frames import union_all
 from reelkeep.operators.joins import lookup
 from reelkeep.operators.keyed import top_per_key
-from reelkeep.plans.reports.measures import mean_rating, real_ratings
 
 
 def top_titles_by_genre(
@@ -54,6 +54,9 @@ def genre_decade_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     with_genres = titles.join(catalog.keys("basics_genres"), "tconst", "left")
     rollup = union_all(
-        [levels(with_genres, ["genre"], "genre_decade", "genre"), levels(titles, [], "decade", "total")]
+        [
+            levels(with_genres, ["genre"], "genre_decade", "genre"),
+            levels(titles, [], "decade", "total"),
+        ]
     )
     return rollup.select("level_name", *[name for name in rollup.columns if name != "level_name"])

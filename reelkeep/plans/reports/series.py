@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkeep.catalog.measures import real_ratings
 from reelkeep.catalog.reading import open_catalog
 from reelkeep.operators.graph import follow_to_roots
 from reelkeep.operators.joins import lookup
 from reelkeep.operators.ordered import Fold, OrderedGroups
-from reelkeep.plans.reports.measures import real_ratings
 
 
 def series_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:

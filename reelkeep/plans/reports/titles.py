@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkeep.catalog.measures import genre_lists
 from reelkeep.catalog.reading import open_catalog
 from reelkeep.functions.text import MISSING
 from reelkeep.operators.frames import union_all
 from reelkeep.operators.joins import lookup, mark_matches
 from reelkeep.operators.ordered import number_rows
-from reelkeep.plans.reports.measures import genre_lists
 from reelkeep.workspace import output_folder, save
 
 # Each count of the wide title table: the table it counts, and the column that names the title.
@@ -99,7 +99,9 @@ def regional_titles(
     original = choice("original", "title", F.col("ordering"), F.lit(False))
     primary = choice("primary", "primarytitle", F.lit(None).cast("int"), F.lit(False))
     best = akas.groupBy(F.col("titleid").alias("tconst")).agg(
-        F.array(*[F.min(F.when(region == market, regional)) for market in markets]).alias("regional"),
+        F.array(
+            *[F.min(F.when(region == market, regional)) for market in markets]
+        ).alias("regional"),
         F.min(F.when(is_original, original)).alias("original"),
     )
     per_market = (

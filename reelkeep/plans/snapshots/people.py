@@ -19,7 +19,7 @@ from reelkeep.operators.keyed import require_same_rows
 from reelkeep.people.changes import people_as_of, read_changes
 from reelkeep.people.requests import PEOPLE
 from reelkeep.sources.tables import StoredTable
-from reelkeep.workspace import materialize, output_folder, run_together
+from reelkeep.workspace import output_folder, run_together
 
 
 class Slot(NamedTuple):
@@ -61,7 +61,7 @@ class PeopleBackups:
 
     def __init__(self, spark: SparkSession, data_dir: str, target: str | None) -> None:
         self.store = SnapshotStore(spark, output_folder(spark, target, "snapshots"), [PEOPLE])
-        self._people = materialize(open_catalog(spark, data_dir).read(PEOPLE.name))
+        self._people = open_catalog(spark, data_dir, rows=[PEOPLE.name]).read(PEOPLE.name)
         self._changes = read_changes(spark, data_dir)
 
     def as_of(self, instant: datetime) -> DataFrame:

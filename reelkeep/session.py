@@ -15,6 +15,8 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The JVM never compiles a longer method, so a stage that would need one is split up.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Unlike the legacy default, this type lets a filter on time skip Parquet files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # JSON allows a repeated member name; the last one counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }

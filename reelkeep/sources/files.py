@@ -36,7 +36,11 @@ class Files:
         system, located = self._locate(folder)
         if not system.isDirectory(located):
             return []
-        names = (status.getPath().getName() for status in system.listStatus(located))
+        # The listing is joined inside the JVM, because every call into it takes time.
+        util = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
+        wrap = getattr(self._jvm, "scala.Predef").genericWrapArray
+        listing = wrap(util.stat2Paths(system.listStatus(located))).mkString("\n")
+        names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def size(self, path: str) -> int:

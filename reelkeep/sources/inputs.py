@@ -1,6 +1,7 @@
 """The twelve raw inputs of a data folder: seven feeds and five tables of events.
 
-Each is ``<name>.parquet``. A feed may instead be tab-separated text under its usual file name.
+Each is ``<name>.parquet``. A feed may instead be tab-separated text under its usual file name,
+and a table of events JSON lines in ``<name>.jsonl``.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from reelkeep.session import configure
 from reelkeep.sources.files import Files
 from reelkeep.sources.tsv import read_tsv
 from reelkeep.specs import FeedSpec
+from reelkeep.workspace import run_together
 
 # The file names and header names under which suppliers deliver the feeds.
 FEEDS = {
@@ -114,8 +116,11 @@ def read_input(spark: SparkSession, data_dir: str, name: str, spread: bool = Tru
     """
     files = Files(configure(spark))
     path = f"{data_dir}/{name}.parquet"
-    if name in FEEDS and not files.exists(path):
-        return read_tsv(spark, f"{data_dir}/{FEEDS[name].file_name}*", FEEDS[name])
+    if not files.exists(path):
+        if name in FEEDS:
+            return read_tsv(spark, f"{data_dir}/{FEEDS[name].file_name}*", FEEDS[name])
+        reader = spark.read.options(mode="FAILFAST", timeZone="UTC")
+        return reader.json(f"{data_dir}/{name}.jsonl*", SCHEMAS[name])
     rows = spark.read.schema(SCHEMAS[name]).parquet(path)
     if not spread:
         return rows
@@ -130,4 +135,4 @@ def read_feeds(
     spark: SparkSession, data_dir: str, names: Iterable[str] = FEEDS
 ) -> dict[str, DataFrame]:
     """Read several feeds, by default all seven."""
-    return {name: read_input(spark, data_dir, name) for name in dict.fromkeys(names)}
+    return run_together(spark, lambda name: read_input(spark, data_dir, name), dict.fromkeys(names))

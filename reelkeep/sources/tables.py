@@ -34,7 +34,7 @@ def write_counted(rows: DataFrame, path: str) -> int:
 
 
 class StoredTable:
-    """A table in a folder. A write whose label was used before is skipped, so retries are safe."""
+    """A table in a folder. A write that repeats a recent label is skipped, so retries are safe."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self.spark = spark
@@ -52,9 +52,13 @@ class StoredTable:
         return self.files.names(self.location)
 
     def has(self, label: str) -> bool:
-        """Whether a write with this label was ever completed."""
-        versions = range(self._newest_version(), 0, -1)
-        return any(self.files.exists(f"{self._version_folder(n)}/{label}") for n in versions)
+        """Whether this version or the one before holds a write with this label.
+
+        That is as far back as a retry reaches, even if the table was rewritten in between.
+        """
+        newest = self._newest_version()
+        folders = map(self._version_folder, (newest, newest - 1))
+        return any(self.files.exists(f"{folder}/{label}") for folder in folders)
 
     def read(self, label: str | None = None, extra: str | None = None) -> DataFrame:
         """The rows as they are now, or those of one write. Later writes don't affect the result.
@@ -89,7 +93,9 @@ class StoredTable:
             return
         with self.files.staging(self.path) as staging:
             rows.write.parquet(f"{staging}/version/{label or new_label()}")
-            self.files.rename(f"{staging}/version", self._version_folder(self._newest_version() + 1))
+            self.files.rename(
+                f"{staging}/version", self._version_folder(self._newest_version() + 1)
+            )
         self._changed()
 
     def _changed(self) -> None:

@@ -18,11 +18,12 @@ from reelkeep.backups.log import (
 )
 from reelkeep.backups.manifests import good_runs, is_good_run, read_manifests
 from reelkeep.functions.times import elapsed_micros, micros, time_slot
-from reelkeep.operators.frames import union_all
+from reelkeep.operators.frames import union_all, value_range
 from reelkeep.operators.intervals import events_within, merge_spans
 from reelkeep.operators.joins import lookup
 from reelkeep.streaming.follower import Follower
 from reelkeep.streaming.merging import ChangeTable
+from reelkeep.workspace import materialize
 
 LONGEST_GAP = timedelta(hours=36)
 POST_DEADLINE = timedelta(hours=3)
@@ -66,7 +67,8 @@ class GapWatcher(Follower):
         )
         self.alerts = self.table(
             "alerts",
-            "run_id bigint, stanza string, gap_start timestamp, gap_end timestamp, next_run_id bigint",
+            "run_id bigint, stanza string, gap_start timestamp, gap_end timestamp, "
+            "next_run_id bigint",
         )
 
     def prepare(self, runs: DataFrame) -> DataFrame:
@@ -118,7 +120,9 @@ class RunMatcher(Follower):
         self.seen = self.table(
             "seen", "is_run boolean, id bigint, stanza string, label string, time timestamp"
         )
-        schema = "run_id bigint, stanza string, label string, post_count bigint, first_post_id bigint"
+        schema = (
+            "run_id bigint, stanza string, label string, post_count bigint, first_post_id bigint"
+        )
         self.matches = ChangeTable(self.table("matches", schema), ["run_id"])
 
     def prepare(self, runs: DataFrame, posts: DataFrame) -> DataFrame:
@@ -132,18 +136,22 @@ class RunMatcher(Follower):
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         self.seen.append(batch, label)
-        arrived, has_label = self.seen.read(label), F.col("label").isNotNull() & (F.col("label") != "")
-        slot = time_slot("time", POST_DEADLINE)
-
-        def near_arrivals(rows: DataFrame, *shifts: int) -> DataFrame:
-            slots = F.explode(F.array(*[slot + shift for shift in shifts])).alias("slot")
-            touched = arrived.where(has_label).select(*self._KEY, slots).distinct()
-            return lookup(rows.withColumn("slot", slot), touched, touched.columns, "left_semi")
+        arrived, slot = self.seen.read(label), time_slot("time", POST_DEADLINE)
+        has_label = F.col("label").isNotNull() & (F.col("label") != "")
 
         # A post concerns the runs of its own slot and the one before, and those reach a slot ahead.
-        seen = self.seen.read()
-        runs = near_arrivals(seen.where("is_run"), -1, 0)
-        posts = near_arrivals(seen.where(~F.col("is_run")), -1, 0, 1)
+        shifts = arrived.where(has_label).withColumn("shift", F.explode(F.lit([-1, 0, 1])))
+        touched = shifts.groupBy(*self._KEY, (slot + F.col("shift")).alias("slot")).agg(
+            (F.min("shift") <= 0).alias("recount")
+        )
+        first, last = value_range(arrived.select(slot.alias("slot")), "slot")
+        period = [
+            F.timestamp_micros(F.lit(n * micros(POST_DEADLINE))) for n in (first - 1, last + 2)
+        ]
+        recent = self.seen.read().where(F.col("time").between(*period)).withColumn("slot", slot)
+        nearby = materialize(lookup(recent, touched, [*self._KEY, "slot"]))
+
+        runs, posts = nearby.where("is_run AND recount"), nearby.where("NOT is_run")
         counted = events_within(runs, posts, self._KEY, POST_DEADLINE)
         answers = union_all([counted, arrived.where(~has_label)]).select(
             F.col("id").alias("run_id"),

@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkeep.catalog.reading import open_catalog
 from reelkeep.functions.numbers import widened
-from reelkeep.functions.times import micros, utc_date
+from reelkeep.functions.times import utc_date
 from reelkeep.operators.keyed import DELETED, INSERTED, last_per_key
-from reelkeep.people.changes import lag_micros
+from reelkeep.people.changes import is_slow, lag_micros
 from reelkeep.people.requests import PEOPLE
 from reelkeep.sources.files import Files
 from reelkeep.sources.inputs import SCHEMAS
@@ -22,7 +21,6 @@ from reelkeep.streaming.follower import Follower
 from reelkeep.streaming.merging import MergedTable
 
 LAG_WINDOW, LAG_SLIDE = "1 hour", "15 minutes"
-SLOW_AFTER = timedelta(seconds=60)
 
 
 class ChangeArchive:
@@ -60,7 +58,9 @@ class ChangeArchive:
             fresh.write.partitionBy("commit_day").parquet(f"{staging}/rows")
             yield self._spark.read.schema(self._schema).parquet(f"{staging}/rows")
             for day in self._files.names(f"{staging}/rows"):
-                self._files.rename(f"{staging}/rows/{day}", f"{self._path}/{day}/part={new_label()}")
+                self._files.rename(
+                    f"{staging}/rows/{day}", f"{self._path}/{day}/part={new_label()}"
+                )
 
     def add(self, changes: DataFrame) -> None:
         """Archive the changes that are new."""
@@ -122,7 +122,7 @@ class LagMonitor(Follower):
                 F.window("committed_at", LAG_WINDOW, LAG_SLIDE)["start"].alias("window_start"),
                 F.lit(1).alias("change_count"),
                 lag.isNull().cast("int").alias("unreceived"),
-                F.when(lag > micros(SLOW_AFTER), 1).otherwise(0).alias("slow_changes"),
+                F.when(is_slow(lag), 1).otherwise(0).alias("slow_changes"),
                 lag.alias("max_lag_us"),
                 widened(lag).alias("total_lag_us"),
             )
@@ -152,7 +152,7 @@ class Mirror(Follower):
 
     def seed(self, people: DataFrame) -> Mirror:
         """Write the initial copy, unless that was done before."""
-        self.people.stored.append(people.withColumn("op", F.lit(INSERTED)), "base")
+        self.people.seed(people.withColumn("op", F.lit(INSERTED)))
         return self
 
     def prepare(self, changes: DataFrame) -> DataFrame:

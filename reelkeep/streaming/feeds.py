@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelkeep.catalog.loader import Loader
+from reelkeep.catalog.loader import Loader, load_tables
 from reelkeep.catalog.tables import TABLES
-from reelkeep.plans.loading.feeds import load_tables
 from reelkeep.sources.namespace import Namespace
 from reelkeep.streaming.follower import Follower
 

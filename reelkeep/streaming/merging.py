@@ -18,19 +18,27 @@ class MergedTable:
     """A table whose rows are what ``reduce`` makes of everything that was merged into it.
 
     ``reduce`` gives one row per key and must be associative. A merge appends only the reduced
-    batch, so it costs as much as the batch. Readers finish the reduction, and so does a rewrite
-    after every ``compact_after`` merges, which keeps the number of files down.
+    batch, so it costs as much as the batch, and readers finish the reduction. Every
+    ``check_every`` merges, the table is rewritten if they have grown it by a quarter.
     """
 
     stored: StoredTable
     reduce: Callable[[DataFrame], DataFrame]
-    compact_after: int = 64
+    check_every: int = 64
+
+    def seed(self, rows: DataFrame) -> None:
+        """Store the rows that the table starts with, one per key, unless it has started."""
+        if not self.stored.labels():
+            self.stored.append(rows)
 
     def merge(self, rows: DataFrame, label: str) -> None:
-        """Merge rows in, all or nothing; a label that was merged before is skipped."""
+        """Merge rows in, all or nothing; a repeat of the last merge's label is skipped."""
         self.stored.append(self.reduce(rows), label)
-        if len(self.stored.labels()) > self.compact_after:
-            self.stored.replace(self.read())
+        labels, location = self.stored.labels(), self.stored.location
+        if labels and len(labels) % self.check_every == 0:
+            sizes = [self.stored.files.size(f"{location}/{name}") for name in labels]
+            if sum(sizes) > 1.25 * max(sizes):
+                self.stored.replace(self.read())
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The merged rows; with ``only``, just those that match its distinct key values."""
@@ -44,7 +52,9 @@ class ChangeTable:
     """A merged table in which the latest batch to set or delete a key decides."""
 
     def __init__(self, stored: StoredTable, key: Sequence[str]) -> None:
-        versioned = StoredTable(stored.spark, stored.path, f"{stored.schema}, op string, batch string")
+        versioned = StoredTable(
+            stored.spark, stored.path, f"{stored.schema}, op string, batch string"
+        )
         self._merged = MergedTable(versioned, lambda rows: last_per_key(rows, key, "batch"))
 
     def apply(self, changes: DataFrame, label: str) -> None:

@@ -41,7 +41,7 @@ class PeopleWriter(Follower):
 
     def seed(self, people: DataFrame) -> PeopleWriter:
         """Store the rows that the table starts with, unless that was done before."""
-        self.people.stored.append(people, "base")
+        self.people.seed(people)
         return self
 
     def prepare(self, requests: DataFrame) -> DataFrame:
@@ -111,7 +111,8 @@ class SessionTracker(Follower):
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         super().__init__(spark, folder)
         schema = (
-            "client_id bigint, start timestamp, end timestamp, requests bigint, batch_requests bigint"
+            "client_id bigint, start timestamp, end timestamp, "
+            "requests bigint, batch_requests bigint"
         )
         self.sessions = ChangeTable(self.table("sessions", schema), self._KEY)
 
@@ -132,7 +133,9 @@ class SessionTracker(Follower):
         self.sessions.apply(difference(before, after, self._KEY), label)
 
     def result(self) -> DataFrame:
-        return self.sessions.read().withColumnsRenamed({"start": "session_start", "end": "session_end"})
+        return self.sessions.read().withColumnsRenamed(
+            {"start": "session_start", "end": "session_end"}
+        )
 
 
 def stream_person_requests(

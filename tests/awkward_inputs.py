@@ -20,7 +20,9 @@ TEXTS = [
     *(None, "", " \\N ", "\x1c Padded\u3000", '"Pilot" cut', '"open', 'say ""hi""', "100%09"),
     *("tab\there", "two\nlines", "back\\slash\\", "x" * 64, "y" * 65, "é" * 513, "z" * 1025),
 ]
-NAMES = ["Ann Lee", "ann  lee", "Ann Leé", "Anne Lee", "An Lee", "Ann Le", "Bo", "B", "𠮷o", "Ann Lea"]
+NAMES = (
+    ["Ann Lee", "ann  lee", "Ann Leé", "Anne Lee", "An Lee", "Ann Le", "Bo", "B", "𠮷o", "Ann Lea"]
+)
 ODD_NUMBERS = [
     *(None, "", "\\N", "x", "1.0", "1e3", "+5", "007", "-3", "0", " 12\xa0", "１２", "1 2", "--1"),
     *("32767", "32768", "-32769", "2147483647", "2147483648", str(2**63 - 1), str(2**63)),
@@ -38,8 +40,18 @@ TIMES = [
     *("2025-03-01T10:00:00Z", "2025-03-01 10:00:00", "2025-03-01T23:30:00.1234567-06:00"),
     *("2025-03-02T00:10:00.5+05:30", "1969-12-31T23:59:58.5Z", "2024-02-29T00:00:00Z"),
 ]
-ODD_TIMES = [None, "", 5, "2025-02-30T00:00:00Z", "2025-03-01", "2025-03-01T24:00:00", " 2025-03-01T10:00:00"]
-SIZES = ["1.5MB", " 2 kb ", "2.5B", "3.5B", ".5TB", "7.GB", "123.4TB", "1PB", "4096", "1.2.3MB", "", 5]
+ODD_TIMES = [
+    None,
+    "",
+    5,
+    "2025-02-30T00:00:00Z",
+    "2025-03-01",
+    "2025-03-01T24:00:00",
+    " 2025-03-01T10:00:00",
+]
+SIZES = (
+    ["1.5MB", " 2 kb ", "2.5B", "3.5B", ".5TB", "7.GB", "123.4TB", "1PB", "4096", "1.2.3MB", "", 5]
+)
 
 _ABSENT = object()
 
@@ -208,7 +220,9 @@ def _backups(dice: _Dice) -> dict[str, list]:
                 "dbname": "db",
                 "type": dice.choice(["full", "FULL", "incr", "Émergency", ""]),
                 "label": dice.mostly(labels, ["", None, 3, _ABSENT]),
-                "repo_size_bytes": dice.mostly([5, -5, None, " 7 ", 2.0], [1.5, "1MB", 2**63], 0.03),
+                "repo_size_bytes": dice.mostly(
+                    [5, -5, None, " 7 ", 2.0], [1.5, "1MB", 2**63], 0.03
+                ),
                 "db_backup_bytes": dice.choice([2**50, _ABSENT]),
                 "duration_sec": dice.mostly([1.5, 3, "2.5e1", 1e-7, None], ["slow", True], 0.03),
                 "wal_start": dice.choice(["01", None]),
@@ -219,7 +233,9 @@ def _backups(dice: _Dice) -> dict[str, list]:
     return {
         "backup_runs": dice.rows(150, run),
         "backup_posts": dice.rows(500, lambda: (dice.moment(28, 60), logged(_ABSENT))),
-        "backup_log": dice.rows(160, lambda: (logged(dice.mostly(["1:A", ""], [1, _ABSENT])) or "",)),
+        "backup_log": dice.rows(
+            160, lambda: (logged(dice.mostly(["1:A", ""], [1, _ABSENT])) or "",)
+        ),
     }
 
 

@@ -13,7 +13,7 @@ from reelkeep.catalog.reading import open_namespace
 from reelkeep.catalog.tables import TABLES
 from reelkeep.people.requests import PEOPLE
 from reelkeep.plans.backups import chains, log
-from reelkeep.plans.snapshots.catalog import snapshot_full_catalog
+from reelkeep.plans.snapshots.catalog import back_up_catalog, restore_catalog, snapshot_full_catalog
 from reelkeep.plans.snapshots.people import SIX_DAY_CYCLE, run_snapshot_schedule
 from reelkeep.sources.tables import StoredTable
 from reelkeep.workspace import report_frame
@@ -28,8 +28,12 @@ def run(backup_type: str = "full", manifest: object = None, exit_code: int = 0)
     return march(1), march(2), "n", "s", "d", backup_type, exit_code, json.dumps(manifest)
 
 
-@pytest.mark.parametrize(("limit", "listed"), [(-5, [5]), (0, [5]), (3, [5, 3]), (50, [5, 3, 2, 1])])
-def test_a_listing_is_newest_first_and_corrupt_entries_use_up_the_limit(spark, tmp_path, limit, listed):
+@pytest.mark.parametrize(
+    ("limit", "listed"), [(-5, [5]), (0, [5]), (3, [5, 3]), (50, [5, 3, 2, 1])]
+)
+def test_a_listing_is_newest_first_and_corrupt_entries_use_up_the_limit(
+    spark, tmp_path, limit, listed
+):
     entries = [(n, "{oops" if n == 4 else entry(id=str(n))) for n in (2, 5, 1, 4, 3)]
     listing = log.list_backup_log(spark, write_inputs(tmp_path, backup_log=entries), limit)
     assert [row[0] for row in as_tuples(listing)] == listed
@@ -38,10 +42,14 @@ def test_a_listing_is_newest_first_and_corrupt_entries_use_up_the_limit(spark, t
 
 def test_the_stored_log_keeps_the_latest_500_as_complete_json(spark, tmp_path, target):
     posts = [(march(1), entry(label=str(n), wal_start="0A")) for n in range(1, 504)]
-    folder = write_inputs(tmp_path, backup_posts=numbered(*posts, (march(1), entry(when=None, node=5))))
+    folder = write_inputs(
+        tmp_path, backup_posts=numbered(*posts, (march(1), entry(when=None, node=5)))
+    )
     assert log.ingest_backup_posts(spark, folder, target).count() == 503
 
-    stored = [json.loads(row[1]) for row in sorted(as_tuples(BackupLog(spark, f"{target}/log").read()))]
+    stored = [
+        json.loads(row[1]) for row in sorted(as_tuples(BackupLog(spark, f"{target}/log").read()))
+    ]
     assert [members["id"] for members in stored] == [f"1740787200:{n}" for n in range(4, 504)]
     assert list(stored[0]) == list(MEMBER_COLUMNS)
     assert (stored[0]["when"], stored[0]["wal_start"]) == ("2025-03-01T00:00:00.000000Z", "0A")
@@ -49,7 +57,9 @@ def test_the_stored_log_keeps_the_latest_500_as_complete_json(spark, tmp_path, t
     assert_rows(quarantine.select("post_id", "reasons"), [(504, "when,node")])
 
 
-def test_a_run_is_logged_from_its_own_manifest_entry_or_rejected_with_reasons(spark, tmp_path, target):
+def test_a_run_is_logged_from_its_own_manifest_entry_or_rejected_with_reasons(
+    spark, tmp_path, target
+):
     def manifest(*lists):
         return {"backup": [{"backup": [{"label": label} for label in labels]} for labels in lists]}
 
@@ -63,7 +73,9 @@ def test_a_run_is_logged_from_its_own_manifest_entry_or_rejected_with_reasons(sp
     entries = log.manifests_to_log(spark, write_inputs(tmp_path, backup_runs=runs), target)
     assert_rows(entries.select("run_id", "log_id"), [(1, "1740873600:b"), (2, "1740873600:d")])
     assert_rows(
-        StoredTable(spark, f"{target}/rejected_runs", log.REJECTED_RUN_SCHEMA).read().drop("manifest"),
+        StoredTable(
+            spark, f"{target}/rejected_runs", log.REJECTED_RUN_SCHEMA
+        ).read().drop("manifest"),
         [(3, "no_manifest_entry"), (4, "failed,unknown_type"), (5, "unreadable_time")],
     )
 
@@ -92,7 +104,9 @@ STATES = [
 def store(spark, target) -> SnapshotStore:
     store = SnapshotStore(spark, target, [PEOPLE])
     for seq, (kind, rows) in enumerate(STATES, start=1):
-        store.take(seq, kind, march(seq), {PEOPLE.name: report_frame(spark, rows, PEOPLE.schema)}.get)
+        store.take(
+            seq, kind, march(seq), {PEOPLE.name: report_frame(spark, rows, PEOPLE.schema)}.get
+        )
     return SnapshotStore(spark, target, [PEOPLE])
 
 
@@ -100,8 +114,16 @@ def test_every_snapshot_restores_the_table_it_captured(store):
     for seq, (_, rows) in enumerate(STATES, start=1):
         assert_rows(store.restore(seq, PEOPLE.name).drop("source_link"), rows)
     assert_rows(
-        store.catalogue().select("seq", "parent_seq", "table_rows", "inserted", "updated", "deleted"),
-        [(1, None, 2, 2, 0, 0), (2, 1, 2, 1, 1, 1), (3, 2, 2, 1, 0, 1), (4, 1, 2, 1, 0, 1), (5, 4, 0, 0, 0, 2)],
+        store.catalogue().select(
+            "seq", "parent_seq", "table_rows", "inserted", "updated", "deleted"
+        ),
+        [
+            (1, None, 2, 2, 0, 0),
+            (2, 1, 2, 1, 1, 1),
+            (3, 2, 2, 1, 0, 1),
+            (4, 1, 2, 1, 0, 1),
+            (5, 4, 0, 0, 0, 2),
+        ],
     )
 
 
@@ -141,3 +163,17 @@ def test_a_catalogue_snapshot_restores_every_table(spark, awkward_dir, target):
         assert (row_count, restored_rows, differing_rows) == (len(expected), len(expected), 0)
         assert stored_bytes > 0
         assert_rows(open_namespace(spark, target).read(name), expected)
+
+
+def test_routine_backups_of_a_namespace_expire_and_restore(spark, target):
+    people = open_namespace(spark, target).table(PEOPLE.name)
+    for kind, (_, rows) in zip(["incr", "incr", "full"], STATES):
+        people.replace(report_frame(spark, rows, PEOPLE.schema))
+        listed = back_up_catalog(spark, target, f"{target}_backups", kind, keep_full=1)
+    assert as_tuples(listed.select("seq", "snapshot_type", "table_rows", "expired")) == [
+        (1, "full", 2, True),
+        (2, "incr", 2, True),
+        (3, "full", 2, False),
+    ]
+    restore_catalog(spark, f"{target}_backups", f"{target}_restored", seq=2)
+    assert_rows(open_namespace(spark, f"{target}_restored").read(PEOPLE.name), STATES[1][1])

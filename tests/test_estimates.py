@@ -48,13 +48,19 @@ def test_hot_keys(spark, data_dir):
 
 def test_the_orphan_screen_flags_only_orphans_and_nearly_all_of_them(spark, data_dir):
     flagged = set(as_tuples(feeds.approx_orphan_screen(spark, data_dir)))
-    orphans = set(query_catalog(data_dir, "SELECT line_no, tconst, nconst FROM principals_offered WHERE orphaned"))
+    orphans = set(
+        query_catalog(
+            data_dir, "SELECT line_no, tconst, nconst FROM principals_offered WHERE orphaned"
+        )
+    )
     assert flagged <= orphans
     assert len({row[1:] for row in orphans - flagged}) <= 3
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 10**6])
-def test_a_bloom_table_has_no_false_negatives_and_few_false_positives(spark, target, monkeypatch, broadcast_limit):
+def test_a_bloom_table_has_no_false_negatives_and_few_false_positives(
+    spark, target, monkeypatch, broadcast_limit
+):
     monkeypatch.setattr(bloom, "_BROADCAST_BLOCKS", broadcast_limit)
     bloom.BloomTable.build(spark.range(100_000), 100_000, target)
     marked = bloom.BloomTable.load(spark, target).mark(spark.range(200_000), "id", "maybe")
@@ -64,8 +70,12 @@ def test_a_bloom_table_has_no_false_negatives_and_few_false_positives(spark, tar
 
 def test_lag_percentiles(spark, data_dir):
     lags = defaultdict(list)
-    received = "SELECT DISTINCT lsn, committed_at, epoch_us(received_at) - epoch_us(committed_at) AS lag"
-    for _, committed, lag in query_catalog(data_dir, f"{received} FROM person_changes WHERE lag IS NOT NULL"):
+    received = (
+        "SELECT DISTINCT lsn, committed_at, epoch_us(received_at) - epoch_us(committed_at) AS lag"
+    )
+    for _, committed, lag in query_catalog(
+        data_dir, f"{received} FROM person_changes WHERE lag IS NOT NULL"
+    ):
         lags[committed.date()].append(lag)
     estimates = as_tuples(changes.approx_lag_percentiles(spark, data_dir))
     assert {row[:2] for row in estimates} == {(day, len(found)) for day, found in lags.items()}
@@ -77,7 +87,10 @@ def test_lag_percentiles(spark, data_dir):
 
 
 def test_changed_people(spark, data_dir):
-    changed = {(at.date(), who) for at, who in query_catalog(data_dir, "SELECT committed_at, nconst FROM person_changes")}
+    changed = {
+        (at.date(), who)
+        for at, who in query_catalog(data_dir, "SELECT committed_at, nconst FROM person_changes")
+    }
     estimates = as_tuples(changes.approx_changed_people(spark, data_dir))
     assert {row[0] for row in estimates} == {day for day, _ in changed}
     for today, on_the_day, so_far in estimates:

@@ -15,8 +15,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from reelkeep.functions import json as strict_json
 from reelkeep.functions import numbers, text, times
+from reelkeep.functions import json as strict_json
 from reelkeep.workspace import report_frame
 from tests.support import as_tuples
 
@@ -33,7 +33,11 @@ def check(spark, function, expected: dict) -> None:
 
 
 def test_missing_values(spark):
-    check(spark, text.clean, {" a b\xa0": "a b", "": None, "\x1f\\N\u3000": None, "\\n": "\\n", None: None})
+    check(
+        spark,
+        text.clean,
+        {" a b\xa0": "a b", "": None, "\x1f\\N\u3000": None, "\\n": "\\n", None: None},
+    )
     check(spark, text.clean_required, {" a ": "a", " ": "\\N", None: "\\N"})
     check(spark, text.verbatim_id, {" a ": " a ", None: ""})
     check(spark, text.flag, {" 1": True, "true": False, "01": False, None: False})
@@ -75,17 +79,31 @@ def test_tenths_round_half_away_from_zero_from_the_exact_digits(spark):
         "-1e999": "-1e15",
     }
     unreadable = dict.fromkeys([None, ".", "7,5", "7.5f", "1d", "0x1p3", "NaN", "Infinity", "1e"])
-    check(spark, numbers.tenths, {key: Decimal(value) for key, value in readable.items()} | unreadable)
+    check(
+        spark, numbers.tenths, {key: Decimal(value) for key, value in readable.items()} | unreadable
+    )
 
 
 def test_sizes(spark):
-    readable = {"1.5MB": 1572864, " 2 kb ": 2048, "1.1KB": 1126, "2.5B": 2, "3.5B": 4, "2.5000001B": 3}
+    readable = {
+        "1.5MB": 1572864,
+        " 2 kb ": 2048,
+        "1.1KB": 1126,
+        "2.5B": 2,
+        "3.5B": 4,
+        "2.5000001B": 3,
+    }
     unreadable = [None, "", "1PB", "123", "1.2.3MB", "-1KB", "1e3B", "1\u212aB", "8388608TB"]
     check(spark, numbers.size_bytes, readable | dict.fromkeys(unreadable))
 
 
 @few_examples
-@given(st.lists(st.tuples(st.decimals(0, 8_000_000, places=4), st.sampled_from([*numbers.SIZE_UNITS])), min_size=20))
+@given(
+    st.lists(
+        st.tuples(st.decimals(0, 8_000_000, places=4), st.sampled_from([*numbers.SIZE_UNITS])),
+        min_size=20,
+    )
+)
 def test_sizes_are_exact(spark, sizes):
     expected = {f"{n}{unit}": round(Fraction(n) * numbers.SIZE_UNITS[unit]) for n, unit in sizes}
     check(spark, numbers.size_bytes, expected)
@@ -100,7 +118,13 @@ def test_time_texts(spark):
     ]
     unreadable = [
         *("2025-02-29T00:00:00", "2025-03-01", "2025-03-01T24:00:00", "2025-03-01T10:00:60"),
-        *("2025-03-01T10:00:00Z\n", "2025-03-01T10:00:00+0100", "0000-01-01T00:00:00", "soon", None),
+        *(
+            "2025-03-01T10:00:00Z\n",
+            "2025-03-01T10:00:00+0100",
+            "0000-01-01T00:00:00",
+            "soon",
+            None,
+        ),
     ]
     no_zone = {"2025-03-01 10:00:00": datetime(2025, 3, 1, 10, tzinfo=UTC)}
     expected = {value: datetime.fromisoformat(value) for value in readable}
@@ -116,7 +140,12 @@ def test_epochs_are_cut_toward_zero_and_days_are_utc(spark):
 
 
 @few_examples
-@given(st.lists(st.lists(st.sampled_from([*'[]{},: ', '"a"', "1", "01", "NaN", "'a'"]), max_size=5), min_size=80))
+@given(
+    st.lists(
+        st.lists(st.sampled_from([*'[]{},: ', '"a"', "1", "01", "NaN", "'a'"]), max_size=5),
+        min_size=80,
+    )
+)
 def test_only_one_strict_json_value_parses(spark, token_lists):
     def is_strict(value: str) -> bool:
         try:
@@ -125,7 +154,13 @@ def test_only_one_strict_json_value_parses(spark, token_lists):
             return False
         return not re.search("NaN", value)
 
-    values = ["".join(tokens) for tokens in token_lists] + ["{} x", "{}]", "{},{}", "1,2]", ' {"a":1,"a":2}\n']
+    values = ["".join(tokens) for tokens in token_lists] + [
+        "{} x",
+        "{}]",
+        "{},{}",
+        "1,2]",
+        ' {"a":1,"a":2}\n',
+    ]
     parsed = {value: is_strict(value) for value in values}
     check(spark, lambda value: strict_json.parse_json(value).isNotNull(), parsed | {None: False})
 
@@ -137,7 +172,9 @@ def test_json_values_are_read_by_their_type(spark):
     others = dict.fromkeys(["null", "true", "[1]", "{}"])
     check(spark, reading(strict_json.as_string), {'"\\u00e9 "': "é ", "5": None} | others)
     check(spark, reading(strict_json.as_boolean), {"false": False, '"true"': None, "1": None})
-    check(spark, reading(strict_json.as_number), {"2": 2.0, '" 2.5e1"': 25.0, '"NaN"': None} | others)
+    check(
+        spark, reading(strict_json.as_number), {"2": 2.0, '" 2.5e1"': 25.0, '"NaN"': None} | others
+    )
     whole = {"1975": 1975, "1975.0": 1975, "1e3": 1000, '" +7 "': 7}
     not_whole = dict.fromkeys(["1.5", "1e-44", '"1.0"', '""', "1e22", str(2**63)])
     check(spark, reading(strict_json.as_whole), whole | not_whole | others)

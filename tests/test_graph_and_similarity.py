@@ -36,7 +36,10 @@ def search(casts, start) -> dict[str, tuple]:
 def network_dir(tmp_path_factory):
     """A dense core with a hub, a chain that hangs off it, an island and a loner."""
     dice = random.Random(4)
-    casts = [(f"t{dice.randrange(25)}", dice.choice(["hub", f"p{dice.randrange(40)}"])) for _ in range(150)]
+    casts = [
+        (f"t{dice.randrange(25)}", dice.choice(["hub", f"p{dice.randrange(40)}"]))
+        for _ in range(150)
+    ]
     chain = ["hub", *(f"c{number}" for number in dice.sample(range(99), 6))]
     casts += [(f"link{step}", person) for step in range(6) for person in chain[step : step + 2]]
     casts += [("island", "nm10"), ("island", "nm9"), ("island", "nm9"), ("solo", "")]
@@ -44,7 +47,9 @@ def network_dir(tmp_path_factory):
         tmp_path_factory.mktemp("network"),
         title_feed=numbered(*[(title,) for title, _ in casts]),
         name_feed=numbered(*[(person,) for _, person in casts]),
-        principal_feed=numbered(*[(title, str(n), person) for n, (title, person) in enumerate(casts)]),
+        principal_feed=numbered(
+            *[(title, str(n), person) for n, (title, person) in enumerate(casts)]
+        ),
     )
 
 
@@ -81,7 +86,10 @@ def test_influence(spark, network):
             title: sum(scores[person] / len(titles_of[person]) for person in cast) / len(cast)
             for title, cast in people_of.items()
         }
-        scores = {person: 0.15 + 0.85 * sum(map(share.get, titles)) for person, titles in titles_of.items()}
+        scores = {
+            person: 0.15 + 0.85 * sum(map(share.get, titles))
+            for person, titles in titles_of.items()
+        }
     ranked = as_tuples(collaboration.person_influence_rank(spark, folder))
     assert {person: score for person, _, score in ranked} == pytest.approx(scores)
     assert all(count == len(titles_of[person]) for person, count, _ in ranked)
@@ -96,8 +104,14 @@ def test_a_long_chain_is_one_component(spark):
 
 @pytest.fixture
 def hierarchy(spark):
-    """A chain of 70 links down to 0, a loop of three with a tail, and a node that is its own parent."""
-    links = [(n, n - 1) for n in range(1, 71)] + [(101, 102), (102, 103), (103, 101), (104, 101), (200, 200)]
+    """A chain of 70 links down to 0, a loop of three with a tail, and a loop of one."""
+    links = [(n, n - 1) for n in range(1, 71)] + [
+        (101, 102),
+        (102, 103),
+        (103, 101),
+        (104, 101),
+        (200, 200),
+    ]
     return report_frame(spark, links, "child int, parent int")
 
 
@@ -116,7 +130,9 @@ def test_ancestors_are_added_at_any_depth(spark, hierarchy):
 def test_pairs_sharing_groups(spark, at_least):
     dice = random.Random(5)
     memberships = {(dice.randrange(14), dice.randrange(40)) for _ in range(260)}
-    memberships |= {(huge, member) for huge in (100, 101) for member in dice.sample(range(900), 300)}
+    memberships |= {
+        (huge, member) for huge in (100, 101) for member in dice.sample(range(900), 300)
+    }
     groups = grouped(pair[::-1] for pair in memberships)
     expected = [
         (a, b, len(groups[a]), len(groups[b]), len(groups[a] & groups[b]))
@@ -124,7 +140,10 @@ def test_pairs_sharing_groups(spark, at_least):
         if len(groups[a] & groups[b]) >= at_least
     ]
     assert expected
-    assert_rows(similarity.pairs_sharing_groups(report_frame(spark, memberships, "g int, m int"), at_least), expected)
+    assert_rows(
+        similarity.pairs_sharing_groups(report_frame(spark, memberships, "g int, m int"), at_least),
+        expected,
+    )
 
 
 def test_two_huge_casts_propose_no_pairs(spark):
@@ -141,13 +160,19 @@ def test_one_edit_neighbours(spark):
         return min(edits(a[1:], b[1:]) + (a[0] != b[0]), edits(a[1:], b) + 1, edits(a, b[1:]) + 1)
 
     dice = random.Random(6)
-    rows = [(n, dice.randrange(3), "".join(dice.choices("aab𠮷", k=dice.randrange(5)))) for n in range(130)]
+    rows = [
+        (n, dice.randrange(3), "".join(dice.choices("aab𠮷", k=dice.randrange(5))))
+        for n in range(130)
+    ]
     expected = []
     for own, block, text in rows:
         distances = [(edits(text, t), other) for other, b, t in rows if b == block and other != own]
         if near := [found for found in distances if found[0] <= 1]:
             expected.append((own, len(near), *min(near)[::-1]))
-    assert_rows(similarity.one_edit_neighbours(report_frame(spark, rows, "a int, b int, c string")), expected)
+    assert_rows(
+        similarity.one_edit_neighbours(report_frame(spark, rows, "a int, b int, c string")),
+        expected,
+    )
 
 
 def test_nearest_by_best_trait_is_exact(spark):
@@ -157,8 +182,14 @@ def test_nearest_by_best_trait_is_exact(spark):
     expected = []
     for item, traits in held.items():
         shared = {other: traits & theirs for other, theirs in held.items() if other != item}
-        scored = [(-max(weights[t] for t in common), other) for other, common in shared.items() if common]
-        expected += [(item, other, -score, rank) for rank, (score, other) in enumerate(sorted(scored)[:3], 1)]
+        scored = [
+            (-max(weights[t] for t in common), other) for other, common in shared.items() if common
+        ]
+        expected += [
+            (item, other, -score, rank) for rank, (score, other) in enumerate(sorted(scored)[:3], 1)
+        ]
     rows = [(item, trait, weights[trait]) for item, traits in held.items() for trait in traits]
-    nearest = similarity.nearest_by_best_trait(report_frame(spark, rows, "i int, t int, w double"), 3)
+    nearest = similarity.nearest_by_best_trait(
+        report_frame(spark, rows, "i int, t int, w double"), 3
+    )
     assert_rows(nearest.drop("trait"), expected)

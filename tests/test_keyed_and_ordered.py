@@ -35,7 +35,9 @@ def test_insert_ignore_keeps_stored_rows_and_the_first_of_each_new_key(stored, i
 
 
 def test_upsert_lets_the_last_row_replace_values_even_by_null(stored, incoming):
-    assert_rows(keyed.upsert(stored, incoming, ["id"], "place"), [("a", None), ("b", None), ("c", "last")])
+    assert_rows(
+        keyed.upsert(stored, incoming, ["id"], "place"), [("a", None), ("b", None), ("c", "last")]
+    )
 
 
 def test_a_difference_turns_the_old_table_into_the_new(spark):
@@ -67,9 +69,13 @@ def test_rows_are_numbered_across_blocks(spark, many_blocks):
 
 def test_folds_carry_across_the_blocks_of_a_hot_group(spark, many_blocks):
     dice = random.Random(2)
-    rows = [(dice.choice("mmmmmmabcxyz"), place, dice.choice([None, 1, 5, -7])) for place in range(600)]
+    rows = [
+        (dice.choice("mmmmmmabcxyz"), place, dice.choice([None, 1, 5, -7])) for place in range(600)
+    ]
     rows += [("sparse", place, 3 if place == 5 else None) for place in range(400)]
-    groups = OrderedGroups.of(report_frame(spark, rows, "key string, place int, n int"), ["key"], ["place"])
+    groups = OrderedGroups.of(
+        report_frame(spark, rows, "key string, place int, n int"), ["key"], ["place"]
+    )
     assert groups.blocks.where("key = 'm'").select("_block").distinct().count() > 2
 
     def expected(key, place, n):
@@ -80,7 +86,9 @@ def test_folds_carry_across_the_blocks_of_a_hot_group(spark, many_blocks):
         return key, place, n, sum(before) if before else None, min(after, default=None), total
 
     n = F.col("n")
-    folded = groups.fold(a=Fold("sum", n), b=Fold("min", n, over="after"), c=Fold("sum", n, over="all"))
+    folded = groups.fold(
+        a=Fold("sum", n), b=Fold("min", n, over="after"), c=Fold("sum", n, over="all")
+    )
     assert_rows(folded.rows, [expected(*row) for row in rows])
 
 
@@ -88,8 +96,16 @@ def test_spans_merge_up_to_and_including_the_gap(spark):
     def span(key, start, end):
         return key, march(1) + timedelta(minutes=start), march(1) + timedelta(minutes=end)
 
-    spans = [span("a", 0, 200), span("a", 40, 40), span("a", 230, 230), span("a", 261, 261), span("b", 1, 1)]
-    rows = report_frame(spark, [(*row, 1) for row in spans], "key string, start timestamp, end timestamp, n int")
+    spans = [
+        span("a", 0, 200),
+        span("a", 40, 40),
+        span("a", 230, 230),
+        span("a", 261, 261),
+        span("b", 1, 1),
+    ]
+    rows = report_frame(
+        spark, [(*row, 1) for row in spans], "key string, start timestamp, end timestamp, n int"
+    )
     merged = merge_spans(rows, "key", timedelta(minutes=30), [F.sum("n").alias("n")])
     assert_rows(merged, [(*span("a", 0, 230), 3), (*span("a", 261, 261), 1), (*span("b", 1, 1), 1)])
 
@@ -107,5 +123,8 @@ def test_events_within_equals_a_join_on_the_interval(spark, many_blocks):
         found = [event for k, event, time in events if k == key and start <= time <= start + length]
         return key, number, start, len(found), min(found, default=None)
 
-    frames = [report_frame(spark, rows, "key string, id bigint, time timestamp") for rows in (probes, events)]
+    frames = [
+        report_frame(spark, rows, "key string, id bigint, time timestamp")
+        for rows in (probes, events)
+    ]
     assert_rows(events_within(*frames, ["key"], length), [expected(*probe) for probe in probes])

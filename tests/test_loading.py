@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from reelkeep.catalog.loader import Loader
+from reelkeep.catalog.loader import InvalidRowsError, Loader
 from reelkeep.catalog.reading import FeedCatalog, open_namespace
 from reelkeep.catalog.tables import TABLES
 from reelkeep.plans.loading import bulk, exports, feeds, maintenance
@@ -79,7 +79,9 @@ def delivery_dir(tmp_path_factory) -> str:
 
 
 def test_a_load_stores_accounts_quarantines_and_can_be_repeated(spark, delivery_dir, target):
-    first = {name: counts for name, *counts in as_tuples(bulk.load_catalog(spark, delivery_dir, target))}
+    first = {
+        name: counts for name, *counts in as_tuples(bulk.load_catalog(spark, delivery_dir, target))
+    }
     assert first["basics_genres"] == [6, 0, 0, 2, 4]
     assert first["episodes"] == [4, 2, 1, 0, 1]
     assert first["principals"] == [5, 3, 0, 1, 1]
@@ -89,7 +91,9 @@ def test_a_load_stores_accounts_quarantines_and_can_be_repeated(spark, delivery_
     [(line_no, reasons, row)] = as_tuples(loader.quarantine("ratings").read())
     assert (line_no, reasons) == (4, "range:averagerating,range:numvotes")
     assert json.loads(row)["numvotes"] == 3_000_000_000
-    assert_rows(loader.quarantine("episodes").read().drop("offered_row"), [(4, "not_null:parenttconst")])
+    assert_rows(
+        loader.quarantine("episodes").read().drop("offered_row"), [(4, "not_null:parenttconst")]
+    )
 
     for name, offered, *outcomes in as_tuples(bulk.load_catalog(spark, delivery_dir, target)):
         assert offered == sum(outcomes) == first[name][0]
@@ -118,29 +122,50 @@ def test_chosen_feeds_take_their_parents_from_the_namespace(spark, delivery_dir,
 def test_a_resumed_load_ends_like_an_uninterrupted_one(spark, awkward_dir, target):
     bulk.resume_bulk_load(spark, awkward_dir, target)
     for name in TABLES:
-        assert_rows(open_namespace(spark, target).read(name), query_catalog(awkward_dir, f"FROM {name}"))
+        assert_rows(
+            open_namespace(spark, target).read(name), query_catalog(awkward_dir, f"FROM {name}")
+        )
     assert_rows(title_details(spark, target), as_tuples(title_details(spark, awkward_dir)))
 
 
 def test_the_strict_gate_leaves_no_rows_of_a_refused_table(spark, delivery_dir, target, caplog):
     verdicts = bulk.strict_load_gate(spark, delivery_dir, target)
-    assert_rows(verdicts.where("NOT written"), [(name, 4, 1, 4, False, 0) for name in ("episodes", "ratings")])
+    assert_rows(
+        verdicts.where("NOT written"),
+        [(name, 4, 1, 4, False, 0) for name in ("episodes", "ratings")],
+    )
     assert "refused episodes: line 4 breaks not_null:parenttconst" in caplog.text
     for name, rows in STORED.items():
-        assert_rows(open_namespace(spark, target).read(name), [] if name in ("episodes", "ratings") else rows)
+        assert_rows(
+            open_namespace(spark, target).read(name),
+            [] if name in ("episodes", "ratings") else rows,
+        )
+
+
+def test_a_strict_load_stops_at_invalid_rows_and_keeps_the_evidence(spark, delivery_dir, target):
+    with pytest.raises(InvalidRowsError, match="ratings was offered 1 invalid rows"):
+        bulk.load_catalog(spark, delivery_dir, target, ["title_feed", "rating_feed"], strict=True)
+    namespace = open_namespace(spark, target)
+    assert namespace.row_counts(["title_basics", "ratings"]) == {"title_basics": 3, "ratings": 0}
+    assert Loader(namespace).quarantine("ratings").read().count() == 1
 
 
 def test_parked_orphans_are_recovered_once_their_parent_exists(spark, delivery_dir, target):
     namespace, catalog = open_namespace(spark, target), FeedCatalog(spark, delivery_dir)
     loader = Loader(namespace, park_orphans=True)
-    loader.load({name: catalog.feed(name) for name in ("title_feed", "name_feed", "principal_feed")})
+    loader.load(
+        {name: catalog.feed(name) for name in ("title_feed", "name_feed", "principal_feed")}
+    )
     assert_rows(loader.parked("principals").read().select("line_no"), [(1,), (4,), (5,)])
 
     people = namespace.table("name_basics")
     people.append(report_frame(spark, [("nm9", "Late", None, None)], people.schema))
     assert loader.retry_parked("principals") == ("principals", 3, 1, 0, 1, 0, 1)
     assert loader.retry_parked("principals").inserted == 0
-    assert_rows(namespace.read("principals"), [*STORED["principals"], ("tt1", 2, "nm9", "actor", None, None)])
+    assert_rows(
+        namespace.read("principals"),
+        [*STORED["principals"], ("tt1", 2, "nm9", "actor", None, None)],
+    )
     assert_rows(loader.parked("principals").read().select("line_no"), [(5,)])
 
 
@@ -148,7 +173,10 @@ def test_audits_write_the_offending_rows(spark, delivery_dir, target):
     dropped_feed_rows(spark, delivery_dir, f"{target}/dropped")
     assert_rows(
         spark.read.parquet(f"{target}/dropped/ratings"),
-        [(3, 0, "orphaned", None, "tt9", "5.0", "1"), (4, 0, "invalid", None, "tt3", "99.95", "3000000000")],
+        [
+            (3, 0, "orphaned", None, "tt9", "5.0", "1"),
+            (4, 0, "invalid", None, "tt3", "99.95", "3000000000"),
+        ],
     )
     check_constraints(spark, delivery_dir, f"{target}/violations")
     found = spark.read.parquet(f"{target}/violations/title_basics")
@@ -164,10 +192,16 @@ def test_repeating_a_refresh_leaves_the_ratings_unchanged(spark, awkward_dir, ta
 
 def test_an_exported_feed_loads_back_to_the_same_titles(spark, small_dir, target):
     lines = {line for _, line in as_tuples(exports.export_title_feed(spark, small_dir, target))}
-    files = [path.read_text().split("\n")[:-1] for path in Path(target, "title.basics.tsv").glob("part-*")]
+    files = [
+        path.read_text().split("\n")[:-1]
+        for path in Path(target, "title.basics.tsv").glob("part-*")
+    ]
     assert {file[0] for file in files} == {"\t".join(FEEDS["title_feed"].header)}
     assert {line for file in files for line in file[1:]} == lines
-    assert_rows(feeds.load_titles(spark, target).drop("genres"), query_catalog(small_dir, "FROM title_basics"))
+    assert_rows(
+        feeds.load_titles(spark, target).drop("genres"),
+        query_catalog(small_dir, "FROM title_basics"),
+    )
 
 
 def test_a_subset_holds_everything_its_foreign_keys_need(spark, delivery_dir, target):

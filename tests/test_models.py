@@ -15,7 +15,9 @@ from tests.support import as_tuples, numbered, query_catalog, write_inputs
 
 
 def reported_scores(spark, folder: str) -> tuple[float, float]:
-    return tuple(spark.read.parquet(f"{folder}/score").select("model_score", "baseline_score").first())
+    return tuple(
+        spark.read.parquet(f"{folder}/score").select("model_score", "baseline_score").first()
+    )
 
 
 def test_predicted_ratings_beat_the_mean(spark, medium_dir, target):
@@ -31,7 +33,9 @@ def test_predicted_ratings_beat_the_mean(spark, medium_dir, target):
 
 
 def test_predicted_genres_beat_the_commonest_genre(spark, medium_dir, target):
-    genres = set(query_catalog(medium_dir, r"SELECT tconst, genre FROM basics_genres WHERE genre <> '\N'"))
+    genres = set(
+        query_catalog(medium_dir, r"SELECT tconst, genre FROM basics_genres WHERE genre <> '\N'")
+    )
     rows = as_tuples(predict_genres(spark, medium_dir, target))
     train = {tconst for tconst, fold, _ in rows if fold == "train"}
     known = Counter(genre for tconst, genre in genres if tconst in train)
@@ -60,17 +64,25 @@ def labelled_inputs(folder, numbers, held_out_label: str, held_out_rating: str)
 
     return write_inputs(
         folder,
-        title_feed=numbered(*[(f"tt{n}", "movie", "xy"[n % 2], *[None] * 5, label(n)) for n in numbers]),
+        title_feed=numbered(
+            *[(f"tt{n}", "movie", "xy"[n % 2], *[None] * 5, label(n)) for n in numbers]
+        ),
         name_feed=numbered(("nm1",)),
         episode_feed=numbered(*[(f"tt{n}", f"tt{numbers[n % 2]}") for n in numbers]),
-        rating_feed=numbered(*[(f"tt{n}", str(3 + n % 2) if n % 5 else held_out_rating) for n in numbers]),
+        rating_feed=numbered(
+            *[(f"tt{n}", str(3 + n % 2) if n % 5 else held_out_rating) for n in numbers]
+        ),
         principal_feed=numbered(*[(f"tt{n}", "1", "nm1", label(n), "xy"[n % 2]) for n in numbers]),
     )
 
 
 @pytest.mark.parametrize(
     ("predict", "other_answers"),
-    [(predict_ratings, ("a", "10")), (predict_genres, ("c", "1")), (predict_credit_category, ("c", "1"))],
+    [
+        (predict_ratings, ("a", "10")),
+        (predict_genres, ("c", "1")),
+        (predict_credit_category, ("c", "1")),
+    ],
 )
 def test_held_out_answers_influence_no_prediction(spark, tmp_path, predict, other_answers):
     def predictions(label: str, rating: str) -> dict:
@@ -83,11 +95,15 @@ def test_held_out_answers_influence_no_prediction(spark, tmp_path, predict, othe
 
 
 @pytest.mark.parametrize(
-    ("numbers", "expected"), [([5, 10], [5.5, None, None]), ([5, 11], [4.0, "b", "b"])], ids=["none", "one"]
+    ("numbers", "expected"),
+    [([5, 10], [5.5, None, None]), ([5, 11], [4.0, "b", "b"])],
+    ids=["none", "one"],
 )
 def test_predictions_from_no_train_title_and_from_a_single_one(spark, tmp_path, numbers, expected):
     folder = labelled_inputs(tmp_path, numbers, "a", "9")
-    for predict, answer in zip([predict_ratings, predict_genres, predict_credit_category], expected):
+    for predict, answer in zip(
+        [predict_ratings, predict_genres, predict_credit_category], expected
+    ):
         assert [row[-1] for row in as_tuples(predict(spark, folder))] == [answer, answer]
 
 
@@ -95,10 +111,12 @@ def test_similar_titles_equal_a_comparison_of_all_pairs(spark, small_dir):
     [(title_count,)] = query_catalog(small_dir, "SELECT count(*) FROM title_basics")
     holdings = query_catalog(
         small_dir,
-        """SELECT tconst, 'person', nconst
-           FROM (SELECT tconst, nconst FROM principals UNION FROM crew_directors UNION FROM crew_writers)
-           UNION ALL SELECT tconst, 'series', parenttconst FROM episodes
-           UNION ALL SELECT tconst, 'genres', string_agg(genre ORDER BY genre) FROM basics_genres GROUP BY 1""",
+        """
+        SELECT tconst, 'person', nconst FROM principals
+        UNION SELECT tconst, 'person', nconst FROM (FROM crew_directors UNION FROM crew_writers)
+        UNION SELECT tconst, 'series', parenttconst FROM episodes
+        UNION SELECT tconst, 'genres', listagg(genre ORDER BY genre) FROM basics_genres GROUP BY 1
+        """,
     )
     holders, features = Counter(row[1:] for row in holdings), defaultdict(set)
     for title, *feature in holdings:

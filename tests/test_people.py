@@ -68,6 +68,13 @@ def test_each_item_reports_its_effect(spark, requests_dir):
     )
 
 
+def test_requests_may_come_as_json_lines(spark, tmp_path):
+    body = json.dumps({"nconst": "nm1", "primaryName": "Ada"})
+    request = {"request_id": 1, "route": "/name_basics", "upsert_param": False, "body": body}
+    (tmp_path / "person_requests.jsonl").write_text(json.dumps(request))
+    assert_rows(writes.request_receipts(spark, str(tmp_path)), [(1, "accepted", False, 1, "nm1")])
+
+
 def test_registering_the_same_people_again_changes_no_id(spark, awkward_dir, target):
     first = as_tuples(history.append_with_serial_ids(spark, awkward_dir, target))
     assert_rows(history.append_with_serial_ids(spark, awkward_dir, target), first)
@@ -76,13 +83,19 @@ def test_registering_the_same_people_again_changes_no_id(spark, awkward_dir, tar
 def test_synthetic_people_follow_their_distributions(spark):
     count = 20_000
     people = sorted(as_tuples(synthetic.synthetic_people(spark, count, offset=9_999_998)))
-    assert [person[:2] for person in people[:3]] == [(0, "nm9999998"), (1, "nm9999999"), (2, "nm0000000")]
+    assert [person[:2] for person in people[:3]] == [
+        (0, "nm9999998"),
+        (1, "nm9999999"),
+        (2, "nm0000000"),
+    ]
 
     def share_of(expected: float):
         return pytest.approx(expected * count, abs=5 * math.sqrt(count * expected * (1 - expected)))
 
     _, _, names, births, deaths = zip(*people)
-    assert list(Counter(word for name in names for word in name.split(" ")).values()) == [share_of(0.1)] * 20
+    assert list(
+        Counter(word for name in names for word in name.split(" ")).values()
+    ) == [share_of(0.1)] * 20
     assert deaths.count(None) == share_of(0.75)
     assert set(births) == set(range(1850, 2011))
     assert mean(births) == pytest.approx(1930, abs=5 * 46.5 / math.sqrt(count))
@@ -127,5 +140,7 @@ def test_identities_merge_on_evidence_and_keep_namesakes_apart(spark, tmp_path):
         person_requests=numbered(batch(True, ("nm00", "Uma Servise", 1999))),
     )
     resolved = identities.resolve_person_identities(spark, folder)
-    expected = [(person[0], person[0][:4], "feed") for person in people] + [("nm00", "nm80", "service")]
+    expected = [(person[0], person[0][:4], "feed") for person in people] + [
+        ("nm00", "nm80", "service")
+    ]
     assert_rows(resolved.select("nconst", "surviving_nconst", "source"), expected)

@@ -43,7 +43,9 @@ def as_if_large(set_options):
 
 @pytest.fixture
 def lopsided(spark):
-    return spark.range(0, 90_000, 1, 8).selectExpr("id", "if(id % 3 = 0, -1, id % 5000) AS key", "md5(string(id)) AS text")
+    return spark.range(0, 90_000, 1, 8).selectExpr(
+        "id", "if(id % 3 = 0, -1, id % 5000) AS key", "md5(string(id)) AS text"
+    )
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
@@ -52,8 +54,13 @@ def test_a_hot_key_is_split_when_joined_to_its_own_totals(as_if_large, lopsided,
     assert "skew=true" in final_plan(lookup(lopsided, totals, "key", how))
 
 
-def test_the_parent_check_splits_a_person_with_a_third_of_the_credits(spark, as_if_large, tmp_path, final_plan):
-    credits = [(f"tt{n % 999}", str(n), f"nm{n % 3 and n % 1000}", "actor", str(hash((n, 1)))) for n in range(60_000)]
+def test_the_parent_check_splits_a_person_with_a_third_of_the_credits(
+    spark, as_if_large, tmp_path, final_plan
+):
+    credits = [
+        (f"tt{n % 999}", str(n), f"nm{n % 3 and n % 1000}", "actor", str(hash((n, 1))))
+        for n in range(60_000)
+    ]
     folder = write_inputs(
         tmp_path,
         title_feed=numbered(*[(f"tt{n}",) for n in range(999)]),
@@ -83,8 +90,12 @@ def test_a_lookup_reaches_the_parquet_scan(spark, small_dir, final_plan):
     assert "EqualTo(nconst,nm1)" in final_plan(lookup_person_credits(spark, small_dir, "nm1"))
 
 
-def test_the_sorted_report_is_spread_over_files_that_keep_its_order(spark, small_dir, target, many_blocks):
+def test_the_sorted_report_is_spread_over_files_that_keep_its_order(
+    spark, small_dir, target, many_blocks
+):
     count = sorted_title_report(spark, small_dir, target).count()
     files = sorted(Path(target).glob("part-*"))
     assert len(files) > 1
-    assert [n for file in files for n in pq.read_table(file)["row_no"].to_pylist()] == list(range(1, count + 1))
+    assert [
+        n for file in files for n in pq.read_table(file)["row_no"].to_pylist()
+    ] == list(range(1, count + 1))

@@ -50,7 +50,7 @@ def test_compaction_changes_neither_rows_nor_what_counts_as_merged(spark, target
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
-    table = MergedTable(StoredTable(spark, target, "id bigint, n bigint"), add_up, compact_after=2)
+    table = MergedTable(StoredTable(spark, target, "id bigint, n bigint"), add_up, check_every=3)
     for label in ("a", "b", "c", "d", "a", "c"):
         table.merge(spark.range(2).withColumn("n", F.lit(1)), label)
     assert len(table.stored.labels()) == 2

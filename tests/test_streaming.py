@@ -8,9 +8,9 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from reelkeep.catalog.loader import load_tables
 from reelkeep.catalog.reading import FeedCatalog
 from reelkeep.plain_sql import complete, plain_sql
-from reelkeep.plans.loading.feeds import load_tables
 from reelkeep.streaming import backups, changes, feeds, requests
 from tests.awkward_inputs import awkward_inputs
 from tests.support import as_tuples, assert_rows, assert_same_table, run_sql, write_input
@@ -101,7 +101,9 @@ def test_each_rejected_request_is_quarantined_once(spark, awkward_dir, target):
     assert_rows(quarantined, as_tuples(run_sql(awkward_dir, rejected)))
 
 
-def test_the_archive_has_a_folder_per_day_and_a_second_replay_adds_nothing(spark, awkward_dir, target):
+def test_the_archive_has_a_folder_per_day_and_a_second_replay_adds_nothing(
+    spark, awkward_dir, target
+):
     archived = as_tuples(changes.stream_archive_changes(spark, awkward_dir, target=target))
     days = {f"commit_day={row[1]}" for row in archived}
     assert {path.name for path in Path(target, "archive").iterdir()} == days

@@ -15,11 +15,23 @@ CREW = FEEDS["crew_feed"]
 
 def test_columns_are_bound_by_name_and_ragged_lines_are_tolerated(spark, tmp_path):
     path = tmp_path / "crew.tsv"
-    lines = ["\ufeffwriters\tnote\ttconst", "nm1\tx\ttt1\textra", "", "nm2", "\t\t", " \\N \t\t#tt3"]
+    lines = [
+        "\ufeffwriters\tnote\ttconst",
+        "nm1\tx\ttt1\textra",
+        "",
+        "nm2",
+        "\t\t",
+        " \\N \t\t#tt3",
+    ]
     path.write_bytes("\r\n".join(lines).encode())
     assert_rows(
         read_tsv(spark, str(path), CREW),
-        [(1, "tt1", None, "nm1"), (2, None, None, "nm2"), (3, None, None, None), (4, "#tt3", None, " \\N ")],
+        [
+            (1, "tt1", None, "nm1"),
+            (2, None, None, "nm2"),
+            (3, None, None, None),
+            (4, "#tt3", None, " \\N "),
+        ],
     )
 
 
@@ -37,17 +49,23 @@ def test_quotes(spark, tmp_path):
     }
     path = tmp_path / "crew.tsv"
     path.write_text("\n".join(["tconst", *fields]))
-    assert_rows(read_tsv(spark, str(path), CREW).select("line_no", "tconst"), enumerate(fields.values(), 1))
+    assert_rows(
+        read_tsv(spark, str(path), CREW).select("line_no", "tconst"), enumerate(fields.values(), 1)
+    )
 
 
 def test_lines_are_numbered_in_order_across_splits_files_and_layouts(spark, tmp_path, set_options):
     set_options({"spark.sql.files.maxPartitionBytes": "2000"})
     folder = tmp_path / "new delivery"
     folder.mkdir()
-    (folder / "a.tsv").write_text("tconst\twriters\n" + "".join(f"{n}\tw\n" for n in range(1, 3001)))
+    (folder / "a.tsv").write_text(
+        "tconst\twriters\n" + "".join(f"{n}\tw\n" for n in range(1, 3001))
+    )
     (folder / "b.tsv.gz").write_bytes(gzip.compress(b"writers\ttconst\nw\t3001\nw\t3002\n"))
     (folder / "c.tsv").write_text("")
-    assert_rows(read_tsv(spark, str(folder), CREW), [(n, str(n), None, "w") for n in range(1, 3003)])
+    assert_rows(
+        read_tsv(spark, str(folder), CREW), [(n, str(n), None, "w") for n in range(1, 3003)]
+    )
 
 
 @pytest.mark.parametrize("lacking", ["titleId", "ordering", "title"])
