@@ -15,20 +15,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from reelkeep.catalog.reading import open_namespace
+from reelkeep.catalog.reading import is_namespace, open_namespace
 from reelkeep.catalog.tables import TABLES, tables_of, with_ancestors
-from reelkeep.functions.text import failed_checks
-from reelkeep.operators.constraints import (
-    ELIGIBLE,
-    INVALID,
-    ORPHANED,
-    broken_limits,
-    judge,
-    narrow,
-    offered_rows,
-)
+from reelkeep.operators.constraints import ELIGIBLE, INVALID, ORPHANED, judge, narrow, offered_rows
 from reelkeep.operators.frames import union_all
-from reelkeep.sources.inputs import FEEDS, read_feeds
+from reelkeep.operators.joins import mark_matches
+from reelkeep.sources.inputs import FEEDS, find_input, read_feeds
+from reelkeep.sources.ledger import Ledger
 from reelkeep.sources.namespace import Namespace
 from reelkeep.sources.tables import StoredTable, new_label
 from reelkeep.specs import TableSpec
@@ -75,15 +68,16 @@ class Loader:
 
     def quarantine(self, table: str) -> StoredTable:
         """The invalid rows offered to a table, as JSON, with the limits they break."""
-        return self._side_table(f"quarantine/{table}", REFUSED_SCHEMA)
+        return self._refused_rows(f"quarantine/{table}")
 
     def parked(self, table: str) -> StoredTable:
         """The orphaned rows that wait for their parents."""
-        return self._side_table(f"parked/{table}", REFUSED_SCHEMA)
+        return self._refused_rows(f"parked/{table}")
 
-    def reports(self) -> StoredTable:
+    def reports(self) -> Ledger:
         """The counts of every load so far."""
-        return self._side_table("load_reports", f"load_label string, {COUNTS_SCHEMA}")
+        path = f"{self.namespace.location}/load_reports"
+        return Ledger(self.namespace.spark, path, f"load_label string, {COUNTS_SCHEMA}")
 
     def load(
         self,
@@ -106,8 +100,8 @@ class Loader:
 
         counts = run_together(spark, load_one, names, after=lambda name: TABLES[name].parents)
         reports = self.reports()
-        report = report_frame(spark, [(label, *row) for row in counts.values()], reports.schema)
-        reports.append(report, label)
+        if not reports.has(label):
+            reports.record(label, (dict(c._asdict(), load_label=label) for c in counts.values()))
         return counts
 
     def retry_parked(self, name: str, label: str | None = None) -> LoadCounts:
@@ -140,11 +134,11 @@ class Loader:
         with table.files.staging(table.path) as staging:
 
             def publish(kind: str, destination: StoredTable) -> None:
-                if table.files.exists(folder := f"{staging}/rows/outcome={kind}"):
+                if table.files.exists(folder := f"{staging}/outcome={kind}"):
                     destination.publish(folder, label)
 
             in_key_order = narrow(to_write, spec).sortWithinPartitions("outcome", *spec.key)
-            in_key_order.write.partitionBy("outcome").parquet(f"{staging}/rows")
+            in_key_order.write.partitionBy("outcome").parquet(staging)
             counts = LoadCounts(name, **observation.get)
             # The table comes last: once its rows are visible, their refusals are on record.
             for kind, destination in refusals.items():
@@ -165,14 +159,11 @@ class Loader:
             return self._stored_keys(parent, offered, links)
 
         outcome = F.col("outcome")
-        described = judge(offered, spec, parent_keys).withColumns(
-            {
-                "reasons": F.when(outcome == INVALID, failed_checks(broken_limits(spec))),
-                "offered_row": F.when(
-                    outcome.isin(itemized), F.to_json(F.struct(*offered.columns))
-                ),
-            }
-        )
+        evidence = {
+            "reasons": F.when(outcome == INVALID, F.col("reasons")),
+            "offered_row": F.when(outcome.isin(itemized), F.to_json(F.struct(*offered.columns))),
+        }
+        described = judge(offered, spec, parent_keys).withColumns(evidence)
         summaries = [F.count("*").alias("_rows"), F.min("line_no").alias("line_no")]
         if spec.value_names:
             summaries.append(F.min_by(F.struct(*spec.value_names), "line_no").alias("_first"))
@@ -181,12 +172,9 @@ class Loader:
             .agg(*summaries)
             .withColumns({name: F.col("_first")[name] for name in spec.value_names})
         )
-        if not self.namespace.table(spec.name).labels():
+        if self.namespace.table(spec.name).is_new():
             return settled.withColumn("_stored", F.lit(False))
-        stored = (
-            self._stored_keys(spec.name, offered, [spec.key]).withColumn("_stored", F.lit(True))
-        )
-        return settled.join(stored, list(spec.key), "left").fillna({"_stored": False})
+        return mark_matches(settled, self._stored_keys(spec.name, offered, [spec.key]), "_stored")
 
     def _stored_keys(
         self, table: str, offered: DataFrame, asked_by: list[tuple[str, ...]]
@@ -197,15 +185,27 @@ class Loader:
         asked = union_all(offered.select(*columns).toDF(*keys.columns) for columns in asked_by)
         return keys.join(asked.distinct(), keys.columns, "left_semi")
 
-    def _side_table(self, folder: str, schema: str) -> StoredTable:
-        return StoredTable(self.namespace.spark, f"{self.namespace.location}/{folder}", schema)
+    def _refused_rows(self, folder: str) -> StoredTable:
+        path = f"{self.namespace.location}/{folder}"
+        return StoredTable(self.namespace.spark, path, REFUSED_SCHEMA)
 
 
 def load_tables(
     spark: SparkSession, data_dir: str, tables: Iterable[str], target: str | None = None
 ) -> Namespace:
-    """Load the named tables and their ancestors from a data folder, and return the namespace."""
-    namespace, needed = open_namespace(spark, target), with_ancestors(tables)
+    """Load the named tables and their ancestors from a data folder, and return the namespace.
+
+    A table that the target holds needs no feed. Without a target, the data folder may itself be
+    a loaded namespace.
+    """
+    if target is None and is_namespace(spark, data_dir):
+        return open_namespace(spark, data_dir)
+    namespace = open_namespace(spark, target)
+    needed = [
+        name
+        for name in with_ancestors(tables)
+        if namespace.table(name).is_new() or find_input(spark, data_dir, TABLES[name].feed)
+    ]
     feeds = read_feeds(spark, data_dir, (TABLES[name].feed for name in needed))
     Loader(namespace).load(feeds, needed)
     return namespace

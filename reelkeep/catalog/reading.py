@@ -86,6 +86,18 @@ def open_namespace(spark: SparkSession, location: str | None = None) -> Namespac
     return Namespace(spark, output_folder(spark, location, "catalog"), TABLES)
 
 
+def is_namespace(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder holds stored tables of the catalogue."""
+    return not TABLES.keys().isdisjoint(Files(spark).names(folder))
+
+
+def require_namespace(spark: SparkSession, location: str) -> Namespace:
+    """The catalogue that an earlier load has stored at ``location``."""
+    if not is_namespace(spark, location):
+        raise FileNotFoundError(f"{location} holds no loaded catalogue")
+    return open_namespace(spark, location)
+
+
 def open_catalog(
     spark: SparkSession, folder: str, keys: Iterable[str] = (), rows: Iterable[str] = ()
 ) -> Catalog:
@@ -94,6 +106,6 @@ def open_catalog(
     Name the tables whose ``keys`` or ``rows`` will be needed several times, so that they are
     derived from feeds only once.
     """
-    if TABLES.keys() & Files(spark).names(folder):
+    if is_namespace(spark, folder):
         return open_namespace(spark, folder)
     return FeedCatalog(spark, folder).precompute(keys, rows)

@@ -1,4 +1,4 @@
-"""The command line: one subcommand per job, with the job's parameters as options."""
+"""The command line: one subcommand per job, with the job's parameters as its arguments."""
 
 from __future__ import annotations
 
@@ -9,24 +9,34 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
 
 from reelkeep import plans, streaming
 from reelkeep.session import build_session
+from reelkeep.workspace import temporary_steps
+
+# A job's first parameter is the session, and its second is one of these folders.
+_FOLDERS = {
+    "data_dir": "the folder that holds the inputs",
+    "catalog_dir": "the folder of a loaded catalogue",
+    "backup_dir": "the folder that holds the snapshots",
+}
+_HELP = _FOLDERS | {
+    "target": "where the job keeps what it stores; default: a new shared folder",
+    "every": "keep running and look for files this often, for example '1 minute'",
+}
 
 
 def _is_job(function: Callable) -> bool:
-    required = [
-        parameter.name
-        for parameter in inspect.signature(function).parameters.values()
-        if parameter.default is parameter.empty
-    ]
-    return required == ["spark", "data_dir"] and not function.__name__.startswith("_")
+    first_two = list(inspect.signature(function).parameters)[:2]
+    is_public = not function.__name__.startswith("_")
+    return is_public and any(first_two == ["spark", folder] for folder in _FOLDERS)
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function that needs only a session and a data folder, by name."""
+    """Every job of the ``plans`` and ``streaming`` packages, by name."""
     modules = [
         importlib.import_module(found.name)
         for package in (plans, streaming)
@@ -45,14 +55,22 @@ def _instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
-def _option_type(default: object) -> dict:
-    if isinstance(default, bool):
+def _how_to_parse(annotation: Any) -> dict[str, Any]:
+    """The argparse settings for a plain type, an optional one or a sequence of them."""
+    kind, *_ = get_args(annotation) or [annotation]
+    if kind is bool:
         return {"action": argparse.BooleanOptionalAction}
-    if isinstance(default, tuple):
-        return {"nargs": "+"}
-    if isinstance(default, datetime):
-        return {"type": _instant}
-    return {"type": str if default is None else type(default)}
+    count = "+" if get_origin(annotation) is Sequence else None
+    return {"type": _instant if kind is datetime else kind, "nargs": count}
+
+
+def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    name, parsing = parameter.name, _how_to_parse(parameter.annotation)
+    if parameter.default is parameter.empty:
+        command.add_argument(name, help=_HELP.get(name), **parsing)
+    else:
+        option, about = f"--{name.replace('_', '-')}", _HELP.get(name, "default: %(default)s")
+        command.add_argument(option, default=parameter.default, help=about, **parsing)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -63,15 +81,10 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="the folder that holds the inputs")
+        _, *parameters = inspect.signature(job, eval_str=True).parameters.values()
+        for parameter in parameters:
+            _add_parameter(command, parameter)
         command.add_argument("--save", metavar="PATH", help="write the result to a new folder")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            command.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
-                default=parameter.default,
-                help="default: %(default)s",
-                **_option_type(parameter.default),
-            )
     return parser
 
 
@@ -81,8 +94,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, path = options.pop("job"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("reelkeep").setLevel(logging.INFO)
-    result = job(build_session(), **options)
-    if path:
-        result.write.parquet(path)
-    else:
-        result.show(50, truncate=60)
+    spark = build_session()
+    with temporary_steps(spark):
+        result = job(spark, **options)
+        if path:
+            result.write.parquet(path)
+        else:
+            result.show(50, truncate=60)

@@ -35,29 +35,35 @@ def non_empty(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def clean(text: Column | str) -> Column:
-    """The trimmed text, or null if it is empty or the missing-value marker."""
-    return F.nullif(non_empty(trim(text)), F.lit(MISSING))
+def _is_bare(field: str) -> Column:
+    """Whether a field starts and ends in printable ASCII. That is far cheaper than trimming it."""
+    return F.expr(f"`{field}` BETWEEN '!' AND '~' AND substr(`{field}`, -1) BETWEEN '!' AND '~'")
 
 
-def clean_required(text: Column | str) -> Column:
-    """The trimmed text, with the missing-value marker in place of null."""
-    return F.coalesce(non_empty(trim(text)), F.lit(MISSING))
+def clean(field: str) -> Column:
+    """The trimmed field, or null if it is empty or the missing-value marker."""
+    return F.nullif(clean_required(field), F.lit(MISSING))
 
 
-def verbatim_id(text: Column | str) -> Column:
+def clean_required(field: str) -> Column:
+    """The trimmed field, with the missing-value marker in place of null and the empty string."""
+    bare = F.when(_is_bare(field), F.col(field))
+    return F.coalesce(bare, non_empty(trim(field)), F.lit(MISSING))
+
+
+def verbatim_id(field: str) -> Column:
     """An id exactly as delivered, padding included; null counts as the empty string."""
-    return F.coalesce(text, F.lit(""))
+    return F.coalesce(field, F.lit(""))
 
 
-def flag(text: Column | str) -> Column:
+def flag(field: str) -> Column:
     """True only for ``1``; never null."""
-    return trim(text).eqNullSafe("1")
+    return clean_required(field) == "1"
 
 
-def list_elements(text: Column | str) -> Column:
+def list_elements(field: str) -> Column:
     """The trimmed, non-empty pieces of a comma list, repeats included; empty if it is missing."""
-    return F.regexp_extract_all(F.coalesce(clean(text), F.lit("")), F.lit(_LIST_ELEMENT), 0)
+    return F.regexp_extract_all(F.coalesce(clean(field), F.lit("")), F.lit(_LIST_ELEMENT), 0)
 
 
 def ascii_lower(text: Column | str) -> Column:

@@ -12,13 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkeep.operators.frames import all_of
-from reelkeep.operators.joins import lookup
+from reelkeep.operators.joins import broadcast_if_small, lookup
 
 _WORDS = [f"word{number}" for number in range(8)]
 _SCHEMA = ", ".join(f"{name} bigint" for name in ["block", *_WORDS, "blocks"])
 _KEYS_PER_BLOCK = 32
-# About 100 MB in memory, which covers 32 million keys.
-_BROADCAST_BLOCKS = 1_000_000
 
 
 def _block(key: str, blocks: int) -> Column:
@@ -60,9 +58,7 @@ class BloomTable:
 
     def mark(self, rows: DataFrame, key: str, name: str) -> DataFrame:
         """Add a column that is false only if the row's key is certainly not in the set."""
-        summary = F.broadcast(self.rows) if self.blocks <= _BROADCAST_BLOCKS else self.rows
-        probed = lookup(
-            rows.withColumn("block", _block(key, self.blocks)), summary, "block", "left"
-        )
+        placed = rows.withColumn("block", _block(key, self.blocks))
+        probed = lookup(placed, broadcast_if_small(self.rows, self.blocks), "block", "left")
         all_set = all_of(F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits(key).items())
         return probed.select(*rows.columns, F.coalesce(all_set, F.lit(False)).alias(name))

@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkeep.functions.text import list_elements
+from reelkeep.functions.text import failed_checks, list_elements
 from reelkeep.operators.frames import any_of, compute_once
 from reelkeep.operators.joins import lookup, mark_matches
 from reelkeep.specs import ForeignKey, TableSpec
@@ -117,13 +117,56 @@ def count_orphans(rows: DataFrame, spec: TableSpec, parent_keys: ParentKeys) ->
     return marked.where(_is_orphan(found)).count()
 
 
+def _with_reasons(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    return compute_once(rows, "reasons", failed_checks(broken_limits(spec)))
+
+
+def _with_outcome(rows: DataFrame, spec: TableSpec, parent_keys: ParentKeys) -> DataFrame:
+    marked, found = _mark_parents(rows, spec, parent_keys)
+    is_invalid = F.col("reasons") != ""
+    outcome = F.when(_is_orphan(found), ORPHANED).when(is_invalid, INVALID).otherwise(ELIGIBLE)
+    return marked.select(*rows.columns, outcome.alias("outcome"))
+
+
 def judge(offered: DataFrame, spec: TableSpec, parent_keys: ParentKeys) -> DataFrame:
-    """Add ``outcome``: orphaned, else invalid, else eligible to claim its key."""
-    marked, found = _mark_parents(offered, spec, parent_keys)
-    outcome = (
-        F.when(_is_orphan(found), ORPHANED).when(breaks_a_limit(spec), INVALID).otherwise(ELIGIBLE)
+    """Add the limits that a row breaks as ``reasons``, and its ``outcome``.
+
+    That is orphaned, else invalid, else eligible to claim its key.
+    """
+    return _with_outcome(_with_reasons(offered, spec), spec, parent_keys)
+
+
+def invalid_summary(offered: DataFrame, spec: TableSpec, parent_keys: ParentKeys) -> DataFrame:
+    """One row: how many rows are ``offered``, how many ``invalid``, and the ``first`` of those.
+
+    Rows within the limits collapse into one group, so only the others are joined to the parents.
+    """
+    links = dict.fromkeys(name for link in spec.foreign_keys for name in link.columns)
+    if_broken = [F.when(F.col("reasons") != "", F.col(name)).alias(name) for name in links]
+    groups = (
+        _with_reasons(offered, spec)
+        .groupBy("reasons", *if_broken)
+        .agg(F.count("*").alias("_rows"), F.min("line_no").alias("line_no"))
     )
-    return compute_once(marked, "outcome", outcome).select(*offered.columns, "outcome")
+    is_invalid = F.col("outcome") == INVALID
+    return _with_outcome(groups, spec, parent_keys).agg(
+        F.zeroifnull(F.sum("_rows")).alias("offered"),
+        F.zeroifnull(F.sum(F.when(is_invalid, F.col("_rows")))).alias("invalid"),
+        F.min(F.when(is_invalid, F.struct("line_no", "reasons"))).alias("first"),
+    )
+
+
+def integrity_summary(stored: DataFrame, spec: TableSpec, parent_keys: ParentKeys) -> DataFrame:
+    """One row that counts a stored table's rows, and those that a database would have refused."""
+    marked, found = _mark_parents(stored, spec, parent_keys)
+    per_key = {
+        "stored_rows": F.count("*"),
+        "orphaned_rows": F.count_if(_is_orphan(found)),
+        "invalid_rows": F.count_if(breaks_a_limit(spec)),
+        "repeated_keys": F.count("*") - 1,
+    }
+    keys = marked.groupBy(*spec.key).agg(*[count.alias(name) for name, count in per_key.items()])
+    return keys.agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in per_key])
 
 
 def place_in_feed() -> Column:

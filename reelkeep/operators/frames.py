@@ -41,13 +41,18 @@ def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def value_range(rows: DataFrame, column: str) -> tuple[int, int]:
+def value_range(rows: DataFrame, column: Column | str) -> tuple[int, int]:
     """The lowest and highest value of an integer column; ``(0, 0)`` if there are no rows."""
     low, high = rows.agg(F.min(column), F.max(column)).first()
     return (0, 0) if low is None else (low, high)
 
 
+def midpoint(rows: DataFrame, column: str) -> int:
+    """The mean of an integer column's lowest and highest value, rounded down."""
+    return sum(value_range(rows, column)) // 2
+
+
 def split_at_midpoint(rows: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
-    """The rows up to the mean of a column's lowest and highest value, and the rest."""
-    midpoint = sum(value_range(rows, column)) // 2
-    return rows.where(F.col(column) <= midpoint), rows.where(F.col(column) > midpoint)
+    """The rows up to the midpoint of a column, and the rest."""
+    is_early = F.col(column) <= midpoint(rows, column)
+    return rows.where(is_early), rows.where(~is_early)

@@ -7,6 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# For rows of about a hundred bytes, this keeps a broadcast near 100 MB.
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
+    """Mark a narrow table of known size for broadcast, or leave it to be shuffled."""
+    return F.broadcast(table) if row_count <= BROADCAST_ROWS else table
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"

@@ -11,8 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelkeep.operators.frames import all_of
-
+# The ``op`` of a change.
 INSERTED, UPDATED, DELETED = "I", "U", "D"
 
 
@@ -22,8 +21,13 @@ def _one_per_key(
     values = [name for name in rows.columns if name not in key]
     if not values:
         return rows.distinct()
-    # One aggregate per column lets Spark skip the columns that nobody reads.
-    winners = rows.groupBy(*key).agg(*[choose(name, order).alias(name) for name in values])
+    if isinstance(order, str):
+        # One aggregate per column lets Spark skip the columns that nobody reads.
+        winners = rows.groupBy(*key).agg(*[choose(name, order).alias(name) for name in values])
+    else:
+        # Every aggregate carries a copy of its order, which is too costly for a composite one.
+        winner = choose(F.struct(*values), order).alias("_winner")
+        winners = rows.groupBy(*key).agg(winner).select(*key, "_winner.*")
     return winners.select(*rows.columns)
 
 
@@ -65,45 +69,38 @@ def insert_ignore(
 def upsert(
     stored: DataFrame, incoming: DataFrame, key: Sequence[str], order: Column | str
 ) -> DataFrame:
-    """The stored rows after the last incoming row of each key has replaced or joined them."""
-    return apply_changes(stored, incoming.withColumn("op", F.lit(UPDATED)), key, order)
-
-
-def apply_changes(
-    stored: DataFrame, changes: DataFrame, key: Sequence[str], order: Column | str
-) -> DataFrame:
-    """Let each key's last change decide: ``op`` D removes the row, any other op sets all of it."""
-    latest = last_per_key(changes, key, order)
-    untouched = stored.join(latest, list(key), "left_anti").select(*stored.columns)
-    return untouched.unionByName(latest.where(F.col("op") != DELETED).select(*stored.columns))
+    """The stored rows after the last incoming row of each key has replaced or joined them.
 
-
-def compare(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per key of either table, with the new values and the ``op`` that leads to them.
-
-    ``op`` is null where the rows are equal. Values are compared, not their hashes, and null
-    equals null. Keys must be unique and not null.
+    ``effect`` says whether a row is untouched, inserted, unchanged or updated. An updated row
+    keeps its former values in the struct ``replaced``.
     """
-    values = [name for name in new.columns if name not in key]
-    before = old.select(*key, F.struct(F.lit(True).alias("_present"), *values).alias("_old"))
-    paired = before.join(new.withColumn("_present", F.lit(True)), list(key), "full_outer")
-    same = all_of(F.col(name).eqNullSafe(F.col("_old")[name]) for name in values)
-    op = (
-        F.when(F.col("_old").isNull(), INSERTED)
-        .when(F.col("_present").isNull(), DELETED)
-        .when(~same, UPDATED)
+    names = [name for name in stored.columns if name not in key]
+    before = stored.select(*key, F.struct(*names).alias("_held"))
+    latest = last_per_key(incoming, key, order).select(*key, F.struct(*names).alias("_sent"))
+    held, sent = F.col("_held"), F.col("_sent")
+    effect = (
+        F.when(sent.isNull(), "untouched")
+        .when(held.isNull(), "inserted")
+        .when(held == sent, "unchanged")
+        .otherwise("updated")
+    )
+    replaced = F.when(held != sent, held)
+    return (
+        before.join(latest, list(key), "full_outer")
+        .withColumns({name: F.coalesce(sent, held)[name] for name in names})
+        .select(*stored.columns, effect.alias("effect"), replaced.alias("replaced"))
     )
-    return paired.select(*key, op.alias("op"), *values)
 
 
-def difference(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The net changes that turn ``old`` into ``new``; the inverse of ``apply_changes``."""
-    return compare(old, new, key).where(F.col("op").isNotNull())
+def replay_changes(changes: DataFrame, key: Sequence[str], order: Column | str) -> DataFrame:
+    """The rows that a log leaves: each key's last change sets its row, or removes it if op is D."""
+    return last_per_key(changes, key, order).where(F.col("op") != DELETED).drop("op")
 
 
-def require_same_rows(
-    expected: DataFrame, found: DataFrame, key: Sequence[str], subject: str
-) -> None:
-    """Raise unless two keyed tables agree in every column of ``found``."""
-    if differing := difference(expected, found, key).count():
-        raise RuntimeError(f"{subject} differs from its source in {differing} rows")
+def apply_changes(
+    stored: DataFrame, changes: DataFrame, key: Sequence[str], order: Column | str
+) -> DataFrame:
+    """Replay changes on top of stored rows, which are not shuffled if the changes are few."""
+    untouched = stored.join(changes.select(*key).distinct(), list(key), "left_anti")
+    changed = replay_changes(changes, key, order)
+    return untouched.select(*stored.columns).unionByName(changed.select(*stored.columns))

@@ -14,7 +14,11 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelkeep.workspace import materialize
+from reelkeep.operators.joins import broadcast_if_small
+from reelkeep.workspace import checkpoint, materialize, materialize_counted, materialize_measured
+
+# This bounds the summaries that are broadcast. It is also as far as the names of part files sort.
+MAX_BLOCKS = 100_000
 
 
 def _add(first: Column, second: Column) -> Column:
@@ -25,35 +29,50 @@ def _add(first: Column, second: Column) -> Column:
 _FOLDS = {"sum": (F.sum, _add), "min": (F.min, F.least), "max": (F.max, F.greatest)}
 
 
-def number_blocks(
-    rows: DataFrame, block: Sequence[str], name: str, first: int = 1
-) -> DataFrame:
-    """Number rows without gaps: blocks by their ``block`` columns, rows in their present order.
+def _cut_into_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Partition rows by ranges of ``order``, and number the ranges in ``_block``."""
+    settings = rows.sparkSession.conf
+    partitions = settings.get(
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+        settings.get("spark.sql.shuffle.partitions"),
+    )
+    # Unless it is given a number, Spark may merge ranges that turn out small.
+    count = [MAX_BLOCKS] if int(partitions) > MAX_BLOCKS else []
+    return rows.repartitionByRange(*count, *order).withColumn("_block", F.spark_partition_id())
 
-    Each block must lie in one piece within a partition, as a file split or a sorted range does.
-    The offsets that are broadcast hold one row per block.
-    """
-    counted = materialize(rows.withColumn("_position", F.monotonically_increasing_id()))
-    sizes = counted.groupBy(*block).agg(
+
+def _block_offsets(placed: DataFrame, block: Sequence[str]) -> DataFrame:
+    """What to add to a row's ``_position`` to get the number of rows before it, per block."""
+    sizes = placed.groupBy(*block).agg(
         F.count("*").alias("_size"), F.min("_position").alias("_start")
     )
     rows_before = F.sum("_size").over(Window.orderBy(*block)) - F.col("_size")
-    offsets = sizes.select(*block, (rows_before - F.col("_start") + first).alias("_offset"))
-    return (
-        counted.join(F.broadcast(offsets), list(block))
-        .withColumn(name, F.col("_position") + F.col("_offset"))
-        .drop("_position", "_offset", *block)
-    )
+    return sizes.select(*block, (rows_before - F.col("_start")).alias("_offset"))
+
+
+def _add_offsets(placed: DataFrame, offsets: DataFrame, name: str, first: int) -> DataFrame:
+    block = offsets.columns[:-1]
+    number = F.col("_position") + F.col("_offset") + first
+    return placed.join(offsets, block).withColumn(name, number).drop("_position", *offsets.columns)
+
+
+def number_blocks(rows: DataFrame, block: Sequence[str], name: str, first: int = 1) -> DataFrame:
+    """Number rows without gaps: blocks by their ``block`` columns, rows in their present order.
+
+    Each block must lie in one piece within a partition, as a file split does.
+    """
+    placed = materialize(rows.withColumn("_position", F.monotonically_increasing_id()))
+    offsets = broadcast_if_small(*materialize_counted(_block_offsets(placed, block)))
+    return _add_offsets(placed, offsets, name, first)
 
 
 def number_rows(
     rows: DataFrame, order: Sequence[Column | str], name: str, first: int = 1
 ) -> DataFrame:
-    """Add a bigint column that numbers all rows along a total ``order``, from ``first``."""
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return number_blocks(
-        ranged.withColumn("_block", F.spark_partition_id()), ["_block"], name, first
-    )
+    """Sort all rows by a total ``order``, and add a bigint column that counts from ``first``."""
+    in_order = _cut_into_blocks(rows, order).sortWithinPartitions(*order)
+    placed = checkpoint(in_order.withColumn("_position", F.monotonically_increasing_id()))
+    return _add_offsets(placed, F.broadcast(_block_offsets(placed, ["_block"])), name, first)
 
 
 @dataclass(frozen=True)
@@ -95,12 +114,14 @@ class OrderedGroups:
     blocks: DataFrame
     key: tuple[str, ...]
     order: tuple[str, ...]
+    is_one_block: bool
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Cut the rows into blocks. They are stored, so that every pass sees the same cuts."""
-        ranged = rows.repartitionByRange(*key, *order).withColumn("_block", F.spark_partition_id())
-        return cls(materialize(ranged), tuple(key), tuple(order))
+        cut = _cut_into_blocks(rows, [*key, *order])
+        blocks, seen = materialize_measured(cut, last_block=F.max("_block"))
+        return cls(blocks, tuple(key), tuple(order), is_one_block=not seen["last_block"])
 
     @property
     def rows(self) -> DataFrame:
@@ -113,12 +134,13 @@ class OrderedGroups:
 
     def fold(self, **folds: Fold) -> OrderedGroups:
         """Add one column for each named fold."""
-        piece = ["_block", *self.key]
+        piece = [*self.key, "_block"]
+        own = {name: fold.within(piece, self.order, fold.value) for name, fold in folds.items()}
+        if self.is_one_block:
+            return replace(self, blocks=self.blocks.withColumns(own))
         joined = self.blocks.join(F.broadcast(self._from_other_blocks(folds)), piece, "left")
-        columns = {
-            name: fold.combine(F.col("_others")[name], fold.within(piece, self.order, fold.value))
-            for name, fold in folds.items()
-        }
+        others = F.col("_others")
+        columns = {name: fold.combine(others[name], own[name]) for name, fold in folds.items()}
         return replace(self, blocks=joined.withColumns(columns).drop("_others"))
 
     def _from_other_blocks(self, folds: dict[str, Fold]) -> DataFrame:

@@ -39,9 +39,8 @@ def pairs_sharing_groups(memberships: DataFrame, at_least: int) -> DataFrame:
             F.min(weight).alias("cut"), F.collect_list("group").alias("aside")
         )
     )
-    proposing = (
-        lookup(sized, profiles.select("member", "cut"), "member").where(weight < F.col("cut"))
-    )
+    cuts = profiles.select("member", "cut")
+    proposing = lookup(sized, cuts, "member").where(weight < F.col("cut"))
     proposed = _pairs_in_slices(proposing).groupBy("a", "b").agg(F.count("*").alias("met"))
 
     for side in "ab":

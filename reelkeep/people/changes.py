@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkeep.functions.times import elapsed_micros, micros
-from reelkeep.operators.keyed import apply_changes
+from reelkeep.operators.frames import union_all
+from reelkeep.operators.keyed import INSERTED, replay_changes
 from reelkeep.sources.inputs import read_input
 
 SLOW_AFTER = timedelta(seconds=60)
@@ -40,5 +41,12 @@ def is_slow(lag: Column) -> Column:
 
 
 def people_as_of(people: DataFrame, changes: DataFrame, instant: datetime) -> DataFrame:
-    """The person table once the changes committed strictly before an instant are applied."""
-    return apply_changes(people, changes.where(committed_before(instant)), ["nconst"], "lsn")
+    """The person table once the changes committed strictly before an instant are applied.
+
+    ``last_lsn`` names the change that set a row, and is null for a row that none has touched.
+    """
+    applied = changes.where(committed_before(instant)).withColumnRenamed("lsn", "last_lsn")
+    log = union_all([people.withColumn("op", F.lit(INSERTED)), applied])
+    # Inside a struct, a null sorts before every change.
+    order = F.struct("last_lsn")
+    return replay_changes(log.select(*people.columns, "op", "last_lsn"), ["nconst"], order)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +12,12 @@ from pyspark.sql import functions as F
 from reelkeep.catalog.loader import COUNTS_SCHEMA, Loader
 from reelkeep.catalog.reading import FeedCatalog, open_namespace
 from reelkeep.catalog.tables import PARENT_TABLES, TABLES, tables_of
-from reelkeep.functions.text import failed_checks
-from reelkeep.operators.constraints import INVALID, broken_limits, judge
+from reelkeep.operators.constraints import invalid_summary
 from reelkeep.operators.frames import split_at_midpoint
 from reelkeep.operators.keyed import new_rows
 from reelkeep.sources.inputs import FEEDS, read_feeds, read_input
-from reelkeep.sources.tables import StoredTable
+from reelkeep.sources.ledger import Ledger
+from reelkeep.sources.tables import new_label
 from reelkeep.sources.tsv import read_tsv, stage_tsv
 from reelkeep.workspace import new_folder, report_frame, run_together
 
@@ -28,6 +29,18 @@ GATE_SCHEMA = (
 )
 
 
+class GateVerdict(NamedTuple):
+    """What the strict gate made of one table."""
+
+    table_name: str
+    offered: int
+    violations: int
+    first_line_no: int | None
+    first_reasons: str | None
+    written: bool
+    rows_written: int
+
+
 def _load_and_account(loader: Loader, feeds: Mapping[str, DataFrame]) -> DataFrame:
     loader.namespace.create(TABLES.keys() - tables_of(feeds))
     counts = report_frame(loader.namespace.spark, loader.load(feeds).values(), COUNTS_SCHEMA)
@@ -125,19 +138,16 @@ def strict_load_gate(spark: SparkSession, data_dir: str, target: str | None = No
     namespace = open_namespace(spark, target)
     namespace.create(TABLES)
 
-    def attempt(name: str) -> tuple:
-        table = namespace.table(name)
-        spec = table.spec
-        invalid = F.col("outcome") == INVALID
-        fault = F.when(invalid, F.struct("line_no", failed_checks(broken_limits(spec))))
-        judged = judge(catalog.offered(name), spec, catalog.keys)
-        offered, faults, first = judged.agg(F.count("*"), F.count_if(invalid), F.min(fault)).first()
-        if faults:
+    def attempt(name: str) -> GateVerdict:
+        spec, table = TABLES[name], namespace.table(name)
+        offered, invalid, first = invalid_summary(catalog.offered(name), spec, catalog.keys).first()
+        if invalid:
             logger.warning("refused %s: line %d breaks %s", name, *first)
-            return name, offered, faults, *first, False, 0
-        fresh = new_rows(table.read(), catalog.eligible(name), spec.key, "line_no")
-        return name, offered, 0, None, None, True, table.append(fresh)
-
-    verdicts = report_frame(spark, run_together(spark, attempt, TABLES).values(), GATE_SCHEMA)
-    StoredTable(spark, f"{namespace.location}/gate_reports", GATE_SCHEMA).append(verdicts)
-    return verdicts.drop("first_reasons")
+            return GateVerdict(name, offered, invalid, *first, written=False, rows_written=0)
+        added = table.append(new_rows(table.read(), catalog.eligible(name), spec.key, "line_no"))
+        return GateVerdict(name, offered, 0, None, None, written=True, rows_written=added)
+
+    verdicts = run_together(spark, attempt, TABLES).values()
+    reports = Ledger(spark, f"{namespace.location}/gate_reports", GATE_SCHEMA)
+    reports.record(new_label(), (verdict._asdict() for verdict in verdicts))
+    return report_frame(spark, verdicts, GATE_SCHEMA).drop("first_reasons")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkeep.catalog.measures import genre_lists
@@ -10,9 +10,9 @@ from reelkeep.catalog.reading import open_catalog, open_namespace
 from reelkeep.catalog.tables import TABLES
 from reelkeep.functions.text import MISSING
 from reelkeep.operators.constraints import count_orphans, offered_rows, with_parents, within_limits
+from reelkeep.operators.differences import require_same_rows
 from reelkeep.operators.frames import row_counts, union_all
 from reelkeep.operators.graph import with_ancestors_of
-from reelkeep.operators.keyed import require_same_rows
 from reelkeep.sources.inputs import FEEDS
 from reelkeep.sources.tsv import quote, read_tsv, write_tsv
 from reelkeep.workspace import (
@@ -24,6 +24,11 @@ from reelkeep.workspace import (
 )
 
 
+def _as_feed_text(column: str) -> Column:
+    value = F.col(column).cast("int") if column == "isadult" else F.col(column)
+    return F.coalesce(value.cast("string"), F.lit(MISSING))
+
+
 def export_title_feed(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Export titles and genres as a clean feed, prove that it loads back, and return its lines.
 
@@ -31,10 +36,7 @@ def export_title_feed(spark: SparkSession, data_dir: str, target: str | None = N
     a field would derail any reader that splits at those, so it goes to ``multiline`` instead.
     """
     catalog, spec, feed = open_catalog(spark, data_dir), TABLES["title_basics"], FEEDS["title_feed"]
-    as_text = {name: F.col(name) for name in feed.fields} | {
-        "isadult": F.col("isadult").cast("int")
-    }
-    fields = [F.coalesce(value.cast("string"), F.lit(MISSING)) for value in as_text.values()]
+    fields = [_as_feed_text(name) for name in feed.fields]
     titles, seen = materialize_measured(
         catalog.read(spec.name)
         .join(genre_lists(catalog), "tconst", "left")
@@ -46,9 +48,8 @@ def export_title_feed(spark: SparkSession, data_dir: str, target: str | None = N
     plain = titles.where(~F.col("multiline"))
     write_tsv(plain.select(*fields).toDF(*feed.header), f"{folder}/{feed.file_name}")
     if seen["multiline"]:
-        write_tsv(
-            titles.where("multiline").select(*fields).toDF(*feed.header), f"{folder}/multiline"
-        )
+        set_aside = titles.where("multiline")
+        write_tsv(set_aside.select(*fields).toDF(*feed.header), f"{folder}/multiline")
 
     exported = read_tsv(spark, f"{folder}/{feed.file_name}", feed)
     reloaded = within_limits(offered_rows(exported, spec), spec).select(*spec.column_names)

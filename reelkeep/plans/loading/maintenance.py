@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from reelkeep.catalog.loader import Loader
 from reelkeep.catalog.reading import FeedCatalog, open_namespace
 from reelkeep.catalog.tables import TABLES, with_ancestors
-from reelkeep.operators.frames import union_all, value_range
-from reelkeep.operators.keyed import last_per_key, new_rows, upsert
+from reelkeep.operators.frames import midpoint, union_all
+from reelkeep.operators.keyed import new_rows, upsert
 from reelkeep.plans.people.writes import merge_requests
 from reelkeep.sources.inputs import read_feeds, read_input
 from reelkeep.sources.namespace import Namespace
@@ -63,30 +63,22 @@ def refresh_ratings(spark: SparkSession, data_dir: str, target: str | None = Non
     a single step.
     """
     catalog, spec = FeedCatalog(spark, data_dir), TABLES["ratings"]
-    is_newer = F.col("line_no") > sum(value_range(catalog.feed(spec.feed), "line_no")) // 2
+    is_newer = F.col("line_no") > midpoint(catalog.feed(spec.feed), "line_no")
     eligible = materialize(catalog.eligible("ratings"))
     table = StoredTable(spark, output_folder(spark, target, "ratings"), spec.schema)
     table.append(new_rows(table.read(), eligible.where(~is_newer), spec.key, "line_no"))
 
-    stored, delivery = table.read(), eligible.where(is_newer)
-    table.replace(upsert(stored, delivery, spec.key, "line_no"))
-
-    delivered = last_per_key(delivery.select("tconst", "line_no"), spec.key, "line_no")
-    same = (F.col("averagerating") == F.col("old_rating")) & (
-        F.col("numvotes") == F.col("old_votes")
-    )
-    effect = (
-        F.when(F.col("line_no").isNull(), "untouched")
-        .when(F.col("old_rating").isNull(), "inserted")
-        .when(same, "unchanged")
-        .otherwise("updated")
-    )
-    return (
-        table.read()
-        .join(stored.toDF("tconst", "old_rating", "old_votes"), "tconst", "left")
-        .join(delivered, "tconst", "left")
-        .withColumn("effect", effect)
-        .drop("line_no")
+    merged = upsert(table.read(), eligible.where(is_newer), spec.key, "line_no")
+    table.replace(merged)
+
+    audit = f"effect string, replaced {merged.schema['replaced'].dataType.simpleString()}"
+    was_stored = F.col("effect") != "inserted"
+    old = F.when(was_stored, F.coalesce("replaced", F.struct(*spec.value_names)))
+    return table.read(extra=audit).select(
+        *spec.column_names,
+        old["averagerating"].alias("old_rating"),
+        old["numvotes"].alias("old_votes"),
+        "effect",
     )
 
 

@@ -11,37 +11,49 @@ from pyspark.sql import functions as F
 from reelkeep.catalog.reading import open_catalog
 from reelkeep.functions.text import MISSING
 from reelkeep.operators.joins import lookup
-from reelkeep.plans.models.evaluation import TRAIN, fold, in_fold, report_score, token
-from reelkeep.workspace import materialize_measured, output_folder, save
+from reelkeep.plans.models.evaluation import (
+    TRAIN,
+    fold,
+    in_fold,
+    is_held_out,
+    report_score,
+    token,
+    token_set,
+)
+from reelkeep.workspace import materialize, output_folder, save
 
-# A label on fewer training rows than this is a misspelling, and too rare to learn.
+# A label on a smaller share of the training rows is a misspelling, and too rare to learn.
 MIN_LABEL_SHARE = 0.002
+# From this place in the credits on, the exact position says no more about the category.
+_LAST_TELLING_PLACE = 12
 
 
-def classify(examples: DataFrame, buckets: int, smoothing: float, folder: str) -> DataFrame:
+def learnable_labels(train: DataFrame, column: str) -> list[str]:
+    """The labels that are common enough to learn, commonest first. That bounds their number."""
+    counts = train.groupBy(column).count().orderBy(F.desc("count"), column)
+    commonest = dict(counts.limit(int(1 / MIN_LABEL_SHARE)).collect())
+    least = MIN_LABEL_SHARE * sum(commonest.values())
+    return [label for label, count in commonest.items() if count >= int(least)]
+
+
+def classify(
+    examples: DataFrame, labels: list[str], buckets: int, smoothing: float, folder: str
+) -> DataFrame:
     """Learn from the train rows' ``tokens`` and ``labels``, and add ``predicted`` to all rows.
 
     The model is saved under the folder and predicts from there. Its accuracy is reported beside
-    that of always answering the commonest label. Without train rows, predictions are null.
+    that of always answering the first label. Without any label, predictions are null.
     """
-    examples, seen = materialize_measured(
-        examples, labels=F.sum(F.when(in_fold(TRAIN), F.size("labels")))
-    )
-    train = examples.where(in_fold(TRAIN)).select("tokens", F.explode("labels").alias("name"))
-    counts = train.groupBy("name").count().orderBy(F.desc("count"), "name")
-    commonest = counts.limit(int(1 / MIN_LABEL_SHARE)).collect()
-    if not commonest:
+    if not labels:
         return examples.withColumn("predicted", F.lit(None).cast("string"))
-    least = min(commonest[0]["count"], MIN_LABEL_SHARE * seen["labels"])
-    labels = [name for name, count in commonest if count >= least]
+    train = examples.where(in_fold(TRAIN)).select("tokens", F.explode("labels").alias("name"))
+    numbered = train.withColumn("label", F.array_position(F.lit(labels), F.col("name")) - 1)
 
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=buckets, binary=True)
-    numbered = train.withColumn("label", F.array_position(F.lit(labels), F.col("name")) - 1)
-    bayes = NaiveBayes(smoothing=smoothing, probabilityCol="", rawPredictionCol="").fit(
-        hashing.transform(numbered.where(F.col("label") >= 0))
-    )
+    bayes = NaiveBayes(smoothing=smoothing, probabilityCol="", rawPredictionCol="")
+    fitted = bayes.fit(hashing.transform(numbered.where(F.col("label") >= 0)))
     naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-    PipelineModel([hashing, bayes, naming]).save(f"{folder}/model")
+    PipelineModel([hashing, fitted, naming]).save(f"{folder}/model")
 
     predicted = PipelineModel.load(f"{folder}/model").transform(examples)
     predictions = save(predicted.drop("tokens", "features", "prediction"), f"{folder}/predictions")
@@ -49,26 +61,23 @@ def classify(examples: DataFrame, buckets: int, smoothing: float, folder: str) -
     def accuracy(answer: Column) -> Column:
         return F.avg(F.array_contains("labels", answer).cast("int"))
 
-    report_score(
-        predictions, "accuracy", accuracy(F.col("predicted")), accuracy(F.lit(labels[0])), folder
-    )
+    model, baseline = accuracy(F.col("predicted")), accuracy(F.lit(labels[0]))
+    report_score(predictions, "accuracy", model, baseline, folder)
     return predictions
 
 
 def predict_genres(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Suggest a genre for every title from the words of its titles and from its type."""
-    catalog = open_catalog(spark, data_dir)
-    genres = (
-        catalog.keys("basics_genres")
-        .where(F.col("genre") != MISSING)
-        .groupBy("tconst")
-        .agg(F.collect_list("genre").alias("labels"))
-    )
+    catalog, genre = open_catalog(spark, data_dir), F.col("genre")
+    genres = materialize(catalog.keys("basics_genres").where(genre != MISSING))
+    labels = learnable_labels(genres.where(~is_held_out()), "genre")
+    own_labels = F.collect_list(F.when(genre.isin(labels), genre)).alias("labels")
+
     text = F.lower(F.concat_ws(" ", "primarytitle", "originaltitle"))
     words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]+"), 0)
     examples = (
         catalog.read("title_basics")
-        .join(genres, "tconst", "left")
+        .join(genres.groupBy("tconst").agg(own_labels), "tconst", "left")
         .select(
             "tconst",
             fold(F.col("labels").isNotNull(), "unlabelled").alias("fold"),
@@ -76,8 +85,9 @@ def predict_genres(spark: SparkSession, data_dir: str, target: str | None = None
             F.array_append(words, token("type", "titletype")).alias("tokens"),
         )
     )
-    predictions = classify(examples, 2**15, 0.5, output_folder(spark, target, "genre_model"))
-    return predictions.select("tconst", "fold", F.col("predicted").alias("predicted_genre"))
+    folder = output_folder(spark, target, "genre_model")
+    found = classify(materialize(examples), labels, buckets=2**15, smoothing=0.5, folder=folder)
+    return found.select("tconst", "fold", F.col("predicted").alias("predicted_genre"))
 
 
 def predict_credit_category(
@@ -85,31 +95,28 @@ def predict_credit_category(
 ) -> DataFrame:
     """Propose a category for every credit from its job, place, characters and professions."""
     catalog = open_catalog(spark, data_dir)
-    professions = (
-        catalog.read("name_professions")
-        .groupBy("nconst")
-        .agg(F.collect_list(token("profession", "profession")).alias("professions"))
-    )
+    by_person = catalog.read("name_professions").groupBy("nconst")
+    professions = by_person.agg(token_set("profession").alias("professions"))
     # A character's name says little, but a one-word role such as "Narrator" says much.
     role = F.when(F.col("characters").contains(" "), "named").otherwise(F.col("characters"))
     own_tokens = F.array(
         token("job", "job"),
-        token("place", F.least("ordering", F.lit(12))),
+        token("place", F.least("ordering", F.lit(_LAST_TELLING_PLACE))),
         token("plays", F.col("characters").isNotNull()),
         token("role", role),
     )
-    examples = lookup(catalog.read("principals"), professions, "nconst", "left").select(
-        "tconst",
-        "ordering",
-        fold(F.col("category") != MISSING, "unlabelled").alias("fold"),
-        F.array("category").alias("labels"),
-        F.concat(own_tokens, F.coalesce("professions", F.array())).alias("tokens"),
-    )
-    predictions = classify(examples, 2**12, 0.1, output_folder(spark, target, "category_model"))
-    return predictions.select(
-        "tconst",
-        "ordering",
-        "fold",
-        F.col("labels")[0].alias("category"),
-        F.col("predicted").alias("predicted_category"),
+    examples = materialize(
+        lookup(catalog.read("principals"), professions, "nconst", "left").select(
+            "tconst",
+            "ordering",
+            fold(F.col("category") != MISSING, "unlabelled").alias("fold"),
+            "category",
+            F.concat(own_tokens, F.coalesce("professions", F.array())).alias("tokens"),
+        )
     )
+    labels = learnable_labels(examples.where(in_fold(TRAIN)), "category")
+    labelled = examples.withColumn("labels", F.array("category"))
+    folder = output_folder(spark, target, "category_model")
+    found = classify(labelled, labels, buckets=2**12, smoothing=0.1, folder=folder)
+    predicted = F.col("predicted").alias("predicted_category")
+    return found.select("tconst", "ordering", "fold", "category", predicted)

@@ -13,16 +13,30 @@ logger = logging.getLogger(__name__)
 
 TRAIN, TEST = "train", "test"
 
+_TOKEN_SET_SLOTS = 4096
+
 
 def token(kind: str, value: Column | str) -> Column:
     """A categorical feature as one word; a null value gives the bare ``kind``."""
     return F.concat_ws("=", F.lit(kind), value)
 
 
+def token_set(column: str) -> Column:
+    """An aggregate of a column's values as tokens.
+
+    The values are hashed into a fixed number of slots, so even a huge group gives a small set.
+    """
+    return F.collect_set(token(column, F.pmod(F.xxhash64(column), F.lit(_TOKEN_SET_SLOTS))))
+
+
+def is_held_out() -> Column:
+    """Whether a row's title is kept back for testing, which holds if its id ends in 0 or 5."""
+    return F.right("tconst", F.lit(1)).isin("0", "5")
+
+
 def fold(has_answer: Column, otherwise: str) -> Column:
-    """Hold out the titles whose id ends in 0 or 5; rows without an answer get ``otherwise``."""
-    held_out = F.right("tconst", F.lit(1)).isin("0", "5")
-    return F.when(~has_answer, otherwise).when(held_out, TEST).otherwise(TRAIN)
+    """A row's fold: test or train, or ``otherwise`` if it has no answer to learn from."""
+    return F.when(~has_answer, otherwise).when(is_held_out(), TEST).otherwise(TRAIN)
 
 
 def in_fold(name: str) -> Column:
@@ -40,6 +54,5 @@ def report_score(
         model.alias("model_score"),
         baseline.alias("baseline_score"),
     )
-    logger.info(
-        "%s on %d test rows: model %s, baseline %s", *save(scores, f"{folder}/score").first()
-    )
+    score = save(scores, f"{folder}/score").first()
+    logger.info("%s on %d test rows: model %s, baseline %s", *score)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelkeep.catalog.reading import Catalog, open_catalog
 from reelkeep.operators.joins import lookup
-from reelkeep.plans.models.evaluation import TRAIN, fold, in_fold, report_score, token
+from reelkeep.plans.models.evaluation import TRAIN, fold, in_fold, report_score, token, token_set
 from reelkeep.workspace import materialize_measured, output_folder, save
 
 LOWEST, HIGHEST = 1.0, 10.0
@@ -22,11 +22,7 @@ _SERIES_PRIOR = 2.0
 
 
 def _examples(catalog: Catalog) -> DataFrame:
-    genres = (
-        catalog.keys("basics_genres")
-        .groupBy("tconst")
-        .agg(F.collect_list("genre").alias("genres"))
-    )
+    genres = catalog.keys("basics_genres").groupBy("tconst").agg(token_set("genre").alias("genres"))
     actual = F.when(F.col("averagerating").between(LOWEST, HIGHEST), F.col("averagerating"))
     traits = F.array(
         token("type", "titletype"),
@@ -83,14 +79,12 @@ def predict_ratings(spark: SparkSession, data_dir: str, target: str | None = Non
 
     folder = output_folder(spark, target, "rating_model")
     _fit(examples.where(in_fold(TRAIN)), f"{folder}/model")
-    predictions = save(
-        _predict(examples, f"{folder}/model").select(*shown), f"{folder}/predictions"
-    )
+    predicted = _predict(examples, f"{folder}/model")
+    predictions = save(predicted.select(*shown), f"{folder}/predictions")
 
     def error(answer: Column) -> Column:
         return F.sqrt(F.avg((F.col("actual_rating") - answer) ** 2))
 
-    report_score(
-        predictions, "rmse", error(F.col("predicted_rating")), error(F.lit(seen["mean"])), folder
-    )
+    model, baseline = error(F.col("predicted_rating")), error(F.lit(seen["mean"]))
+    report_score(predictions, "rmse", model, baseline, folder)
     return predictions

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkeep.catalog.measures import genre_lists
 from reelkeep.catalog.reading import open_catalog
+from reelkeep.operators.differences import checksum
 from reelkeep.operators.frames import union_all
 from reelkeep.operators.joins import lookup
 from reelkeep.operators.similarity import nearest_by_best_trait
@@ -48,10 +48,12 @@ def recommend_similar_titles(spark: SparkSession, data_dir: str, neighbours: int
         catalog.read(name).select("tconst", "nconst")
         for name in ("principals", "crew_directors", "crew_writers")
     )
+    # A checksum stands for a title's set of genres, so that a long list is never carried around.
+    genre_set = F.hex(checksum(["genre"])).alias("genres")
     holders = {
         "person": work.distinct(),
         "series": catalog.read("episodes").select("tconst", "parenttconst"),
-        "genres": genre_lists(catalog),
+        "genres": catalog.keys("basics_genres").groupBy("tconst").agg(genre_set),
     }
     features = run_together(
         spark, lambda name: _rarity(materialize(holders[name]), name, title_count), holders
@@ -78,5 +80,5 @@ def recommend_similar_titles(spark: SparkSession, data_dir: str, neighbours: int
         F.col("weight").alias("score"),
         F.col("trait.person").alias("shared_nconst"),
         F.col("trait.series").alias("shared_series"),
-        F.col("trait.genres").alias("shared_genres"),
+        F.col("trait.genres").isNotNull().alias("same_genres"),
     )

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkeep.catalog.reading import open_catalog
+from reelkeep.catalog.tables import TABLES
 from reelkeep.functions.times import micros, time_slot
+from reelkeep.operators.differences import copy_counts
 from reelkeep.operators.frames import union_all
-from reelkeep.operators.keyed import DELETED, INSERTED, UPDATED, compare
+from reelkeep.operators.keyed import DELETED, last_per_key
 from reelkeep.operators.ordered import number_rows
 from reelkeep.people.changes import (
     committed_before,
@@ -41,24 +43,17 @@ def reconcile_replica(
     changes = read_changes(spark, data_dir).where(committed_before(at))
     folder = output_folder(spark, target, "replica")
     seen = {"source": changes, "copy": changes.where(received_before(at))}
-    tables = run_together(
-        spark, lambda side: save(people_as_of(people, seen[side], at), f"{folder}/{side}"), seen
-    )
 
-    compared = compare(tables["copy"], tables["source"], PEOPLE.key)
-    verdicts = compared.select(F.coalesce("op", F.lit("same")).alias("verdict"))
-    positions = changes.select("lsn", received_before(at).alias("received"))
-    verdict = F.col("verdict")
-    summary = union_all([verdicts, positions]).agg(
-        F.count_if(verdict != DELETED).alias("source_rows"),
-        F.count_if(verdict != INSERTED).alias("copy_rows"),
-        F.count_if(verdict == INSERTED).alias("missing_rows"),
-        F.count_if(verdict == DELETED).alias("extra_rows"),
-        F.count_if(verdict == UPDATED).alias("different_rows"),
-        F.max("lsn").alias("source_lsn"),
-        F.max(F.when(F.col("received"), F.col("lsn"))).alias("copy_lsn"),
+    def write(side: str) -> DataFrame:
+        return save(people_as_of(people, seen[side], at).drop("last_lsn"), f"{folder}/{side}")
+
+    source, copy = run_together(spark, write, seen).values()
+    received = F.when(received_before(at), F.col("lsn"))
+    positions = changes.agg(F.max("lsn"), F.max(received)).first()
+    source_lsn, copy_lsn = (F.lit(lsn).cast("bigint") for lsn in positions)
+    return copy_counts(source, copy, PEOPLE.key).withColumns(
+        {"source_lsn": source_lsn, "copy_lsn": copy_lsn, "lsn_lag": source_lsn - copy_lsn}
     )
-    return summary.withColumn("lsn_lag", F.col("source_lsn") - F.col("copy_lsn"))
 
 
 def failover_lost_writes(
@@ -83,11 +78,8 @@ def failover_lost_writes(
         )
         .where(F.col("lost_changes") > 0)
     )
-    loaded = (
-        open_catalog(spark, data_dir)
-        .read(PEOPLE.name)
-        .select("nconst", values.alias("loaded"))
-    )
+    people = open_catalog(spark, data_dir).read(PEOPLE.name)
+    loaded = people.select("nconst", values.alias("loaded"))
 
     primary, received = F.col("last_committed.row"), F.col("last_received")
     standby = F.when(received.isNull(), F.col("loaded")).otherwise(received["row"])
@@ -106,6 +98,26 @@ def failover_lost_writes(
     )
 
 
+def dangling_person_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per deleted person and table, the rows that still point to that person.
+
+    The change log covers only the person table. A copy that follows it must drop these rows too,
+    or its foreign keys break.
+    """
+    catalog = open_catalog(spark, data_dir)
+    links = union_all(
+        catalog.read(name).select("nconst", F.lit(name).alias("table_name"))
+        for name, spec in TABLES.items()
+        if PEOPLE.name in spec.parents
+    )
+    counts = links.groupBy(*links.columns).agg(F.count("*").alias("dangling_rows"))
+    latest = last_per_key(read_changes(spark, data_dir), PEOPLE.key, "lsn")
+    deleted = latest.where(F.col("op") == DELETED).select(
+        "nconst", F.col("lsn").alias("deleted_lsn"), F.col("committed_at").alias("deleted_at")
+    )
+    return counts.join(deleted, "nconst")
+
+
 def replication_outages(spark: SparkSession, data_dir: str, slot_minutes: int = 15) -> DataFrame:
     """Find the periods in which the standby was effectively down, and what piled up in each.
 

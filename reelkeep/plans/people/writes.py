@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from reelkeep.catalog.loader import load_tables
 from reelkeep.catalog.reading import open_catalog
 from reelkeep.operators.frames import union_all
+from reelkeep.operators.joins import lookup
+from reelkeep.operators.keyed import last_per_key
 from reelkeep.operators.ordered import Fold, OrderedGroups
 from reelkeep.people.requests import (
     PEOPLE,
@@ -58,9 +60,8 @@ def validate_request_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_requests(namespace: Namespace, requests: DataFrame) -> None:
     """Replace the stored people by the result of the accepted requests; quarantine the others."""
     table = namespace.table(PEOPLE.name)
-    quarantine = StoredTable(
-        namespace.spark, f"{namespace.location}/quarantine/person_requests", REJECTED_SCHEMA
-    )
+    path = f"{namespace.location}/quarantine/person_requests"
+    quarantine = StoredTable(namespace.spark, path, REJECTED_SCHEMA)
     parsed = materialize(parse_requests(requests))
     quarantine.append(rejected_requests(parsed).join(quarantine.read(), "request_id", "left_anti"))
 
@@ -107,3 +108,32 @@ def request_item_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.rows.where(F.col("request_id").isNotNull()).select(
         *order, "nconst", effect.alias("effect"), previous["primaryname"].alias("previous_name")
     )
+
+
+def stale_request_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the retried upserts that undid a newer write, with the values that were lost.
+
+    A retry repeats an earlier request of the same client exactly. The service cannot tell, so it
+    applies the old values again, over whatever was written in between.
+    """
+    content = F.sha2(F.to_json(F.struct("client_id", "route", "upsert_param", "body")), 256)
+    requests = read_input(spark, data_dir, "person_requests").withColumn("content", content)
+    parsed = materialize(parse_requests(requests).where(is_accepted() & F.col("is_upsert")))
+
+    sent = parsed.where(F.col("client_id").isNotNull()).select("request_id", "content")
+    originals = sent.groupBy("content").agg(F.min("request_id").alias("original_request_id"))
+    retries = lookup(sent, originals, "content").where("request_id > original_request_id")
+
+    values = F.struct(*PEOPLE.value_names)
+    writes = last_per_key(accepted_writes(parsed), ["nconst", "request_id"], "item_pos")
+    history = OrderedGroups.of(writes, PEOPLE.key, ["request_id"]).fold(
+        previous=Fold("max", F.struct("request_id", values.alias("values")))
+    )
+    overwrites = history.rows.where(F.col("previous.values") != values)
+    return lookup(overwrites, retries, "request_id").select(
+        "request_id",
+        "nconst",
+        "original_request_id",
+        F.col("previous.request_id").alias("overwritten_request_id"),
+        "previous.values.*",
+    )

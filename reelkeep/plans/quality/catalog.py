@@ -52,13 +52,8 @@ def unmatched_credits(spark: SparkSession, data_dir: str) -> DataFrame:
         for name in ("crew_directors", "crew_writers", "name_known_for")
     ]
     links = union_all([credited, *listed])
-    facts = links.groupBy(*pair).agg(
-        *[
-            F.bool_or(name).eqNullSafe(True).alias(name)
-            for name in links.columns
-            if name not in pair
-        ]
-    )
+    flags = links.drop(*pair).columns
+    facts = links.groupBy(*pair).agg(*[(F.count_if(name) > 0).alias(name) for name in flags])
     directs, writes = F.col("crew_directors"), F.col("crew_writers")
     issues = {
         "director_not_credited": directs & ~F.col("credited_director"),

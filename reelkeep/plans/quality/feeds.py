@@ -79,6 +79,7 @@ def dropped_feed_rows(spark: SparkSession, data_dir: str, target: str | None = N
     def dropped(name: str) -> DataFrame:
         spec, is_eligible = TABLES[name], F.col("outcome") == ELIGIBLE
         judged = judge(catalog.offered(name), spec, catalog.keys)
+        judged = materialize(judged.select("line_no", "element_pos", "outcome", *spec.key))
         ranked = lookup(judged, repeated_keys(judged.where(is_eligible), spec), spec.key, "left")
         element = [F.col(spec.column_names[-1]).alias("element")] if spec.list_field else []
         losers = ranked.where(~is_eligible | (place_in_feed() > F.col("first_place"))).select(
@@ -119,7 +120,8 @@ def missing_parent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     facts = union_all([*starmap(mentions, _MENTIONS), *starmap(parents, _ID_TABLES.items())])
-    summary = facts.where(F.col("missing_id").isNotNull()).groupBy("id_kind", "missing_id").agg(
+    by_id = facts.where(F.col("missing_id").isNotNull()).groupBy("id_kind", "missing_id")
+    summary = by_id.agg(
         F.count("feed_bit").alias("reference_count"),
         F.bit_count(F.bit_or("feed_bit")).cast("bigint").alias("feed_count"),
         F.bool_and("invalid").alias("rejected_parent"),

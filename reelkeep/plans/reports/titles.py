@@ -68,7 +68,7 @@ def sorted_title_report(spark: SparkSession, data_dir: str, target: str | None =
     titles = open_catalog(spark, data_dir).read("title_basics").select("tconst", *shown)
     order = [F.asc_nulls_last("startyear"), "primarytitle", "tconst"]
     numbered = number_rows(titles, order, "row_no").select("tconst", "row_no", *shown)
-    return save(numbered.orderBy("row_no"), output_folder(spark, target, "title_report"))
+    return save(numbered, output_folder(spark, target, "title_report"))
 
 
 def regional_titles(
@@ -98,10 +98,9 @@ def regional_titles(
     regional = choice("regional", "title", F.col("ordering"), ~F.col("for_display"))
     original = choice("original", "title", F.col("ordering"), F.lit(False))
     primary = choice("primary", "primarytitle", F.lit(None).cast("int"), F.lit(False))
+    best_regional = [F.min(F.when(region == market, regional)) for market in markets]
     best = akas.groupBy(F.col("titleid").alias("tconst")).agg(
-        F.array(
-            *[F.min(F.when(region == market, regional)) for market in markets]
-        ).alias("regional"),
+        F.array(*best_regional).alias("regional"),
         F.min(F.when(is_original, original)).alias("original"),
     )
     per_market = (

@@ -10,12 +10,11 @@ from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelkeep.backups.manifests import DIFFERENTIAL, FULL, INCREMENTAL
 from reelkeep.backups.snapshots import SnapshotStore
 from reelkeep.catalog.reading import open_catalog
-from reelkeep.operators.keyed import require_same_rows
+from reelkeep.operators.differences import require_same_rows
 from reelkeep.people.changes import people_as_of, read_changes
 from reelkeep.people.requests import PEOPLE
 from reelkeep.sources.tables import StoredTable
@@ -138,10 +137,7 @@ def point_in_time_recovery(
     # The base precedes every change, and so every scheduled snapshot.
     base_seq = 0
     store.take(base_seq, FULL, datetime.now(UTC), open_catalog(spark, data_dir).read)
-    base = store.restore(base_seq, PEOPLE.name).select(
-        *PEOPLE.column_names, F.lit(None).cast("bigint").alias("lsn")
-    )
-    people = people_as_of(base, read_changes(spark, data_dir), at)
+    base = store.restore(base_seq, PEOPLE.name).select(*PEOPLE.column_names)
     recovered = StoredTable(spark, f"{store.path}/recovered", f"{PEOPLE.schema}, last_lsn bigint")
-    recovered.replace(people.withColumnRenamed("lsn", "last_lsn"))
+    recovered.replace(people_as_of(base, read_changes(spark, data_dir), at))
     return recovered.read()

@@ -9,10 +9,11 @@ from pyspark.sql import SparkSession
 JOB_SETTINGS = {
     # A hot join key is split over many tasks, even if that costs the next stage a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     # Joins skip their sorts once the smaller side is known to have no partition above this size.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Ids compress so well that Spark's default of 1 MB would leave most cores idle in small steps.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Otherwise every start of a stream gets a class loader of its own and compiles all code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     # The JVM never compiles a longer method, so a stage that would need one is split up.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Unlike the legacy default, this type lets a filter on time skip Parquet files.
@@ -21,7 +22,17 @@ JOB_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-SESSION_SETTINGS = {
+# Ids compress so well that, on data which fits one machine, Spark's default partition sizes would
+# leave most cores idle and never split a hot key.
+ONE_MACHINE_SETTINGS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "384k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
+}
+
+# These can only be given when a session starts.
+STARTUP_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # A load compiles several hundred stages, more than the default cache holds.
@@ -38,12 +49,13 @@ def build_session(
     builder = SparkSession.builder.appName("reelkeep")
     if master:
         builder = builder.master(master)
-    return configure(builder.config(map=SESSION_SETTINGS | dict(settings or {})).getOrCreate())
+    return configure(builder.config(map=STARTUP_SETTINGS | dict(settings or {})).getOrCreate())
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply those ``JOB_SETTINGS`` that the session's owner has not set otherwise."""
-    for name, value in JOB_SETTINGS.items():
+    """Apply the jobs' settings, except those that the session's owner has set otherwise."""
+    on_one_machine = spark.sparkContext.master.startswith("local")
+    for name, value in (JOB_SETTINGS | (ONE_MACHINE_SETTINGS if on_one_machine else {})).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

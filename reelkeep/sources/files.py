@@ -5,21 +5,25 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from functools import cached_property
+from typing import NamedTuple
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
+class Usage(NamedTuple):
+    """How much a file, or everything below a folder, takes up."""
+
+    file_count: int
+    size: int
+
+
 class Files:
     """Listing, renaming and small text files. Table rows never pass through here."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._jvm = spark._jvm
-        self._settings = spark._jsc.hadoopConfiguration()
-        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-
-    def _locate(self, path: str):
-        located = self._path_class(path)
-        return located.getFileSystem(self._settings), located
+        self._spark = spark
 
     def qualified(self, path: str) -> str:
         """The absolute form of a path, with its scheme."""
@@ -31,22 +35,29 @@ class Files:
         system, located = self._locate(path)
         return system.exists(located)
 
+    def matches(self, pattern: str) -> bool:
+        """Whether any file or folder fits a glob."""
+        system, located = self._locate(pattern)
+        return bool(system.globStatus(located))
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without those that Spark hides; none if it is absent."""
         system, located = self._locate(folder)
         if not system.isDirectory(located):
             return []
         # The listing is joined inside the JVM, because every call into it takes time.
-        util = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
-        wrap = getattr(self._jvm, "scala.Predef").genericWrapArray
-        listing = wrap(util.stat2Paths(system.listStatus(located))).mkString("\n")
+        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(located))
+        listing = self._class("scala.Predef").genericWrapArray(paths).mkString("\n")
         names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def size(self, path: str) -> int:
-        """The bytes in a file, or in all files below a folder."""
+    def usage(self, path: str) -> Usage:
+        """The files and bytes at a path; none if it is absent."""
         system, located = self._locate(path)
-        return system.getContentSummary(located).getLength()
+        if not system.exists(located):
+            return Usage(0, 0)
+        summary = system.getContentSummary(located)
+        return Usage(summary.getFileCount(), summary.getLength())
 
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents, if absent."""
@@ -65,29 +76,47 @@ class Files:
 
     @contextmanager
     def staging(self, parent: str) -> Iterator[str]:
-        """A new hidden folder to write into. What was not moved out of it is discarded."""
-        folder = f"{parent}/_staging-{uuid.uuid4().hex}"
-        self.make_folder(folder)
+        """A new hidden path to write to. What was not moved away from it is discarded."""
+        path = f"{parent}/_staging-{uuid.uuid4().hex}"
         try:
-            yield folder
+            yield path
         finally:
-            system, located = self._locate(folder)
+            system, located = self._locate(path)
             system.delete(located, True)
 
     def first_line(self, path: str) -> str | None:
         """The first line of a UTF-8 file, compressed or not; None if the file is empty."""
         system, located = self._locate(path)
-        codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
-        codec = codecs(self._settings).getCodec(located)
         stream = system.open(located)
-        if codec is not None:
+        if (codec := self._codecs.getCodec(located)) is not None:
             stream = codec.createInputStream(stream)
-        text = getattr(self._jvm, "java.io.InputStreamReader")(stream, "UTF-8")
-        with closing(getattr(self._jvm, "java.io.BufferedReader")(text)) as reader:
+        text = self._class("java.io.InputStreamReader")(stream, "UTF-8")
+        with closing(self._class("java.io.BufferedReader")(text)) as reader:
             return reader.readLine()
 
     def write_line(self, path: str, line: str) -> None:
-        """Create a UTF-8 file of one line; fails if the file exists."""
-        system, located = self._locate(path)
-        with closing(system.create(located, False)) as stream:
-            stream.write(bytearray(f"{line}\n", "utf-8"))
+        """Create a UTF-8 file of one line, all or nothing; fails if the file exists."""
+        with self.staging(path.rpartition("/")[0]) as draft:
+            system, located = self._locate(draft)
+            with closing(system.create(located, False)) as stream:
+                stream.write(bytearray(f"{line}\n", "utf-8"))
+            self.rename(draft, path)
+
+    def _class(self, name: str) -> JavaClass:
+        return getattr(self._spark._jvm, name)
+
+    @cached_property
+    def _settings(self) -> JavaObject:
+        return self._spark._jsc.hadoopConfiguration()
+
+    @cached_property
+    def _path_class(self) -> JavaClass:
+        return self._class("org.apache.hadoop.fs.Path")
+
+    @cached_property
+    def _codecs(self) -> JavaObject:
+        return self._class("org.apache.hadoop.io.compress.CompressionCodecFactory")(self._settings)
+
+    def _locate(self, path: str) -> tuple[JavaObject, JavaObject]:
+        located = self._path_class(path)
+        return located.getFileSystem(self._settings), located

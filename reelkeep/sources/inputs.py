@@ -1,12 +1,13 @@
 """The twelve raw inputs of a data folder: seven feeds and five tables of events.
 
 Each is ``<name>.parquet``. A feed may instead be tab-separated text under its usual file name,
-and a table of events JSON lines in ``<name>.jsonl``.
+and a table of events JSON lines in ``<name>.jsonl``. Any of these may be a folder of files.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -103,32 +104,75 @@ SCHEMAS = {name: feed.schema for name, feed in FEEDS.items()} | {
     "backup_log": "entry_no bigint, entry string",
 }
 
-# Spark gives a task at least 4 MiB of a file, which is a lot of compressed text to clean.
-_BUSY_BYTES_PER_CORE = 2 * 1024**2
-_SPREAD_BYTES_PER_TASK = 256 * 1024
+_JSON_OPTIONS = {"mode": "FAILFAST", "timeZone": "UTC"}
+
+# Spark cannot split a Parquet row group, so a few files may be left to a few tasks. A shuffle over
+# more tasks pays between these bytes per task. JSON documents take far more work than plain rows.
+_SPREAD_PLAIN_ROWS = (256 * 1024, 4 * 1024**2)
+_SPREAD_DOCUMENTS = (96 * 1024, 128 * 1024**2)
+_HOLD_DOCUMENTS = ("person_requests", "backup_runs", "backup_posts", "backup_log")
+
+
+class Source(NamedTuple):
+    """Where an input lies, as a path or a glob, and whether it is parquet, tsv or json."""
+
+    format: str
+    path: str
+
+
+def find_input(spark: SparkSession, data_dir: str, name: str) -> Source | None:
+    """The files of an input; None if the folder has none."""
+    if name in FEEDS:
+        as_text = Source("tsv", f"{data_dir}/{FEEDS[name].file_name}*")
+    else:
+        as_text = Source("json", f"{data_dir}/{name}.jsonl*")
+    forms, files = [Source("parquet", f"{data_dir}/{name}.parquet"), as_text], Files(spark)
+    return next((source for source in forms if files.matches(source.path)), None)
+
+
+def require_input(spark: SparkSession, data_dir: str, name: str) -> Source:
+    """The files of an input that must be there."""
+    if source := find_input(spark, data_dir, name):
+        return source
+    raise FileNotFoundError(f"{data_dir} holds no {name}, neither as Parquet nor as text")
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read one input with its declared schema.
 
-    An input too small to keep the cores busy is spread over them first. Callers that do little
-    work per row turn that off with ``spread``; large inputs are never shuffled for it.
+    An input in too few files to keep the cores busy is spread over them first. Callers that do
+    little work per row turn that off with ``spread``; large inputs are never shuffled for it.
     """
-    files = Files(configure(spark))
-    path = f"{data_dir}/{name}.parquet"
-    if not files.exists(path):
-        if name in FEEDS:
-            return read_tsv(spark, f"{data_dir}/{FEEDS[name].file_name}*", FEEDS[name])
-        reader = spark.read.options(mode="FAILFAST", timeZone="UTC")
-        return reader.json(f"{data_dir}/{name}.jsonl*", SCHEMAS[name])
-    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
-    if not spread:
-        return rows
-    size, cores = files.size(path), spark.sparkContext.defaultParallelism
-    tasks = min(cores, size // _SPREAD_BYTES_PER_TASK)
-    if tasks < 2 or size >= cores * _BUSY_BYTES_PER_CORE:
-        return rows
-    return rows.repartition(tasks, rows.columns[0])
+    source = require_input(configure(spark), data_dir, name)
+    if source.format == "tsv":
+        return read_tsv(spark, source.path, FEEDS[name])
+    reader = spark.read.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
+    if source.format == "json":
+        return reader.options(**_JSON_OPTIONS).json(source.path)
+    rows = reader.parquet(source.path)
+    return _spread(rows, source.path, name) if spread else rows
+
+
+def watch_input(spark: SparkSession, data_dir: str, name: str, **options: object) -> DataFrame:
+    """Stream the Parquet or JSON files of an input, those that are there and those that come."""
+    source = require_input(configure(spark), data_dir, name)
+    if source.format == "tsv":
+        raise ValueError(f"{name} is tab-separated text, which must be read file by file")
+    reader = spark.readStream.schema(SCHEMAS[name]).options(recursiveFileLookup=True, **options)
+    if source.format == "json":
+        return reader.options(**_JSON_OPTIONS).json(source.path)
+    # A stream takes a single file only if its path is a glob, which the braces make it.
+    return _spread(reader.parquet(f"{data_dir}/{{{name}.parquet}}"), source.path, name)
+
+
+def _spread(rows: DataFrame, path: str, name: str) -> DataFrame:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    file_count, size = Files(rows.sparkSession).usage(path)
+    least, most = _SPREAD_DOCUMENTS if name in _HOLD_DOCUMENTS else _SPREAD_PLAIN_ROWS
+    tasks = min(cores, size // least)
+    if file_count < tasks and size < tasks * most:
+        return rows.repartition(tasks, rows.columns[0])
+    return rows
 
 
 def read_feeds(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Iterable, Mapping
 
@@ -11,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelkeep.operators.frames import row_counts
 from reelkeep.session import configure
 from reelkeep.sources.files import Files
+from reelkeep.sources.ledger import Ledger
 from reelkeep.sources.tables import StoredTable
 from reelkeep.specs import TableSpec
 from reelkeep.workspace import run_together
@@ -28,23 +28,26 @@ class DeclaredTable(StoredTable):
         self.key = spec.key
         self.sql_name = sql_name
         self._initial_spec = spec
-        self._limits_folder = f"{path}/_limits"
+        self._limits = Ledger(spark, f"{path}/_limits", "column_name string, max_length int")
         self._registered_at: str | None = None
 
     @property
     def spec(self) -> TableSpec:
         """The table's declaration, with the limits that are in force."""
-        revisions = self.files.names(self._limits_folder)
+        revisions = self._limits.labels()
         if not revisions:
             return self._initial_spec
-        limits = json.loads(self.files.first_line(f"{self._limits_folder}/{revisions[-1]}"))
+        declared = self._limits.entry(revisions[-1])
+        limits = {column["column_name"]: column["max_length"] for column in declared}
         return self._initial_spec.with_length_limits(limits)
 
     def create(self) -> None:
         """Create the table if it is absent. An existing one keeps its rows and limits."""
         location = self.location
+        if location == self._registered_at:
+            return
         self.files.make_folder(location)
-        if not self.files.names(self._limits_folder):
+        if not self._limits.labels():
             self._declare(self._initial_spec)
         if self.spark.catalog.tableExists(self.sql_name):
             self.spark.sql(f"ALTER TABLE {self.sql_name} SET LOCATION {_literal(location)}")
@@ -66,16 +69,13 @@ class DeclaredTable(StoredTable):
         self._declare(widened)
 
     def _declare(self, spec: TableSpec) -> None:
-        revision = len(self.files.names(self._limits_folder)) + 1
-        with self.files.staging(self.path) as staging:
-            self.files.write_line(f"{staging}/limits", json.dumps(spec.length_limits))
-            self.files.rename(f"{staging}/limits", f"{self._limits_folder}/{revision:06d}.json")
+        limits = spec.length_limits.items()
+        declared = [{"column_name": name, "max_length": limit} for name, limit in limits]
+        self._limits.record(f"{len(self._limits.labels()) + 1:06d}", declared)
 
     def _changed(self) -> None:
-        if self._registered_at == self.location:
-            self.spark.catalog.refreshTable(self.sql_name)
-        else:
-            self.create()
+        self.create()
+        self.spark.catalog.refreshTable(self.sql_name)
 
 
 class Namespace:
@@ -103,7 +103,7 @@ class Namespace:
 
     def require_empty(self) -> None:
         """Raise if any table holds rows, so that a copy is never mixed into another."""
-        if filled := [name for name, table in self._tables.items() if table.labels()]:
+        if filled := [name for name, table in self._tables.items() if not table.is_new()]:
             raise ValueError(f"{self.location} already holds rows of {', '.join(filled)}")
 
     def table(self, name: str) -> DeclaredTable:

@@ -12,6 +12,7 @@ at a time, and its storage must rename folders atomically.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -51,6 +52,10 @@ class StoredTable:
         """The writes that make up the newest version."""
         return self.files.names(self.location)
 
+    def is_new(self) -> bool:
+        """Whether nothing was written yet."""
+        return not self.labels()
+
     def has(self, label: str) -> bool:
         """Whether this version or the one before holds a write with this label.
 
@@ -76,9 +81,9 @@ class StoredTable:
         if label and self.has(label):
             return 0
         with self.files.staging(self.path) as staging:
-            count = write_counted(rows, f"{staging}/rows")
+            count = write_counted(rows, staging)
             if count:
-                self.publish(f"{staging}/rows", label or new_label())
+                self.publish(staging, label or new_label())
         return count
 
     def publish(self, folder: str, label: str) -> None:
@@ -87,15 +92,18 @@ class StoredTable:
             self.files.rename(folder, f"{self.location}/{label}")
             self._changed()
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> None:
-        """Make ``rows`` the whole table. They may be computed from the table itself."""
+    def replace(
+        self, rows: DataFrame, label: str | None = None, options: Mapping[str, str] | None = None
+    ) -> None:
+        """Make ``rows`` the whole table. They may be computed from the table itself.
+
+        ``options`` go to the Parquet writer.
+        """
         if label and self.has(label):
             return
         with self.files.staging(self.path) as staging:
-            rows.write.parquet(f"{staging}/version/{label or new_label()}")
-            self.files.rename(
-                f"{staging}/version", self._version_folder(self._newest_version() + 1)
-            )
+            rows.write.options(**(options or {})).parquet(f"{staging}/{label or new_label()}")
+            self.files.rename(staging, self._version_folder(self._newest_version() + 1))
         self._changed()
 
     def _changed(self) -> None:

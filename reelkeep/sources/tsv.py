@@ -61,8 +61,10 @@ def _percent_decode(field: Column) -> Column:
     return F.when(field.contains("%"), _substitute(field, pairs)).otherwise(field)
 
 
-def read_tsv(spark: SparkSession, path: str, feed: FeedSpec, staged: bool = False) -> DataFrame:
-    """Read a file, a folder of files or a glob as a feed, binding each file by its own header.
+def read_tsv(
+    spark: SparkSession, path: str | list[str], feed: FeedSpec, staged: bool = False
+) -> DataFrame:
+    """Read files, a folder or a glob as a feed, binding each file by its own header.
 
     Blank lines, repeats of the header, unknown columns and extra fields are ignored. Short lines,
     empty fields and absent optional columns give nulls. ``line_no`` comes from a column of that
@@ -73,7 +75,7 @@ def read_tsv(spark: SparkSession, path: str, feed: FeedSpec, staged: bool = Fals
     if not layouts:
         return report_frame(spark, [], feed.schema)
     rows = union_all(
-        _read_layout(spark, [path] if len(layouts) == 1 else files, header, feed, staged)
+        _read_layout(spark, path if len(layouts) == 1 else files, header, feed, staged)
         for header, files in layouts.items()
     )
     if not all("line_no" in _header_names(header) for header in layouts):
@@ -81,11 +83,22 @@ def read_tsv(spark: SparkSession, path: str, feed: FeedSpec, staged: bool = Fals
     return rows.select("line_no", *feed.fields)
 
 
+def watch_tsv_files(spark: SparkSession, path: str, **options: object) -> DataFrame:
+    """A stream with the ``path`` of each file that arrives, to be read with ``read_tsv``.
+
+    Lines cannot be streamed one by one, because they mean nothing without their file's header.
+    """
+    about_file = "path string, modificationTime timestamp, length bigint, content binary"
+    return spark.readStream.load(path, "binaryFile", about_file, **options).select("path")
+
+
 def _header_names(header: str) -> list[str]:
     return [name.strip('"') for name in header.split("\t")]
 
 
-def _files_by_header(spark: SparkSession, path: str, feed: FeedSpec) -> dict[str, list[str]]:
+def _files_by_header(
+    spark: SparkSession, path: str | list[str], feed: FeedSpec
+) -> dict[str, list[str]]:
     """Check the first line of every file, before any row is read."""
     files = sorted(decode_uri(uri) for uri in spark.read.text(path).inputFiles())
     layouts = defaultdict(list)
@@ -101,7 +114,7 @@ def _files_by_header(spark: SparkSession, path: str, feed: FeedSpec) -> dict[str
 
 
 def _read_layout(
-    spark: SparkSession, paths: list[str], header: str, feed: FeedSpec, staged: bool
+    spark: SparkSession, path: str | list[str], header: str, feed: FeedSpec, staged: bool
 ) -> DataFrame:
     positions = {name: position for position, name in enumerate(_header_names(header))}
     decode = _percent_decode if staged else unquote
@@ -111,7 +124,7 @@ def _read_layout(
             return F.lit(None).cast("string")
         return non_empty(decode(F.get("_fields", positions[name])))
 
-    lines = spark.read.text(paths).where(~F.col("value").isin("", header))
+    lines = spark.read.text(path).where(~F.col("value").isin("", header))
     located = lines.select(
         "value",
         F.col("_metadata.file_path").alias("_file"),

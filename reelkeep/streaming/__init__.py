@@ -1,5 +1,8 @@
 """Structured Streaming jobs that keep stored tables up to date as files arrive.
 
+Each job absorbs the files that its data folder has gained since the last run with the same
+``target``, and stops. Given ``every``, such as ``"1 minute"``, it keeps running instead.
+
 No row is ever dropped for being late, so none of them uses a watermark. What must be remembered
 for ever lives in stored tables, not in the state store.
 """

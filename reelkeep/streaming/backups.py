@@ -33,9 +33,10 @@ class LogKeeper(Follower):
     """Appends valid posts to a capped backup log and quarantines the others."""
 
     inputs = ("backup_posts",)
+    batch_bytes = None
 
-    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, data_dir: str, target: str | None = None) -> None:
+        super().__init__(spark, data_dir, target)
         self.log = BackupLog(spark, f"{self.folder}/log")
         self.quarantine = self.table("quarantine", INVALID_POST_SCHEMA)
 
@@ -59,8 +60,8 @@ class GapWatcher(Follower):
 
     inputs = ("backup_runs",)
 
-    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, data_dir: str, target: str | None = None) -> None:
+        super().__init__(spark, data_dir, target)
         run = "struct<started_at:timestamp,run_id:bigint>"
         self.stretches = self.table(
             "stretches", f"stanza string, start timestamp, end timestamp, first {run}, last {run}"
@@ -115,8 +116,8 @@ class RunMatcher(Follower):
     inputs = ("backup_runs", "backup_posts")
     _KEY = ("stanza", "label")
 
-    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, data_dir: str, target: str | None = None) -> None:
+        super().__init__(spark, data_dir, target)
         self.seen = self.table(
             "seen", "is_run boolean, id bigint, stanza string, label string, time timestamp"
         )
@@ -144,7 +145,7 @@ class RunMatcher(Follower):
         touched = shifts.groupBy(*self._KEY, (slot + F.col("shift")).alias("slot")).agg(
             (F.min("shift") <= 0).alias("recount")
         )
-        first, last = value_range(arrived.select(slot.alias("slot")), "slot")
+        first, last = value_range(arrived, slot)
         period = [
             F.timestamp_micros(F.lit(n * micros(POST_DEADLINE))) for n in (first - 1, last + 2)
         ]
@@ -166,21 +167,21 @@ class RunMatcher(Follower):
 
 
 def stream_backup_log(
-    spark: SparkSession, data_dir: str, deliveries: int = 2, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Stream the posts into a log that is held at its latest 500 entries, and return that log."""
-    return LogKeeper(spark, target).replay(data_dir, deliveries)
+    return LogKeeper(spark, data_dir, target).run(every)
 
 
 def stream_backup_gaps(
-    spark: SparkSession, data_dir: str, deliveries: int = 2, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Alert on every stretch of more than 36 hours in which a stanza had no good run."""
-    return GapWatcher(spark, target).replay(data_dir, deliveries)
+    return GapWatcher(spark, data_dir, target).run(every)
 
 
 def stream_match_runs_to_posts(
-    spark: SparkSession, data_dir: str, deliveries: int = 2, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Match each good run with the posts about it that arrived within three hours of its start."""
-    return RunMatcher(spark, target).replay(data_dir, deliveries)
+    return RunMatcher(spark, data_dir, target).run(every)

@@ -47,34 +47,40 @@ class ChangeArchive:
 
         If that stops between two days, adding the same changes again completes it.
         """
-        dated = changes.withColumn("commit_day", utc_date("committed_at"))
-        bounds = [bound(name) for name in ("commit_day", "lsn") for bound in (F.min, F.max)]
-        first_day, last_day, low, high = dated.agg(*bounds).first()
-        nearby = self.read().where(
-            F.col("commit_day").between(first_day, last_day) & F.col("lsn").between(low, high)
-        )
+        fresh = self._not_archived(changes.withColumn("commit_day", utc_date("committed_at")))
+        # Otherwise every task would write a file for every day. A large day is still split.
+        by_day = fresh.hint("rebalance", "commit_day")
         with self._files.staging(self._path) as staging:
-            fresh = dated.distinct().join(nearby, "lsn", "left_anti")
-            fresh.write.partitionBy("commit_day").parquet(f"{staging}/rows")
-            yield self._spark.read.schema(self._schema).parquet(f"{staging}/rows")
-            for day in self._files.names(f"{staging}/rows"):
-                self._files.rename(
-                    f"{staging}/rows/{day}", f"{self._path}/{day}/part={new_label()}"
-                )
+            days = f"{staging}/days"
+            by_day.write.partitionBy("commit_day").parquet(days)
+            yield self._spark.read.schema(self._schema).parquet(days)
+            part = f"part={new_label()}"
+            for day in self._files.names(days):
+                self._files.rename(f"{days}/{day}", f"{self._path}/{day}/{part}")
 
     def add(self, changes: DataFrame) -> None:
         """Archive the changes that are new."""
         with self.adding(changes):
             pass
 
+    def _not_archived(self, changes: DataFrame) -> DataFrame:
+        if not self._files.names(self._path):
+            return changes.distinct()
+        bounds = [bound(name) for name in ("commit_day", "lsn") for bound in (F.min, F.max)]
+        first_day, last_day, low, high = changes.agg(*bounds).first()
+        nearby = self.read().where(
+            F.col("commit_day").between(first_day, last_day) & F.col("lsn").between(low, high)
+        )
+        return changes.distinct().join(nearby, "lsn", "left_anti")
+
 
 class Archiver(Follower):
     """Archives the change stream exactly once."""
 
     inputs = ("person_changes",)
 
-    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, data_dir: str, target: str | None = None) -> None:
+        super().__init__(spark, data_dir, target)
         self.archive = ChangeArchive(spark, f"{self.folder}/archive", SCHEMAS["person_changes"])
 
     def prepare(self, changes: DataFrame) -> DataFrame:
@@ -101,8 +107,8 @@ class LagMonitor(Follower):
 
     inputs = ("person_changes",)
 
-    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, data_dir: str, target: str | None = None) -> None:
+        super().__init__(spark, data_dir, target)
         schema = (
             "window_start timestamp, change_count bigint, unreceived bigint, slow_changes bigint, "
             "max_lag_us bigint, total_lag_us decimal(38,0)"
@@ -142,8 +148,8 @@ class Mirror(Follower):
 
     inputs = ("person_changes",)
 
-    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, data_dir: str, target: str | None = None) -> None:
+        super().__init__(spark, data_dir, target)
         # A copied row has no lsn; inside a struct, that null sorts before every change.
         self.people = MergedTable(
             self.table("mirror", f"{PEOPLE.schema}, op string, last_lsn bigint"),
@@ -167,22 +173,22 @@ class Mirror(Follower):
 
 
 def stream_archive_changes(
-    spark: SparkSession, data_dir: str, deliveries: int = 2, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Archive the change stream by commit day, each change exactly once, and return the archive."""
-    return Archiver(spark, target).replay(data_dir, deliveries)
+    return Archiver(spark, data_dir, target).run(every)
 
 
 def stream_replication_lag(
-    spark: SparkSession, data_dir: str, deliveries: int = 2, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Measure how far the standby trails, in one-hour windows that start every 15 minutes."""
-    return LagMonitor(spark, target).replay(data_dir, deliveries)
+    return LagMonitor(spark, data_dir, target).run(every)
 
 
 def stream_mirror_people(
-    spark: SparkSession, data_dir: str, deliveries: int = 2, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Copy the loaded people, follow the changes that reach the standby, and return the mirror."""
     people = open_catalog(spark, data_dir).read(PEOPLE.name)
-    return Mirror(spark, target).seed(people).replay(data_dir, deliveries)
+    return Mirror(spark, data_dir, target).seed(people).run(every)

@@ -6,33 +6,48 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelkeep.catalog.loader import Loader, load_tables
 from reelkeep.catalog.tables import TABLES
+from reelkeep.sources.inputs import FEEDS, require_input
 from reelkeep.sources.namespace import Namespace
+from reelkeep.sources.tsv import read_tsv, watch_tsv_files
 from reelkeep.streaming.follower import Follower
 
 
 class FeedLoader(Follower):
-    """Loads each batch of one feed by the rules of a bulk load, into all of the feed's tables."""
+    """Loads each batch of a table's feed by the rules of a bulk load, into all of its tables."""
 
-    def __init__(self, namespace: Namespace, table: str, small_deliveries: bool = True) -> None:
-        self.inputs = (TABLES[table].feed,)
-        super().__init__(namespace.spark, f"{namespace.location}/streams/{self.inputs[0]}")
-        self.loader = Loader(namespace, small_deliveries=small_deliveries)
-        self._shown = namespace.table(table)
+    batch_bytes = None
 
-    def prepare(self, lines: DataFrame) -> DataFrame:
-        return lines
+    def __init__(self, namespace: Namespace, data_dir: str, table: str) -> None:
+        self._namespace = namespace
+        self._table = namespace.table(table)
+        self._feed = FEEDS[TABLES[table].feed]
+        self._source = require_input(namespace.spark, data_dir, self._feed.name)
+        self.inputs = (self._feed.name,)
+        target = f"{namespace.location}/streams/{self._feed.name}"
+        super().__init__(namespace.spark, data_dir, target)
+
+    def watch(self, name: str, **options: object) -> DataFrame:
+        if self._source.format == "tsv":
+            return watch_tsv_files(self.spark, self._source.path, **options)
+        return super().watch(name, **options)
+
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        [feed] = self.inputs
-        self.loader.load({feed: batch}, label=f"{feed}-{label}")
+        if self._source.format == "tsv":
+            batch = read_tsv(self.spark, [file.path for file in batch.collect()], self._feed)
+        # The first batch is the whole backlog. Later ones are small beside what is stored by then.
+        loader = Loader(self._namespace, small_deliveries=not self._table.is_new())
+        loader.load({self._feed.name: batch}, label=f"{self._feed.name}-{label}")
 
     def result(self) -> DataFrame:
-        return self._shown.read(extra="line_no bigint")
+        return self._table.read(extra="line_no bigint")
 
 
 def stream_load_principals(
-    spark: SparkSession, data_dir: str, deliveries: int = 2, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Load credit files as they arrive, against the stored titles and people, adding new keys."""
     namespace = load_tables(spark, data_dir, TABLES["principals"].parents, target)
-    return FeedLoader(namespace, "principals", small_deliveries=False).replay(data_dir, deliveries)
+    return FeedLoader(namespace, data_dir, "principals").run(every)

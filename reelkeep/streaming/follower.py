@@ -1,34 +1,35 @@
-"""The frame that all streaming jobs share: an inbox, a checkpoint and idempotent batches."""
+"""The frame that all streaming jobs share: watched inputs, a checkpoint and idempotent batches."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelkeep.operators.frames import value_range
-from reelkeep.session import configure
-from reelkeep.sources.files import Files
-from reelkeep.sources.inputs import SCHEMAS, read_input
+from reelkeep.sources.inputs import watch_input
 from reelkeep.sources.tables import StoredTable
-from reelkeep.workspace import output_folder
+from reelkeep.workspace import output_folder, temporary_steps
 
 
 class Follower(ABC):
-    """A stream over the Parquet files that arrive in ``<folder>/inbox/<input>``.
+    """A stream over the files that arrive in a data folder, with its tables under ``target``.
 
+    The checkpoint there records which files were taken, so a new start goes on from the last stop.
     Spark may hand a batch over again after a failure. Every write therefore carries the batch's
     label, and a stored table skips a label that it has seen.
     """
 
     inputs: tuple[str, ...]
     output_mode = "append"
+    # A backlog is worked off in batches of about this size, oldest file first. The age of a file
+    # need not follow the order of its rows, so a stream that depends on that order sets None.
+    batch_bytes: int | None = 256 * 1024**3
 
-    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
-        self.spark = configure(spark)
-        self.folder = output_folder(spark, folder, "stream")
+    def __init__(self, spark: SparkSession, data_dir: str, target: str | None = None) -> None:
+        self.spark = spark
+        self.data_dir = data_dir
+        self.folder = output_folder(spark, target, "stream")
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -42,9 +43,9 @@ class Follower(ABC):
     def result(self) -> DataFrame:
         """The table that the stream maintains, as it is now."""
 
-    def inbox(self, name: str) -> str:
-        """The folder into which finished files of an input are to be moved."""
-        return f"{self.folder}/inbox/{name}"
+    def watch(self, name: str, **options: object) -> DataFrame:
+        """The stream of one input."""
+        return watch_input(self.spark, self.data_dir, name, **options)
 
     def table(self, name: str, schema: str) -> StoredTable:
         """A stored table of this stream."""
@@ -52,51 +53,25 @@ class Follower(ABC):
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the stream, for example with ``processingTime="1 minute"``."""
+        # By default Spark would ignore a file that is a week older than the newest one.
+        options = {"maxFileAge": "36500d"}
+        if self.batch_bytes:
+            options["maxBytesPerTrigger"] = str(self.batch_bytes)
         return (
-            self.prepare(*map(self._watch, self.inputs))
+            self.prepare(*[self.watch(name, **options) for name in self.inputs])
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(lambda batch, number: self.absorb(batch, f"batch-{number:012d}"))
+            .foreachBatch(self._take_batch)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()
         )
 
-    def catch_up(self) -> None:
-        """Absorb whatever has arrived, then stop."""
-        self.start(availableNow=True).awaitTermination()
-
-    def replay(self, data_dir: str, deliveries: int) -> DataFrame:
-        """Backfill from the recorded inputs of a data folder, and return the result.
-
-        Each input reaches the inbox in equal ranges of its first column, which is its order of
-        arrival. The stream stops after every delivery and resumes from its checkpoint.
-        """
-        files = Files(self.spark)
-        with files.staging(self.folder) as staging:
-            for name in self.inputs:
-                rows = _with_delivery_numbers(self.spark, data_dir, name, deliveries)
-                rows.write.partitionBy("delivery").parquet(f"{staging}/{name}")
-            for number in range(deliveries):
-                for name in self.inputs:
-                    source = f"{staging}/{name}/delivery={number}"
-                    destination = f"{self.inbox(name)}/replay-{number:06d}"
-                    if files.exists(source) and not files.exists(destination):
-                        files.rename(source, destination)
-                self.catch_up()
+    def run(self, every: str | None = None) -> DataFrame:
+        """Absorb what has arrived and return the result, or keep looking ``every`` so often."""
+        query = self.start(processingTime=every) if every else self.start(availableNow=True)
+        query.awaitTermination()
         return self.result()
 
-    def _watch(self, name: str) -> DataFrame:
-        Files(self.spark).make_folder(self.inbox(name))
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        return reader.parquet(self.inbox(name), recursiveFileLookup=True)
-
-
-def _with_delivery_numbers(
-    spark: SparkSession, data_dir: str, name: str, deliveries: int
-) -> DataFrame:
-    rows = read_input(spark, data_dir, name)
-    arrival = rows.columns[0]
-    low, high = value_range(read_input(spark, data_dir, name, spread=False), arrival)
-    cuts = [low + (high - low) * number // deliveries for number in range(1, deliveries)]
-    passed = [(F.col(arrival) > cut).cast("int") for cut in cuts]
-    return rows.withColumn("delivery", sum(passed, F.lit(0)))
+    def _take_batch(self, batch: DataFrame, number: int) -> None:
+        with temporary_steps(self.spark):
+            self.absorb(batch, f"batch-{number:012d}")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkeep.operators.joins import lookup
@@ -28,7 +28,7 @@ class MergedTable:
 
     def seed(self, rows: DataFrame) -> None:
         """Store the rows that the table starts with, one per key, unless it has started."""
-        if not self.stored.labels():
+        if self.stored.is_new():
             self.stored.append(rows)
 
     def merge(self, rows: DataFrame, label: str) -> None:
@@ -36,13 +36,18 @@ class MergedTable:
         self.stored.append(self.reduce(rows), label)
         labels, location = self.stored.labels(), self.stored.location
         if labels and len(labels) % self.check_every == 0:
-            sizes = [self.stored.files.size(f"{location}/{name}") for name in labels]
+            sizes = [self.stored.files.usage(f"{location}/{name}").size for name in labels]
             if sum(sizes) > 1.25 * max(sizes):
                 self.stored.replace(self.read())
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The merged rows; with ``only``, just those that match its distinct key values."""
+    def read(self, only: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        """The merged rows; with ``only``, just those that match its distinct key values.
+
+        ``where`` lets the scan skip files. If it keeps a row, it must keep the key's later ones.
+        """
         rows = self.stored.read()
+        if where is not None:
+            rows = rows.where(where)
         if only is not None:
             rows = lookup(rows, only, only.columns, "left_semi")
         return self.reduce(rows)
@@ -52,11 +57,14 @@ class ChangeTable:
     """A merged table in which the latest batch to set or delete a key decides."""
 
     def __init__(self, stored: StoredTable, key: Sequence[str]) -> None:
-        versioned = StoredTable(
-            stored.spark, stored.path, f"{stored.schema}, op string, batch string"
-        )
+        schema = f"{stored.schema}, op string, batch string"
+        versioned = StoredTable(stored.spark, stored.path, schema)
         self._merged = MergedTable(versioned, lambda rows: last_per_key(rows, key, "batch"))
 
+    def is_new(self) -> bool:
+        """Whether nothing was applied yet."""
+        return self._merged.stored.is_new()
+
     def apply(self, changes: DataFrame, label: str) -> None:
         """Apply one row per key, whose ``op`` says whether it deletes the key or sets it."""
         self._merged.merge(changes.withColumn("batch", F.lit(label)), label)
@@ -65,6 +73,6 @@ class ChangeTable:
         """Set one row per key."""
         self.apply(rows.withColumn("op", F.lit(UPDATED)), label)
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The present rows; with ``only``, just those that match its distinct key values."""
-        return self._merged.read(only).where(F.col("op") != DELETED).drop("op", "batch")
+    def read(self, only: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        """The present rows, narrowed down as in ``MergedTable.read``."""
+        return self._merged.read(only, where).where(F.col("op") != DELETED).drop("op", "batch")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from reelkeep.catalog.reading import open_catalog
 from reelkeep.functions.times import elapsed_micros, micros, slot_start
+from reelkeep.operators.differences import difference
+from reelkeep.operators.frames import value_range
 from reelkeep.operators.intervals import merge_spans
-from reelkeep.operators.keyed import difference
 from reelkeep.people.requests import (
     BATCH_ROUTE,
     PEOPLE,
@@ -33,8 +34,8 @@ class PeopleWriter(Follower):
 
     inputs = ("person_requests",)
 
-    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, data_dir: str, target: str | None = None) -> None:
+        super().__init__(spark, data_dir, target)
         schema = f"{PEOPLE.schema}, is_upsert boolean, request_id bigint, item_pos int"
         self.people = MergedTable(self.table("people", schema), winning_writes)
         self.quarantine = self.table("quarantine", REJECTED_SCHEMA)
@@ -65,8 +66,8 @@ class TrafficMonitor(Follower):
     inputs = ("person_requests",)
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, data_dir: str, target: str | None = None) -> None:
+        super().__init__(spark, data_dir, target)
         schema = (
             "hour_start timestamp, route string, requests bigint, accepted bigint, "
             "rejected bigint, item_count bigint, upsert_items bigint, late_requests bigint"
@@ -108,8 +109,8 @@ class SessionTracker(Follower):
     inputs = ("person_requests",)
     _KEY = ("client_id", "start")
 
-    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, data_dir: str, target: str | None = None) -> None:
+        super().__init__(spark, data_dir, target)
         schema = (
             "client_id bigint, start timestamp, end timestamp, "
             "requests bigint, batch_requests bigint"
@@ -127,8 +128,8 @@ class SessionTracker(Follower):
         )
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        before = self.sessions.read(only=batch.select("client_id").distinct())
         totals = [F.sum(name).alias(name) for name in ("requests", "batch_requests")]
+        before = self.sessions.read() if self.sessions.is_new() else self._within_reach(batch)
         after = merge_spans(before.unionByName(batch), "client_id", SESSION_GAP, totals)
         self.sessions.apply(difference(before, after, self._KEY), label)
 
@@ -137,24 +138,32 @@ class SessionTracker(Follower):
             {"start": "session_start", "end": "session_end"}
         )
 
+    def _within_reach(self, batch: DataFrame) -> DataFrame:
+        """The sessions of the batch's clients, but for those that ended long before it began."""
+        earliest, _ = value_range(batch, F.unix_micros("start"))
+        horizon = F.timestamp_micros(F.lit(earliest - micros(SESSION_GAP)))
+        # A session's end only grows, until a deletion, which has none, merges it into another.
+        may_matter = F.col("end").isNull() | (F.col("end") >= horizon)
+        return self.sessions.read(only=batch.select("client_id").distinct(), where=may_matter)
+
 
 def stream_person_requests(
-    spark: SparkSession, data_dir: str, deliveries: int = 2, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Stream the write requests into the loaded person table, and return the final table."""
     people = open_catalog(spark, data_dir).read(PEOPLE.name)
-    return PeopleWriter(spark, target).seed(people).replay(data_dir, deliveries)
+    return PeopleWriter(spark, data_dir, target).seed(people).run(every)
 
 
 def stream_request_traffic(
-    spark: SparkSession, data_dir: str, deliveries: int = 2, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Count requests, rejections, items and late arrivals by the hour they were sent and route."""
-    return TrafficMonitor(spark, target).replay(data_dir, deliveries)
+    return TrafficMonitor(spark, data_dir, target).run(every)
 
 
 def stream_client_sessions(
-    spark: SparkSession, data_dir: str, deliveries: int = 2, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Group each client's requests into sessions that end after 30 quiet minutes."""
-    return SessionTracker(spark, target).replay(data_dir, deliveries)
+    return SessionTracker(spark, data_dir, target).run(every)

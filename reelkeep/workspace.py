@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Hashable, Iterable, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -16,12 +18,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelkeep.session import is_local
+from reelkeep.sources.files import Files
 
 Item = TypeVar("Item", bound=Hashable)
 Result = TypeVar("Result")
 
 _CONCURRENT_JOBS = 16
 
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -38,10 +43,13 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in this application's part of the shared folder."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/reelkeep-{application}/{purpose}_{uuid.uuid4().hex[:16]}"
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/reelkeep-{spark.sparkContext.applicationId}"
+
+
+def new_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> str:
+    """An unused path in ``parent``, or else in this application's part of the shared folder."""
+    return f"{parent or _application_folder(spark)}/{purpose}_{uuid.uuid4().hex[:16]}"
 
 
 def output_folder(spark: SparkSession, target: str | None, purpose: str) -> str:
@@ -55,12 +63,23 @@ def save(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Discard what is materialized inside the block when it ends, so that none of it piles up."""
+    with Files(spark).staging(_application_folder(spark)) as folder:
+        outer = _step_folder.set(folder)
+        try:
+            yield
+        finally:
+            _step_folder.reset(outer)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, in a way that survives the loss of executors.
 
     Unlike a checkpoint, the Parquet copy can be pruned by column and tells Spark its true size.
     """
-    return save(rows, new_folder(rows.sparkSession, "step"))
+    return save(rows, new_folder(rows.sparkSession, "step", _step_folder.get()))
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -76,12 +95,19 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measures["rows_seen"]
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for rows whose partitions and order must stay as they are."""
+    context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 def report_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
-    """A DataFrame of a few bookkeeping rows, such as one per table, that writes as one file."""
+    """A DataFrame of a few bookkeeping rows, such as one per table."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    table = pa.Table.from_pylist(records, to_arrow_schema(struct))
-    return spark.createDataFrame(table, struct).coalesce(1)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
 def run_together(
@@ -104,5 +130,6 @@ def run_together(
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
         for item in items:
             prerequisites = [futures[other] for other in after(item) if other in futures]
-            futures[item] = pool.submit(inheritable_thread_target(spark)(run), item, prerequisites)
+            in_job_group = inheritable_thread_target(spark)(run)
+            futures[item] = pool.submit(copy_context().run, in_job_group, item, prerequisites)
     return {item: future.result() for item, future in futures.items()}

@@ -20,9 +20,10 @@ TEXTS = [
     *(None, "", " \\N ", "\x1c Padded\u3000", '"Pilot" cut', '"open', 'say ""hi""', "100%09"),
     *("tab\there", "two\nlines", "back\\slash\\", "x" * 64, "y" * 65, "é" * 513, "z" * 1025),
 ]
-NAMES = (
-    ["Ann Lee", "ann  lee", "Ann Leé", "Anne Lee", "An Lee", "Ann Le", "Bo", "B", "𠮷o", "Ann Lea"]
-)
+NAMES = [
+    *("Ann Lee", "ann  lee", "Ann Leé", "Anne Lee", "An Lee"),
+    *("Ann Le", "Bo", "B", "𠮷o", "Ann Lea"),
+]
 ODD_NUMBERS = [
     *(None, "", "\\N", "x", "1.0", "1e3", "+5", "007", "-3", "0", " 12\xa0", "１２", "1 2", "--1"),
     *("32767", "32768", "-32769", "2147483647", "2147483648", str(2**63 - 1), str(2**63)),
@@ -49,9 +50,10 @@ ODD_TIMES = [
     "2025-03-01T24:00:00",
     " 2025-03-01T10:00:00",
 ]
-SIZES = (
-    ["1.5MB", " 2 kb ", "2.5B", "3.5B", ".5TB", "7.GB", "123.4TB", "1PB", "4096", "1.2.3MB", "", 5]
-)
+SIZES = [
+    *("1.5MB", " 2 kb ", "2.5B", "3.5B", ".5TB", "7.GB", "123.4TB"),
+    *("1PB", "4096", "1.2.3MB", "", 5),
+]
 
 _ABSENT = object()
 

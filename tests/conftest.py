@@ -12,6 +12,8 @@ from reelkeep.session import build_session
 from tests.awkward_inputs import awkward_inputs
 from tests.support import write_inputs
 
+_QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,7 +21,10 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
+            # On inputs this small, no code runs long enough to repay the optimising compiler.
+            "spark.driver.extraJavaOptions": _QUICK_START_JVM,
+            "spark.buffer.pageSize": "1m",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the session's zone, so the tests run in an unusual one.
@@ -30,6 +35,16 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def spark_as_if_large(spark):
+    """A second session that neither broadcasts tables nor merges partitions for being small."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    return session
+
+
 @pytest.fixture
 def set_options(spark):
     """Change session settings for one test."""

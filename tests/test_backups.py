@@ -13,7 +13,12 @@ from reelkeep.catalog.reading import open_namespace
 from reelkeep.catalog.tables import TABLES
 from reelkeep.people.requests import PEOPLE
 from reelkeep.plans.backups import chains, log
-from reelkeep.plans.snapshots.catalog import back_up_catalog, restore_catalog, snapshot_full_catalog
+from reelkeep.plans.snapshots.catalog import (
+    back_up_catalog,
+    restore_catalog,
+    snapshot_full_catalog,
+    verify_backup,
+)
 from reelkeep.plans.snapshots.people import SIX_DAY_CYCLE, run_snapshot_schedule
 from reelkeep.sources.tables import StoredTable
 from reelkeep.workspace import report_frame
@@ -72,10 +77,9 @@ def test_a_run_is_logged_from_its_own_manifest_entry_or_rejected_with_reasons(
     )
     entries = log.manifests_to_log(spark, write_inputs(tmp_path, backup_runs=runs), target)
     assert_rows(entries.select("run_id", "log_id"), [(1, "1740873600:b"), (2, "1740873600:d")])
+    rejected = StoredTable(spark, f"{target}/rejected_runs", log.REJECTED_RUN_SCHEMA)
     assert_rows(
-        StoredTable(
-            spark, f"{target}/rejected_runs", log.REJECTED_RUN_SCHEMA
-        ).read().drop("manifest"),
+        rejected.read().drop("manifest"),
         [(3, "no_manifest_entry"), (4, "failed,unknown_type"), (5, "unreadable_time")],
     )
 
@@ -104,19 +108,20 @@ STATES = [
 def store(spark, target) -> SnapshotStore:
     store = SnapshotStore(spark, target, [PEOPLE])
     for seq, (kind, rows) in enumerate(STATES, start=1):
-        store.take(
-            seq, kind, march(seq), {PEOPLE.name: report_frame(spark, rows, PEOPLE.schema)}.get
-        )
+        tables = {PEOPLE.name: report_frame(spark, rows, PEOPLE.schema)}
+        store.take(seq, kind, march(seq), tables.get)
     return SnapshotStore(spark, target, [PEOPLE])
 
 
 def test_every_snapshot_restores_the_table_it_captured(store):
     for seq, (_, rows) in enumerate(STATES, start=1):
-        assert_rows(store.restore(seq, PEOPLE.name).drop("source_link"), rows)
+        restored = store.restore(seq, PEOPLE.name).drop("source_link")
+        assert_rows(restored, rows)
+        assert store.matches(seq, PEOPLE.name, restored)
+    assert not store.matches(2, PEOPLE.name, store.restore(1, PEOPLE.name))
+    counts = ["table_rows", "inserted", "updated", "deleted"]
     assert_rows(
-        store.catalogue().select(
-            "seq", "parent_seq", "table_rows", "inserted", "updated", "deleted"
-        ),
+        store.catalogue().select("seq", "parent_seq", *counts),
         [
             (1, None, 2, 2, 0, 0),
             (2, 1, 2, 1, 1, 1),
@@ -166,7 +171,9 @@ def test_a_catalogue_snapshot_restores_every_table(spark, awkward_dir, target):
 
 
 def test_routine_backups_of_a_namespace_expire_and_restore(spark, target):
-    people = open_namespace(spark, target).table(PEOPLE.name)
+    namespace = open_namespace(spark, target)
+    namespace.create()
+    people = namespace.table(PEOPLE.name)
     for kind, (_, rows) in zip(["incr", "incr", "full"], STATES):
         people.replace(report_frame(spark, rows, PEOPLE.schema))
         listed = back_up_catalog(spark, target, f"{target}_backups", kind, keep_full=1)
@@ -177,3 +184,7 @@ def test_routine_backups_of_a_namespace_expire_and_restore(spark, target):
     ]
     restore_catalog(spark, f"{target}_backups", f"{target}_restored", seq=2)
     assert_rows(open_namespace(spark, f"{target}_restored").read(PEOPLE.name), STATES[1][1])
+
+    next(Path(f"{target}_backups").glob("000001-*/name_basics/part-*")).write_bytes(b"cut short")
+    problems = verify_backup(spark, f"{target}_backups", seq=2).dropna()
+    assert_rows(problems.select("table_name"), [(PEOPLE.name,)])

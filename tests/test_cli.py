@@ -16,9 +16,10 @@ def test_options_follow_the_parameters_of_the_job():
     assert parse(["backup_retention", "in", "--keep-full", "4"]).keep_full == 4
     options = parse(["load_catalog", "in", "--target", "out", "--feeds", "title_feed", "aka_feed"])
     assert (options.target, options.feeds) == ("out", ["title_feed", "aka_feed"])
-    assert [
-        parse(["load_catalog", "in", *flag]).strict for flag in ([], ["--strict"])
-    ] == [False, True]
+    assert parse(["load_catalog", "in"]).strict is False
+    assert parse(["load_catalog", "in", "--strict"]).strict is True
+    options = parse(["widen_columns", "films", "akas.region", "principals.job", "--limit", "900"])
+    assert (options.catalog_dir, len(options.columns), options.limit) == ("films", 2, 900)
     with pytest.raises(SystemExit):
         parse(["no_such_job", "in"])
 

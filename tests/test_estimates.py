@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from reelkeep.operators import bloom
+from reelkeep.operators import bloom, joins
 from reelkeep.plans.estimates import changes, feeds
 from tests.support import as_tuples, query_catalog
 
@@ -48,11 +48,8 @@ def test_hot_keys(spark, data_dir):
 
 def test_the_orphan_screen_flags_only_orphans_and_nearly_all_of_them(spark, data_dir):
     flagged = set(as_tuples(feeds.approx_orphan_screen(spark, data_dir)))
-    orphans = set(
-        query_catalog(
-            data_dir, "SELECT line_no, tconst, nconst FROM principals_offered WHERE orphaned"
-        )
-    )
+    statement = "SELECT line_no, tconst, nconst FROM principals_offered WHERE orphaned"
+    orphans = set(query_catalog(data_dir, statement))
     assert flagged <= orphans
     assert len({row[1:] for row in orphans - flagged}) <= 3
 
@@ -61,7 +58,7 @@ def test_the_orphan_screen_flags_only_orphans_and_nearly_all_of_them(spark, data
 def test_a_bloom_table_has_no_false_negatives_and_few_false_positives(
     spark, target, monkeypatch, broadcast_limit
 ):
-    monkeypatch.setattr(bloom, "_BROADCAST_BLOCKS", broadcast_limit)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_limit)
     bloom.BloomTable.build(spark.range(100_000), 100_000, target)
     marked = bloom.BloomTable.load(spark, target).mark(spark.range(200_000), "id", "maybe")
     assert marked.where("id < 100000 AND NOT maybe").count() == 0
@@ -70,12 +67,11 @@ def test_a_bloom_table_has_no_false_negatives_and_few_false_positives(
 
 def test_lag_percentiles(spark, data_dir):
     lags = defaultdict(list)
-    received = (
-        "SELECT DISTINCT lsn, committed_at, epoch_us(received_at) - epoch_us(committed_at) AS lag"
-    )
-    for _, committed, lag in query_catalog(
-        data_dir, f"{received} FROM person_changes WHERE lag IS NOT NULL"
-    ):
+    received = """
+        SELECT DISTINCT lsn, committed_at, epoch_us(received_at) - epoch_us(committed_at) AS lag
+        FROM person_changes WHERE lag IS NOT NULL
+    """
+    for _, committed, lag in query_catalog(data_dir, received):
         lags[committed.date()].append(lag)
     estimates = as_tuples(changes.approx_lag_percentiles(spark, data_dir))
     assert {row[:2] for row in estimates} == {(day, len(found)) for day, found in lags.items()}

@@ -24,7 +24,7 @@ few_examples = settings(max_examples=8, deadline=None, database=None, derandomiz
 
 
 def evaluate(spark, function, values) -> dict:
-    rows = report_frame(spark, [(value,) for value in values], "value string")
+    rows = report_frame(spark, [(value,) for value in values], "value string").coalesce(1)
     return dict(as_tuples(rows.select("value", function(F.col("value")).alias("result"))))
 
 
@@ -32,15 +32,16 @@ def check(spark, function, expected: dict) -> None:
     assert evaluate(spark, function, expected) == expected
 
 
+def by_name(function):
+    return lambda value: function("value")
+
+
 def test_missing_values(spark):
-    check(
-        spark,
-        text.clean,
-        {" a b\xa0": "a b", "": None, "\x1f\\N\u3000": None, "\\n": "\\n", None: None},
-    )
-    check(spark, text.clean_required, {" a ": "a", " ": "\\N", None: "\\N"})
-    check(spark, text.verbatim_id, {" a ": " a ", None: ""})
-    check(spark, text.flag, {" 1": True, "true": False, "01": False, None: False})
+    missing = dict.fromkeys(["", "\\N", "\x1f\\N\u3000", None])
+    check(spark, by_name(text.clean), {" a b\xa0": "a b", "\\n": "\\n"} | missing)
+    check(spark, by_name(text.clean_required), {" a ": "a", " ": "\\N", None: "\\N"})
+    check(spark, by_name(text.verbatim_id), {" a ": " a ", None: ""})
+    check(spark, by_name(text.flag), {" 1": True, "true": False, "01": False, None: False})
 
 
 @few_examples
@@ -51,7 +52,9 @@ def test_trimming_and_lists_agree_with_python(spark, values):
         return list(filter(None, map(str.strip, pieces)))
 
     check(spark, text.trim, {value: value.strip() for value in values})
-    check(spark, text.list_elements, {value: elements(value) for value in values} | {None: []})
+    check(spark, by_name(text.clean_required), {value: value.strip() or "\\N" for value in values})
+    lists = {value: elements(value) for value in values}
+    check(spark, by_name(text.list_elements), lists | {None: []})
 
 
 def test_case_folding(spark):
@@ -79,9 +82,8 @@ def test_tenths_round_half_away_from_zero_from_the_exact_digits(spark):
         "-1e999": "-1e15",
     }
     unreadable = dict.fromkeys([None, ".", "7,5", "7.5f", "1d", "0x1p3", "NaN", "Infinity", "1e"])
-    check(
-        spark, numbers.tenths, {key: Decimal(value) for key, value in readable.items()} | unreadable
-    )
+    rounded = {digits: Decimal(value) for digits, value in readable.items()}
+    check(spark, numbers.tenths, rounded | unreadable)
 
 
 def test_sizes(spark):
@@ -118,13 +120,8 @@ def test_time_texts(spark):
     ]
     unreadable = [
         *("2025-02-29T00:00:00", "2025-03-01", "2025-03-01T24:00:00", "2025-03-01T10:00:60"),
-        *(
-            "2025-03-01T10:00:00Z\n",
-            "2025-03-01T10:00:00+0100",
-            "0000-01-01T00:00:00",
-            "soon",
-            None,
-        ),
+        *("2025-03-01T10:00:00Z\n", "2025-03-01T10:00:00+0100", "0000-01-01T00:00:00"),
+        *("soon", None),
     ]
     no_zone = {"2025-03-01 10:00:00": datetime(2025, 3, 1, 10, tzinfo=UTC)}
     expected = {value: datetime.fromisoformat(value) for value in readable}
@@ -154,13 +151,8 @@ def test_only_one_strict_json_value_parses(spark, token_lists):
             return False
         return not re.search("NaN", value)
 
-    values = ["".join(tokens) for tokens in token_lists] + [
-        "{} x",
-        "{}]",
-        "{},{}",
-        "1,2]",
-        ' {"a":1,"a":2}\n',
-    ]
+    hand_picked = ["{} x", "{}]", "{},{}", "1,2]", ' {"a":1,"a":2}\n']
+    values = ["".join(tokens) for tokens in token_lists] + hand_picked
     parsed = {value: is_strict(value) for value in values}
     check(spark, lambda value: strict_json.parse_json(value).isNotNull(), parsed | {None: False})
 

@@ -105,14 +105,9 @@ def test_a_long_chain_is_one_component(spark):
 @pytest.fixture
 def hierarchy(spark):
     """A chain of 70 links down to 0, a loop of three with a tail, and a loop of one."""
-    links = [(n, n - 1) for n in range(1, 71)] + [
-        (101, 102),
-        (102, 103),
-        (103, 101),
-        (104, 101),
-        (200, 200),
-    ]
-    return report_frame(spark, links, "child int, parent int")
+    chain = [(n, n - 1) for n in range(1, 71)]
+    loops = [(101, 102), (102, 103), (103, 101), (104, 101), (200, 200)]
+    return report_frame(spark, chain + loops, "child int, parent int")
 
 
 def test_roots_are_found_at_any_depth_and_loops_have_none(hierarchy):

@@ -8,7 +8,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from reelkeep.operators import keyed
+from reelkeep.operators import differences, keyed
 from reelkeep.operators.frames import split_at_midpoint
 from reelkeep.operators.intervals import events_within, merge_spans
 from reelkeep.operators.ordered import Fold, OrderedGroups, number_rows
@@ -35,9 +35,14 @@ def test_insert_ignore_keeps_stored_rows_and_the_first_of_each_new_key(stored, i
 
 
 def test_upsert_lets_the_last_row_replace_values_even_by_null(stored, incoming):
+    merged = keyed.upsert(stored, incoming, ["id"], "place")
+    assert_rows(merged.select("id", "value"), [("a", None), ("b", None), ("c", "last")])
     assert_rows(
-        keyed.upsert(stored, incoming, ["id"], "place"), [("a", None), ("b", None), ("c", "last")]
+        merged.select("id", "effect", "replaced.value"),
+        [("a", "updated", "old"), ("b", "untouched", None), ("c", "inserted", None)],
     )
+    again = keyed.upsert(merged.select("id", "value"), incoming, ["id"], "place")
+    assert_rows(again.where("effect = 'unchanged'").select("id"), [("a",), ("c",)])
 
 
 def test_a_difference_turns_the_old_table_into_the_new(spark):
@@ -45,11 +50,30 @@ def test_a_difference_turns_the_old_table_into_the_new(spark):
     old = report_frame(spark, [(1, "a", None), (2, None, None), (3, None, None)], schema)
     new_rows = [(1, None, "a"), (2, None, None), (4, None, None)]
     new = report_frame(spark, new_rows, schema)
-    delta = keyed.difference(old, new, ["id"])
+    delta = differences.difference(old, new, ["id"])
     assert_rows(delta, [(1, "U", None, "a"), (3, "D", None, None), (4, "I", None, None)])
     assert_rows(keyed.apply_changes(old, delta, ["id"], "op"), new_rows)
     with pytest.raises(RuntimeError, match="in 3 rows"):
-        keyed.require_same_rows(old, new, ["id"], "the copy")
+        differences.require_same_rows(old, new, ["id"], "the copy")
+
+
+@pytest.mark.parametrize(
+    ("copy", "differing"),
+    [
+        ([(2, "b", "c"), (1, "a", None)], 0),
+        ([(1, None, "a"), (2, "b", "c")], 1),
+        ([(1, "a", ""), (2, "bc", "")], 2),
+        ([(2, "a", None), (1, "b", "c")], 2),
+        ([(1, "a", None), *[(2, "b", "c")] * 3], 2),
+        ([], 2),
+    ],
+    ids=["reordered", "moved null", "moved text", "swapped values", "repeated row", "empty"],
+)
+def test_checksums_let_no_difference_through(spark, copy, differing):
+    schema = "id int, x string, y string"
+    source = report_frame(spark, [(1, "a", None), (2, "b", "c")], schema)
+    found = differences.count_differences(source, report_frame(spark, copy, schema), ["id"])
+    assert found == differing
 
 
 def test_the_midpoint_is_exact_for_huge_and_negative_numbers(spark):
@@ -73,9 +97,8 @@ def test_folds_carry_across_the_blocks_of_a_hot_group(spark, many_blocks):
         (dice.choice("mmmmmmabcxyz"), place, dice.choice([None, 1, 5, -7])) for place in range(600)
     ]
     rows += [("sparse", place, 3 if place == 5 else None) for place in range(400)]
-    groups = OrderedGroups.of(
-        report_frame(spark, rows, "key string, place int, n int"), ["key"], ["place"]
-    )
+    frame = report_frame(spark, rows, "key string, place int, n int")
+    groups = OrderedGroups.of(frame, ["key"], ["place"])
     assert groups.blocks.where("key = 'm'").select("_block").distinct().count() > 2
 
     def expected(key, place, n):

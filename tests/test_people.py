@@ -93,9 +93,8 @@ def test_synthetic_people_follow_their_distributions(spark):
         return pytest.approx(expected * count, abs=5 * math.sqrt(count * expected * (1 - expected)))
 
     _, _, names, births, deaths = zip(*people)
-    assert list(
-        Counter(word for name in names for word in name.split(" ")).values()
-    ) == [share_of(0.1)] * 20
+    words = Counter(word for name in names for word in name.split(" "))
+    assert list(words.values()) == [share_of(0.1)] * 20
     assert deaths.count(None) == share_of(0.75)
     assert set(births) == set(range(1850, 2011))
     assert mean(births) == pytest.approx(1930, abs=5 * 46.5 / math.sqrt(count))
@@ -140,7 +139,6 @@ def test_identities_merge_on_evidence_and_keep_namesakes_apart(spark, tmp_path):
         person_requests=numbered(batch(True, ("nm00", "Uma Servise", 1999))),
     )
     resolved = identities.resolve_person_identities(spark, folder)
-    expected = [(person[0], person[0][:4], "feed") for person in people] + [
-        ("nm00", "nm80", "service")
-    ]
+    expected = [(person[0], person[0][:4], "feed") for person in people]
+    expected.append(("nm00", "nm80", "service"))
     assert_rows(resolved.select("nconst", "surviving_nconst", "source"), expected)

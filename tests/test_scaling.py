@@ -96,6 +96,5 @@ def test_the_sorted_report_is_spread_over_files_that_keep_its_order(
     count = sorted_title_report(spark, small_dir, target).count()
     files = sorted(Path(target).glob("part-*"))
     assert len(files) > 1
-    assert [
-        n for file in files for n in pq.read_table(file)["row_no"].to_pylist()
-    ] == list(range(1, count + 1))
+    numbers = [number for file in files for number in pq.read_table(file)["row_no"].to_pylist()]
+    assert numbers == list(range(1, count + 1))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import threading
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,9 +13,10 @@ from pyspark.sql import functions as F
 from reelkeep import workspace
 from reelkeep.catalog.reading import open_namespace
 from reelkeep.catalog.tables import TABLES
+from reelkeep.sources.ledger import Ledger
 from reelkeep.sources.tables import StoredTable
 from reelkeep.streaming.merging import MergedTable
-from tests.support import assert_rows
+from tests.support import assert_rows, march
 
 
 def test_appends_are_counted_and_a_label_is_written_once(spark, target):
@@ -102,6 +105,32 @@ def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     assert all(folder in path for path in stored.inputFiles())
 
 
+def test_steps_of_a_temporary_block_are_discarded_and_others_stay(spark):
+    def step(size: int) -> Path:
+        [file] = workspace.materialize(spark.range(size, numPartitions=1)).inputFiles()
+        return Path(urlparse(file).path)
+
+    before = step(1)
+    with workspace.temporary_steps(spark):
+        inside = workspace.run_together(spark, step, [2, 3]).values()
+        assert all(file.exists() for file in inside)
+    assert not any(file.exists() for file in inside)
+    assert before.exists()
+
+
+def test_a_ledger_entry_reads_back_both_ways_and_is_never_replaced(spark, target):
+    ledger = Ledger(spark, target, "name string, at timestamp")
+    assert_rows(ledger.read(), [])
+    moment = march(1).replace(microsecond=7)
+    ledger.record("b", [{"name": "two\nlines é", "at": moment}, {"name": None}])
+    ledger.record("a", [])
+    with pytest.raises(FileExistsError):
+        ledger.record("b", [])
+    assert ledger.labels() == ["a", "b"]
+    assert [row["name"] for row in ledger.entry("b")] == ["two\nlines é", None]
+    assert_rows(ledger.read(), [("two\nlines é", moment), (None, None)])
+
+
 def test_work_waits_for_its_prerequisites_and_stops_when_they_fail(spark):
     both_running, done = threading.Barrier(2, timeout=30), []
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import os
 import random
 from pathlib import Path
 
@@ -13,25 +15,36 @@ from reelkeep.catalog.reading import FeedCatalog
 from reelkeep.plain_sql import complete, plain_sql
 from reelkeep.streaming import backups, changes, feeds, requests
 from tests.awkward_inputs import awkward_inputs
-from tests.support import as_tuples, assert_rows, assert_same_table, run_sql, write_input
+from tests.support import (
+    as_tuples,
+    assert_rows,
+    assert_same_table,
+    march,
+    numbered,
+    run_sql,
+    write_input,
+    write_inputs,
+)
 
 DELIVERIES = 3
+RECORDED = awkward_inputs()
 
 
 def plain(follower_class):
-    return lambda spark, data_dir, folder: follower_class(spark, folder)
+    return lambda spark, feeds_dir, inbox, target: follower_class(spark, inbox, target)
 
 
 def seeded(follower_class):
-    def make(spark, data_dir, folder):
-        return follower_class(spark, folder).seed(FeedCatalog(spark, data_dir).read("name_basics"))
+    def make(spark, feeds_dir, inbox, target):
+        people = FeedCatalog(spark, feeds_dir).read("name_basics")
+        return follower_class(spark, inbox, target).seed(people)
 
     return make
 
 
-def credit_loader(spark, data_dir, folder):
-    parents = load_tables(spark, data_dir, ["title_basics", "name_basics"], folder)
-    return feeds.FeedLoader(parents, "principals")
+def credit_loader(spark, feeds_dir, inbox, target):
+    parents = load_tables(spark, feeds_dir, ["title_basics", "name_basics"], target)
+    return feeds.FeedLoader(parents, inbox, "principals")
 
 
 IN_ORDER = {
@@ -51,14 +64,22 @@ IN_ANY_ORDER = {
 FOLLOWERS = IN_ORDER | IN_ANY_ORDER
 
 
+@pytest.fixture
+def inbox(tmp_path) -> str:
+    """A data folder whose inputs are folders that no file has reached yet."""
+    for name in RECORDED:
+        (tmp_path / "inbox" / f"{name}.parquet").mkdir(parents=True)
+    return str(tmp_path / "inbox")
+
+
 def deliver(follower, number: int, shuffled: bool) -> None:
     for name in follower.inputs:
-        rows = sorted(awkward_inputs()[name], key=lambda row: row[0])
+        rows = sorted(RECORDED[name], key=lambda row: row[0])
         if shuffled:
             random.Random(name).shuffle(rows)
         size = len(rows) // DELIVERIES + 1
-        inbox = follower.inbox(name).removeprefix("file:")
-        write_input(f"{inbox}/{number}.parquet", name, rows[number * size :][:size])
+        path = f"{follower.data_dir}/{name}.parquet/{number}.parquet"
+        write_input(path, name, rows[number * size :][:size])
 
 
 def crash_before_the_checkpoint(follower) -> None:
@@ -71,7 +92,7 @@ def crash_before_the_checkpoint(follower) -> None:
 
     follower.absorb = absorb_and_fail
     with pytest.raises(StreamingQueryException, match="power cut"):
-        follower.catch_up()
+        follower.run()
 
 
 def follow(make, shuffled: bool):
@@ -81,18 +102,21 @@ def follow(make, shuffled: bool):
         if number == 1:
             crash_before_the_checkpoint(follower)
             follower = make()
-        follower.catch_up()
+        follower.run()
     return follower
 
 
 @pytest.mark.parametrize("job", FOLLOWERS, ids=lambda job: job.__name__)
-def test_a_stream_survives_restarts_and_a_repeated_batch(spark, awkward_dir, target, job):
-    follower = follow(lambda: FOLLOWERS[job](spark, awkward_dir, target), job in IN_ANY_ORDER)
+def test_a_stream_survives_restarts_and_a_repeated_batch(spark, awkward_dir, inbox, target, job):
+    def make():
+        return FOLLOWERS[job](spark, awkward_dir, inbox, target)
+
+    follower = follow(make, shuffled=job in IN_ANY_ORDER)
     assert_same_table(follower.result().toArrow(), run_sql(awkward_dir, plain_sql(job)))
 
 
-def test_each_rejected_request_is_quarantined_once(spark, awkward_dir, target):
-    writer = follow(lambda: requests.PeopleWriter(spark, target), shuffled=False)
+def test_each_rejected_request_is_quarantined_once(spark, awkward_dir, inbox, target):
+    writer = follow(lambda: requests.PeopleWriter(spark, inbox, target), shuffled=False)
     rejected = complete(
         "-- uses: people/judged_requests.sql\n"
         "SELECT request_id, status, body FROM judged_requests WHERE status <> 'accepted'"
@@ -101,24 +125,69 @@ def test_each_rejected_request_is_quarantined_once(spark, awkward_dir, target):
     assert_rows(quarantined, as_tuples(run_sql(awkward_dir, rejected)))
 
 
-def test_the_archive_has_a_folder_per_day_and_a_second_replay_adds_nothing(
-    spark, awkward_dir, target
-):
-    archived = as_tuples(changes.stream_archive_changes(spark, awkward_dir, target=target))
+def test_the_archive_has_a_folder_per_day_and_a_second_run_adds_nothing(spark, awkward_dir, target):
+    archived = as_tuples(changes.stream_archive_changes(spark, awkward_dir, target))
     days = {f"commit_day={row[1]}" for row in archived}
     assert {path.name for path in Path(target, "archive").iterdir()} == days
-    assert_rows(changes.stream_archive_changes(spark, awkward_dir, target=target), archived)
+    assert_rows(changes.stream_archive_changes(spark, awkward_dir, target), archived)
 
 
-def test_a_running_stream_picks_up_files_as_they_arrive(spark, awkward_dir, target, tmp_path):
-    mirror = FOLLOWERS[changes.stream_mirror_people](spark, awkward_dir, target)
+def test_a_backlog_is_worked_off_in_batches_and_no_file_is_too_old(
+    spark, awkward_dir, inbox, target
+):
+    monitor = changes.LagMonitor(spark, inbox, target)
+    monitor.batch_bytes = 1
+    deliver(monitor, 0, shuffled=True)
+    monitor.run()
+    for number in range(1, DELIVERIES):
+        deliver(monitor, number, shuffled=True)
+        os.utime(f"{inbox}/person_changes.parquet/{number}.parquet", (number, number))
+    result = monitor.run()
+    assert len(monitor.windows.stored.labels()) == DELIVERIES
+    expected = run_sql(awkward_dir, plain_sql(changes.stream_replication_lag))
+    assert_same_table(result.toArrow(), expected)
+
+
+def test_a_running_stream_picks_up_files_as_they_arrive(spark, awkward_dir, inbox, target):
+    mirror = FOLLOWERS[changes.stream_mirror_people](spark, awkward_dir, inbox, target)
     query = mirror.start(processingTime="100 milliseconds")
     try:
-        finished = tmp_path / "changes.parquet"
-        write_input(finished, "person_changes", awkward_inputs()["person_changes"])
-        finished.rename(Path(mirror.inbox("person_changes"), finished.name))
+        finished = Path(inbox, "finished.parquet")
+        write_input(finished, "person_changes", RECORDED["person_changes"])
+        finished.rename(Path(inbox, "person_changes.parquet", finished.name))
         query.processAllAvailable()
     finally:
         query.stop()
     expected = run_sql(awkward_dir, plain_sql(changes.stream_mirror_people))
     assert_same_table(mirror.result().toArrow(), expected)
+
+
+def test_a_late_request_joins_two_sessions(spark, tmp_path, target):
+    def arrive(*minutes: int):
+        times = {n: march(1, *divmod(n, 60)).isoformat() for n in minutes}
+        calls = [dict(request_id=n, received_at=times[n], client_id=7, route="/") for n in times]
+        lines = "\n".join(map(json.dumps, calls))
+        (tmp_path / f"person_requests.jsonl.{minutes[0]}").write_text(lines)
+        return requests.stream_client_sessions(spark, str(tmp_path), target)
+
+    assert arrive(0, 60).count() == 2
+    assert_rows(arrive(30), [(7, march(1, 0), march(1, 1), 3, 0)])
+
+
+def test_text_files_of_credits_stream_into_a_loaded_catalogue(spark, tmp_path, target):
+    parents = write_inputs(
+        tmp_path / "parents", title_feed=numbered(("tt1",)), name_feed=numbered(("nm1",))
+    )
+    load_tables(spark, parents, ["title_basics", "name_basics"], target)
+    inbox = tmp_path / "new files"
+    (inbox / "title.principals.tsv").mkdir(parents=True)
+
+    def arrive(name: str, *lines: str):
+        (inbox / "title.principals.tsv" / name).write_text("\n".join(lines).replace("|", "\t"))
+        credits = feeds.stream_load_principals(spark, str(inbox), target)
+        return credits.select("ordering", "category")
+
+    first = arrive("b.tsv", "tconst|ordering|nconst|category", "tt1|1|nm1|actor", "tt9|2|nm1|actor")
+    assert_rows(first, [(1, "actor")])
+    second = arrive("a.tsv", "category|nconst|tconst|ordering", "self|nm1|tt1|1", "self|nm1|tt1|2")
+    assert_rows(second, [(1, "actor"), (2, "self")])
