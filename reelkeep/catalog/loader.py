@@ -127,6 +127,7 @@ class Loader:
         outcome = F.col("outcome")
         to_write = (
             self._settle(offered, spec, list(refusals))
+            .sortWithinPartitions(*spec.key)
             .observe(observation, *_tallies())
             .where(outcome.isin(*refusals) | ((outcome == ELIGIBLE) & ~F.col("_stored")))
             .select(*spec.column_names, "line_no", "reasons", "offered_row", "outcome")
@@ -137,8 +138,7 @@ class Loader:
                 if table.files.exists(folder := f"{staging}/outcome={kind}"):
                     destination.publish(folder, label)
 
-            in_key_order = narrow(to_write, spec).sortWithinPartitions("outcome", *spec.key)
-            in_key_order.write.partitionBy("outcome").parquet(staging)
+            narrow(to_write, spec).write.partitionBy("outcome").parquet(staging)
             counts = LoadCounts(name, **observation.get)
             # The table comes last: once its rows are visible, their refusals are on record.
             for kind, destination in refusals.items():
@@ -213,14 +213,13 @@ def load_tables(
 
 def _tallies() -> list[Column]:
     """The fields of ``LoadCounts``. They are taken in the writing stage, so retries count once."""
-    rows, outcome = F.col("_rows"), F.col("outcome")
-    is_new = (outcome == ELIGIBLE) & ~F.col("_stored")
+    is_new = f"outcome = '{ELIGIBLE}' AND NOT _stored"
     shares = {
-        "offered": rows,
-        "orphaned": F.when(outcome == ORPHANED, rows),
-        "invalid": F.when(outcome == INVALID, rows),
-        "already_stored": F.when((outcome == ELIGIBLE) & F.col("_stored"), rows),
-        "duplicate": F.when(is_new, rows - 1),
-        "inserted": F.when(is_new, 1),
+        "offered": "_rows",
+        "orphaned": f"if(outcome = '{ORPHANED}', _rows, 0)",
+        "invalid": f"if(outcome = '{INVALID}', _rows, 0)",
+        "already_stored": f"if(outcome = '{ELIGIBLE}' AND _stored, _rows, 0)",
+        "duplicate": f"if({is_new}, _rows - 1, 0)",
+        "inserted": f"if({is_new}, 1, 0)",
     }
-    return [F.coalesce(F.sum(share), F.lit(0)).alias(name) for name, share in shares.items()]
+    return [F.expr(f"coalesce(sum({share}), 0) AS {name}") for name, share in shares.items()]

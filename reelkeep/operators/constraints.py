@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ ORPHANED, INVALID, DUPLICATE, ELIGIBLE = "orphaned", "invalid", "duplicate", "el
 TYPE_RANGES = {
     "smallint": (-(2**15), 2**15 - 1),
     "int": (-(2**31), 2**31 - 1),
-    "decimal(3,1)": (Decimal("-99.9"), Decimal("99.9")),
+    "decimal(3,1)": (-99.9, 99.9),
 }
 
 
@@ -54,14 +53,15 @@ def broken_limits(spec: TableSpec) -> dict[str, Column]:
     """For each limit, named ``rule:column``, a condition that is true if a row breaks it."""
     checks = {}
     for column in spec.columns:
-        value = F.col(column.name)
+        name = column.name
         if not column.nullable:
-            checks[f"not_null:{column.name}"] = value.isNull()
+            checks[f"not_null:{name}"] = f"{name} IS NULL"
         if column.max_length is not None:
-            checks[f"length:{column.name}"] = F.length(value) > column.max_length
+            checks[f"length:{name}"] = f"length({name}) > {column.max_length}"
         if column.type in TYPE_RANGES:
-            checks[f"range:{column.name}"] = ~value.between(*TYPE_RANGES[column.type])
-    return checks
+            low, high = TYPE_RANGES[column.type]
+            checks[f"range:{name}"] = f"{name} < {low} OR {name} > {high}"
+    return {limit: F.expr(condition) for limit, condition in checks.items()}
 
 
 def breaks_a_limit(spec: TableSpec) -> Column:

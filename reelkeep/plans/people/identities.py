@@ -39,29 +39,39 @@ def _years_agree() -> Column:
     return all_of(F.min(year).eqNullSafe(F.max(year)) for year in _YEARS)
 
 
-def _evidence(people: DataFrame, titles: DataFrame) -> DataFrame:
+def _clues(rows: DataFrame, kind: str, *parts: str) -> DataFrame:
     """Rows of a ``clue`` and a person; the people with the same clue may be one."""
-    named = materialize(people).where(F.col("spelling") != "")
+    return rows.select(F.concat_ws("|", F.lit(kind), *parts).alias("clue"), "nconst", *_YEARS)
+
+
+def _typo_clues(rare: DataFrame) -> DataFrame:
+    """Clues that names with one birth year share when a single letter sets them apart.
+
+    One bearer stands for each spelling, since another clue already ties the others to that one.
+    """
+    spellings = rare.groupBy("birthyear", "spelling").agg(
+        F.min("nconst").alias("nconst"),
+        F.min("deathyear").alias("deathyear"),
+        _years_agree().alias("is_one_person"),
+    )
+    usable = materialize(spellings.where("is_one_person"))
+    long_enough = usable.where(F.length("spelling") >= MIN_LENGTH_FOR_TYPOS)
+    shortened = _clues(one_deletion(long_enough, "spelling"), "typo", "birthyear", "shortened")
+    return shortened.unionByName(_clues(usable, "typo", "birthyear", "spelling"))
+
+
+def _evidence(people: DataFrame, titles: DataFrame) -> DataFrame:
+    named = materialize(people.drop("primaryname")).where(F.col("spelling") != "")
     born = named.where(F.col("birthyear").isNotNull())
     spread = born.groupBy("spelling").agg(F.count_distinct("birthyear").alias("birthyears"))
     common = materialize(spread.where(F.col("birthyears") >= COMMON_NAME_YEARS))
     rare = lookup(born, common, "spelling", "left_anti")
-    mistyped = one_deletion(rare.where(F.length("spelling") >= MIN_LENGTH_FOR_TYPOS), "spelling")
-
-    def clues(rows: DataFrame, kind: str, *parts: str) -> DataFrame:
-        return rows.select(F.concat_ws("|", F.lit(kind), *parts).alias("clue"), "nconst", *_YEARS)
-
     return union_all(
         [
-            clues(rare, "born", "birthyear", "spelling"),
-            clues(mistyped, "born", "birthyear", "shortened"),
-            clues(born.where(F.col("deathyear").isNotNull()), "lived", *_YEARS, "spelling"),
-            clues(
-                materialize(lookup(titles, named.drop("primaryname"), "nconst")),
-                "worked",
-                "spelling",
-                "tconst",
-            ),
+            _clues(rare, "born", "birthyear", "spelling"),
+            _typo_clues(rare),
+            _clues(born.where(F.col("deathyear").isNotNull()), "lived", *_YEARS, "spelling"),
+            _clues(materialize(lookup(titles, named, "nconst")), "worked", "spelling", "tconst"),
         ]
     )
 

@@ -16,6 +16,8 @@ JOB_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # The JVM never compiles a longer method, so a stage that would need one is split up.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A load writes up to three kinds of rows side by side, and need not sort them apart first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Unlike the legacy default, this type lets a filter on time skip Parquet files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # JSON allows a repeated member name; the last one counts.
