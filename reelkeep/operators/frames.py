@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -47,12 +47,18 @@ def value_range(rows: DataFrame, column: Column | str) -> tuple[int, int]:
     return (0, 0) if low is None else (low, high)
 
 
-def midpoint(rows: DataFrame, column: str) -> int:
-    """The mean of an integer column's lowest and highest value, rounded down."""
-    return sum(value_range(rows, column)) // 2
+def even_cuts(rows: DataFrame, column: str, parts: int) -> list[int]:
+    """The values that divide an integer column's range into equal ``parts``, rounded down."""
+    if parts < 1:
+        raise ValueError("there must be at least one part")
+    low, high = value_range(rows, column)
+    return [low + (high - low) * number // parts for number in range(1, parts)]
 
 
-def split_at_midpoint(rows: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
-    """The rows up to the midpoint of a column, and the rest."""
-    is_early = F.col(column) <= midpoint(rows, column)
-    return rows.where(is_early), rows.where(~is_early)
+def split_at(rows: DataFrame, column: str, cuts: Sequence[int]) -> list[DataFrame]:
+    """The rows up to and including each of the ascending ``cuts``, and those after the last."""
+    parts = []
+    for cut in cuts:
+        parts.append(rows.where(F.col(column) <= cut))
+        rows = rows.where(F.col(column) > cut)
+    return [*parts, rows]

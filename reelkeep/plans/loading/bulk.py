@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkeep.catalog.loader import COUNTS_SCHEMA, Loader
-from reelkeep.catalog.reading import FeedCatalog, open_namespace
+from reelkeep.catalog.reading import FeedCatalog, open_namespace, require_namespace
 from reelkeep.catalog.tables import PARENT_TABLES, TABLES, tables_of
 from reelkeep.operators.constraints import invalid_summary
-from reelkeep.operators.frames import split_at_midpoint
+from reelkeep.operators.frames import even_cuts, split_at
 from reelkeep.operators.keyed import new_rows
 from reelkeep.sources.inputs import FEEDS, read_feeds, read_input
 from reelkeep.sources.ledger import Ledger
@@ -87,25 +87,19 @@ def bulk_load_catalog(
     return _load_and_account(loader, run_together(spark, stage, feeds))
 
 
-def resume_bulk_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Stop a load halfway through the credits, then finish it with only the last three feeds.
+def resume_load(
+    spark: SparkSession, catalog_dir: str, data_dir: str, feeds: Sequence[str]
+) -> DataFrame:
+    """Finish a load that stopped, from the feeds that it had not completed, and show the gain.
 
-    The second run knows nothing of the first: it finds its parents and the keys that are already
-    there in the stored tables, and ends with the tables of an uninterrupted load.
+    Nothing needs to be known about the first run. Parents and the keys that are already there
+    come from the stored tables, and the outcome is that of an uninterrupted load.
     """
-    feeds = read_feeds(spark, data_dir)
-    first_run = {name: lines for name, lines in feeds.items() if name != "rating_feed"}
-    first_run["principal_feed"], _ = split_at_midpoint(feeds["principal_feed"], "line_no")
-    stopped = open_namespace(spark, target)
-    Loader(stopped).load(first_run)
-
-    namespace = open_namespace(spark, stopped.location)
+    namespace = require_namespace(spark, catalog_dir)
     before = namespace.row_counts(TABLES)
-    second_run = {name: feeds[name] for name in ("episode_feed", "principal_feed", "rating_feed")}
-    added = {
-        name: (c.offered, c.inserted) for name, c in Loader(namespace).load(second_run).items()
-    }
-    after = before | namespace.row_counts(added)
+    loaded = Loader(namespace).load(read_feeds(spark, data_dir, feeds))
+    after = before | namespace.row_counts(loaded)
+    added = {name: (counts.offered, counts.inserted) for name, counts in loaded.items()}
     return report_frame(
         spark,
         [(name, before[name], *added.get(name, (0, 0)), after[name]) for name in TABLES],
@@ -114,18 +108,29 @@ def resume_bulk_load(spark: SparkSession, data_dir: str, target: str | None = No
 
 
 def incremental_catalog_load(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    feeds: Sequence[str] = ("title_feed", "name_feed", "principal_feed"),
+    deliveries: int = 2,
 ) -> DataFrame:
-    """Load titles, people and credits in two deliveries, the second adding only new keys."""
+    """Load feeds as successive deliveries of equal line ranges, and account for each of them.
+
+    A delivery is visible as soon as it is loaded, and adds only new keys. Its parents are the rows
+    stored so far, so a row whose parent comes in a later delivery is an orphan.
+    """
     namespace = open_namespace(spark, target)
-    feeds = read_feeds(spark, data_dir, ["title_feed", "name_feed", "principal_feed"])
-    halves = run_together(spark, lambda name: split_at_midpoint(feeds[name], "line_no"), feeds)
-    rows = []
-    for delivery in (1, 2):
-        counts = Loader(namespace).load({name: halves[name][delivery - 1] for name in feeds})
-        totals = namespace.row_counts(counts)
-        rows += [(delivery, *counts[name], totals[name]) for name in counts]
-    return report_frame(spark, rows, f"delivery int, {COUNTS_SCHEMA}, total_rows bigint")
+
+    def split(name: str) -> list[DataFrame]:
+        lines = read_input(spark, data_dir, name)
+        return split_at(lines, "line_no", even_cuts(lines, "line_no", deliveries))
+
+    parts, report = run_together(spark, split, feeds), []
+    for number, delivery in enumerate(zip(*parts.values(), strict=True), start=1):
+        loaded = Loader(namespace).load(dict(zip(parts, delivery, strict=True)))
+        totals = namespace.row_counts(loaded)
+        report += [(number, *counts, totals[name]) for name, counts in loaded.items()]
+    return report_frame(spark, report, f"delivery int, {COUNTS_SCHEMA}, total_rows bigint")
 
 
 def strict_load_gate(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

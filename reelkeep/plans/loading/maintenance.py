@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelkeep.catalog.loader import Loader
 from reelkeep.catalog.reading import FeedCatalog, open_namespace
 from reelkeep.catalog.tables import TABLES, with_ancestors
-from reelkeep.operators.frames import midpoint, union_all
+from reelkeep.operators.frames import even_cuts, split_at, union_all
 from reelkeep.operators.keyed import new_rows, upsert
 from reelkeep.plans.people.writes import merge_requests
 from reelkeep.sources.inputs import read_feeds, read_input
@@ -56,19 +56,22 @@ def widen_text_columns(spark: SparkSession, data_dir: str, target: str | None =
     )
 
 
-def refresh_ratings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store the first half of the rating feed, upsert the second, and say what each title got.
+def refresh_ratings(
+    spark: SparkSession, data_dir: str, target: str | None = None, newer_after: int | None = None
+) -> DataFrame:
+    """Upsert the newer lines of a rating feed that has grown, and say what each title got.
 
-    Unlike a load, a refresh lets the last line win. The merged table replaces the stored one in
-    a single step.
+    Lines up to ``newer_after``, by default the feed's middle, are stored as a load would store
+    them. Among the newer ones the last wins, and the merged table replaces the stored one at once.
     """
     catalog, spec = FeedCatalog(spark, data_dir), TABLES["ratings"]
-    is_newer = F.col("line_no") > midpoint(catalog.feed(spec.feed), "line_no")
-    eligible = materialize(catalog.eligible("ratings"))
-    table = StoredTable(spark, output_folder(spark, target, "ratings"), spec.schema)
-    table.append(new_rows(table.read(), eligible.where(~is_newer), spec.key, "line_no"))
+    if newer_after is None:
+        [newer_after] = even_cuts(catalog.feed(spec.feed), "line_no", 2)
+    older, newer = split_at(materialize(catalog.eligible(spec.name)), "line_no", [newer_after])
 
-    merged = upsert(table.read(), eligible.where(is_newer), spec.key, "line_no")
+    table = StoredTable(spark, output_folder(spark, target, spec.name), spec.schema)
+    table.append(new_rows(table.read(), older, spec.key, "line_no"))
+    merged = upsert(table.read(), newer, spec.key, "line_no")
     table.replace(merged)
 
     audit = f"effect string, replaced {merged.schema['replaced'].dataType.simpleString()}"

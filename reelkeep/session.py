@@ -29,10 +29,11 @@ JOB_SETTINGS = {
 ONE_MACHINE_SETTINGS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "384k",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16m",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
 }
 
-# These can only be given when a session starts.
+# For a session that is started here.
 STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",

@@ -167,6 +167,6 @@ def test_json_values_are_read_by_their_type(spark):
     check(
         spark, reading(strict_json.as_number), {"2": 2.0, '" 2.5e1"': 25.0, '"NaN"': None} | others
     )
-    whole = {"1975": 1975, "1975.0": 1975, "1e3": 1000, '" +7 "': 7}
+    whole = {"1975": 1975, "1975.0": 1975, "2000.00": 2000, "-0.0": 0, "1e3": 1000, '" +7 "': 7}
     not_whole = dict.fromkeys(["1.5", "1e-44", '"1.0"', '""', "1e22", str(2**63)])
     check(spark, reading(strict_json.as_whole), whole | not_whole | others)

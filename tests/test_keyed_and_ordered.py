@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelkeep.operators import differences, keyed
-from reelkeep.operators.frames import split_at_midpoint
+from reelkeep.operators.frames import even_cuts, split_at
 from reelkeep.operators.intervals import events_within, merge_spans
 from reelkeep.operators.ordered import Fold, OrderedGroups, number_rows
 from reelkeep.workspace import report_frame
@@ -79,11 +79,19 @@ def test_checksums_let_no_difference_through(spark, copy, differing):
 def test_the_midpoint_is_exact_for_huge_and_negative_numbers(spark):
     for values in ([2**63 - 4, 2**63 - 3, 2**63 - 2, 2**63 - 1], [-4, -3, -2, -1]):
         rows = [(value,) for value in values]
-        first, second = split_at_midpoint(report_frame(spark, rows, "n bigint"), "n")
+        frame = report_frame(spark, rows, "n bigint")
+        first, second = split_at(frame, "n", even_cuts(frame, "n", 2))
         assert_rows(first, rows[:2])
         assert_rows(second, rows[2:])
 
 
+def test_every_row_lands_in_exactly_one_part(spark):
+    rows = spark.range(1, 11)
+    parts = split_at(rows, "id", even_cuts(rows, "id", 3))
+    assert [part.count() for part in parts] == [4, 3, 3]
+    assert even_cuts(rows, "id", 1) == []
+
+
 def test_rows_are_numbered_across_blocks(spark, many_blocks):
     values = random.Random(1).sample(range(5000), 900)
     rows = report_frame(spark, [(value,) for value in values], "n int")

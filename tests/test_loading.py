@@ -14,7 +14,7 @@ from reelkeep.catalog.tables import TABLES
 from reelkeep.plans.loading import bulk, exports, feeds, maintenance
 from reelkeep.plans.quality.feeds import check_constraints, dropped_feed_rows
 from reelkeep.plans.reports.titles import title_details
-from reelkeep.sources.inputs import FEEDS
+from reelkeep.sources.inputs import FEEDS, read_feeds
 from reelkeep.workspace import report_frame
 from tests.support import as_tuples, assert_rows, query_catalog
 
@@ -120,11 +120,18 @@ def test_chosen_feeds_take_their_parents_from_the_namespace(spark, delivery_dir,
 
 
 def test_a_resumed_load_ends_like_an_uninterrupted_one(spark, awkward_dir, target):
-    bulk.resume_bulk_load(spark, awkward_dir, target)
+    namespace, lines = open_namespace(spark, target), read_feeds(spark, awkward_dir)
+    lines["principal_feed"] = lines["principal_feed"].where("line_no < 1700")
+    lines["rating_feed"] = lines["rating_feed"].where("line_no < 250 OR raise_error('lost')")
+    with pytest.raises(Exception, match="lost"):
+        Loader(namespace).load(lines)
+    assert namespace.table("ratings").is_new()
+
+    report = bulk.resume_load(spark, target, awkward_dir, ["principal_feed", "rating_feed"])
+    gains = report.where("rows_after > rows_before AND rows_after = rows_before + inserted")
+    assert_rows(gains.select("table_name"), [("principals",), ("ratings",)])
     for name in TABLES:
-        assert_rows(
-            open_namespace(spark, target).read(name), query_catalog(awkward_dir, f"FROM {name}")
-        )
+        assert_rows(namespace.read(name), query_catalog(awkward_dir, f"FROM {name}"))
     assert_rows(title_details(spark, target), as_tuples(title_details(spark, awkward_dir)))
 
 
