@@ -199,7 +199,9 @@ def load_tables(
     a loaded namespace.
     """
     if target is None and is_namespace(spark, data_dir):
-        return open_namespace(spark, data_dir)
+        namespace = open_namespace(spark, data_dir)
+        namespace.create()
+        return namespace
     namespace = open_namespace(spark, target)
     needed = [
         name

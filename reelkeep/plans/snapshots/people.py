@@ -15,6 +15,7 @@ from reelkeep.backups.manifests import DIFFERENTIAL, FULL, INCREMENTAL
 from reelkeep.backups.snapshots import SnapshotStore
 from reelkeep.catalog.reading import open_catalog
 from reelkeep.operators.differences import require_same_rows
+from reelkeep.people.archive import ChangeArchive
 from reelkeep.people.changes import people_as_of, read_changes
 from reelkeep.people.requests import PEOPLE
 from reelkeep.sources.tables import StoredTable
@@ -131,13 +132,21 @@ def point_in_time_recovery(
     data_dir: str,
     at: datetime = datetime(2025, 3, 4, 12, 30, tzinfo=UTC),
     target: str | None = None,
+    archive: str | None = None,
 ) -> DataFrame:
-    """Recover the people to an instant, from a stored base snapshot and the change log."""
+    """Recover the people to an instant, from a stored base snapshot and the change log.
+
+    The log is that of the data folder, or the ``archive`` that ``stream_archive_changes`` keeps.
+    """
+    if archive:
+        changes = ChangeArchive(spark, archive).up_to_day_of(at)
+    else:
+        changes = read_changes(spark, data_dir)
     store = SnapshotStore(spark, output_folder(spark, target, "recovery"), [PEOPLE])
     # The base precedes every change, and so every scheduled snapshot.
     base_seq = 0
     store.take(base_seq, FULL, datetime.now(UTC), open_catalog(spark, data_dir).read)
     base = store.restore(base_seq, PEOPLE.name).select(*PEOPLE.column_names)
     recovered = StoredTable(spark, f"{store.path}/recovered", f"{PEOPLE.schema}, last_lsn bigint")
-    recovered.replace(people_as_of(base, read_changes(spark, data_dir), at))
+    recovered.replace(people_as_of(base, changes, at))
     return recovered.read()

@@ -8,6 +8,7 @@ from contextlib import closing, contextmanager
 from functools import cached_property
 from typing import NamedTuple
 
+from py4j.java_collections import JavaArray
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
@@ -35,20 +36,17 @@ class Files:
         system, located = self._locate(path)
         return system.exists(located)
 
-    def matches(self, pattern: str) -> bool:
-        """Whether any file or folder fits a glob."""
+    def glob(self, pattern: str) -> list[str]:
+        """The files and folders that fit a pattern."""
         system, located = self._locate(pattern)
-        return bool(system.globStatus(located))
+        return self._paths(system.globStatus(located))
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without those that Spark hides; none if it is absent."""
         system, located = self._locate(folder)
         if not system.isDirectory(located):
             return []
-        # The listing is joined inside the JVM, because every call into it takes time.
-        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(located))
-        listing = self._class("scala.Predef").genericWrapArray(paths).mkString("\n")
-        names = (path.rpartition("/")[2] for path in listing.splitlines())
+        names = (path.rpartition("/")[2] for path in self._paths(system.listStatus(located)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def usage(self, path: str) -> Usage:
@@ -102,6 +100,13 @@ class Files:
                 stream.write(bytearray(f"{line}\n", "utf-8"))
             self.rename(draft, path)
 
+    def _paths(self, statuses: JavaArray | None) -> list[str]:
+        """The paths of a listing. They are joined inside the JVM, since each call takes time."""
+        if not statuses:
+            return []
+        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        return self._class("scala.Predef").genericWrapArray(paths).mkString("\n").split("\n")
+
     def _class(self, name: str) -> JavaClass:
         return getattr(self._spark._jvm, name)
 

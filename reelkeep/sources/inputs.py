@@ -114,20 +114,22 @@ _HOLD_DOCUMENTS = ("person_requests", "backup_runs", "backup_posts", "backup_log
 
 
 class Source(NamedTuple):
-    """Where an input lies, as a path or a glob, and whether it is parquet, tsv or json."""
+    """An input's format, which is parquet, tsv or json, and the paths that fit its pattern now."""
 
     format: str
-    path: str
+    pattern: str
+    paths: list[str]
 
 
 def find_input(spark: SparkSession, data_dir: str, name: str) -> Source | None:
     """The files of an input; None if the folder has none."""
-    if name in FEEDS:
-        as_text = Source("tsv", f"{data_dir}/{FEEDS[name].file_name}*")
-    else:
-        as_text = Source("json", f"{data_dir}/{name}.jsonl*")
-    forms, files = [Source("parquet", f"{data_dir}/{name}.parquet"), as_text], Files(spark)
-    return next((source for source in forms if files.matches(source.path)), None)
+    as_text = {"tsv": f"{FEEDS[name].file_name}*"} if name in FEEDS else {"json": f"{name}.jsonl*"}
+    # A stream takes a single file only if it is given a pattern, which the braces make it.
+    for file_format, ending in {"parquet": f"{name}.{{parquet}}", **as_text}.items():
+        pattern = f"{data_dir}/{ending}"
+        if paths := Files(spark).glob(pattern):
+            return Source(file_format, pattern, paths)
+    return None
 
 
 def require_input(spark: SparkSession, data_dir: str, name: str) -> Source:
@@ -145,12 +147,12 @@ def read_input(spark: SparkSession, data_dir: str, name: str, spread: bool = Tru
     """
     source = require_input(configure(spark), data_dir, name)
     if source.format == "tsv":
-        return read_tsv(spark, source.path, FEEDS[name])
+        return read_tsv(spark, source.paths, FEEDS[name])
     reader = spark.read.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
     if source.format == "json":
-        return reader.options(**_JSON_OPTIONS).json(source.path)
-    rows = reader.parquet(source.path)
-    return _spread(rows, source.path, name) if spread else rows
+        return reader.options(**_JSON_OPTIONS).json(source.paths)
+    rows = reader.parquet(*source.paths)
+    return _spread(rows, source, name) if spread else rows
 
 
 def watch_input(spark: SparkSession, data_dir: str, name: str, **options: object) -> DataFrame:
@@ -160,14 +162,13 @@ def watch_input(spark: SparkSession, data_dir: str, name: str, **options: object
         raise ValueError(f"{name} is tab-separated text, which must be read file by file")
     reader = spark.readStream.schema(SCHEMAS[name]).options(recursiveFileLookup=True, **options)
     if source.format == "json":
-        return reader.options(**_JSON_OPTIONS).json(source.path)
-    # A stream takes a single file only if its path is a glob, which the braces make it.
-    return _spread(reader.parquet(f"{data_dir}/{{{name}.parquet}}"), source.path, name)
+        return reader.options(**_JSON_OPTIONS).json(source.pattern)
+    return _spread(reader.parquet(source.pattern), source, name)
 
 
-def _spread(rows: DataFrame, path: str, name: str) -> DataFrame:
+def _spread(rows: DataFrame, source: Source, name: str) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    file_count, size = Files(rows.sparkSession).usage(path)
+    file_count, size = Files(rows.sparkSession).usage(source.paths[0])
     least, most = _SPREAD_DOCUMENTS if name in _HOLD_DOCUMENTS else _SPREAD_PLAIN_ROWS
     tasks = min(cores, size // least)
     if file_count < tasks and size < tasks * most:

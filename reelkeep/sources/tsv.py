@@ -71,12 +71,14 @@ def read_tsv(
     name; without one, the data lines are numbered in order of file name and position.
     ``staged`` reads the files of ``stage_tsv``.
     """
-    layouts = _files_by_header(spark, path, feed)
+    files = sorted(decode_uri(uri) for uri in spark.read.text(path).inputFiles())
+    # Staged files are many and all start with the same header.
+    layouts = _group_by_header(spark, files[:1] if staged else files, feed)
     if not layouts:
         return report_frame(spark, [], feed.schema)
     rows = union_all(
-        _read_layout(spark, path if len(layouts) == 1 else files, header, feed, staged)
-        for header, files in layouts.items()
+        _read_layout(spark, path if len(layouts) == 1 else alike, header, feed, staged)
+        for header, alike in layouts.items()
     )
     if not all("line_no" in _header_names(header) for header in layouts):
         rows = number_blocks(rows.drop("line_no"), ["_file", "_split"], "line_no")
@@ -96,11 +98,8 @@ def _header_names(header: str) -> list[str]:
     return [name.strip('"') for name in header.split("\t")]
 
 
-def _files_by_header(
-    spark: SparkSession, path: str | list[str], feed: FeedSpec
-) -> dict[str, list[str]]:
+def _group_by_header(spark: SparkSession, files: list[str], feed: FeedSpec) -> dict[str, list[str]]:
     """Check the first line of every file, before any row is read."""
-    files = sorted(decode_uri(uri) for uri in spark.read.text(path).inputFiles())
     layouts = defaultdict(list)
     for file, line in run_together(spark, Files(spark).first_line, files).items():
         if line is None:

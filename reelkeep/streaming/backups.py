@@ -21,7 +21,7 @@ from reelkeep.functions.times import elapsed_micros, micros, time_slot
 from reelkeep.operators.frames import union_all, value_range
 from reelkeep.operators.intervals import events_within, merge_spans
 from reelkeep.operators.joins import lookup
-from reelkeep.streaming.follower import Follower
+from reelkeep.streaming.follower import Follower, persisted
 from reelkeep.streaming.merging import ChangeTable
 from reelkeep.workspace import materialize
 
@@ -37,15 +37,16 @@ class LogKeeper(Follower):
 
     def __init__(self, spark: SparkSession, data_dir: str, target: str | None = None) -> None:
         super().__init__(spark, data_dir, target)
-        self.log = BackupLog(spark, f"{self.folder}/log")
+        self.log = BackupLog(spark, self.folder)
         self.quarantine = self.table("quarantine", INVALID_POST_SCHEMA)
 
     def prepare(self, posts: DataFrame) -> DataFrame:
         return parse_posts(posts)
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        self.quarantine.append(invalid_posts(batch), label)
-        self.log.push(batch.where(is_valid()), "post_id", "post", label)
+        with persisted(batch):
+            self.quarantine.append(invalid_posts(batch), label)
+            self.log.push(batch.where(is_valid()), "post_id", "post", label)
 
     def result(self) -> DataFrame:
         entries = parse_entries(self.log.read())

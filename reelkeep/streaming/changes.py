@@ -2,86 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkeep.catalog.reading import open_catalog
 from reelkeep.functions.numbers import widened
-from reelkeep.functions.times import utc_date
 from reelkeep.operators.keyed import DELETED, INSERTED, last_per_key
+from reelkeep.people.archive import ChangeArchive
 from reelkeep.people.changes import is_slow, lag_micros
 from reelkeep.people.requests import PEOPLE
-from reelkeep.sources.files import Files
-from reelkeep.sources.inputs import SCHEMAS
-from reelkeep.sources.tables import new_label
 from reelkeep.streaming.follower import Follower
 from reelkeep.streaming.merging import MergedTable
 
 LAG_WINDOW, LAG_SLIDE = "1 hour", "15 minutes"
 
 
-class ChangeArchive:
-    """Each change once, in one folder per commit day.
-
-    The archive is its own record of what was seen. Copies of a change share their day and
-    position, so a batch is compared only with that range of the archive.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        self._spark = spark
-        self._path = path
-        self._schema = f"{schema}, commit_day date"
-        self._files = Files(spark)
-        self._files.make_folder(path)
-
-    def read(self) -> DataFrame:
-        """All archived changes."""
-        return self._spark.read.schema(self._schema).parquet(self._path).drop("part")
-
-    @contextmanager
-    def adding(self, changes: DataFrame) -> Iterator[DataFrame]:
-        """Give the changes that are new, and archive them once the block has succeeded.
-
-        If that stops between two days, adding the same changes again completes it.
-        """
-        fresh = self._not_archived(changes.withColumn("commit_day", utc_date("committed_at")))
-        # Otherwise every task would write a file for every day. A large day is still split.
-        by_day = fresh.hint("rebalance", "commit_day")
-        with self._files.staging(self._path) as staging:
-            days = f"{staging}/days"
-            by_day.write.partitionBy("commit_day").parquet(days)
-            yield self._spark.read.schema(self._schema).parquet(days)
-            part = f"part={new_label()}"
-            for day in self._files.names(days):
-                self._files.rename(f"{days}/{day}", f"{self._path}/{day}/{part}")
-
-    def add(self, changes: DataFrame) -> None:
-        """Archive the changes that are new."""
-        with self.adding(changes):
-            pass
-
-    def _not_archived(self, changes: DataFrame) -> DataFrame:
-        if not self._files.names(self._path):
-            return changes.distinct()
-        bounds = [bound(name) for name in ("commit_day", "lsn") for bound in (F.min, F.max)]
-        first_day, last_day, low, high = changes.agg(*bounds).first()
-        nearby = self.read().where(
-            F.col("commit_day").between(first_day, last_day) & F.col("lsn").between(low, high)
-        )
-        return changes.distinct().join(nearby, "lsn", "left_anti")
-
-
 class Archiver(Follower):
-    """Archives the change stream exactly once."""
+    """Archives the change stream exactly once, in the target's folder ``archive``."""
 
     inputs = ("person_changes",)
 
     def __init__(self, spark: SparkSession, data_dir: str, target: str | None = None) -> None:
         super().__init__(spark, data_dir, target)
-        self.archive = ChangeArchive(spark, f"{self.folder}/archive", SCHEMAS["person_changes"])
+        self.archive = ChangeArchive(spark, f"{self.folder}/archive").create()
 
     def prepare(self, changes: DataFrame) -> DataFrame:
         return changes
@@ -114,9 +57,8 @@ class LagMonitor(Follower):
             "max_lag_us bigint, total_lag_us decimal(38,0)"
         )
         self.windows = MergedTable(self.table("lag_windows", schema), _add_up_windows)
-        self.counted = ChangeArchive(
-            spark, f"{self.folder}/counted", "lsn bigint, committed_at timestamp, lag bigint"
-        )
+        lags = "lsn bigint, committed_at timestamp, lag bigint"
+        self.counted = ChangeArchive(spark, f"{self.folder}/counted", lags).create()
 
     def prepare(self, changes: DataFrame) -> DataFrame:
         return changes.select("lsn", "committed_at", lag_micros().alias("lag"))

@@ -28,7 +28,7 @@ class FeedLoader(Follower):
 
     def watch(self, name: str, **options: object) -> DataFrame:
         if self._source.format == "tsv":
-            return watch_tsv_files(self.spark, self._source.path, **options)
+            return watch_tsv_files(self.spark, self._source.pattern, **options)
         return super().watch(name, **options)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +14,16 @@ from reelkeep.sources.tables import StoredTable
 from reelkeep.workspace import output_folder, temporary_steps
 
 
+@contextmanager
+def persisted(batch: DataFrame) -> Iterator[None]:
+    """Keep a batch while it is written to several tables, so that it is computed only once."""
+    batch.persist()
+    try:
+        yield
+    finally:
+        batch.unpersist()
+
+
 class Follower(ABC):
     """A stream over the files that arrive in a data folder, with its tables under ``target``.
 

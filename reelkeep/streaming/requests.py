@@ -22,7 +22,7 @@ from reelkeep.people.requests import (
     rejected_requests,
     winning_writes,
 )
-from reelkeep.streaming.follower import Follower
+from reelkeep.streaming.follower import Follower, persisted
 from reelkeep.streaming.merging import ChangeTable, MergedTable
 
 LATE_AFTER = timedelta(seconds=600)
@@ -49,12 +49,9 @@ class PeopleWriter(Follower):
         return parse_requests(requests)
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        batch.persist()
-        try:
+        with persisted(batch):
             self.quarantine.append(rejected_requests(batch), label)
             self.people.merge(accepted_writes(batch), label)
-        finally:
-            batch.unpersist()
 
     def result(self) -> DataFrame:
         return self.people.read().select(*PEOPLE.column_names)
@@ -92,12 +89,10 @@ class TrafficMonitor(Follower):
         )
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        # The state store only advances when the batch is computed, even if its write is skipped.
-        batch.persist().count()
-        try:
+        with persisted(batch):
+            # The state only advances when the batch is computed, even if its write is skipped.
+            batch.count()
             self.hours.upsert(batch, label)
-        finally:
-            batch.unpersist()
 
     def result(self) -> DataFrame:
         return self.hours.read()

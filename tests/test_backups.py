@@ -19,8 +19,13 @@ from reelkeep.plans.snapshots.catalog import (
     snapshot_full_catalog,
     verify_backup,
 )
-from reelkeep.plans.snapshots.people import SIX_DAY_CYCLE, run_snapshot_schedule
+from reelkeep.plans.snapshots.people import (
+    SIX_DAY_CYCLE,
+    point_in_time_recovery,
+    run_snapshot_schedule,
+)
 from reelkeep.sources.tables import StoredTable
+from reelkeep.streaming.changes import stream_archive_changes
 from reelkeep.workspace import report_frame
 from tests.support import as_tuples, assert_rows, march, numbered, query_catalog, write_inputs
 
@@ -52,9 +57,8 @@ def test_the_stored_log_keeps_the_latest_500_as_complete_json(spark, tmp_path, t
     )
     assert log.ingest_backup_posts(spark, folder, target).count() == 503
 
-    stored = [
-        json.loads(row[1]) for row in sorted(as_tuples(BackupLog(spark, f"{target}/log").read()))
-    ]
+    assert as_tuples(log.list_backup_log(spark, target, 2).select("label")) == [("503",), ("502",)]
+    stored = [json.loads(row[1]) for row in sorted(as_tuples(BackupLog(spark, target).read()))]
     assert [members["id"] for members in stored] == [f"1740787200:{n}" for n in range(4, 504)]
     assert list(stored[0]) == list(MEMBER_COLUMNS)
     assert (stored[0]["when"], stored[0]["wal_start"]) == ("2025-03-01T00:00:00.000000Z", "0A")
@@ -160,6 +164,13 @@ def test_a_restarted_schedule_skips_finished_snapshots(spark, awkward_dir, targe
     assert set(Path(target).rglob("*")) == files
 
 
+def test_recovery_needs_only_the_base_snapshot_and_the_archive(spark, awkward_dir, target):
+    stream_archive_changes(spark, awkward_dir, f"{target}_stream")
+    expected = as_tuples(point_in_time_recovery(spark, awkward_dir, march(3, 1), target))
+    lost_inputs, archive = f"{target}_lost", f"{target}_stream/archive"
+    assert_rows(point_in_time_recovery(spark, lost_inputs, march(3, 1), target, archive), expected)
+
+
 def test_a_catalogue_snapshot_restores_every_table(spark, awkward_dir, target):
     report = snapshot_full_catalog(spark, awkward_dir, f"{target}_snapshots", restore_to=target)
     assert sorted(row[0] for row in as_tuples(report)) == sorted(TABLES)

@@ -58,6 +58,42 @@ def test_predicted_categories_beat_the_commonest_category(spark, medium_dir, tar
     assert reported_scores(spark, target) == pytest.approx((accuracy, baseline))
 
 
+@pytest.fixture(scope="module")
+def planted_dir(tmp_path_factory) -> str:
+    """Made-up rows in which a word gives the genre, the genre the rating and the job the category.
+
+    Lines that are empty, repeated, too long or without a parent are mixed in.
+    """
+    kinds = [("moon", "SciFi", "8.0", "camera", "crew"), ("love", "Drama", "3.0", None, "actor")]
+    titles, ratings, credits = [], [], []
+    for number in range(60):
+        tconst, (word, genre, rating, job, category) = f"tt{number}", kinds[number % 2]
+        titles += [(tconst, "movie", f" The {word.upper()} ", *[None] * 5, f"{genre}, \\N,")] * 2
+        ratings += [(tconst, "99.95"), (tconst, rating), (tconst, "5.5")]
+        credits += [(tconst, "1", "nm9", "orphan"), (tconst, "1", "nm1", category, job)]
+    return write_inputs(
+        tmp_path_factory.mktemp("planted"),
+        title_feed=numbered(*titles, (None,), ("tt61", None, "𠮷" * 9000), ("x" * 21, "movie")),
+        name_feed=numbered(("nm1",), (None,)),
+        rating_feed=numbered(*ratings, (None, "7,5")),
+        principal_feed=numbered(*credits, (None, "1", None), ("tt1", "x", "nm1")),
+    )
+
+
+@pytest.mark.parametrize(
+    ("predict", "answers"),
+    [
+        (predict_ratings, [pytest.approx(8, abs=0.2), pytest.approx(3, abs=0.2)]),
+        (predict_genres, ["SciFi", "Drama"]),
+        (predict_credit_category, ["crew", "actor"]),
+    ],
+)
+def test_a_planted_rule_is_learnt_among_odd_rows(spark, planted_dir, predict, answers):
+    held_out = as_tuples(predict(spark, planted_dir).where("fold = 'test'"))
+    expected = {f"tt{number}": answers[number % 2] for number in range(0, 60, 5)}
+    assert {row[0]: row[-1] for row in held_out} == expected
+
+
 def labelled_inputs(folder, numbers, held_out_label: str, held_out_rating: str) -> str:
     def label(n: int) -> str:
         return held_out_label if n % 5 == 0 else "ab"[n % 2]
@@ -107,10 +143,15 @@ def test_predictions_from_no_train_title_and_from_a_single_one(spark, tmp_path,
         assert [row[-1] for row in as_tuples(predict(spark, folder))] == [answer, answer]
 
 
-def test_similar_titles_equal_a_comparison_of_all_pairs(spark, small_dir):
-    [(title_count,)] = query_catalog(small_dir, "SELECT count(*) FROM title_basics")
+@pytest.fixture(params=["small_dir", "awkward_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+def test_similar_titles_equal_a_comparison_of_all_pairs(spark, data_dir):
+    [(title_count,)] = query_catalog(data_dir, "SELECT count(*) FROM title_basics")
     holdings = query_catalog(
-        small_dir,
+        data_dir,
         """
         SELECT tconst, 'person', nconst FROM principals
         UNION SELECT tconst, 'person', nconst FROM (FROM crew_directors UNION FROM crew_writers)
@@ -129,7 +170,7 @@ def test_similar_titles_equal_a_comparison_of_all_pairs(spark, small_dir):
         return sum(best.values())
 
     lists = defaultdict(list)
-    for title, _, other, found, *_ in sorted(as_tuples(recommend_similar_titles(spark, small_dir))):
+    for title, _, other, found, *_ in sorted(as_tuples(recommend_similar_titles(spark, data_dir))):
         assert found == pytest.approx(score(title, other))
         lists[title].append(found)
     for title in features:

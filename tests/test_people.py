@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import math
+import random
+import string
 from collections import Counter
 from statistics import mean
 
@@ -142,3 +144,26 @@ def test_identities_merge_on_evidence_and_keep_namesakes_apart(spark, tmp_path):
     expected = [(person[0], person[0][:4], "feed") for person in people]
     expected.append(("nm00", "nm80", "service"))
     assert_rows(resolved.select("nconst", "surviving_nconst", "source"), expected)
+
+
+def test_planted_misspellings_are_all_found_and_nobody_else_is_merged(spark, tmp_path):
+    dice = random.Random(8)
+    slips = [
+        str.upper,
+        lambda name: f" {name.replace(' ', ' - ')}\u3000",
+        lambda name: name[:3] + name[4:],
+        lambda name: name[:8] + "q" + name[8:],
+        lambda name: name[:-1] + "é",
+    ]
+    people, expected = [], []
+    for number in range(300):
+        name = " ".join("".join(dice.choices(string.ascii_lowercase, k=6)) for _ in range(2))
+        nconst, year = f"nm{number:03d}", dice.randrange(1950, 1955)
+        people += [(nconst, name, str(year)), (f"{nconst}x", name, str(year + 30))]
+        expected += [(nconst, nconst), (f"{nconst}x", f"{nconst}x")]
+        for copy, slip in zip("ab", dice.sample(slips, number % 3)):
+            people.append((nconst + copy, slip(name), str(year)))
+            expected.append((nconst + copy, nconst))
+    folder = write_inputs(tmp_path, name_feed=numbered(*people))
+    resolved = identities.resolve_person_identities(spark, folder)
+    assert_rows(resolved.select("nconst", "surviving_nconst"), expected)

@@ -8,6 +8,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from reelkeep import workspace
@@ -40,6 +41,17 @@ def test_a_write_that_fails_midway_leaves_nothing_behind(spark, target, write):
     assert os.listdir(target) == ["v000001"]
 
 
+def test_rows_of_a_retried_task_are_stored_and_counted_once(spark, target):
+    def fail_on_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    table = StoredTable(spark, target, "id bigint")
+    rows = spark.range(0, 60_000, 1, 2).mapInArrow(fail_on_the_first_attempt, table.schema)
+    assert table.append(rows) == table.read().count() == table.read().distinct().count() == 60_000
+
+
 def test_a_reader_keeps_the_rows_it_started_with(spark, target):
     table = StoredTable(spark, target, "id bigint")
     table.append(spark.range(1))

@@ -6,6 +6,7 @@ from decimal import Decimal
 from itertools import pairwise
 from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
@@ -73,7 +74,7 @@ def test_a_copy_is_compared_with_its_source_row_by_row(spark, target):
 
 
 def test_compaction_keeps_the_rows_and_gives_each_file_a_range_of_keys(spark, target, many_blocks):
-    links = [(f"tt{n:03d}", f"nm{n % 7}") for n in range(200)]
+    links = [(f"tt{n:03d}", f"nm{n * 7 % 200}") for n in range(200)]
     for part in (links[::2], links[1::2]):
         store(spark, target, crew_writers=part)
     status = upkeep.compact_catalog(spark, target).where("stored_rows > 0").drop("stored_bytes")
@@ -85,6 +86,10 @@ def test_compaction_keeps_the_rows_and_gives_each_file_a_range_of_keys(spark, ta
     keys = [pq.read_table(file)["tconst"].to_pylist() for file in files]
     assert len(keys) > 1
     assert all(max(earlier) < min(later) for earlier, later in pairwise(keys))
+    with duckdb.connect() as connection:
+        columns = connection.sql(f"FROM parquet_metadata('{files[0]}')")
+        filtered = columns.filter("bloom_filter_offset IS NOT NULL").select("path_in_schema")
+        assert filtered.fetchall() == [("nconst",)]
 
 
 def test_a_widened_column_takes_the_rows_that_were_too_long(spark, tmp_path, target):
