@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from threading import Lock
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from reelkeep.catalog.tables import TABLES
 from reelkeep.operators.constraints import offered_rows, with_parents, within_limits
 from reelkeep.operators.keyed import first_per_key
 from reelkeep.sources.files import Files
-from reelkeep.sources.inputs import read_input
+from reelkeep.sources.inputs import FEEDS, read_input
 from reelkeep.sources.namespace import Namespace
 from reelkeep.workspace import materialize, output_folder, run_together
 
@@ -33,13 +34,15 @@ class FeedCatalog:
         self.spark = spark
         self._data_dir = data_dir
         self._feeds: dict[str, DataFrame] = {}
+        self._opening = {name: Lock() for name in FEEDS}
         self._keys: dict[str, DataFrame] = {}
         self._rows: dict[str, DataFrame] = {}
 
     def feed(self, name: str) -> DataFrame:
-        """The raw lines of a feed."""
-        if name not in self._feeds:
-            self._feeds[name] = read_input(self.spark, self._data_dir, name)
+        """The raw lines of a feed. Text is parsed only once, however many tables ask at a time."""
+        with self._opening[name]:
+            if name not in self._feeds:
+                self._feeds[name] = read_input(self.spark, self._data_dir, name)
         return self._feeds[name]
 
     def offered(self, name: str) -> DataFrame:

@@ -109,12 +109,10 @@ def _is_orphan(found: dict[ForeignKey, Column]) -> Column:
     )
 
 
-def count_orphans(rows: DataFrame, spec: TableSpec, parent_keys: ParentKeys) -> int:
-    """How many rows have a foreign key that leads to no parent."""
-    if not spec.foreign_keys:
-        return 0
+def orphans(rows: DataFrame, spec: TableSpec, parent_keys: ParentKeys) -> DataFrame:
+    """The rows with a foreign key that leads to no parent."""
     marked, found = _mark_parents(rows, spec, parent_keys)
-    return marked.where(_is_orphan(found)).count()
+    return marked.where(_is_orphan(found)).select(*rows.columns)
 
 
 def _with_reasons(rows: DataFrame, spec: TableSpec) -> DataFrame:

@@ -9,11 +9,12 @@ from reelkeep.catalog.measures import genre_lists
 from reelkeep.catalog.reading import open_catalog, open_namespace
 from reelkeep.catalog.tables import TABLES
 from reelkeep.functions.text import MISSING
-from reelkeep.operators.constraints import count_orphans, offered_rows, with_parents, within_limits
+from reelkeep.operators.constraints import offered_rows, orphans, with_parents, within_limits
 from reelkeep.operators.differences import require_same_rows
 from reelkeep.operators.frames import row_counts, union_all
 from reelkeep.operators.graph import with_ancestors_of
 from reelkeep.sources.inputs import FEEDS
+from reelkeep.sources.namespace import Namespace
 from reelkeep.sources.tsv import quote, read_tsv, write_tsv
 from reelkeep.workspace import (
     materialize,
@@ -57,6 +58,12 @@ def export_title_feed(spark: SparkSession, data_dir: str, target: str | None = N
     return titles.select("tconst", F.concat_ws("\t", *map(quote, fields)).alias("feed_line"))
 
 
+def _require_parents(namespace: Namespace) -> None:
+    found = {name: orphans(namespace.read(name), TABLES[name], namespace.keys) for name in TABLES}
+    if broken := [name for name, count in row_counts(found).items() if count]:
+        raise RuntimeError(f"rows of {', '.join(broken)} in {namespace.location} lack a parent")
+
+
 def extract_catalog_subset(
     spark: SparkSession, data_dir: str, target: str | None = None, min_votes: int = 100
 ) -> DataFrame:
@@ -87,12 +94,10 @@ def extract_catalog_subset(
             kept = source[name].join(roots[name], roots[name].columns, "left_semi")
         else:
             kept = with_parents(source[name], TABLES[name], copy.keys)
-        written = copy.table(name).append(kept)
-        if orphans := count_orphans(copy.read(name), TABLES[name], copy.keys):
-            raise RuntimeError(f"{orphans} rows of the copied {name} lack a parent")
-        return written
+        return copy.table(name).append(kept)
 
     kept_rows = run_together(spark, copy_table, TABLES, after=lambda name: TABLES[name].parents)
+    _require_parents(copy)
     return report_frame(
         spark,
         [(name, count, kept_rows[name]) for name, count in row_counts(source).items()],

@@ -17,6 +17,7 @@ from reelkeep.backups.log import (
     parse_posts,
 )
 from reelkeep.backups.manifests import good_runs, is_good_run, read_manifests
+from reelkeep.functions.text import non_empty
 from reelkeep.functions.times import elapsed_micros, micros, time_slot
 from reelkeep.operators.frames import union_all, value_range
 from reelkeep.operators.intervals import events_within, merge_spans
@@ -88,25 +89,26 @@ class GapWatcher(Follower):
         ends = [F.min("first").alias("first"), F.max("last").alias("last")]
         spans = self.stretches.read().unionByName(batch)
         self.stretches.replace(merge_spans(spans, "stanza", LONGEST_GAP, ends), label)
-
-        stretches = self.stretches.read()
-        [clock] = stretches.agg(F.max(F.unix_micros("end"))).first()
-        following = F.lead("first").over(Window.partitionBy("stanza").orderBy("start"))
-        now = F.timestamp_micros(F.lit(clock).cast("bigint"))
-        gaps = stretches.where(F.col("stanza").isNotNull()).select(
-            "last.run_id",
-            "stanza",
-            F.col("end").alias("gap_start"),
-            F.coalesce(following["started_at"], now).alias("gap_end"),
-            following["run_id"].alias("next_run_id"),
-        )
-        too_long = elapsed_micros("gap_start", "gap_end") > micros(LONGEST_GAP)
-        self.alerts.replace(gaps.where(too_long), label)
+        self.alerts.replace(_long_gaps(self.stretches.read()), label)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
 
+def _long_gaps(stretches: DataFrame) -> DataFrame:
+    """The gaps after the stretches. A stanza's last one lasts until the latest run of any kind."""
+    _, clock = value_range(stretches, F.unix_micros("end"))
+    following = F.lead("first").over(Window.partitionBy("stanza").orderBy("start"))
+    gaps = stretches.where(F.col("stanza").isNotNull()).select(
+        "last.run_id",
+        "stanza",
+        F.col("end").alias("gap_start"),
+        F.coalesce(following["started_at"], F.timestamp_micros(F.lit(clock))).alias("gap_end"),
+        following["run_id"].alias("next_run_id"),
+    )
+    return gaps.where(elapsed_micros("gap_start", "gap_end") > micros(LONGEST_GAP))
+
+
 class RunMatcher(Follower):
     """Counts, for each good run, the posts about it that came in time.
 
@@ -138,20 +140,11 @@ class RunMatcher(Follower):
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         self.seen.append(batch, label)
-        arrived, slot = self.seen.read(label), time_slot("time", POST_DEADLINE)
-        has_label = F.col("label").isNotNull() & (F.col("label") != "")
-
-        # A post concerns the runs of its own slot and the one before, and those reach a slot ahead.
-        shifts = arrived.where(has_label).withColumn("shift", F.explode(F.lit([-1, 0, 1])))
-        touched = shifts.groupBy(*self._KEY, (slot + F.col("shift")).alias("slot")).agg(
-            (F.min("shift") <= 0).alias("recount")
-        )
-        first, last = value_range(arrived, slot)
-        period = [
-            F.timestamp_micros(F.lit(n * micros(POST_DEADLINE))) for n in (first - 1, last + 2)
-        ]
-        recent = self.seen.read().where(F.col("time").between(*period)).withColumn("slot", slot)
-        nearby = materialize(lookup(recent, touched, [*self._KEY, "slot"]))
+        arrived, has_label = self.seen.read(label), non_empty("label").isNotNull()
+        if self.seen.labels() == [label]:
+            nearby = arrived.where(has_label).withColumn("recount", F.lit(True))
+        else:
+            nearby = self._seen_around(arrived.where(has_label))
 
         runs, posts = nearby.where("is_run AND recount"), nearby.where("NOT is_run")
         counted = events_within(runs, posts, self._KEY, POST_DEADLINE)
@@ -166,6 +159,20 @@ class RunMatcher(Follower):
     def result(self) -> DataFrame:
         return self.matches.read()
 
+    def _seen_around(self, arrived: DataFrame) -> DataFrame:
+        """The runs that new rows may concern, marked for ``recount``, and the posts those need."""
+        slot = time_slot("time", POST_DEADLINE)
+        # A post concerns the runs of its own slot and the one before, and those reach a slot ahead.
+        touched = (
+            arrived.withColumn("shift", F.explode(F.lit([-1, 0, 1])))
+            .groupBy(*self._KEY, (slot + F.col("shift")).alias("slot"))
+            .agg((F.min("shift") <= 0).alias("recount"))
+        )
+        first, last = value_range(arrived, slot)
+        ends = [F.timestamp_micros(F.lit(n * micros(POST_DEADLINE))) for n in (first - 1, last + 2)]
+        recent = self.seen.read().where(F.col("time").between(*ends)).withColumn("slot", slot)
+        return materialize(lookup(recent, touched, [*self._KEY, "slot"]))
+
 
 def stream_backup_log(
     spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None

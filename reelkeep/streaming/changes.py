@@ -129,8 +129,15 @@ def stream_replication_lag(
 
 
 def stream_mirror_people(
-    spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    every: str | None = None,
+    catalog_dir: str | None = None,
 ) -> DataFrame:
-    """Copy the loaded people, follow the changes that reach the standby, and return the mirror."""
-    people = open_catalog(spark, data_dir).read(PEOPLE.name)
+    """Copy the loaded people, follow the changes that reach the standby, and return the mirror.
+
+    The copy is taken once, from ``catalog_dir`` or else from the data folder's name feed.
+    """
+    people = open_catalog(spark, catalog_dir or data_dir).read(PEOPLE.name)
     return Mirror(spark, data_dir, target).seed(people).run(every)

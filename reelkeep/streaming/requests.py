@@ -143,10 +143,17 @@ class SessionTracker(Follower):
 
 
 def stream_person_requests(
-    spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    every: str | None = None,
+    catalog_dir: str | None = None,
 ) -> DataFrame:
-    """Stream the write requests into the loaded person table, and return the final table."""
-    people = open_catalog(spark, data_dir).read(PEOPLE.name)
+    """Stream the write requests into the loaded person table, and return the final table.
+
+    The table starts as the people of ``catalog_dir``, or else of the data folder's name feed.
+    """
+    people = open_catalog(spark, catalog_dir or data_dir).read(PEOPLE.name)
     return PeopleWriter(spark, data_dir, target).seed(people).run(every)
 
 
