@@ -17,7 +17,15 @@ from pyspark.sql import functions as F
 
 from reelkeep.catalog.reading import is_namespace, open_namespace
 from reelkeep.catalog.tables import TABLES, tables_of, with_ancestors
-from reelkeep.operators.constraints import ELIGIBLE, INVALID, ORPHANED, judge, narrow, offered_rows
+from reelkeep.operators.constraints import (
+    ELIGIBLE,
+    INVALID,
+    ORPHANED,
+    judge,
+    narrow,
+    offered_rows,
+    orphans,
+)
 from reelkeep.operators.frames import union_all
 from reelkeep.operators.joins import mark_matches
 from reelkeep.sources.inputs import FEEDS, find_input, read_feeds
@@ -111,8 +119,9 @@ class Loader:
         row = F.from_json("offered_row", offered_rows(no_lines, spec).schema)
         waiting = parked.read().select("offered_row", F.inline(F.array(row)))
         counts = Loader(self.namespace).load_rows(name, waiting.drop("offered_row"), label)
-        judged = judge(waiting, spec, self.namespace.keys)
-        parked.replace(judged.where(F.col("outcome") == ORPHANED).select("line_no", "offered_row"))
+        still_waiting = orphans(waiting, spec, self.namespace.keys)
+        # A load that was repeated has parked its orphans twice.
+        parked.replace(still_waiting.select("line_no", "offered_row").distinct())
         return counts
 
     def load_rows(self, name: str, offered: DataFrame, label: str | None = None) -> LoadCounts:

@@ -19,17 +19,17 @@ _SCHEMA = ", ".join(f"{name} bigint" for name in ["block", *_WORDS, "blocks"])
 _KEYS_PER_BLOCK = 32
 
 
-def _block(key: str, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(blocks))
+def _with_hashes(rows: DataFrame, key: str, blocks: int) -> DataFrame:
+    """Add the key's ``block``, and a second hash from which its bits are taken."""
+    block = F.pmod(F.xxhash64(key), F.lit(blocks))
+    return rows.withColumns({"block": block, "_hash": F.xxhash64(key, F.lit("bits"))})
 
 
-def _bits(key: str) -> dict[str, Column]:
-    """The key's bit in each word, each from six other bits of a second hash."""
-    scrambled, one = F.xxhash64(key, F.lit("bits")), F.lit(1).cast("bigint")
-    positions = [F.shiftright(scrambled, 6 * n).bitwiseAND(63).cast("int") for n in range(8)]
+def _bits() -> dict[str, Column]:
+    """The key's bit in each word, each from six other bits of its second hash."""
     return {
-        word: F.call_function("shiftleft", one, position)
-        for word, position in zip(_WORDS, positions, strict=True)
+        word: F.expr(f"shiftleft(1L, int(shiftright(_hash, {6 * number}) & 63))")
+        for number, word in enumerate(_WORDS)
     }
 
 
@@ -44,8 +44,8 @@ class BloomTable:
     def build(cls, keys: DataFrame, expected: int, path: str) -> BloomTable:
         """Summarise a column of at most about ``expected`` distinct keys and store the result."""
         [key], blocks = keys.columns, expected // _KEYS_PER_BLOCK + 1
-        words = [F.bit_or(bit).alias(word) for word, bit in _bits(key).items()]
-        summary = keys.groupBy(_block(key, blocks).alias("block")).agg(*words)
+        words = [F.bit_or(bit).alias(word) for word, bit in _bits().items()]
+        summary = _with_hashes(keys, key, blocks).groupBy("block").agg(*words)
         summary.withColumn("blocks", F.lit(blocks).cast("bigint")).write.parquet(path)
         return cls.load(keys.sparkSession, path)
 
@@ -58,7 +58,7 @@ class BloomTable:
 
     def mark(self, rows: DataFrame, key: str, name: str) -> DataFrame:
         """Add a column that is false only if the row's key is certainly not in the set."""
-        placed = rows.withColumn("block", _block(key, self.blocks))
+        placed = _with_hashes(rows, key, self.blocks)
         probed = lookup(placed, broadcast_if_small(self.rows, self.blocks), "block", "left")
-        all_set = all_of(F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits(key).items())
+        all_set = all_of(F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits().items())
         return probed.select(*rows.columns, F.coalesce(all_set, F.lit(False)).alias(name))

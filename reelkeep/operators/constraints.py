@@ -49,12 +49,13 @@ def narrow(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.withColumns({c.name: F.col(c.name).try_cast(c.type) for c in numbers})
 
 
-def broken_limits(spec: TableSpec) -> dict[str, Column]:
-    """For each limit, named ``rule:column``, a condition that is true if a row breaks it."""
+def broken_limits(rows: DataFrame, spec: TableSpec) -> dict[str, Column]:
+    """For each limit that the rows might break, named ``rule:column``, whether a row does."""
     checks = {}
     for column in spec.columns:
         name = column.name
-        if not column.nullable:
+        # A check that cannot fail would still keep Spark from skipping the column in the scan.
+        if not column.nullable and rows.schema[name].nullable:
             checks[f"not_null:{name}"] = f"{name} IS NULL"
         if column.max_length is not None:
             checks[f"length:{name}"] = f"length({name}) > {column.max_length}"
@@ -64,14 +65,14 @@ def broken_limits(spec: TableSpec) -> dict[str, Column]:
     return {limit: F.expr(condition) for limit, condition in checks.items()}
 
 
-def breaks_a_limit(spec: TableSpec) -> Column:
+def breaks_a_limit(rows: DataFrame, spec: TableSpec) -> Column:
     """Whether a row breaks any limit of the table; never null."""
-    return F.coalesce(any_of(broken_limits(spec).values()), F.lit(False))
+    return F.coalesce(any_of(broken_limits(rows, spec).values()), F.lit(False))
 
 
 def within_limits(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """The rows that break no limit, in their stored types."""
-    checked = compute_once(rows, "_broken", breaks_a_limit(spec))
+    checked = compute_once(rows, "_broken", breaks_a_limit(rows, spec))
     return narrow(checked.where(~F.col("_broken")).drop("_broken"), spec)
 
 
@@ -116,7 +117,7 @@ def orphans(rows: DataFrame, spec: TableSpec, parent_keys: ParentKeys) -> DataFr
 
 
 def _with_reasons(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    return compute_once(rows, "reasons", failed_checks(broken_limits(spec)))
+    return compute_once(rows, "reasons", failed_checks(broken_limits(rows, spec)))
 
 
 def _with_outcome(rows: DataFrame, spec: TableSpec, parent_keys: ParentKeys) -> DataFrame:
@@ -160,7 +161,7 @@ def integrity_summary(stored: DataFrame, spec: TableSpec, parent_keys: ParentKey
     per_key = {
         "stored_rows": F.count("*"),
         "orphaned_rows": F.count_if(_is_orphan(found)),
-        "invalid_rows": F.count_if(breaks_a_limit(spec)),
+        "invalid_rows": F.count_if(breaks_a_limit(stored, spec)),
         "repeated_keys": F.count("*") - 1,
     }
     keys = marked.groupBy(*spec.key).agg(*[count.alias(name) for name, count in per_key.items()])
@@ -191,7 +192,7 @@ def violations(offered: DataFrame, spec: TableSpec, parent_keys: ParentKeys) ->
     """
     marked, found = _mark_parents(offered, spec, parent_keys)
     marked = lookup(marked, repeated_keys(offered, spec), spec.key, "left")
-    checks = broken_limits(spec)
+    checks = broken_limits(offered, spec)
     for link, is_found in found.items():
         checks[f"foreign_key:{','.join(link.columns)}"] = ~is_found & ~_has_null(link.columns)
     checks[f"primary_key:{','.join(spec.key)}"] = place_in_feed() > F.col("first_place")

@@ -1,4 +1,4 @@
-"""Loads of the whole catalogue: in one go, resumed, in deliveries, and in strict mode."""
+"""Loads of several feeds: in one go, resumed, in deliveries, and in strict mode."""
 
 from __future__ import annotations
 

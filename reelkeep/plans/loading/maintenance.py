@@ -1,4 +1,7 @@
-"""Changes to a catalogue that is already loaded: migrations, refreshes and retries."""
+"""A load together with its follow-up: a migration, a refresh or a retry.
+
+The same follow-ups for a catalogue that is already loaded are in ``upkeep``.
+"""
 
 from __future__ import annotations
 

@@ -113,10 +113,11 @@ def missing_parent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     def parents(kind: str, table: str) -> DataFrame:
-        return catalog.offered(table).select(
+        offered = catalog.offered(table)
+        return offered.select(
             F.lit(kind).alias("id_kind"),
             F.col(*TABLES[table].key).alias("missing_id"),
-            breaks_a_limit(TABLES[table]).alias("invalid"),
+            breaks_a_limit(offered, TABLES[table]).alias("invalid"),
         )
 
     facts = union_all([*starmap(mentions, _MENTIONS), *starmap(parents, _ID_TABLES.items())])

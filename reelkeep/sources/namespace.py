@@ -108,6 +108,8 @@ class Namespace:
 
     def table(self, name: str) -> DeclaredTable:
         """One of the declared tables."""
+        if name not in self._tables:
+            raise ValueError(f"there is no table {name}; choose from {', '.join(self._tables)}")
         return self._tables[name]
 
     def read(self, name: str) -> DataFrame:

@@ -70,6 +70,13 @@ def test_the_parent_check_splits_a_person_with_a_third_of_the_credits(
     assert "skew=true" in final_plan(FeedCatalog(spark, folder).read("principals"))
 
 
+@pytest.mark.parametrize("table", ["title_basics", "basics_genres", "principals"])
+def test_finding_the_keys_of_a_table_reads_no_unlimited_text(spark, small_dir, final_plan, table):
+    plan = final_plan(FeedCatalog(spark, small_dir).keys(table))
+    assert "FileScan parquet" in plan
+    assert [name for name in ("primarytitle", "originaltitle", "characters") if name in plan] == []
+
+
 def test_winners_per_key_are_chosen_before_the_shuffle(lopsided, final_plan):
     assert "partial_min_by" in final_plan(first_per_key(lopsided, ["key"], "id"))
     assert ", 3, Partial" in final_plan(top_per_key(lopsided, ["key"], [F.desc("id")], 3, "rank"))
