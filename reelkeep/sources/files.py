@@ -94,10 +94,14 @@ class Files:
 
     def write_line(self, path: str, line: str) -> None:
         """Create a UTF-8 file of one line, all or nothing; fails if the file exists."""
+        self.write_bytes(path, f"{line}\n".encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a small file, all or nothing; fails if the file exists."""
         with self.staging(path.rpartition("/")[0]) as draft:
             system, located = self._locate(draft)
             with closing(system.create(located, False)) as stream:
-                stream.write(bytearray(f"{line}\n", "utf-8"))
+                stream.write(bytearray(content))
             self.rename(draft, path)
 
     def _paths(self, statuses: JavaArray | None) -> list[str]:
