@@ -74,7 +74,8 @@ class LogBilinear:
         error = (pull * true - push @ false).reshape(len(embedded), -1)
         error[:, -1] = 0
 
-        gradient = np.zeros_like(self.weights)
+        # Not zeros_like: with the dtype object of an unpickled array, add.at is many times slower.
+        gradient = np.zeros(self.weights.shape, np.float32)
         of_contexts, of_targets, of_positions = self._parts(gradient)
         _add_rows(of_targets, groups[..., 2], pull * predicted)
         _add_rows(of_targets, noise, -(push.mT @ predicted))
