@@ -1,11 +1,13 @@
-"""Naive Bayes over tokens, for missing genres and credit categories."""
+"""Naive Bayes over tokens, for missing genres and credit categories.
+
+A model is two tables, so it learns every label and every token, however many or rare they are.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reelkeep.catalog.reading import open_catalog
@@ -15,78 +17,84 @@ from reelkeep.plans.models.evaluation import (
     TRAIN,
     fold,
     in_fold,
-    is_held_out,
     report_score,
     token,
     token_set,
 )
 from reelkeep.workspace import materialize, output_folder, save
 
-# A label on a smaller share of the training rows is a misspelling, and too rare to learn.
-MIN_LABEL_SHARE = 0.002
-# From this place in the credits on, the exact position says no more about the category.
-_LAST_TELLING_PLACE = 12
+# A token's counts are blended with so many examples that follow the labels' overall shares.
+_ASSUMED_EXAMPLES = 5
 
 
-def learnable_labels(train: DataFrame, column: str) -> list[str]:
-    """The labels that are common enough to learn, commonest first. That bounds their number."""
-    counts = train.groupBy(column).count().orderBy(F.desc("count"), column)
-    commonest = dict(counts.limit(int(1 / MIN_LABEL_SHARE)).collect())
-    least = MIN_LABEL_SHARE * sum(commonest.values())
-    return [label for label, count in commonest.items() if count >= int(least)]
+def _fit(train: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Save each label's ``share``, and the log of how much each token favours each label."""
+    labelled = train.select("tokens", F.explode("labels").alias("label"))
+    share = F.count("*") / max(labelled.count(), 1)
+    shares = save(labelled.groupBy("label").agg(share.alias("share")), f"{folder}/labels")
+    counts = labelled.withColumn("token", F.explode("tokens")).groupBy("label", "token").count()
+    weight = F.log1p(F.col("count") / (_ASSUMED_EXAMPLES * F.col("share"))).alias("weight")
+    weights = lookup(counts, shares, "label").select("token", "label", "share", weight)
+    return shares, save(weights, f"{folder}/tokens")
 
 
-def classify(
-    examples: DataFrame, labels: list[str], buckets: int, smoothing: float, folder: str
-) -> DataFrame:
+def _best_labels(examples: DataFrame, weights: DataFrame, commonest: Row) -> DataFrame:
+    """The ``predicted`` label of each distinct set of ``tokens``; the smaller label wins a tie.
+
+    Of the labels that none of its tokens was seen with, only the commonest of all can win.
+    """
+    sets = examples.select("tokens").distinct().withColumn("set", F.monotonically_increasing_id())
+    sets = materialize(sets)
+    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tokens = sets.repartition(tasks, "set").select("set", F.explode("tokens").alias("token"))
+    cost = F.round(-F.sum("weight") - F.log(F.max("share")), 9).alias("cost")
+    costs = lookup(tokens, weights, "token").groupBy("set", "label").agg(cost)
+    best = costs.groupBy("set").agg(F.min(F.struct("cost", "label")).alias("best"))
+    fallback = F.struct(
+        F.lit(-math.log(commonest.share)).alias("cost"), F.lit(commonest.label).alias("label")
+    )
+    predicted = F.least("best", fallback)["label"].alias("predicted")
+    return sets.join(best, "set", "left").select("tokens", predicted)
+
+
+def classify(examples: DataFrame, folder: str) -> DataFrame:
     """Learn from the train rows' ``tokens`` and ``labels``, and add ``predicted`` to all rows.
 
     The model is saved under the folder and predicts from there. Its accuracy is reported beside
-    that of always answering the first label. Without any label, predictions are null.
+    that of always answering the commonest label. Without any label, predictions are null.
     """
-    if not labels:
+    examples = materialize(examples.withColumn("tokens", F.sort_array(F.array_distinct("tokens"))))
+    shares, weights = _fit(examples.where(in_fold(TRAIN)), f"{folder}/model")
+    if not (commonest := shares.orderBy(F.desc("share"), "label").first()):
         return examples.withColumn("predicted", F.lit(None).cast("string"))
-    train = examples.where(in_fold(TRAIN)).select("tokens", F.explode("labels").alias("name"))
-    numbered = train.withColumn("label", F.array_position(F.lit(labels), F.col("name")) - 1)
-
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=buckets, binary=True)
-    bayes = NaiveBayes(smoothing=smoothing, probabilityCol="", rawPredictionCol="")
-    fitted = bayes.fit(hashing.transform(numbered.where(F.col("label") >= 0)))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-    PipelineModel([hashing, fitted, naming]).save(f"{folder}/model")
-
-    predicted = PipelineModel.load(f"{folder}/model").transform(examples)
-    predictions = save(predicted.drop("tokens", "features", "prediction"), f"{folder}/predictions")
+    predicted = lookup(examples, _best_labels(examples, weights, commonest), "tokens")
+    predictions = save(predicted.drop("tokens"), f"{folder}/predictions")
 
     def accuracy(answer: Column) -> Column:
         return F.avg(F.array_contains("labels", answer).cast("int"))
 
-    model, baseline = accuracy(F.col("predicted")), accuracy(F.lit(labels[0]))
+    model, baseline = accuracy(F.col("predicted")), accuracy(F.lit(commonest.label))
     report_score(predictions, "accuracy", model, baseline, folder)
     return predictions
 
 
+def _words(*texts: str) -> Column:
+    return F.regexp_extract_all(F.lower(F.concat_ws(" ", *texts)), F.lit(r"[\p{L}\p{M}]+"), 0)
+
+
 def predict_genres(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Suggest a genre for every title from the words of its titles and from its type."""
-    catalog, genre = open_catalog(spark, data_dir), F.col("genre")
-    genres = materialize(catalog.keys("basics_genres").where(genre != MISSING))
-    labels = learnable_labels(genres.where(~is_held_out()), "genre")
-    own_labels = F.collect_list(F.when(genre.isin(labels), genre)).alias("labels")
-
-    text = F.lower(F.concat_ws(" ", "primarytitle", "originaltitle"))
-    words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]+"), 0)
+    catalog = open_catalog(spark, data_dir)
+    genres = catalog.keys("basics_genres").where(F.col("genre") != MISSING)
+    labels = genres.groupBy("tconst").agg(F.collect_list("genre").alias("labels"))
+    tokens = F.array_append(_words("primarytitle", "originaltitle"), token("type", "titletype"))
     examples = (
         catalog.read("title_basics")
-        .join(genres.groupBy("tconst").agg(own_labels), "tconst", "left")
-        .select(
-            "tconst",
-            fold(F.col("labels").isNotNull(), "unlabelled").alias("fold"),
-            "labels",
-            F.array_append(words, token("type", "titletype")).alias("tokens"),
-        )
+        .join(labels, "tconst", "left")
+        .withColumns({"fold": fold(F.col("labels").isNotNull(), "unlabelled"), "tokens": tokens})
+        .select("tconst", "fold", "labels", "tokens")
     )
-    folder = output_folder(spark, target, "genre_model")
-    found = classify(materialize(examples), labels, buckets=2**15, smoothing=0.5, folder=folder)
+    found = classify(examples, output_folder(spark, target, "genre_model"))
     return found.select("tconst", "fold", F.col("predicted").alias("predicted_genre"))
 
 
@@ -97,26 +105,20 @@ def predict_credit_category(
     catalog = open_catalog(spark, data_dir)
     by_person = catalog.read("name_professions").groupBy("nconst")
     professions = by_person.agg(token_set("profession").alias("professions"))
-    # A character's name says little, but a one-word role such as "Narrator" says much.
-    role = F.when(F.col("characters").contains(" "), "named").otherwise(F.col("characters"))
-    own_tokens = F.array(
-        token("job", "job"),
-        token("place", F.least("ordering", F.lit(_LAST_TELLING_PLACE))),
-        token("plays", F.col("characters").isNotNull()),
-        token("role", role),
+    plays = token("plays", F.col("characters").isNotNull())
+    tokens = F.concat(
+        F.array(token("job", "job"), token("place", "ordering"), plays),
+        _words("characters"),
+        F.coalesce("professions", F.array()),
     )
-    examples = materialize(
-        lookup(catalog.read("principals"), professions, "nconst", "left").select(
-            "tconst",
-            "ordering",
-            fold(F.col("category") != MISSING, "unlabelled").alias("fold"),
-            "category",
-            F.concat(own_tokens, F.coalesce("professions", F.array())).alias("tokens"),
-        )
+    examples = lookup(catalog.read("principals"), professions, "nconst", "left").select(
+        "tconst",
+        "ordering",
+        fold(F.col("category") != MISSING, "unlabelled").alias("fold"),
+        "category",
+        F.array("category").alias("labels"),
+        tokens.alias("tokens"),
     )
-    labels = learnable_labels(examples.where(in_fold(TRAIN)), "category")
-    labelled = examples.withColumn("labels", F.array("category"))
-    folder = output_folder(spark, target, "category_model")
-    found = classify(labelled, labels, buckets=2**12, smoothing=0.1, folder=folder)
+    found = classify(examples, output_folder(spark, target, "category_model"))
     predicted = F.col("predicted").alias("predicted_category")
     return found.select("tconst", "ordering", "fold", "category", predicted)
