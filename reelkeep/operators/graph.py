@@ -16,6 +16,9 @@ from reelkeep.workspace import materialize, materialize_counted, materialize_mea
 
 _MERGE_REACH = 2
 _PASSES_PER_CUT = 5
+_HOPS_PER_CUT = 2
+# Nearly every network is exhausted by now. A search that goes on is following long, thin paths.
+_USUAL_HOPS = 12
 
 
 def follow_to_roots(links: DataFrame) -> DataFrame:
@@ -102,30 +105,54 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     return materialize(labels)
 
 
+def _one_more_hop(memberships: DataFrame, recent: DataFrame, hops: int) -> DataFrame:
+    """Add to the ``recent`` levels the members that lie ``hops`` away."""
+    frontier = recent.where(F.col("hops") == hops - 1).select("member")
+    entered = lookup(memberships, frontier, "member", "left_semi")
+    groups = entered.groupBy("group").agg(F.min("member").alias("via"))
+    met = lookup(memberships, groups, "group").select("member", F.lit(hops).alias("hops"), "via")
+    nearest = F.min(F.struct("hops", "via")).alias("path")
+    return recent.unionByName(met).groupBy("member").agg(nearest).select("member", "path.*")
+
+
+def _reachable_part(memberships: DataFrame, members: DataFrame) -> tuple[DataFrame, int]:
+    """The memberships that are connected to some ``members``, and how many members they have."""
+    labels = connected_components(memberships)
+    entered = labels.join(members, "member", "left_semi").select("component").distinct()
+    reachable, count = materialize_counted(lookup(labels, entered, "component", "left_semi"))
+    return materialize(lookup(memberships, reachable, "member", "left_semi")), count
+
+
 def breadth_first(memberships: DataFrame, start: DataFrame, member_count: int) -> DataFrame:
     """Each ``member`` that ``start`` reaches, with its ``hops`` and its smallest ``via`` neighbour.
 
     A member can only neighbour its own level and the two beside it, so no pass looks further
-    back. Whenever half of the members have been settled, their memberships are dropped.
+    back. Whenever a quarter of the members left have been settled, their memberships are dropped,
+    and with them the spent groups. A long search also drops all that it can never reach.
     """
     memberships = memberships.toDF("group", "member")
-    origin = start.toDF("member").withColumn("via", F.lit(None).cast(start.schema[0].dataType))
-    frontier, reached = materialize_counted(origin)
-    levels, settled = [frontier], 0
-    while reached:
-        entered = lookup(memberships, frontier.select("member"), "member", "left_semi")
-        groups = entered.groupBy("group").agg(F.min("member").alias("via"))
-        met = lookup(memberships, groups, "group").groupBy("member").agg(F.min("via").alias("via"))
-        settled += reached
-        frontier, reached = materialize_counted(
-            met.join(union_all(levels[-2:]), "member", "left_anti")
+    nobody = F.lit(None).cast(start.schema[0].dataType)
+    levels = [materialize(start.toDF("member").withColumns({"hops": F.lit(0), "via": nobody}))]
+    hops = settled = 0
+    while True:
+        recent, before = levels[-1], hops
+        for hops in range(before + 1, before + 1 + _HOPS_PER_CUT):
+            recent = _one_more_hop(memberships, recent, hops)
+        is_frontier = F.col("hops") == hops
+        found, seen = materialize_measured(
+            recent.where(F.col("hops") > before), all=F.count("*"), open=F.count_if(is_frontier)
         )
-        if reached and 2 * settled > member_count:
-            behind = union_all(levels).select("member")
+        levels.append(found)
+        if not seen["open"]:
+            return union_all(levels)
+        settled += seen["all"]
+        if 4 * settled > member_count or hops == _USUAL_HOPS:
+            behind = union_all(levels).where(~is_frontier).select("member")
             memberships = materialize(lookup(memberships, behind, "member", "left_anti"))
             member_count, settled = member_count - settled, 0
-        levels.append(frontier)
-    return union_all(level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels))
+        if hops == _USUAL_HOPS:
+            ahead = memberships.select("group", "member")
+            memberships, member_count = _reachable_part(ahead, found.where(is_frontier))
 
 
 def influence(memberships: DataFrame, passes: int, damping: float) -> DataFrame:

@@ -6,12 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkeep.operators.frames import union_all
-from reelkeep.operators.joins import lookup
+from reelkeep.operators.joins import lookup, mark_matches
 from reelkeep.operators.keyed import top_per_key
 from reelkeep.workspace import materialize
 
 # A large group is paired up in slices of about this many members, each in a task of its own.
 _SLICE_MEMBERS = 256
+# A member of up to so many groups may be carried around with the list of them.
+_LISTED_GROUPS = 64
+# An item's commonest features, of those with more holders than a slice, are matched by subsets.
+_BROAD_FEATURES = 6
 
 
 def pairs_sharing_groups(memberships: DataFrame, at_least: int) -> DataFrame:
@@ -23,6 +27,9 @@ def pairs_sharing_groups(memberships: DataFrame, at_least: int) -> DataFrame:
     ``at_least - 1`` largest groups. A true pair must still meet in a group that neither set
     aside, so a huge group proposes only members who are in several at least as huge. The groups
     set aside are then looked up for each proposed pair, which makes the counts exact.
+
+    Members of a few large groups would still propose many pairs. Among themselves they meet on
+    pairs of groups instead, which hardly any two share by chance.
     """
     if at_least < 2:
         raise ValueError("at_least must be 2 or more; 1 would list every pair of every group")
@@ -40,7 +47,18 @@ def pairs_sharing_groups(memberships: DataFrame, at_least: int) -> DataFrame:
         )
     )
     cuts = profiles.select("member", "cut")
-    proposing = lookup(sized, cuts, "member").where(weight < F.col("cut"))
+    with_cuts, is_proposing = lookup(sized, cuts, "member"), weight < F.col("cut")
+    listed = materialize(
+        with_cuts.where(F.col("groups") <= _LISTED_GROUPS)
+        .groupBy("member", "groups")
+        .agg(
+            F.collect_list("group").alias("all"),
+            F.collect_list(F.when(weight <= F.col("cut"), F.col("group"))).alias("smallest"),
+            F.sum(F.when(is_proposing, F.col("size"))).alias("partners"),
+        )
+        .where(F.col("partners") > F.pow("groups", 2))
+    )
+    proposing = mark_matches(with_cuts.where(is_proposing), listed.select("member"), "is_spared")
     proposed = _pairs_in_slices(proposing).groupBy("a", "b").agg(F.count("*").alias("met"))
 
     for side in "ab":
@@ -63,16 +81,40 @@ def pairs_sharing_groups(memberships: DataFrame, at_least: int) -> DataFrame:
         shared = F.col("shared") + F.coalesce("found", F.lit(0))
         can_still_qualify = F.col("shared") >= position + 2
         probes = probed.withColumn("shared", shared).where(can_still_qualify).drop("found")
-    return probes.select(*pair, "shared")
+    return probes.select(*pair, "shared").unionByName(_pairs_of_listed(listed, at_least))
+
+
+def _pairs_of_listed(listed: DataFrame, at_least: int) -> DataFrame:
+    """The pairs among members with ``all`` their groups listed. Each shares two ``smallest``."""
+    keyed = listed.withColumn("first", F.explode("smallest"))
+    keyed = keyed.withColumn("second", F.explode("smallest")).where("first < second")
+    a, b = (
+        keyed.select("first", "second", F.struct("member", "groups", "all").alias(side))
+        for side in "ab"
+    )
+    met = a.hint("shuffle_hash").join(b, ["first", "second"]).where("a.member < b.member")
+    counted = met.selectExpr(
+        "a.member AS a",
+        "b.member AS b",
+        "a.groups AS groups_a",
+        "b.groups AS groups_b",
+        "bigint(size(array_intersect(a.all, b.all))) AS shared",
+    )
+    return counted.where(F.col("shared") >= at_least).distinct()
 
 
-def _pairs_in_slices(rows: DataFrame) -> DataFrame:
+def _pairs_in_slices(rows: DataFrame, *carried: str) -> DataFrame:
+    """Members ``a`` < ``b`` of each group of known ``size``, unless both are ``is_spared``."""
     slices = F.ceil(F.col("size") / _SLICE_MEMBERS)
-    own_slice = F.pmod(F.xxhash64("member"), slices)
-    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
-    left = rows.select("group", own_slice.alias("slice"), F.col("member").alias("a"))
-    right = rows.select("group", every_slice.alias("slice"), F.col("member").alias("b"))
-    return left.join(right, ["group", "slice"]).where(F.col("a") < F.col("b"))
+    own_slice = F.pmod(F.xxhash64("member"), slices).alias("slice")
+    every_slice = F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice")
+    key, tasks = ["group", "slice"], int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    everyone = rows.select("group", own_slice, F.col("member").alias("other"), "is_spared")
+    seekers = rows.where(~F.col("is_spared")).select("group", every_slice, "member", *carried)
+    pairs = everyone.repartition(tasks, *key).join(seekers, key)
+    return pairs.where("is_spared OR member < other").select(
+        F.least("member", "other").alias("a"), F.greatest("member", "other").alias("b"), *carried
+    )
 
 
 def one_deletion(rows: DataFrame, text: str) -> DataFrame:
@@ -174,3 +216,40 @@ def nearest_by_best_trait(traits: DataFrame, count: int) -> DataFrame:
     best = met.groupBy("item", "other").agg(F.max(F.struct("weight", "trait")).alias("best"))
     scored = best.select("item", "other", "best.trait", "best.weight")
     return top_per_key(scored, ["item"], [F.desc("weight"), "other"], count, "rank")
+
+
+def nearest_by_shared_features(holdings: DataFrame, count: int) -> DataFrame:
+    """The exact ``count`` nearest others of each item, by the summed weight of shared features.
+
+    Takes distinct rows of item, feature, the feature's number of holders and its integer weight.
+    Returns ``item``, ``other``, ``score`` and ``rank``; ties go to the smaller item.
+
+    An item's few commonest features are broad for it. Two items for which a feature is broad are
+    never paired by it: they are matched by the subsets of their broad features, within each of
+    which only the first few holders matter. All other shared features are summed pair by pair.
+    """
+    holdings = holdings.toDF("member", "group", "size", "weight")
+    common = holdings.where(F.col("size") > _SLICE_MEMBERS)
+    broad = top_per_key(common, ["member"], [F.desc("size"), "group"], _BROAD_FEATURES, "_rank")
+    listing = F.sort_array(F.collect_list(F.struct("group", "weight")))
+    profiles = materialize(broad.groupBy("member").agg(listing.alias("broad")))
+
+    def total(features: Column) -> Column:
+        return F.aggregate(features["weight"], F.lit(0).cast("bigint"), lambda a, b: a + b)
+
+    masks = F.expr("explode(sequence(1, shiftleft(1, size(broad)) - 1))")
+    subset = F.filter("broad", lambda _, place: F.bit_get("mask", place) == 1)
+    subsets = profiles.withColumn("mask", masks).select("member", subset["group"], total(subset))
+    subsets = materialize(subsets.toDF("item", "trait", "weight"))
+    by_subset = nearest_by_best_trait(subsets, count).select("item", "other")
+
+    spared = profiles.select("member", F.explode("broad.group").alias("group"))
+    paired = _pairs_in_slices(mark_matches(holdings, spared, "is_spared"), "weight")
+    both_ways = paired.selectExpr("stack(2, a, b, b, a) AS (item, other)", "weight")
+    met = union_all([both_ways, by_subset])
+    scored = met.groupBy("item", "other").agg(F.sum("weight").alias("weight"))
+    for side in ("item", "other"):
+        scored = lookup(scored, profiles.toDF(side, f"of_{side}"), side, "left")
+    score = F.zeroifnull("weight") + F.zeroifnull(total(F.array_intersect("of_item", "of_other")))
+    scored = scored.select("item", "other", score.alias("score"))
+    return top_per_key(scored, ["item"], [F.desc("score"), "other"], count, "rank")

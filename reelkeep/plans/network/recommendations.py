@@ -2,83 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkeep.catalog.reading import open_catalog
-from reelkeep.operators.differences import checksum
+from reelkeep.functions.text import MISSING
 from reelkeep.operators.frames import union_all
 from reelkeep.operators.joins import lookup
-from reelkeep.operators.similarity import nearest_by_best_trait
-from reelkeep.workspace import materialize, run_together
+from reelkeep.operators.similarity import nearest_by_shared_features
+from reelkeep.workspace import materialize
 
-
-def _rarity(holders: DataFrame, name: str, title_count: int) -> DataFrame:
-    """Turn (tconst, value) rows into a struct ``name`` of the value and its weight.
-
-    The weight is the log of how rare the value is. A value of only one title links nothing.
-    """
-    holders = holders.toDF("tconst", "value")
-    counts = holders.groupBy("value").agg(F.count("*").alias("titles"))
-    weight = F.log1p(title_count / F.col("titles")).alias("weight")
-    shared = lookup(holders, counts.where(F.col("titles") > 1), "value")
-    return shared.select("tconst", F.struct("value", weight).alias(name))
-
-
-def _trait(*present: str) -> Column:
-    """The combination of some of a title's features; null if the title lacks one of them."""
-    values = [
-        (F.col(f"{name}.value") if name in present else F.lit(None).cast("string")).alias(name)
-        for name in ("person", "series", "genres")
-    ]
-    weight = sum(F.col(f"{name}.weight") for name in present)
-    return F.struct(F.struct(*values).alias("trait"), weight.alias("weight"))
+# What titles can have in common: the kind of feature, and a table and column that hold it.
+_FEATURES = (
+    ("person", "principals", "nconst"),
+    ("person", "crew_directors", "nconst"),
+    ("person", "crew_writers", "nconst"),
+    ("series", "episodes", "parenttconst"),
+    ("genre", "basics_genres", "genre"),
+)
+# Weights are summed as whole millionths, so that equal scores are exactly equal.
+_UNIT = 1e6
 
 
 def recommend_similar_titles(spark: SparkSession, data_dir: str, neighbours: int = 5) -> DataFrame:
-    """List each title's nearest titles, with what the two have in common.
+    """List each title's nearest titles by the people, series and genres that they share.
 
-    A person, a series or a set of genres weighs more the fewer titles have it. Two titles score
-    the weight of their rarest shared person, plus that of their series and of their genre set
-    where these are equal. The lists are exact; a title that shares nothing gets none.
+    Every shared feature adds to the score, the more so the fewer titles have it. The lists are
+    exact, ties go to the smaller id, and a title that shares nothing gets none.
     """
     catalog = open_catalog(spark, data_dir, keys=["title_basics", "name_basics"])
-    title_count = catalog.keys("title_basics").count()
-    work = union_all(
-        catalog.read(name).select("tconst", "nconst")
-        for name in ("principals", "crew_directors", "crew_writers")
-    )
-    # A checksum stands for a title's set of genres, so that a long list is never carried around.
-    genre_set = F.hex(checksum(["genre"])).alias("genres")
-    holders = {
-        "person": work.distinct(),
-        "series": catalog.read("episodes").select("tconst", "parenttconst"),
-        "genres": catalog.keys("basics_genres").groupBy("tconst").agg(genre_set),
-    }
-    features = run_together(
-        spark, lambda name: _rarity(materialize(holders[name]), name, title_count), holders
-    )
-    settings = features["series"].join(features["genres"], "tconst", "full_outer")
-    casts = lookup(features["person"], settings, "tconst", "left")
-
-    contexts = [("series",), ("genres",), ("series", "genres")]
-    without_person = F.array(*[_trait(*context) for context in contexts])
-    with_person = F.array(*[_trait("person", *context) for context in [(), *contexts]])
-    traits = union_all(
-        [
-            settings.select("tconst", F.inline(without_person)),
-            casts.select("tconst", F.inline(with_person)),
-        ]
-    )
-    nearest = nearest_by_best_trait(
-        materialize(traits.where(F.col("weight").isNotNull())), neighbours
+    held = union_all(
+        catalog.read(table).select("tconst", F.lit(kind).alias("kind"), F.col(name).alias("value"))
+        for kind, table, name in _FEATURES
     )
-    return nearest.select(
+    is_unknown_genre = (F.col("kind") == "genre") & (F.col("value") == MISSING)
+    held, name = materialize(held.where(~is_unknown_genre).distinct()), ["kind", "value"]
+    shared = held.groupBy(name).count().where("count > 1")
+    features = materialize(shared.withColumn("feature", F.monotonically_increasing_id()))
+    rarity = F.log1p(catalog.keys("title_basics").count() / F.col("count"))
+    weight = F.round(rarity * _UNIT).cast("bigint").alias("weight")
+    holdings = lookup(held, features, name).select("tconst", "feature", "count", weight)
+    return nearest_by_shared_features(materialize(holdings), neighbours).select(
         F.col("item").alias("tconst"),
         F.col("rank").alias("similarity_rank"),
         F.col("other").alias("similar_tconst"),
-        F.col("weight").alias("score"),
-        F.col("trait.person").alias("shared_nconst"),
-        F.col("trait.series").alias("shared_series"),
-        F.col("trait.genres").isNotNull().alias("same_genres"),
+        (F.col("score") / _UNIT).alias("score"),
     )

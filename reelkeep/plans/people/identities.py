@@ -15,8 +15,16 @@ from reelkeep.people.requests import accepted_writes, parse_requests, winning_wr
 from reelkeep.sources.inputs import read_input
 from reelkeep.workspace import materialize, run_together
 
-# A name borne in this many different birth years is common: name and year alone prove nothing.
-COMMON_NAME_YEARS = 3
+# A clue convinces if fewer unrelated people than this are expected to share it by chance.
+TOLERATED_CHANCE = 0.2
+# A name stays in use for some years beyond its known bearers' births.
+_YEARS_IN_FASHION = 10
+# The chance that two people of one birth year also die in the same year.
+_SAME_DEATH_YEAR = 1 / 30
+# At this length, a name one letter away is half expected by chance. Each further letter halves it.
+_TELLING_LENGTH = 6
+
+_YEARS = 3
 # In a shorter name, one changed letter usually makes another name.
 MIN_LENGTH_FOR_TYPOS = 8
 
@@ -44,38 +52,61 @@ def _clues(rows: DataFrame, kind: str, *parts: str) -> DataFrame:
     return rows.select(F.concat_ws("|", F.lit(kind), *parts).alias("clue"), "nconst", *_YEARS)
 
 
-def _typo_clues(rare: DataFrame) -> DataFrame:
-    """Clues that names with one birth year share when a single letter sets them apart.
+def _dated_clues(rows: DataFrame, kind: str, *parts: str) -> DataFrame:
+    """Clues of a name and a birth year, and of both years, each where its ``chance`` is low."""
+    chance, lifetime = F.col("chance"), F.concat("birthyear", F.lit(":"), "deathyear")
+    dates = F.array(
+        F.when(chance < TOLERATED_CHANCE, F.col("birthyear").cast("string")),
+        F.when(chance * _SAME_DEATH_YEAR < TOLERATED_CHANCE, lifetime),
+    )
+    dated = rows.withColumn("dates", F.explode(dates)).where(F.col("dates").isNotNull())
+    return _clues(dated, kind, "dates", *parts)
+
+
+def _with_chance(born: DataFrame) -> DataFrame:
+    """Add the namesakes to expect in a person's birth year, from their rate in the other years."""
+    years = F.max("birthyear").cast("int") - F.min("birthyear") + 1 + _YEARS_IN_FASHION
+    cohorts = born.groupBy("spelling", "birthyear").count()
+    names = cohorts.groupBy("spelling").agg(F.sum("count").alias("bearers"), years.alias("years"))
+    rates = lookup(cohorts, names, "spelling").selectExpr(
+        "spelling", "birthyear", "(bearers - count) / years AS chance"
+    )
+    return lookup(born, rates, ["spelling", "birthyear"])
+
 
-    One bearer stands for each spelling, since another clue already ties the others to that one.
+def _typo_clues(born: DataFrame) -> DataFrame:
+    """Clues that names share when a single letter sets them apart, weaker the shorter they are.
+
+    One bearer stands for each spelling and year, since another clue ties the others to that one.
     """
-    spellings = rare.groupBy("birthyear", "spelling").agg(
+
+    def weakened(rows: DataFrame, length: Column) -> DataFrame:
+        return rows.withColumn("chance", F.col("chance") + 0.5 ** (length - _TELLING_LENGTH + 1))
+
+    spellings = born.groupBy("birthyear", "spelling", "chance").agg(
         F.min("nconst").alias("nconst"),
         F.min("deathyear").alias("deathyear"),
         _years_agree().alias("is_one_person"),
     )
-    usable = materialize(spellings.where("is_one_person"))
-    long_enough = usable.where(F.length("spelling") >= MIN_LENGTH_FOR_TYPOS)
-    shortened = _clues(one_deletion(long_enough, "spelling"), "typo", "birthyear", "shortened")
-    return shortened.unionByName(_clues(usable, "typo", "birthyear", "spelling"))
-
-
-def _evidence(people: DataFrame, titles: DataFrame) -> DataFrame:
-    named = materialize(people.drop("primaryname")).where(F.col("spelling") != "")
-    born = named.where(F.col("birthyear").isNotNull())
-    spread = born.groupBy("spelling").agg(F.count_distinct("birthyear").alias("birthyears"))
-    common = materialize(spread.where(F.col("birthyears") >= COMMON_NAME_YEARS))
-    rare = lookup(born, common, "spelling", "left_anti")
+    usable, length = materialize(spellings.where("is_one_person")), F.length("spelling")
+    longer = one_deletion(weakened(usable, length), "spelling")
+    existing = usable.select("birthyear", F.col("spelling").alias("shortened"))
     return union_all(
         [
-            _clues(rare, "born", "birthyear", "spelling"),
-            _typo_clues(rare),
-            _clues(born.where(F.col("deathyear").isNotNull()), "lived", *_YEARS, "spelling"),
-            _clues(materialize(lookup(titles, named, "nconst")), "worked", "spelling", "tconst"),
+            _dated_clues(longer, "replaced", "position", "shortened"),
+            _dated_clues(longer.join(existing, existing.columns, "left_semi"), "cut", "shortened"),
+            _dated_clues(weakened(usable, length + 1), "cut", "spelling"),
         ]
     )
 
 
+def _evidence(people: DataFrame, titles: DataFrame) -> DataFrame:
+    named = materialize(people.drop("primaryname")).where(F.col("spelling") != "")
+    born = materialize(_with_chance(named.where(F.col("birthyear").isNotNull())))
+    worked = _clues(materialize(lookup(titles, named, "nconst")), "worked", "spelling", "tconst")
+    return union_all([_dated_clues(born, "named", "spelling"), _typo_clues(born), worked])
+
+
 def _matches(evidence: DataFrame) -> DataFrame:
     """The (clue, nconst) rows of the clues that several people share without conflicting years.
 
@@ -93,11 +124,10 @@ def _matches(evidence: DataFrame) -> DataFrame:
 def resolve_identities(people: DataFrame, titles: DataFrame) -> DataFrame:
     """Add ``identity``, equal for the ids of one person, given their distinct (tconst, nconst).
 
-    Names are compared without case, accents and punctuation. Ids are one person if they have
-
-    - the same rare name, give or take a typo, and the same birth year; or
-    - the same name, birth year and death year; or
-    - the same name and a title in common.
+    Names are compared without case, accents and punctuation. Ids are one person if they have the
+    same name and a title in common. So are ids with the same name, give or take one letter, and
+    the same birth year, unless chance explains that. It does so the more often the name is given
+    and the shorter a misspelt one is, and far less if the death year agrees too.
 
     A clue is void if its bearers have conflicting years. Matches are transitive, but a chain that
     would join conflicting years is broken up by them.

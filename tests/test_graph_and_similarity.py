@@ -188,3 +188,27 @@ def test_nearest_by_best_trait_is_exact(spark):
         report_frame(spark, rows, "i int, t int, w double"), 3
     )
     assert_rows(nearest.drop("trait"), expected)
+
+
+def test_nearest_by_shared_features_is_exact_with_broad_and_narrow_features(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "_SLICE_MEMBERS", 8)
+    monkeypatch.setattr(similarity, "_BROAD_FEATURES", 3)
+    dice = random.Random(8)
+    held = grouped((dice.randrange(80), int(40 * dice.random() ** 3)) for _ in range(400))
+    sizes = Counter(feature for features in held.values() for feature in features)
+    expected = []
+    for item, features in held.items():
+        scores = [(-sum(1 + f % 3 for f in features & held[other]), other) for other in held]
+        best = sorted((score, other) for score, other in scores if score and other != item)[:3]
+        expected += [(item, other, -score, rank) for rank, (score, other) in enumerate(best, 1)]
+    rows = [(item, f, sizes[f], 1 + f % 3) for item, features in held.items() for f in features]
+    holdings = report_frame(spark, rows, "i int, f int, s bigint, w bigint")
+    assert_rows(similarity.nearest_by_shared_features(holdings, 3), expected)
+
+
+def test_a_long_search_goes_on_after_dropping_what_it_cannot_reach(spark, monkeypatch):
+    monkeypatch.setattr(graph, "_USUAL_HOPS", 4)
+    links = [(link, link + step) for link in [*range(9), *range(100, 200)] for step in (0, 1)]
+    memberships = report_frame(spark, links, "g int, m int")
+    found = graph.breadth_first(memberships, report_frame(spark, [(0,)], "m int"), 111)
+    assert_rows(found, [(n, n, n - 1 if n else None) for n in range(10)])

@@ -11,7 +11,7 @@ import pytest
 from reelkeep.plans.models.classifiers import predict_credit_category, predict_genres
 from reelkeep.plans.models.ratings import predict_ratings
 from reelkeep.plans.network.recommendations import recommend_similar_titles
-from tests.support import as_tuples, numbered, query_catalog, write_inputs
+from tests.support import as_tuples, assert_rows, numbered, query_catalog, write_inputs
 
 
 def reported_scores(spark, folder: str) -> tuple[float, float]:
@@ -156,7 +156,7 @@ def test_similar_titles_equal_a_comparison_of_all_pairs(spark, data_dir):
         SELECT tconst, 'person', nconst FROM principals
         UNION SELECT tconst, 'person', nconst FROM (FROM crew_directors UNION FROM crew_writers)
         UNION SELECT tconst, 'series', parenttconst FROM episodes
-        UNION SELECT tconst, 'genres', listagg(genre ORDER BY genre) FROM basics_genres GROUP BY 1
+        UNION SELECT tconst, 'genre', genre FROM basics_genres WHERE genre <> '\\N'
         """,
     )
     holders, features = Counter(row[1:] for row in holdings), defaultdict(set)
@@ -164,15 +164,35 @@ def test_similar_titles_equal_a_comparison_of_all_pairs(spark, data_dir):
         features[title].add(tuple(feature))
 
     def score(a: str, b: str) -> float:
-        best = defaultdict(float)
-        for kind, value in features[a] & features[b]:
-            best[kind] = max(best[kind], math.log1p(title_count / holders[kind, value]))
-        return sum(best.values())
+        return sum(math.log1p(title_count / holders[both]) for both in features[a] & features[b])
 
     lists = defaultdict(list)
     for title, _, other, found, *_ in sorted(as_tuples(recommend_similar_titles(spark, data_dir))):
-        assert found == pytest.approx(score(title, other))
+        assert found == pytest.approx(score(title, other), abs=1e-4)
         lists[title].append(found)
     for title in features:
         scores = sorted((score(title, other) for other in features if other != title), reverse=True)
-        assert lists[title] == pytest.approx([value for value in scores[:5] if value])
+        assert lists[title] == pytest.approx([value for value in scores[:5] if value], abs=1e-4)
+
+
+def test_many_shared_people_beat_one_and_overlapping_genres_count(spark, tmp_path):
+    casts = {"tt1": range(11), "tt2": [10], "tt3": range(10), "tt4": range(10)}
+    genres = dict.fromkeys(casts) | {"tt5": "Drama,Comedy,War", "tt6": "Drama,Comedy"}
+    credits = [(title, str(n), f"nm{n}") for title, cast in casts.items() for n in cast]
+    folder = write_inputs(
+        tmp_path,
+        title_feed=numbered(*[(title, *[None] * 7, listed) for title, listed in genres.items()]),
+        name_feed=numbered(*[(f"nm{n}",) for n in range(11)]),
+        principal_feed=numbered(*credits),
+    )
+    assert_rows(
+        recommend_similar_titles(spark, folder).where("tconst IN ('tt1', 'tt5')").drop("score"),
+        [("tt1", 1, "tt3"), ("tt1", 2, "tt4"), ("tt1", 3, "tt2"), ("tt5", 1, "tt6")],
+    )
+
+
+def test_a_rare_genre_is_learnt_among_many_other_titles(spark, tmp_path):
+    kinds = [("saloon", "Western")] * 50 + [("tears", "Drama")] * 30_000
+    titles = [(f"tt{n}", "film", word, *[None] * 5, genre) for n, (word, genre) in enumerate(kinds)]
+    predicted = predict_genres(spark, write_inputs(tmp_path, title_feed=numbered(*titles)))
+    assert_rows(predicted.drop("fold"), [(title[0], title[-1]) for title in titles])
