@@ -38,6 +38,8 @@ from reelkeep.workspace import report_frame, run_together
 logger = logging.getLogger(__name__)
 
 REFUSED_SCHEMA = "line_no bigint, reasons string, offered_row string"
+# Up to so many ids of a small delivery are handed to the scan of a stored table.
+_PUSHED_IDS = 2000
 
 
 class InvalidRowsError(ValueError):
@@ -78,6 +80,13 @@ class Loader:
         """The invalid rows offered to a table, as JSON, with the limits they break."""
         return self._refused_rows(f"quarantine/{table}")
 
+    def quarantine_invalid(self, table: str, judged: DataFrame) -> None:
+        """Quarantine the rows that ``judge`` found invalid, unless they are on record."""
+        offered = F.struct("line_no", "element_pos", *TABLES[table].column_names)
+        invalid = judged.where(F.col("outcome") == INVALID)
+        refused = invalid.select("line_no", "reasons", F.to_json(offered).alias("offered_row"))
+        self.quarantine(table).append_new(refused, ["offered_row"])
+
     def parked(self, table: str) -> StoredTable:
         """The orphaned rows that wait for their parents."""
         return self._refused_rows(f"parked/{table}")
@@ -120,8 +129,7 @@ class Loader:
         waiting = parked.read().select("offered_row", F.inline(F.array(row)))
         counts = Loader(self.namespace).load_rows(name, waiting.drop("offered_row"), label)
         still_waiting = orphans(waiting, spec, self.namespace.keys)
-        # A load that was repeated has parked its orphans twice.
-        parked.replace(still_waiting.select("line_no", "offered_row").distinct())
+        parked.replace(still_waiting.select("line_no", "offered_row"))
         return counts
 
     def load_rows(self, name: str, offered: DataFrame, label: str | None = None) -> LoadCounts:
@@ -144,8 +152,13 @@ class Loader:
         with table.files.staging(table.path) as staging:
 
             def publish(kind: str, destination: StoredTable) -> None:
-                if table.files.exists(folder := f"{staging}/outcome={kind}"):
+                if not table.files.exists(folder := f"{staging}/outcome={kind}"):
+                    return
+                if kind == ELIGIBLE or destination.is_new():
                     destination.publish(folder, label)
+                else:
+                    refused = table.spark.read.schema(REFUSED_SCHEMA).parquet(folder)
+                    destination.append_new(refused, ["offered_row"], label)
 
             narrow(to_write, spec).write.partitionBy("outcome").parquet(staging)
             counts = LoadCounts(name, **observation.get)
@@ -192,6 +205,13 @@ class Loader:
         if not self.small_deliveries:
             return keys
         asked = union_all(offered.select(*columns).toDF(*keys.columns) for columns in asked_by)
+        # Stored files are sorted by key, so Parquet skips the pages that hold none of these ids.
+        leading = F.col(keys.columns[0])
+        ids = [row[0] for row in asked.select(leading).dropna().distinct().take(_PUSHED_IDS + 1)]
+        if len(ids) <= _PUSHED_IDS:
+            keys = keys.where(leading.isin(ids))
+        else:
+            keys = keys.where(leading.between(*asked.agg(F.min(leading), F.max(leading)).first()))
         return keys.join(asked.distinct(), keys.columns, "left_semi")
 
     def _refused_rows(self, folder: str) -> StoredTable:

@@ -15,11 +15,12 @@ from reelkeep.catalog.tables import PARENT_TABLES, TABLES, tables_of
 from reelkeep.operators.constraints import invalid_summary
 from reelkeep.operators.frames import even_cuts, split_at
 from reelkeep.operators.keyed import new_rows
+from reelkeep.sources.files import Files
 from reelkeep.sources.inputs import FEEDS, read_feeds, read_input
 from reelkeep.sources.ledger import Ledger
 from reelkeep.sources.tables import new_label
 from reelkeep.sources.tsv import read_tsv, stage_tsv
-from reelkeep.workspace import new_folder, report_frame, run_together
+from reelkeep.workspace import report_frame, run_together, shared_folder
 
 logger = logging.getLogger(__name__)
 
@@ -74,17 +75,18 @@ def bulk_load_catalog(
 ) -> DataFrame:
     """Stage the feeds as tab-separated files, load those, and account for every offered row.
 
-    The staged files freeze the delivery, so the source may change while the load runs.
+    The staged files freeze the delivery, so the source may change while the load runs. They are
+    released when it ends.
     """
-    staging = new_folder(spark, "feeds")
+    loader = Loader(open_namespace(spark, target))
+    with Files(spark).staging(shared_folder(spark)) as staging:
 
-    def stage(name: str) -> DataFrame:
-        feed, path = FEEDS[name], f"{staging}/{FEEDS[name].file_name}"
-        stage_tsv(read_input(spark, data_dir, name), path, feed)
-        return read_tsv(spark, path, feed, staged=True)
+        def stage(name: str) -> DataFrame:
+            feed, path = FEEDS[name], f"{staging}/{FEEDS[name].file_name}"
+            stage_tsv(read_input(spark, data_dir, name), path, feed)
+            return read_tsv(spark, path, feed, staged=True)
 
-    loader = Loader(open_namespace(spark, target))
-    return _load_and_account(loader, run_together(spark, stage, feeds))
+        return _load_and_account(loader, run_together(spark, stage, feeds))
 
 
 def resume_load(

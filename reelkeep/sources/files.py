@@ -25,6 +25,8 @@ class Files:
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
+        self._drafts: set[str] = set()
+        self._published: set[str] = set()
 
     def qualified(self, path: str) -> str:
         """The absolute form of a path, with its scheme."""
@@ -71,14 +73,25 @@ class Files:
         system.mkdirs(located.getParent())
         if not system.rename(self._path_class(source), located):
             raise OSError(f"cannot rename {source} to {destination}")
+        if source in self._drafts:
+            self._published.add(destination)
+
+    def withdraw(self, path: str) -> None:
+        """Remove a path if this very object staged it and moved it there; leave any other alone."""
+        if path in self._published:
+            self._published.remove(path)
+            system, located = self._locate(path)
+            system.delete(located, True)
 
     @contextmanager
     def staging(self, parent: str) -> Iterator[str]:
         """A new hidden path to write to. What was not moved away from it is discarded."""
         path = f"{parent}/_staging-{uuid.uuid4().hex}"
+        self._drafts.add(path)
         try:
             yield path
         finally:
+            self._drafts.remove(path)
             system, located = self._locate(path)
             system.delete(located, True)
 

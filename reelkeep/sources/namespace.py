@@ -68,6 +68,13 @@ class DeclaredTable(StoredTable):
                 raise ValueError(f"{spec.name}.{name} cannot be narrowed to {limit}")
         self._declare(widened)
 
+    def adopt_limits(self, limits: Mapping[str, int | None]) -> None:
+        """Give a table that has no rows yet the length limits of another."""
+        if not self.is_new():
+            raise ValueError(f"{self.path} already holds rows")
+        if (adopted := self.spec.with_length_limits(limits)) != self.spec:
+            self._declare(adopted)
+
     def _declare(self, spec: TableSpec) -> None:
         limits = spec.length_limits.items()
         declared = [{"column_name": name, "max_length": limit} for name, limit in limits]

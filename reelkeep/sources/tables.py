@@ -5,14 +5,15 @@ Rows are written to a hidden folder, which one rename then makes visible::
     <table>/v000001/<label>/part-*.parquet
 
 An append adds a labelled folder to the newest version, and a replacement starts the next version.
-Nothing that was visible is ever overwritten, so running readers are safe. A table has one writer
-at a time, and its storage must rename folders atomically.
+Nothing that was visible is ever overwritten, so running readers are safe. A writer that replaces a
+table again and again, as a stream does, releases its own versions once three newer ones exist. A
+table has one writer at a time, and its storage must rename folders atomically.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from reelkeep.sources.files import Files
 from reelkeep.workspace import report_frame
 
+_VERSIONS_KEPT = 3
+
 
 def new_label() -> str:
     """A unique name for a write, which sorts by the time it was made."""
@@ -86,6 +89,11 @@ class StoredTable:
                 self.publish(staging, label or new_label())
         return count
 
+    def append_new(self, rows: DataFrame, key: Sequence[str], label: str | None = None) -> int:
+        """Like ``append``, without the rows whose ``key`` is stored, so that a rerun adds none."""
+        unseen = rows if self.is_new() else rows.join(self.read(), list(key), "left_anti")
+        return self.append(unseen, label)
+
     def publish(self, folder: str, label: str) -> None:
         """Append by moving in a folder of finished Parquet files."""
         if not self.has(label):
@@ -103,8 +111,10 @@ class StoredTable:
             return
         with self.files.staging(self.path) as staging:
             rows.write.options(**(options or {})).parquet(f"{staging}/{label or new_label()}")
-            self.files.rename(staging, self._version_folder(self._newest_version() + 1))
+            version = self._newest_version() + 1
+            self.files.rename(staging, self._version_folder(version))
         self._changed()
+        self.files.withdraw(self._version_folder(version - _VERSIONS_KEPT))
 
     def _changed(self) -> None:
         """Called after each completed write."""

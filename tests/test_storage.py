@@ -52,6 +52,14 @@ def test_rows_of_a_retried_task_are_stored_and_counted_once(spark, target):
     assert table.append(rows) == table.read().count() == table.read().distinct().count() == 60_000
 
 
+def test_a_writer_releases_its_own_outdated_versions_and_no_others(spark, target):
+    StoredTable(spark, target, "id bigint").replace(spark.range(1))
+    table = StoredTable(spark, target, "id bigint")
+    for _ in range(5):
+        table.replace(table.read())
+    assert sorted(os.listdir(target)) == ["v000002", "v000005", "v000006", "v000007"]
+
+
 def test_a_reader_keeps_the_rows_it_started_with(spark, target):
     table = StoredTable(spark, target, "id bigint")
     table.append(spark.range(1))
