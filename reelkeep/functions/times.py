@@ -63,3 +63,21 @@ def slot_start(instant: Column | str, length: timedelta) -> Column:
 def utc_date(instant: Column | str) -> Column:
     """The UTC calendar day of an instant."""
     return F.date_from_unix_date(time_slot(instant, timedelta(days=1)).cast("int"))
+
+
+def format_time(instant: Column) -> Column:
+    """An instant as a text that ``parse_time`` reads back.
+
+    It is in UTC, unless that would leave the years 1 to 9999; then it takes the furthest offset.
+    """
+    (first, last), total = _EPOCH_RANGE, F.unix_micros(instant)
+    seconds = floor_divide(total, 1_000_000)
+    side = F.when(seconds < first, 1).when(seconds > last, -1).otherwise(0)
+    local = seconds + side * (86_400 - 60)
+    day = F.date_from_unix_date(floor_divide(local, 86_400).cast("int")).cast("string")
+    of_day = F.pmod(local, F.lit(86_400))
+    clock = [floor_divide(of_day, 3600), floor_divide(of_day, 60) % 60, of_day % 60]
+    zone = F.when(side > 0, "+23:59").when(side < 0, "-23:59").otherwise("Z")
+    fraction = F.pmod(total, F.lit(1_000_000))
+    text = F.format_string("%sT%02d:%02d:%02d.%06d%s", day, *clock, fraction, zone)
+    return F.when(instant.isNotNull(), text)

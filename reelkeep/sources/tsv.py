@@ -21,7 +21,7 @@ from reelkeep.operators.frames import compute_once, union_all
 from reelkeep.operators.ordered import number_blocks
 from reelkeep.sources.files import Files
 from reelkeep.specs import FeedSpec
-from reelkeep.workspace import report_frame, run_together
+from reelkeep.workspace import materialize, report_frame, run_together
 
 _QUOTED = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"(.*)\z'
 
@@ -68,21 +68,29 @@ def read_tsv(
 
     Blank lines, repeats of the header, unknown columns and extra fields are ignored. Short lines,
     empty fields and absent optional columns give nulls. ``line_no`` comes from a column of that
-    name; without one, the data lines are numbered in order of file name and position.
-    ``staged`` reads the files of ``stage_tsv``.
+    name, and the read fails where that holds no integer. Without such a column, the data lines are
+    numbered in order of file name and position. ``staged`` reads the files of ``stage_tsv``.
     """
     files = sorted(decode_uri(uri) for uri in spark.read.text(path).inputFiles())
     # Staged files are many and all start with the same header.
     layouts = _group_by_header(spark, files[:1] if staged else files, feed)
     if not layouts:
         return report_frame(spark, [], feed.schema)
-    rows = union_all(
-        _read_layout(spark, path if len(layouts) == 1 else alike, header, feed, staged)
+    lines = {
+        header: _read_lines(spark, path if len(layouts) == 1 else alike, header)
         for header, alike in layouts.items()
-    )
-    if not all("line_no" in _header_names(header) for header in layouts):
-        rows = number_blocks(rows.drop("line_no"), ["_file", "_split"], "line_no")
-    return rows.select("line_no", *feed.fields)
+    }
+    is_numbered = all("line_no" in _header_names(header) for header in layouts)
+    is_unsplittable = any(file.endswith(".gz") for file in files)
+    if is_unsplittable:
+        lines = _dealt_out(lines)
+    rows = union_all(_parse(alike, header, feed, staged) for header, alike in lines.items())
+    if not is_numbered and not is_unsplittable:
+        rows = number_blocks(rows, ["_file", "_split"], "_number")
+    refusal = F.raise_error(F.concat(F.lit("a line without a readable line_no is in "), "_file"))
+    line_no = F.coalesce("line_no", refusal) if is_numbered else F.col("_number")
+    rows = rows.select(line_no.alias("line_no"), *feed.fields)
+    return materialize(rows) if is_unsplittable else rows
 
 
 def watch_tsv_files(spark: SparkSession, path: str, **options: object) -> DataFrame:
@@ -112,9 +120,23 @@ def _group_by_header(spark: SparkSession, files: list[str], feed: FeedSpec) -> d
     return layouts
 
 
-def _read_layout(
-    spark: SparkSession, path: str | list[str], header: str, feed: FeedSpec, staged: bool
-) -> DataFrame:
+def _read_lines(spark: SparkSession, path: str | list[str], header: str) -> DataFrame:
+    lines = spark.read.text(path).where(~F.col("value").isin("", header))
+    return lines.select(
+        "value",
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_split"),
+    )
+
+
+def _dealt_out(lines: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Number raw lines and spread them, so that the task that inflates a file parses nothing."""
+    tagged = union_all(rows.withColumn("_header", F.lit(header)) for header, rows in lines.items())
+    numbered = number_blocks(tagged, ["_file", "_split"], "_number").repartition("_number")
+    return {header: numbered.where(F.col("_header") == header) for header in lines}
+
+
+def _parse(lines: DataFrame, header: str, feed: FeedSpec, staged: bool) -> DataFrame:
     positions = {name: position for position, name in enumerate(_header_names(header))}
     decode = _percent_decode if staged else unquote
 
@@ -123,15 +145,8 @@ def _read_layout(
             return F.lit(None).cast("string")
         return non_empty(decode(F.get("_fields", positions[name])))
 
-    lines = spark.read.text(path).where(~F.col("value").isin("", header))
-    located = lines.select(
-        "value",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_split"),
-    )
-    return compute_once(located, "_fields", F.split("value", "\t")).select(
-        "_file",
-        "_split",
+    return compute_once(lines, "_fields", F.split("value", "\t")).select(
+        *lines.drop("value").columns,
         integer(field("line_no")).alias("line_no"),
         *[field(name).alias(name.lower()) for name in feed.header],
     )

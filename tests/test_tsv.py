@@ -82,3 +82,9 @@ def test_staging_keeps_every_character(spark, awkward_dir, target):
     stage_tsv(lines, target, feed)
     expected = [tuple(None if field == "" else field for field in row) for row in as_tuples(lines)]
     assert_rows(read_tsv(spark, target, feed, staged=True), expected)
+
+
+def test_a_line_number_that_cannot_be_read_is_refused(spark, tmp_path):
+    (tmp_path / "crew.tsv").write_text("line_no\ttconst\n1\ttt1\nsecond\ttt2\n")
+    with pytest.raises(Exception, match="without a readable line_no is in .*crew.tsv"):
+        read_tsv(spark, str(tmp_path), CREW).collect()
