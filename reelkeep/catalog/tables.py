@@ -183,6 +183,13 @@ _SPECS = (
 
 TABLES = {spec.name: spec for spec in _SPECS}
 
+# Where a row came from. Stored files may hold these columns beside those of their table, and a job
+# that rewrites a table carries them along.
+PROVENANCE = (
+    "line_no bigint, delivered_at timestamp, last_request_id bigint, is_upsert boolean, "
+    "item_pos int, created_at timestamp"
+)
+
 PARENT_TABLES = [name for name in TABLES if any(name in spec.parents for spec in _SPECS)]
 
 

@@ -94,17 +94,17 @@ def is_accepted() -> Column:
     return F.col("status") == ACCEPTED
 
 
-def request_items(parsed: DataFrame) -> DataFrame:
+def request_items(parsed: DataFrame, *carried: str) -> DataFrame:
     """One row per item of the parsed requests, with its ``item_pos`` and its request's verdict."""
-    request = ["request_id", "status", "is_upsert"]
+    request = ["request_id", "status", "is_upsert", *carried]
     items = parsed.select(*request, F.posexplode("items").alias("item_pos", "item"))
     return items.select(*request, "item_pos", "item.*")
 
 
-def accepted_writes(parsed: DataFrame) -> DataFrame:
+def accepted_writes(parsed: DataFrame, *carried: str) -> DataFrame:
     """The items of the accepted requests: a person row, its mode and its place in the order."""
-    items = request_items(parsed.where(is_accepted()))
-    return items.select(*PEOPLE.column_names, "is_upsert", "request_id", "item_pos")
+    items = request_items(parsed.where(is_accepted()), *carried)
+    return items.select(*PEOPLE.column_names, "is_upsert", "request_id", "item_pos", *carried)
 
 
 def rejected_requests(parsed: DataFrame) -> DataFrame:
@@ -125,16 +125,20 @@ def rejected_requests(parsed: DataFrame) -> DataFrame:
     )
 
 
-def winning_writes(writes: DataFrame) -> DataFrame:
-    """What remains of each person when the writes are applied one by one, without doing so.
+def write_precedence() -> Column:
+    """An order of one person's writes, in which the last is what applying them all would leave.
 
     That is the last upsert; else the stored row, which has a null ``is_upsert``; else the first
     insert. The choice is associative, so winners can be combined with later writes at any time.
     """
     place = [F.col("request_id"), F.col("item_pos")]
     # Inverting the bits reverses the order, and unlike negation it cannot overflow.
-    precedence = F.struct(
+    return F.struct(
         F.when(F.col("is_upsert"), 2).when(F.col("is_upsert").isNull(), 1).otherwise(0),
         *[F.when(F.col("is_upsert"), part).otherwise(F.bitwise_not(part)) for part in place],
     )
-    return last_per_key(writes, PEOPLE.key, precedence)
+
+
+def winning_writes(writes: DataFrame) -> DataFrame:
+    """What remains of each person when the writes are applied one by one, without doing so."""
+    return last_per_key(writes, PEOPLE.key, write_precedence())

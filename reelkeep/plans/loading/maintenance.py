@@ -13,7 +13,7 @@ from reelkeep.catalog.reading import FeedCatalog, open_namespace
 from reelkeep.catalog.tables import TABLES, with_ancestors
 from reelkeep.operators.frames import even_cuts, split_at, union_all
 from reelkeep.operators.keyed import new_rows, upsert
-from reelkeep.plans.people.writes import merge_requests
+from reelkeep.people.merging import merge_requests
 from reelkeep.sources.inputs import read_feeds, read_input
 from reelkeep.sources.namespace import Namespace
 from reelkeep.sources.tables import StoredTable, new_label

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkeep.catalog.reading import open_catalog
 from reelkeep.catalog.tables import TABLES
 from reelkeep.functions.times import micros, time_slot
-from reelkeep.operators.differences import copy_counts
+from reelkeep.operators.differences import copy_counts, difference, require_same_rows
 from reelkeep.operators.frames import union_all
-from reelkeep.operators.keyed import DELETED, last_per_key
+from reelkeep.operators.keyed import DELETED, apply_changes, insert_ignore, last_per_key
 from reelkeep.operators.ordered import number_rows
 from reelkeep.people.changes import (
     committed_before,
@@ -23,9 +23,12 @@ from reelkeep.people.changes import (
     received_before,
 )
 from reelkeep.people.requests import PEOPLE
-from reelkeep.workspace import output_folder, run_together, save
+from reelkeep.sources.tables import StoredTable
+from reelkeep.workspace import materialize, output_folder, report_frame, run_together, save
 
 DEFAULT_CHECK_TIME = datetime(2025, 3, 5, 12, tzinfo=UTC)
+# The row that shows that writes reach the standby again.
+FAILBACK_PROBE = ("nmFA01", "Failback OK", None, None)
 
 
 def reconcile_replica(
@@ -56,6 +59,16 @@ def reconcile_replica(
     )
 
 
+def _action(before: Column, after: Column) -> Column:
+    """What turns one state of a row into another; an absent row is null."""
+    return (
+        F.when(after.eqNullSafe(before), "none")
+        .when(before.isNull(), "insert")
+        .when(after.isNull(), "delete")
+        .otherwise("update")
+    )
+
+
 def failover_lost_writes(
     spark: SparkSession, data_dir: str, at: datetime = DEFAULT_CHECK_TIME
 ) -> DataFrame:
@@ -83,21 +96,67 @@ def failover_lost_writes(
 
     primary, received = F.col("last_committed.row"), F.col("last_received")
     standby = F.when(received.isNull(), F.col("loaded")).otherwise(received["row"])
-    action = (
-        F.when(primary.eqNullSafe(standby), "none")
-        .when(standby.isNull(), "insert")
-        .when(primary.isNull(), "delete")
-        .otherwise("update")
-    )
     return affected.join(loaded, "nconst", "left").select(
         "nconst",
         "lost_changes",
         "first_lost_lsn",
-        action.alias("repair_action"),
+        _action(standby, primary).alias("repair_action"),
         "last_committed.row.*",
     )
 
 
+def _bring_level(copy: StoredTable, source: StoredTable, label: str) -> None:
+    changes = materialize(difference(copy.read(), source.read(), PEOPLE.key))
+    copy.replace(apply_changes(copy.read(), changes, PEOPLE.key, "op"), label)
+
+
+def failback_people(
+    spark: SparkSession,
+    data_dir: str,
+    at: datetime = DEFAULT_CHECK_TIME,
+    target: str | None = None,
+) -> DataFrame:
+    """Repair a standby that was promoted at an instant, rejoin the old primary, and prove it.
+
+    The promoted table gets the writes that it lost, unless a later change has overtaken them. The
+    old primary is brought level with it, takes a probe row and passes that on. The job fails unless
+    the two then agree, and a rerun changes neither. The result is what happened to each person.
+    """
+    people = open_catalog(spark, data_dir, rows=[PEOPLE.name]).read(PEOPLE.name)
+    changes, is_lost = read_changes(spark, data_dir), committed_before(at) & ~received_before(at)
+    diverged = {
+        "promoted": materialize(apply_changes(people, changes.where(~is_lost), PEOPLE.key, "lsn")),
+        "old_primary": materialize(people_as_of(people, changes, at).drop("last_lsn")),
+    }
+    folder = output_folder(spark, target, "failback")
+    tables = {name: StoredTable(spark, f"{folder}/{name}", PEOPLE.schema) for name in diverged}
+    for name, table in tables.items():
+        if table.is_new():
+            table.append(diverged[name])
+
+    promoted, primary = tables.values()
+    repairs = materialize(last_per_key(changes, PEOPLE.key, "lsn").where(is_lost))
+    promoted.replace(apply_changes(promoted.read(), repairs, PEOPLE.key, "lsn"), "repaired")
+    _bring_level(primary, promoted, "rejoined")
+    probe = report_frame(spark, [FAILBACK_PROBE], PEOPLE.schema)
+    primary.replace(insert_ignore(primary.read(), probe, PEOPLE.key, "nconst"), "probed")
+    _bring_level(promoted, primary, "probed")
+    require_same_rows(primary.read(), promoted.read(), PEOPLE.key, "the promoted person table")
+
+    def states(name: str, rows: DataFrame) -> DataFrame:
+        return rows.select("nconst", F.struct(*PEOPLE.value_names).alias(name))
+
+    everyone = states("final", promoted.read())
+    for name, rows in diverged.items():
+        everyone = everyone.join(states(name, rows), "nconst", "full_outer")
+    return everyone.select(
+        "nconst",
+        "final.*",
+        _action(F.col("promoted"), F.col("final")).alias("repair_action"),
+        _action(F.col("old_primary"), F.col("final")).alias("rejoin_action"),
+    )
+
+
 def dangling_person_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per deleted person and table, the rows that still point to that person.
 
@@ -118,11 +177,14 @@ def dangling_person_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.join(deleted, "nconst")
 
 
-def replication_outages(spark: SparkSession, data_dir: str, slot_minutes: int = 15) -> DataFrame:
+def replication_outages(
+    spark: SparkSession, data_dir: str, slot_minutes: int = 15, min_delayed: int = 3
+) -> DataFrame:
     """Find the periods in which the standby was effectively down, and what piled up in each.
 
-    A slot of commit time is down if most of its changes arrived late or never, so that single
-    stragglers raise no alarm. Down slots that touch form one outage.
+    A slot of commit time is down if most of its changes arrived late or never. Only a slot with
+    healthy traffic ends an outage, since one without commits says nothing. Fewer than
+    ``min_delayed`` late changes are stragglers, and raise no alarm.
     """
     length, lag = timedelta(minutes=slot_minutes), F.col("lag")
     changes = read_changes(spark, data_dir).select("lsn", "committed_at", lag_micros().alias("lag"))
@@ -135,13 +197,15 @@ def replication_outages(spark: SparkSession, data_dir: str, slot_minutes: int =
             F.max(lag).alias("max_lag_us"),
         )
     )
-    down = number_rows(slots.where("2 * delayed_changes > change_count"), ["slot"], "place")
-    # Within an unbroken series, slot and place advance together.
-    outages = down.groupBy((F.col("slot") - F.col("place")).alias("series"))
-    return outages.agg(
+    down = number_rows(slots, ["slot"], "place").where("2 * delayed_changes > change_count")
+    # Within an unbroken series, a slot's place among all and among the down ones advance together.
+    series = (F.col("place") - F.col("down_place")).alias("series")
+    outages = number_rows(down, ["slot"], "down_place").groupBy(series)
+    periods = outages.agg(
         F.timestamp_micros(F.min("slot") * micros(length)).alias("outage_start"),
         F.timestamp_micros((F.max("slot") + 1) * micros(length)).alias("outage_end"),
         F.sum("change_count").alias("change_count"),
         F.sum("delayed_changes").alias("delayed_changes"),
         F.max("max_lag_us").alias("max_lag_us"),
-    ).drop("series")
+    )
+    return periods.where(F.col("delayed_changes") >= min_delayed).drop("series")

@@ -20,3 +20,7 @@ SELECT request_id, nconst, original_request_id, overwritten_request_id,
     lost.name AS primaryname, lost.born AS birthyear, lost.died AS deathyear
 FROM overwrites JOIN origins USING (request_id)
 WHERE original_request_id < request_id AND lost IS DISTINCT FROM state
+    AND original_request_id < coalesce(
+        (SELECT o.original_request_id FROM origins o WHERE o.request_id = overwritten_request_id),
+        overwritten_request_id
+    )

@@ -11,24 +11,18 @@ from reelkeep.operators.frames import union_all
 from reelkeep.operators.joins import lookup
 from reelkeep.operators.keyed import last_per_key
 from reelkeep.operators.ordered import Fold, OrderedGroups
+from reelkeep.people.merging import merge_requests
 from reelkeep.people.requests import (
     PEOPLE,
-    REJECTED_SCHEMA,
     SINGLE_ROUTE,
     accepted_writes,
     is_accepted,
     parse_requests,
-    rejected_requests,
     request_items,
-    winning_writes,
 )
 from reelkeep.sources.inputs import read_input
-from reelkeep.sources.namespace import Namespace
-from reelkeep.sources.tables import StoredTable
 from reelkeep.workspace import materialize
 
-_LAST_REQUEST = "last_request_id bigint"
-
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_requests(read_input(spark, data_dir, "person_requests"))
@@ -57,29 +51,16 @@ def validate_request_items(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def merge_requests(namespace: Namespace, requests: DataFrame) -> None:
-    """Replace the stored people by the result of the accepted requests; quarantine the others."""
-    table = namespace.table(PEOPLE.name)
-    path = f"{namespace.location}/quarantine/person_requests"
-    quarantine = StoredTable(namespace.spark, path, REJECTED_SCHEMA)
-    parsed = materialize(parse_requests(requests))
-    quarantine.append(rejected_requests(parsed).join(quarantine.read(), "request_id", "left_anti"))
-
-    stored = table.read(extra=_LAST_REQUEST).withColumnRenamed("last_request_id", "request_id")
-    merged = winning_writes(union_all([stored, accepted_writes(parsed)]))
-    table.replace(merged.select(*PEOPLE.column_names, F.col("request_id").alias("last_request_id")))
-
-
 def apply_person_requests(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Load the people, merge the accepted requests into them, and return the merged table.
 
-    Each request inserts or upserts as it asks. Replaying the same requests changes nothing.
+    Each request inserts or upserts as it asks. Replaying requests, however late, changes nothing.
     """
     namespace = load_tables(spark, data_dir, [PEOPLE.name], target)
     merge_requests(namespace, read_input(spark, data_dir, "person_requests"))
-    return namespace.table(PEOPLE.name).read(extra=_LAST_REQUEST)
+    return namespace.table(PEOPLE.name).read(extra="last_request_id bigint")
 
 
 def request_item_effects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +95,8 @@ def stale_request_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the retried upserts that undid a newer write, with the values that were lost.
 
     A retry repeats an earlier request of the same client exactly. The service cannot tell, so it
-    applies the old values again, over whatever was written in between.
+    applies the old values again, over whatever was written in between. A retry that overwrites
+    values older than its own repairs the row, and is not listed.
     """
     content = F.sha2(F.to_json(F.struct("client_id", "route", "upsert_param", "body")), 256)
     requests = read_input(spark, data_dir, "person_requests").withColumn("content", content)
@@ -122,18 +104,20 @@ def stale_request_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 
     sent = parsed.where(F.col("client_id").isNotNull()).select("request_id", "content")
     originals = sent.groupBy("content").agg(F.min("request_id").alias("original_request_id"))
-    retries = lookup(sent, originals, "content").where("request_id > original_request_id")
+    origins = lookup(sent, originals, "content").drop("content")
 
-    values = F.struct(*PEOPLE.value_names)
+    values, original = F.struct(*PEOPLE.value_names), F.col("original_request_id")
     writes = last_per_key(accepted_writes(parsed), ["nconst", "request_id"], "item_pos")
-    history = OrderedGroups.of(writes, PEOPLE.key, ["request_id"]).fold(
-        previous=Fold("max", F.struct("request_id", values.alias("values")))
+    dated = lookup(writes, origins, "request_id", "left")
+    first_sent = F.coalesce(original, "request_id").alias("first_sent")
+    history = OrderedGroups.of(dated, PEOPLE.key, ["request_id"]).fold(
+        previous=Fold("max", F.struct("request_id", first_sent, values.alias("values")))
     )
-    overwrites = history.rows.where(F.col("previous.values") != values)
-    return lookup(overwrites, retries, "request_id").select(
+    undoes = (F.col("previous.values") != values) & (F.col("previous.first_sent") > original)
+    return history.rows.where(undoes).select(
         "request_id",
         "nconst",
-        "original_request_id",
+        original,
         F.col("previous.request_id").alias("overwritten_request_id"),
         "previous.values.*",
     )

@@ -7,12 +7,13 @@ import math
 import random
 import string
 from collections import Counter
+from pathlib import Path
 from statistics import mean
 
 import pytest
 
 from reelkeep.people.requests import REJECTED_SCHEMA
-from reelkeep.plans.people import history, identities, synthetic, writes
+from reelkeep.plans.people import history, identities, replication, synthetic, writes
 from reelkeep.sources.tables import StoredTable
 from tests.support import as_tuples, assert_rows, march, numbered, query_catalog, write_inputs
 
@@ -54,6 +55,21 @@ def test_requests_apply_in_order_and_a_replay_changes_nothing(spark, requests_di
     assert_rows(faults, [(4, "bad_item", 1, "nconst,birthYear", True)])
 
 
+def test_a_late_replay_undoes_no_newer_request(spark, tmp_path, target):
+    for number, name in [(1, "Old"), (2, "New"), (1, "Old")]:
+        requests = [(number, *batch(True, ("nm1", name)))]
+        folder = write_inputs(tmp_path / name, person_requests=requests)
+        people = writes.apply_person_requests(spark, folder, target)
+    assert_rows(people, [("nm1", "New", None, None, 2)])
+
+
+def test_a_second_failback_changes_neither_table(spark, awkward_dir, target):
+    first = as_tuples(replication.failback_people(spark, awkward_dir, target=target))
+    files = set(Path(target).rglob("*"))
+    assert_rows(replication.failback_people(spark, awkward_dir, target=target), first)
+    assert set(Path(target).rglob("*")) == files
+
+
 def test_each_item_reports_its_effect(spark, requests_dir):
     assert_rows(
         writes.request_item_effects(spark, requests_dir),
@@ -133,6 +149,13 @@ def test_identities_merge_on_evidence_and_keep_namesakes_apart(spark, tmp_path):
         ("nm70", None, "1970", None, None, "tt1"),
         ("nm71", None, "1970", None, None, "tt1"),
         ("nm80", "Uma Service", "1999"),
+        ("nm12", "Zoe Ann Kruse", "1850"),
+        ("nm90", "Maria Anders", "1970"),
+        ("nm91", "Mari Sanders", "1970"),
+        ("nm92", "Bo Li", "1930"),
+        ("nm93", "Bo Lu", "1930"),
+        ("nm94", "Al Wu", "1930", "1999"),
+        ("nm94a", "Al Wuu", "1930", "1999"),
     ]
     folder = write_inputs(
         tmp_path,
