@@ -9,22 +9,14 @@ from pyspark.sql import functions as F
 
 from reelkeep.catalog.loader import COUNTS_SCHEMA, Loader
 from reelkeep.catalog.reading import require_namespace
-from reelkeep.catalog.tables import TABLES
-from reelkeep.operators.constraints import (
-    integrity_summary,
-    offered_rows,
-    with_parents,
-    within_limits,
-)
+from reelkeep.catalog.refresh import refresh
+from reelkeep.catalog.tables import PROVENANCE, TABLES
+from reelkeep.operators.constraints import integrity_summary
 from reelkeep.operators.differences import copy_counts
 from reelkeep.operators.frames import row_counts, union_all
-from reelkeep.operators.keyed import upsert
-from reelkeep.sources.inputs import read_feeds
+from reelkeep.sources.inputs import FEEDS, read_feeds
 from reelkeep.workspace import report_frame, run_together
 
-# Where a row came from. Stored files may hold these columns beside those of their table.
-_PROVENANCE = "line_no bigint, last_request_id bigint"
-
 
 def _per_table(summarise: Callable[[str], DataFrame], tables: Iterable[str]) -> DataFrame:
     return union_all(summarise(t).select(F.lit(t).alias("table_name"), "*") for t in tables)
@@ -70,7 +62,7 @@ def verify_catalog(
     return _per_table(audit, tables)
 
 
-def compare_catalogs(
+def compare_namespaces(
     spark: SparkSession, catalog_dir: str, copy_dir: str, tables: Sequence[str] = tuple(TABLES)
 ) -> DataFrame:
     """Count, table by table, the rows that a copy of the catalogue lacks, adds or gets wrong."""
@@ -99,7 +91,7 @@ def compact_catalog(
         other_ids = {link.columns[0] for link in spec.foreign_keys} - {spec.key[0]}
         options = {f"parquet.bloom.filter.enabled#{column}": "true" for column in other_ids}
         options["parquet.bloom.filter.adaptive.enabled"] = "true"
-        table.replace(table.read(extra=_PROVENANCE).orderBy(*spec.key), options=options)
+        table.replace(table.read(extra=PROVENANCE).orderBy(*spec.key), options=options)
 
     run_together(spark, compact, filled)
     return catalog_status(spark, catalog_dir)
@@ -131,25 +123,13 @@ def retry_parked_rows(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return report_frame(spark, counts.values(), COUNTS_SCHEMA)
 
 
-def refresh_catalog(
-    spark: SparkSession, catalog_dir: str, data_dir: str, feeds: Sequence[str] = ("rating_feed",)
+def apply_delivery(
+    spark: SparkSession, catalog_dir: str, data_dir: str, feeds: Sequence[str] = tuple(FEEDS)
 ) -> DataFrame:
     """Load a newer delivery whose lines also correct stored rows, the last line of a key winning.
 
-    The result accounts for the lines as a load does, and counts the rows that were ``updated``.
+    The result counts each table's refused rows and those that the delivery set.
     """
-    namespace, lines = require_namespace(spark, catalog_dir), read_feeds(spark, data_dir, feeds)
-    loaded = Loader(namespace).load(lines)
-
-    def correct(name: str) -> tuple:
-        table = namespace.table(name)
-        spec = table.spec
-        if not spec.value_names or not (loaded[name].already_stored or loaded[name].duplicate):
-            return *loaded[name], 0
-        valid = within_limits(offered_rows(lines[spec.feed], spec), spec)
-        delivery = with_parents(valid, spec, namespace.keys)
-        table.replace(upsert(table.read(), delivery, spec.key, "line_no"))
-        return *loaded[name], table.read(extra="effect string").where("effect = 'updated'").count()
-
-    counts = run_together(spark, correct, loaded)
-    return report_frame(spark, counts.values(), f"{COUNTS_SCHEMA}, updated bigint")
+    counts = refresh(require_namespace(spark, catalog_dir), read_feeds(spark, data_dir, feeds))
+    schema = "table_name string, orphaned bigint, invalid bigint, written bigint"
+    return report_frame(spark, counts.values(), schema)

@@ -1,4 +1,4 @@
-"""The twelve raw inputs of a data folder: seven feeds and five tables of events.
+"""The raw inputs of a data folder: seven feeds, their later lines and five tables of events.
 
 Each is ``<name>.parquet``. A feed may instead be tab-separated text under its usual file name,
 and a table of events JSON lines in ``<name>.jsonl``. Any of these may be a folder of files.
@@ -87,7 +87,13 @@ FEEDS = {
     )
 }
 
+_ALL_FIELDS = dict.fromkeys(field for feed in FEEDS.values() for field in feed.fields)
+
 SCHEMAS = {name: feed.schema for name, feed in FEEDS.items()} | {
+    "feed_updates": (
+        "line_no bigint, delivered_at timestamp, feed_name string, "
+        + ", ".join(f"{field} string" for field in _ALL_FIELDS)
+    ),
     "person_requests": (
         "request_id bigint, received_at timestamp, sent_at timestamp, client_id bigint, "
         "route string, upsert_param boolean, body string"

@@ -7,8 +7,9 @@ from __future__ import annotations
 
 import json
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta
 
+from reelkeep.sources.inputs import FEEDS, SCHEMAS
 from tests.support import march
 
 TITLE_IDS = [f"tt{number}" for number in range(40)]
@@ -241,8 +242,29 @@ def _backups(dice: _Dice) -> dict[str, list]:
     }
 
 
+def later_deliveries() -> dict[datetime, dict[str, list]]:
+    """Two more deliveries of all feeds. No two of their lines have the same number."""
+    deliveries = {march(2, 8): _feeds(_Dice(2)), march(5, 12): _feeds(_Dice(3))}
+    parts = [lines for feeds in deliveries.values() for lines in feeds.values()]
+    for step, lines in enumerate(parts):
+        lines[:] = [(line_no - 10_000 * step, *fields) for line_no, *fields in lines]
+    return deliveries
+
+
+def as_updates(delivered_at: datetime, feeds: dict[str, list]) -> list[tuple]:
+    """The lines of one delivery as rows of ``feed_updates``."""
+    columns = [column.split()[0] for column in SCHEMAS["feed_updates"].split(", ")][3:]
+    return [
+        (line_no, delivered_at, name, *map(dict(zip(FEEDS[name].fields, fields)).get, columns))
+        for name, lines in feeds.items()
+        for line_no, *fields in lines
+    ]
+
+
 def awkward_inputs(seed: int = 1) -> dict[str, list[tuple]]:
-    """Rows for all twelve inputs."""
+    """Rows for all inputs."""
     dice = _Dice(seed)
     events = {"person_requests": _requests(dice), "person_changes": _changes(dice)}
-    return _feeds(dice) | events | _backups(dice)
+    updates = [row for delivery in later_deliveries().items() for row in as_updates(*delivery)]
+    updates.append((99_999, march(3), "Title_Feed", "tt1"))
+    return _feeds(dice) | events | _backups(dice) | {"feed_updates": updates}

@@ -10,10 +10,12 @@ import duckdb
 import pyarrow.parquet as pq
 import pytest
 
+from reelkeep.catalog.loader import Loader
 from reelkeep.catalog.reading import open_namespace
 from reelkeep.plans.loading import upkeep
 from reelkeep.plans.loading.bulk import load_catalog
 from reelkeep.plans.loading.feeds import catalog_health_counts, load_ratings
+from reelkeep.plans.people.merges import merge_people
 from reelkeep.workspace import report_frame
 from tests.support import as_tuples, assert_rows, numbered, write_input, write_inputs
 
@@ -68,7 +70,7 @@ def test_a_copy_is_compared_with_its_source_row_by_row(spark, target):
     store(spark, target, ratings=[rating(f"tt{n}", 1) for n in range(4)])
     store(spark, copy, ratings=[rating("tt0", 1), rating("tt1", 2), rating("tt9", 1)])
     assert_rows(
-        upkeep.compare_catalogs(spark, target, copy, ["ratings", "akas"]),
+        upkeep.compare_namespaces(spark, target, copy, ["ratings", "akas"]),
         [("ratings", 4, 3, 2, 1, 1), ("akas", 0, 0, 0, 0, 0)],
     )
 
@@ -124,9 +126,34 @@ def test_a_refresh_corrects_stored_rows_and_can_be_repeated(spark, tmp_path, tar
     lines = numbered(*[(tconst, "7", str(count)) for tconst, count in votes])
     delivery = write_inputs(tmp_path, rating_feed=lines)
 
-    for inserted, updated in [(1, 1), (0, 0)]:
-        counts = upkeep.refresh_catalog(spark, target, delivery)
-        shown = counts.select("orphaned", "invalid", "inserted", "updated")
-        assert_rows(shown, [(1, 1, inserted, updated)])
+    for _ in range(2):
+        counts = upkeep.apply_delivery(spark, target, delivery, ["rating_feed"])
+        assert_rows(counts, [("ratings", 1, 1, 3)])
+        assert Loader(open_namespace(spark, target)).quarantine("ratings").read().count() == 1
         expected = [rating(f"tt{n}", count) for n, count in enumerate([1, 6, 1, 9])]
         assert_rows(open_namespace(spark, target).read("ratings"), expected)
+
+
+def test_a_repeated_load_quarantines_only_new_lines(spark, tmp_path, target):
+    for count in (1, 2, 1):
+        lines = numbered(*[("tt1", "7", str(2**40))] * count)
+        delivery = write_inputs(tmp_path / f"d{count}", title_feed=[(1, "tt1")], rating_feed=lines)
+        load_ratings(spark, delivery, target)
+    quarantine = Loader(open_namespace(spark, target)).quarantine("ratings")
+    assert_rows(quarantine.read().select("line_no"), [(1,), (2,)])
+
+
+def test_merged_people_take_their_rows_along_and_an_unsound_mapping_is_refused(spark, target):
+    jobs = [("nm1", "actor"), ("nm2", "actor"), ("nm2", "writer"), ("nm3", "writer")]
+    store(spark, target, name_basics=[(f"nm{n}", "Ada") for n in (1, 2, 3)], name_professions=jobs)
+    for name, survivor in {"sound": "nm1", "chain": "nm2"}.items():
+        pairs = [("nm2", "nm1"), ("nm3", survivor)]
+        mapping = report_frame(spark, pairs, "retired_nconst string, surviving_nconst string")
+        mapping.write.parquet(f"{target}_{name}")
+    with pytest.raises(ValueError, match="unknown or retired"):
+        merge_people(spark, target, f"{target}_chain")
+    for affected_rows in (5, 0):
+        assert merge_people(spark, target, f"{target}_sound").count() == affected_rows
+    merged = open_namespace(spark, target)
+    assert_rows(merged.read("name_professions"), [("nm1", "actor"), ("nm1", "writer")])
+    assert_rows(merged.keys("name_basics"), [("nm1",)])
