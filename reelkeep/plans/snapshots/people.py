@@ -1,58 +1,27 @@
 """Snapshots of the changing person table on a fixed schedule, and recovery from them.
 
-Every job here first takes the scheduled snapshots that it needs and that the target lacks.
+Every job here first takes the scheduled snapshots that it needs and that the target lacks. Results
+number them within the job's own schedule, whatever else the target holds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from datetime import UTC, datetime, timedelta
-from typing import NamedTuple
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelkeep.backups.manifests import DIFFERENTIAL, FULL, INCREMENTAL
-from reelkeep.backups.snapshots import SnapshotStore
+from reelkeep.backups.snapshots import CYCLE_START, SIX_DAY_CYCLE, Slot, SnapshotStore, schedule
 from reelkeep.catalog.reading import open_catalog
 from reelkeep.operators.differences import require_same_rows
 from reelkeep.people.archive import ChangeArchive
 from reelkeep.people.changes import people_as_of, read_changes
 from reelkeep.people.requests import PEOPLE
 from reelkeep.sources.tables import StoredTable
-from reelkeep.workspace import output_folder, run_together
+from reelkeep.workspace import materialize, output_folder, report_frame, run_together
 
-
-class Slot(NamedTuple):
-    """A scheduled snapshot."""
-
-    seq: int
-    snapshot_type: str
-    taken_at: datetime
-
-
-def schedule(start: datetime, steps: Iterable[tuple[int, str]]) -> list[Slot]:
-    """Number the snapshots of a cycle, each given by its hour after ``start`` and its type."""
-    return [
-        Slot(seq, snapshot_type, start + timedelta(hours=hour))
-        for seq, (hour, snapshot_type) in enumerate(steps, start=1)
-    ]
-
-
-CYCLE_START = datetime(2025, 3, 1, tzinfo=UTC)
-
-# The six-day cycle: a snapshot every 16 hours.
-SIX_DAY_CYCLE = (
-    (16, FULL),
-    (32, INCREMENTAL),
-    (48, INCREMENTAL),
-    (64, DIFFERENTIAL),
-    (80, INCREMENTAL),
-    (96, INCREMENTAL),
-    (112, DIFFERENTIAL),
-    (128, DIFFERENTIAL),
-    (144, FULL),
-)
-# The part of that cycle which restores its fourth day.
+# The part of the six-day cycle which restores its fourth day.
 FOUR_DAY_CHAIN = ((16, FULL), (64, DIFFERENTIAL), (80, INCREMENTAL), (96, INCREMENTAL))
 
 
@@ -68,32 +37,41 @@ class PeopleBackups:
         """The live table at an instant."""
         return people_as_of(self._people, self._changes, instant)
 
-    def catch_up(self, slots: list[Slot]) -> SnapshotStore:
-        """Take the unfinished snapshots; those that don't build on each other run together."""
+    def catch_up(self, slots: list[Slot]) -> list[int]:
+        """Take the unfinished snapshots, each after its parent, and return every slot's ``seq``."""
+        seqs = self.store.place(slots)
 
         def take(slot: Slot) -> None:
-            self.store.take(*slot, lambda table: self.as_of(slot.taken_at))
+            number, snapshot_type, taken_at, parent = slot
+            tables = {PEOPLE.name: self.as_of(taken_at)}
+            self.store.take(seqs[number], snapshot_type, taken_at, tables.get, seqs.get(parent))
 
-        def parent(slot: Slot) -> list[Slot]:
-            earlier = slots[: slots.index(slot)]
-            fulls = [other for other in earlier if other.snapshot_type == FULL]
-            return {FULL: [], DIFFERENTIAL: fulls, INCREMENTAL: earlier}[slot.snapshot_type][-1:]
+        def parents(slot: Slot) -> list[Slot]:
+            return [other for other in slots if other.number == slot.parent]
 
-        run_together(self.store.spark, take, slots, after=parent)
-        return self.store
+        run_together(self.store.spark, take, slots, after=parents)
+        return list(seqs.values())
 
 
 def run_snapshot_schedule(
     spark: SparkSession, data_dir: str, start: datetime = CYCLE_START, target: str | None = None
 ) -> DataFrame:
     """Take the nine snapshots of a six-day cycle and return their catalogue."""
-    store = PeopleBackups(spark, data_dir, target).catch_up(schedule(start, SIX_DAY_CYCLE))
-    counts = ["table_rows", "inserted", "updated", "deleted"]
-    return store.catalogue().select("seq", "snapshot_type", "taken_at", "parent_seq", *counts)
+    backups, slots = PeopleBackups(spark, data_dir, target), schedule(start, SIX_DAY_CYCLE)
+    links = [backups.store.links(seq)[PEOPLE.name] for seq in backups.catch_up(slots)]
+    return report_frame(
+        spark,
+        [
+            (*slot, link.table_rows, link.inserted, link.updated, link.deleted)
+            for slot, link in zip(slots, links, strict=True)
+        ],
+        "seq int, snapshot_type string, taken_at timestamp, parent_seq int, table_rows bigint, "
+        "inserted bigint, updated bigint, deleted bigint",
+    )
 
 
 def _last_delta(backups: PeopleBackups, slots: list[Slot]) -> DataFrame:
-    delta = backups.catch_up(slots).changes(slots[-1].seq, PEOPLE.name)
+    delta = backups.store.changes(backups.catch_up(slots)[-1], PEOPLE.name)
     return delta.select("nconst", "op", *PEOPLE.value_names)
 
 
@@ -116,14 +94,17 @@ def restore_snapshot_chain(
 ) -> DataFrame:
     """Restore the people from a stored chain alone, and verify them against the live table.
 
-    A chain with a missing, unfinished or damaged link is refused.
+    A chain with a missing, unfinished or damaged link is refused, and rows that differ from the
+    live table are not published.
     """
     backups, slots = PeopleBackups(spark, data_dir, target), schedule(start, FOUR_DAY_CHAIN)
-    store = backups.catch_up(slots)
-    restored = StoredTable(spark, f"{store.path}/restored", PEOPLE.schema)
-    restored.replace(store.restore(slots[-1].seq, PEOPLE.name))
+    store, seqs = backups.store, backups.catch_up(slots)
+    link = F.array_position(F.lit(seqs), F.col("source_link")).cast("int")
+    rows = materialize(store.restore(seqs[-1], PEOPLE.name).withColumn("source_link", link))
     live = backups.as_of(slots[-1].taken_at)
-    require_same_rows(live, restored.read(), PEOPLE.key, "the restored person table")
+    require_same_rows(live, rows.drop("source_link"), PEOPLE.key, "the restored person table")
+    restored = StoredTable(spark, f"{store.path}/restored", PEOPLE.schema)
+    restored.replace(rows)
     return restored.read(extra="source_link int")
 
 
@@ -145,7 +126,8 @@ def point_in_time_recovery(
     store = SnapshotStore(spark, output_folder(spark, target, "recovery"), [PEOPLE])
     # The base precedes every change, and so every scheduled snapshot.
     base_seq = 0
-    store.take(base_seq, FULL, datetime.now(UTC), open_catalog(spark, data_dir).read)
+    if not store.links(base_seq):
+        store.take(base_seq, FULL, datetime.now(UTC), open_catalog(spark, data_dir).read)
     base = store.restore(base_seq, PEOPLE.name).select(*PEOPLE.column_names)
     recovered = StoredTable(spark, f"{store.path}/recovered", f"{PEOPLE.schema}, last_lsn bigint")
     recovered.replace(people_as_of(base, changes, at))

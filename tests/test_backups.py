@@ -8,26 +8,38 @@ from pathlib import Path
 import pytest
 
 from reelkeep.backups.log import INVALID_POST_SCHEMA, MEMBER_COLUMNS, BackupLog
-from reelkeep.backups.snapshots import BrokenChainError, SnapshotStore
+from reelkeep.backups.snapshots import SIX_DAY_CYCLE, BrokenChainError, SnapshotStore
 from reelkeep.catalog.reading import open_namespace
 from reelkeep.catalog.tables import TABLES
 from reelkeep.people.requests import PEOPLE
+from reelkeep.plain_sql import plain_sql
 from reelkeep.plans.backups import chains, log
 from reelkeep.plans.snapshots.catalog import (
-    back_up_catalog,
+    add_catalog_snapshot,
     restore_catalog,
     snapshot_full_catalog,
     verify_backup,
 )
 from reelkeep.plans.snapshots.people import (
-    SIX_DAY_CYCLE,
     point_in_time_recovery,
+    restore_snapshot_chain,
     run_snapshot_schedule,
+    snapshot_differential,
+    snapshot_incremental,
 )
 from reelkeep.sources.tables import StoredTable
 from reelkeep.streaming.changes import stream_archive_changes
 from reelkeep.workspace import report_frame
-from tests.support import as_tuples, assert_rows, march, numbered, query_catalog, write_inputs
+from tests.support import (
+    as_tuples,
+    assert_rows,
+    assert_same_table,
+    march,
+    numbered,
+    query_catalog,
+    run_sql,
+    write_inputs,
+)
 
 
 def entry(**members) -> str:
@@ -185,17 +197,65 @@ def test_routine_backups_of_a_namespace_expire_and_restore(spark, target):
     namespace = open_namespace(spark, target)
     namespace.create()
     people = namespace.table(PEOPLE.name)
+    people.widen({"primaryname": None})
     for kind, (_, rows) in zip(["incr", "incr", "full"], STATES):
         people.replace(report_frame(spark, rows, PEOPLE.schema))
-        listed = back_up_catalog(spark, target, f"{target}_backups", kind, keep_full=1)
+        listed = add_catalog_snapshot(spark, target, f"{target}_backups", kind, keep_full=1)
     assert as_tuples(listed.select("seq", "snapshot_type", "table_rows", "expired")) == [
         (1, "full", 2, True),
         (2, "incr", 2, True),
         (3, "full", 2, False),
     ]
     restore_catalog(spark, f"{target}_backups", f"{target}_restored", seq=2)
-    assert_rows(open_namespace(spark, f"{target}_restored").read(PEOPLE.name), STATES[1][1])
+    restored = open_namespace(spark, f"{target}_restored").table(PEOPLE.name)
+    assert_rows(restored.read(), STATES[1][1])
+    assert restored.spec.length_limits["primaryname"] is None
 
     next(Path(f"{target}_backups").glob("000001-*/name_basics/part-*")).write_bytes(b"cut short")
     problems = verify_backup(spark, f"{target}_backups", seq=2).dropna()
     assert_rows(problems.select("table_name"), [(PEOPLE.name,)])
+
+
+def test_schedules_share_a_target_without_mistaking_each_others_snapshots(spark, small_dir, target):
+    chain_jobs = [snapshot_incremental, restore_snapshot_chain]
+    for job in (run_snapshot_schedule, snapshot_differential, *chain_jobs):
+        found = job(spark, small_dir, target=target).toArrow()
+        assert_same_table(found, run_sql(small_dir, plain_sql(job)))
+    store = SnapshotStore(spark, target, [PEOPLE])
+    assert len(store.finished()) == 9
+    run_snapshot_schedule(spark, small_dir, march(7), target)
+    assert len(store.finished()) == 18
+    with pytest.raises(ValueError, match="another snapshot"):
+        store.take(1, "full", march(9), spark.table)
+
+
+def test_a_faulty_restore_is_not_published_and_shows_in_the_proof(spark, target, monkeypatch):
+    namespace, restore = open_namespace(spark, target), SnapshotStore.restore
+    namespace.create()
+    namespace.table(PEOPLE.name).append(report_frame(spark, STATES[0][1], PEOPLE.schema))
+    monkeypatch.setattr(SnapshotStore, "restore", lambda *args: restore(*args).replace("Bo", "Bu"))
+    with pytest.raises(BrokenChainError, match="checksum is wrong for the restored name_basics"):
+        snapshot_full_catalog(spark, target, restore_to=f"{target}_copy")
+    open_namespace(spark, f"{target}_copy").require_empty()
+
+    monkeypatch.setattr(SnapshotStore, "matches", lambda *args: True)
+    report = snapshot_full_catalog(spark, target).where("differing_rows > 0")
+    assert_rows(report.select("table_name", "differing_rows"), [(PEOPLE.name, 1)])
+
+
+def test_posts_that_are_delivered_again_leave_the_log_as_it_is(spark, tmp_path, target):
+    first = [(1, march(1), entry()), (2, march(1), "{oops")]
+    second = [(number, march(2), entry()) for number in range(3, 503)]
+    for name, posts in (("first", first), ("second", second), ("again", first)):
+        log.ingest_backup_posts(spark, write_inputs(tmp_path / name, backup_posts=posts), target)
+    assert_rows(BackupLog(spark, target).read().select("source_id"), [row[:1] for row in second])
+    assert StoredTable(spark, f"{target}/invalid_posts", INVALID_POST_SCHEMA).read().count() == 1
+
+
+def test_times_at_the_ends_of_the_calendar_read_back(spark, tmp_path, target):
+    times = ["9999-12-31T23:59:59.9-23:59", "0001-01-01T00:00:00+23:59", "1969-12-31 23:59:58.5"]
+    posts = numbered(*[(march(1), entry(when=time)) for time in times])
+    replies = log.ingest_backup_posts(spark, write_inputs(tmp_path, backup_posts=posts), target)
+    instants = as_tuples(replies.selectExpr("unix_micros(logged_at)"))
+    assert len(instants) == 3
+    assert_rows(log.read_stored_log(spark, target).selectExpr("unix_micros(logged_at)"), instants)
