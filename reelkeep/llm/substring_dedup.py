@@ -214,4 +214,4 @@ def remove_repeated_passages(
     needed = nominated.select(shard.alias("shard"), *_SEGMENT).distinct()
     routed = lookup(needed, patterns, _SEGMENT).select("shard", "symbols", "passage")
     sharded = texts.withColumn("shard", shard)
-    return map_group_pairs(sharded, routed, ["shard"], _clean_shard, _RESULT)
+    return map_group_pairs(sharded, routed, "shard", _clean_shard, _RESULT)

@@ -11,7 +11,8 @@ from threading import Lock
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -118,23 +119,28 @@ def map_batches(
     return map_partitions(rows, lambda batches: map(work, batches), schema, batch_bytes)
 
 
+def _dealt_in_turn(rows: DataFrame, key: str) -> GroupedData:
+    """Give the tasks one group after the other. Hashing a few large groups would pile some up."""
+    numbered = rows.withColumn(key, F.col(key).cast("int"))
+    return numbered.repartitionById(task_count(rows.sparkSession), key).groupBy(key)
+
+
 def map_groups(
-    rows: DataFrame, key: Sequence[str], work: Callable[[pa.RecordBatch], Columns], schema: str
+    rows: DataFrame, key: str, work: Callable[[pa.RecordBatch], Columns], schema: str
 ) -> DataFrame:
-    """Pass the rows of each key to ``work``. The caller must bound the size of the groups."""
+    """Pass each group to ``work``. The caller numbers the groups from 0 and bounds their size."""
     arrow_schema = _arrow_schema(rows, schema)
 
     def run(group):
         return pa.table(list(work(_one_batch(group))), schema=arrow_schema)
 
-    spread = rows.repartition(task_count(rows.sparkSession), *key)
-    return spread.groupBy(*key).applyInArrow(run, schema)
+    return _dealt_in_turn(rows, key).applyInArrow(run, schema)
 
 
 def map_group_pairs(
     left: DataFrame,
     right: DataFrame,
-    key: Sequence[str],
+    key: str,
     work: Callable[[pa.RecordBatch, pa.RecordBatch], Columns],
     schema: str,
 ) -> DataFrame:
@@ -146,6 +152,4 @@ def map_group_pairs(
             return arrow_schema.empty_table()
         return pa.table(list(work(_one_batch(first), _one_batch(second))), schema=arrow_schema)
 
-    tasks = task_count(left.sparkSession)
-    lefts, rights = (rows.repartition(tasks, *key).groupBy(*key) for rows in (left, right))
-    return lefts.cogroup(rights).applyInArrow(run, schema)
+    return _dealt_in_turn(left, key).cogroup(_dealt_in_turn(right, key)).applyInArrow(run, schema)

@@ -164,12 +164,14 @@ def search_blocks(
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         placed = rows.withColumn(own, F.pmod(F.hash("id"), F.lit(blocks[own])))
-        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
+        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
+        meeting = F.col("query_block") * blocks["candidate_block"] + F.col("candidate_block")
+        return copied.select("id", "vector", meeting.alias("meeting"))
 
     return map_group_pairs(
         dealt(candidates, "candidate_block", "query_block"),
         dealt(queries, "query_block", "candidate_block"),
-        list(blocks),
+        "meeting",
         partial(_search_block, width, k, skip_own),
         _RESULTS,
     )

@@ -194,7 +194,7 @@ def _write_index(folder: str, contents: DataFrame, keys_per_part: int) -> int:
     parts = max(ceil(count / keys_per_part), spark.sparkContext.defaultParallelism)
     entries = _with_parts(_with_starts(contents), parts).select("part", *_ENTRY.names)
     write = partial(_write_index_part, folder)
-    sizes = map_group_pairs(spark.range(parts).toDF("part"), entries, ["part"], write, "n bigint")
+    sizes = map_group_pairs(spark.range(parts).toDF("part"), entries, "part", write, "n bigint")
     if (indexed := sizes.agg(F.sum("n")).first()[0]) != count:
         raise RuntimeError(f"the index holds {indexed} of {count} documents")
     return parts
