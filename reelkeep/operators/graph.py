@@ -7,6 +7,9 @@ per membership however large a group is. Lineage is cut in the shared folder as
 
 from __future__ import annotations
 
+from collections import defaultdict
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +19,10 @@ from reelkeep.workspace import materialize, materialize_counted, materialize_mea
 
 _MERGE_REACH = 2
 _PASSES_PER_CUT = 5
-_HOPS_PER_CUT = 2
 # Nearly every network is exhausted by now. A search that goes on is following long, thin paths.
-_USUAL_HOPS = 12
+_USUAL_HOPS = 10
+# Once no more memberships than this are left on those paths, one task follows them to their ends.
+_MEMBERSHIPS_PER_TASK = 500_000
 
 
 def follow_to_roots(links: DataFrame) -> DataFrame:
@@ -105,54 +109,69 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     return materialize(labels)
 
 
-def _one_more_hop(memberships: DataFrame, recent: DataFrame, hops: int) -> DataFrame:
-    """Add to the ``recent`` levels the members that lie ``hops`` away."""
-    frontier = recent.where(F.col("hops") == hops - 1).select("member")
-    entered = lookup(memberships, frontier, "member", "left_semi")
-    groups = entered.groupBy("group").agg(F.min("member").alias("via"))
-    met = lookup(memberships, groups, "group").select("member", F.lit(hops).alias("hops"), "via")
-    nearest = F.min(F.struct("hops", "via")).alias("path")
-    return recent.unionByName(met).groupBy("member").agg(nearest).select("member", "path.*")
+def _reachable_part(memberships: DataFrame, members: DataFrame) -> DataFrame:
+    """The memberships that are connected to any of some ``members``."""
+    labels = connected_components(memberships.select("group", "member"))
+    entered = labels.join(members, "member", "left_semi").select("component").distinct()
+    reachable = lookup(labels, entered, "component", "left_semi")
+    return lookup(memberships, reachable, "member", "left_semi")
 
 
-def _reachable_part(memberships: DataFrame, members: DataFrame) -> tuple[DataFrame, int]:
-    """The memberships that are connected to some ``members``, and how many members they have."""
-    labels = connected_components(memberships)
-    entered = labels.join(members, "member", "left_semi").select("component").distinct()
-    reachable, count = materialize_counted(lookup(labels, entered, "component", "left_semi"))
-    return materialize(lookup(memberships, reachable, "member", "left_semi")), count
+def _finish_search(memberships: DataFrame, frontier: DataFrame) -> DataFrame:
+    """All further levels at once, for memberships that are few enough for one task."""
+
+    def search(left: pa.Table, right: pa.Table) -> pa.Table:
+        groups_of, members_of = defaultdict(list), defaultdict(list)
+        for group, member in zip(left["group"].to_pylist(), left["member"].to_pylist()):
+            groups_of[member].append(group)
+            members_of[group].append(member)
+        level, found = right.to_pylist(), []
+        settled = {row["member"] for row in level}
+        while level:
+            known = len(found)
+            for via, hops in sorted((row["member"], row["hops"]) for row in level):
+                for group in groups_of[via]:
+                    for member in set(members_of.pop(group, ())) - settled:
+                        settled.add(member)
+                        found.append({"member": member, "via": via, "hops": hops + 1})
+            level = found[known:]
+        return pa.Table.from_pylist(found, right.schema)
+
+    return memberships.groupBy().cogroup(frontier.groupBy()).applyInArrow(search, frontier.schema)
 
 
 def breadth_first(memberships: DataFrame, start: DataFrame, member_count: int) -> DataFrame:
-    """Each ``member`` that ``start`` reaches, with its ``hops`` and its smallest ``via`` neighbour.
+    """Each ``member`` that ``start`` reaches, with its smallest ``via`` neighbour and its ``hops``.
 
     A member can only neighbour its own level and the two beside it, so no pass looks further
-    back. Whenever a quarter of the members left have been settled, their memberships are dropped,
-    and with them the spent groups. A long search also drops all that it can never reach.
+    back. Whenever half of the members left have been settled, their memberships are dropped, and
+    with them the spent groups. An unusually long search also drops all that it can never reach,
+    each time that its length has doubled, and ends in a single pass once little is left.
     """
     memberships = memberships.toDF("group", "member")
     nobody = F.lit(None).cast(start.schema[0].dataType)
-    levels = [materialize(start.toDF("member").withColumns({"hops": F.lit(0), "via": nobody}))]
-    hops = settled = 0
-    while True:
-        recent, before = levels[-1], hops
-        for hops in range(before + 1, before + 1 + _HOPS_PER_CUT):
-            recent = _one_more_hop(memberships, recent, hops)
-        is_frontier = F.col("hops") == hops
-        found, seen = materialize_measured(
-            recent.where(F.col("hops") > before), all=F.count("*"), open=F.count_if(is_frontier)
+    origin = start.toDF("member").withColumns({"via": nobody, "hops": F.lit(0)})
+    frontier, reached = materialize_counted(origin)
+    levels, settled, next_pruning = [frontier], 0, _USUAL_HOPS
+    while reached:
+        entered = lookup(memberships, frontier.select("member"), "member", "left_semi")
+        groups = entered.groupBy("group").agg(F.min("member").alias("via"))
+        met = lookup(memberships, groups, "group").groupBy("member").agg(F.min("via").alias("via"))
+        settled, hops = settled + reached, len(levels)
+        frontier, reached = materialize_counted(
+            met.join(union_all(levels[-2:]), "member", "left_anti").withColumn("hops", F.lit(hops))
         )
-        levels.append(found)
-        if not seen["open"]:
-            return union_all(levels)
-        settled += seen["all"]
-        if 4 * settled > member_count or hops == _USUAL_HOPS:
-            behind = union_all(levels).where(~is_frontier).select("member")
+        if reached and (2 * settled > member_count or hops == next_pruning):
+            behind = union_all(levels).select("member")
             memberships = materialize(lookup(memberships, behind, "member", "left_anti"))
             member_count, settled = member_count - settled, 0
-        if hops == _USUAL_HOPS:
-            ahead = memberships.select("group", "member")
-            memberships, member_count = _reachable_part(ahead, found.where(is_frontier))
+        levels.append(frontier)
+        if reached and hops == next_pruning:
+            memberships, left = materialize_counted(_reachable_part(memberships, frontier))
+            if left <= _MEMBERSHIPS_PER_TASK:
+                return union_all([*levels, _finish_search(memberships, frontier)])
+            next_pruning *= 2
+    return union_all(levels)
 
 
 def influence(memberships: DataFrame, passes: int, damping: float) -> DataFrame:

@@ -206,9 +206,13 @@ def test_nearest_by_shared_features_is_exact_with_broad_and_narrow_features(spar
     assert_rows(similarity.nearest_by_shared_features(holdings, 3), expected)
 
 
-def test_a_long_search_goes_on_after_dropping_what_it_cannot_reach(spark, monkeypatch):
-    monkeypatch.setattr(graph, "_USUAL_HOPS", 4)
-    links = [(link, link + step) for link in [*range(9), *range(100, 200)] for step in (0, 1)]
-    memberships = report_frame(spark, links, "g int, m int")
-    found = graph.breadth_first(memberships, report_frame(spark, [(0,)], "m int"), 111)
-    assert_rows(found, [(n, n, n - 1 if n else None) for n in range(10)])
+def test_a_long_search_drops_what_it_cannot_reach_and_ends_in_one_pass(spark, monkeypatch):
+    # Too much is left after two hops, and little enough after four.
+    monkeypatch.setattr(graph, "_USUAL_HOPS", 2)
+    monkeypatch.setattr(graph, "_MEMBERSHIPS_PER_TASK", 392)
+    names = random.Random(9).sample(range(9999), 1200)
+    ladders = [*range(100), *range(200, 500)]
+    casts = [(rung, names[2 * rung + step]) for rung in ladders for step in range(4)]
+    start = report_frame(spark, [(names[0],)], "m int")
+    found = graph.breadth_first(report_frame(spark, casts, "g int, m int"), start, 804)
+    assert_rows(found, [(name, via, hops) for name, (hops, via) in search(casts, names[0]).items()])
