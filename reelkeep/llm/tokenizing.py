@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 import string
 from functools import lru_cache
-from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +21,8 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from reelkeep.llm.arrays import bounds_of, from_strings, to_strings
 
-# About 150 MB of remembered fragments. When they are more, the later and rarer half is forgotten.
-_REMEMBERED_FRAGMENTS = 1_000_000
-_LONGEST_REMEMBERED = 48
+# Room for a million fragments or more. When it is full, the later and rarer half is forgotten.
+_REMEMBERED_BYTES = 40 * 1024**2
 _FRAGMENTS_PER_CALL = 256
 
 _OTHER, _BLANK, _PERHAPS_BLANK, _ALPHANUMERIC, _PUNCTUATION = range(5)
@@ -59,7 +57,7 @@ class Encoder:
         self._token_bytes = np.zeros(self.id_count, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self._specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        self._remembered: dict[str, bytes] = {}
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
         splitter, model = tokenizer.pre_tokenizer, tokenizer.model
         self._can_cut = (
@@ -92,35 +90,38 @@ class Encoder:
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         fragments = to_strings(data, cuts).dictionary_encode()
-        distinct = self._ids_of(fragments.dictionary.to_numpy(zero_copy_only=False).tolist())
+        distinct = self._ids_of(fragments.dictionary)
         ids, bounds = from_strings(distinct.take(fragments.indices).view(pa.string()))
         bounds = bounds[np.searchsorted(cuts, text_bounds)]
         return ids.view(self.id_type), bounds // self.id_type.itemsize
 
-    def _ids_of(self, fragments: list[str]) -> pa.Array:
+    def _ids_of(self, fragments: pa.Array) -> pa.Array:
         """The packed ids of each of some distinct fragments."""
-        if len(self._remembered) > _REMEMBERED_FRAGMENTS:
-            self._remembered = dict(islice(self._remembered.items(), _REMEMBERED_FRAGMENTS // 2))
-        packed = list(map(self._remembered.get, fragments))
-        unmet = [place for place, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(unmet), _FRAGMENTS_PER_CALL):
-            places = unmet[first : first + _FRAGMENTS_PER_CALL]
-            for place, ids in zip(places, self._ask_library([fragments[at] for at in places])):
-                packed[place] = ids
-                if len(fragments[place]) <= _LONGEST_REMEMBERED:
-                    self._remembered[fragments[place]] = ids
-        return pa.array(packed, pa.binary())
-
-    def _ask_library(self, fragments: list[str]) -> list[bytes]:
-        [encoding] = self._tokenizer.encode_batch_fast(
-            [fragments], is_pretokenized=True, add_special_tokens=False
-        )
-        ids = np.array(encoding.ids, self.id_type)
+        known, known_ids = self._known, self._known_ids
+        while known.nbytes + known_ids.nbytes > _REMEMBERED_BYTES:
+            known, known_ids = known[: len(known) // 2], known_ids[: len(known) // 2]
+        # The batch is the smaller side, so it is the one that gets a hash table.
+        wanted_at = pc.index_in(known, fragments).fill_null(-1).to_numpy()
+        sources, met = np.full(len(fragments), -1), np.flatnonzero(wanted_at >= 0)
+        sources[wanted_at[met]] = met
+        unmet = fragments.filter(sources < 0)
+        sources[sources < 0] = len(known) + np.arange(len(unmet))
+        self._known_ids = pa.concat_arrays([known_ids, self._ask_library(unmet)])
+        self._known = pa.concat_arrays([known, unmet])
+        return self._known_ids.take(sources)
+
+    def _ask_library(self, fragments: pa.Array) -> pa.Array:
+        listed, found = fragments.to_numpy(zero_copy_only=False).tolist(), []
+        for first in range(0, len(listed), _FRAGMENTS_PER_CALL):
+            some = listed[first : first + _FRAGMENTS_PER_CALL]
+            [encoding] = self._tokenizer.encode_batch_fast(
+                [some], is_pretokenized=True, add_special_tokens=False
+            )
+            found += encoding.ids
+        ids = np.array(found, self.id_type)
         # A byte-level token has one character per byte, which tells where each fragment ends.
-        sizes = np.cumsum([len(fragment.encode()) for fragment in fragments])
-        ends = (np.searchsorted(np.cumsum(self._token_bytes[ids]), sizes) + 1) * ids.itemsize
-        packed = ids.tobytes()
-        return [packed[begin:end] for begin, end in pairwise(chain([0], ends.tolist()))]
+        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), from_strings(fragments)[1])
+        return to_strings(ids.view(np.uint8), bounds * ids.itemsize).view(pa.binary())
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:

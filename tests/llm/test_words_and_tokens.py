@@ -60,7 +60,7 @@ def test_fragments_give_the_ids_of_the_whole_text(encoder, texts):
 
 
 def test_forgetting_fragments_changes_no_id(encoder, monkeypatch):
-    monkeypatch.setattr(tokenizing, "_REMEMBERED_FRAGMENTS", 4)
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 60)
     for text in ("one two three four five six", "six five four, three"):
         assert encoded(encoder, [text]) == [[*ids_of(text), 7]]
 
