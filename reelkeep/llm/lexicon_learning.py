@@ -93,6 +93,17 @@ def _blame(cost: np.ndarray, word: np.ndarray, example: np.ndarray) -> np.ndarra
     return -np.expm1(-hazard)
 
 
+def _independent_counts(toxic: np.ndarray, place: np.ndarray, example: np.ndarray) -> np.ndarray:
+    """Each word's toxic examples, counting once all that it shares with its usual stronger word."""
+    leader = np.full(example.max(initial=0) + 1, len(toxic))
+    np.minimum.at(leader, example, place)
+    pairs = np.stack([place, leader[example]])[:, place != leader[example]]
+    (followers, _), together = np.unique(pairs, axis=1, return_counts=True)
+    shared = np.ones(len(toxic), np.int64)
+    np.maximum.at(shared, followers, together)
+    return toxic - shared + 1
+
+
 def _shares_alone(toxic: np.ndarray, clean: np.ndarray, hits_per_example: np.ndarray) -> np.ndarray:
     """The chance that a text is toxic if it holds one term and no other."""
     lone = toxic * (np.count_nonzero(hits_per_example == 1) + 1) / (hits_per_example.sum() + 1)
@@ -106,6 +117,7 @@ def _fit_terms(shortlist: pa.Table, occurrences: pa.Table, max_terms: int) -> Le
     words, place = shortlist["word"].combine_chunks(), occurrences["place"].to_numpy()
     toxic, clean, evidence = (shortlist[name].to_numpy() for name in ("toxic", "clean", "evidence"))
     _, example = np.unique(occurrences["doc_id"].to_numpy(), return_inverse=True)
+    evidence = evidence * _independent_counts(toxic, place, example) / toxic
     belief = 1 / (1 + _ODDS_AGAINST_WORD * np.exp(-evidence))
     is_blamed = belief * _blame((clean + _ASSUMED_CLEAN) / belief, place, example) >= _LEAST_BLAME
 
