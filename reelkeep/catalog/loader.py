@@ -160,7 +160,8 @@ class Loader:
                     refused = table.spark.read.schema(REFUSED_SCHEMA).parquet(folder)
                     destination.append_new(refused, ["offered_row"], label)
 
-            narrow(to_write, spec).write.partitionBy("outcome").parquet(staging)
+            writer = narrow(to_write, spec).write.options(**spec.write_options)
+            writer.partitionBy("outcome").parquet(staging)
             counts = LoadCounts(name, **observation.get)
             # The table comes last: once its rows are visible, their refusals are on record.
             for kind, destination in refusals.items():

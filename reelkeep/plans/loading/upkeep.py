@@ -88,10 +88,7 @@ def compact_catalog(
 
     def compact(name: str) -> None:
         spec, table = TABLES[name], namespace.table(name)
-        other_ids = {link.columns[0] for link in spec.foreign_keys} - {spec.key[0]}
-        options = {f"parquet.bloom.filter.enabled#{column}": "true" for column in other_ids}
-        options["parquet.bloom.filter.adaptive.enabled"] = "true"
-        table.replace(table.read(extra=PROVENANCE).orderBy(*spec.key), options=options)
+        table.replace(table.read(extra=PROVENANCE).orderBy(*spec.key), options=spec.write_options)
 
     run_together(spark, compact, filled)
     return catalog_status(spark, catalog_dir)

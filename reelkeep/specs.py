@@ -86,6 +86,13 @@ class TableSpec:
         """The stored columns and their types."""
         return ", ".join(f"{column.name} {column.type}" for column in self.columns)
 
+    @property
+    def write_options(self) -> dict[str, str]:
+        """Parquet options for Bloom filters on the ids that the order of the key cannot locate."""
+        other_ids = {link.columns[0] for link in self.foreign_keys} - {self.key[0]}
+        options = {f"parquet.bloom.filter.enabled#{column}": "true" for column in other_ids}
+        return options | {"parquet.bloom.filter.adaptive.enabled": "true"}
+
     @property
     def length_limits(self) -> dict[str, int | None]:
         """The longest text that each string column takes; None means any length."""
