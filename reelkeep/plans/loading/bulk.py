@@ -20,7 +20,7 @@ from reelkeep.sources.inputs import FEEDS, read_feeds, read_input
 from reelkeep.sources.ledger import Ledger
 from reelkeep.sources.tables import new_label
 from reelkeep.sources.tsv import read_tsv, stage_tsv
-from reelkeep.workspace import report_frame, run_together, shared_folder
+from reelkeep.workspace import report_frame, run_together, save, shared_folder
 
 logger = logging.getLogger(__name__)
 
@@ -76,7 +76,7 @@ def bulk_load_catalog(
     """Stage the feeds as tab-separated files, load those, and account for every offered row.
 
     The staged files freeze the delivery, so the source may change while the load runs. They are
-    released when it ends.
+    released when it ends. A feed of several tables is parsed once, and each reads its own fields.
     """
     loader = Loader(open_namespace(spark, target))
     with Files(spark).staging(shared_folder(spark)) as staging:
@@ -84,7 +84,8 @@ def bulk_load_catalog(
         def stage(name: str) -> DataFrame:
             feed, path = FEEDS[name], f"{staging}/{FEEDS[name].file_name}"
             stage_tsv(read_input(spark, data_dir, name), path, feed)
-            return read_tsv(spark, path, feed, staged=True)
+            lines = read_tsv(spark, path, feed, staged=True)
+            return save(lines, f"{staging}/{name}") if len(tables_of([name])) > 1 else lines
 
         return _load_and_account(loader, run_together(spark, stage, feeds))
 
