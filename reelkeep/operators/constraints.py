@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,22 +25,23 @@ TYPE_RANGES = {
 }
 
 
-def offered_rows(feed: DataFrame, spec: TableSpec) -> DataFrame:
+def offered_rows(feed: DataFrame, spec: TableSpec, carried: Sequence[str] = ()) -> DataFrame:
     """The cleaned rows that a feed offers to a table, with ``line_no`` and ``element_pos``.
 
-    Numbers keep a wide type until their range has been checked.
+    Numbers keep a wide type until their range has been checked. ``carried`` columns pass through.
     """
     if spec.list_field is None:
         columns = [column.parse(column.name).alias(column.name) for column in spec.columns]
-        return feed.select("line_no", F.lit(0).alias("element_pos"), *columns)
+        return feed.select("line_no", F.lit(0).alias("element_pos"), *columns, *carried)
     *own, element = spec.columns
     lines = feed.select(
         "line_no",
         spec.list_field,
         *[column.parse(column.name).alias(column.name) for column in own],
+        *carried,
     )
     elements = F.posexplode(list_elements(spec.list_field)).alias("element_pos", element.name)
-    return lines.select("*", elements).select("line_no", "element_pos", *spec.column_names)
+    return lines.select("*", elements).select("line_no", "element_pos", *spec.column_names, *carried)
 
 
 def narrow(rows: DataFrame, spec: TableSpec) -> DataFrame:

@@ -54,7 +54,7 @@ class CatalogWriter(Follower):
 
     def _append_credits(self, lines: DataFrame) -> None:
         spec, key = self._credits.spec, list(self._credits.key)
-        offered = offered_rows(lines, spec).join(lines.select("line_no", "delivered_at"), "line_no")
+        offered = offered_rows(lines, spec, carried=["delivered_at"])
         # A credit that came before its person is an orphan, even if one batch holds both.
         created = self._people.read(extra=PROVENANCE).select("nconst", "created_at").dropna()
         is_timely = F.col("created_at").isNull() | (F.col("created_at") <= F.col("delivered_at"))

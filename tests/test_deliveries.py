@@ -10,6 +10,7 @@ import pytest
 from reelkeep.backups.snapshots import SnapshotStore
 from reelkeep.catalog.loader import Loader
 from reelkeep.catalog.reading import open_namespace
+from reelkeep.catalog.refresh import catch_up, read_updates
 from reelkeep.catalog.tables import TABLES
 from reelkeep.plans.loading.deliveries import compare_catalogs, refresh_catalog
 from reelkeep.plans.snapshots.catalog import back_up_catalog
@@ -88,6 +89,31 @@ def test_a_refresh_lists_the_net_changes_of_a_line_by_line_replay(spark, awkward
     assert_rows(refresh_catalog(spark, awkward_dir), expected)
 
 
+def test_a_backlog_is_merged_in_order_with_one_rewrite(spark_as_if_large, tmp_path, target):
+    def title(line_no: int, name: str, genres: str | None) -> tuple:
+        return line_no, "tt1", "movie", name, name, "0", None, None, None, genres
+
+    deliveries = {
+        1: {"rating_feed": [(1, "tt1", "9.0", "5")]},
+        2: {"title_feed": [title(9, "First", f"War,{'x' * 65}")]},
+        3: {"title_feed": [title(3, "Lost", "y" * 65), title(4, "Last", "Drama")]},
+        4: {"name_feed": [(5, "nm1", "Ada")], "crew_feed": [(6, "tt1", "nm1,nm2")]},
+        5: {"name_feed": [(7, "nm2", "Bo")]},
+    }
+    updates = [row for day, feeds in deliveries.items() for row in as_updates(march(day), feeds)]
+    data_dir = write_inputs(tmp_path, feed_updates=updates)
+    namespace = open_namespace(spark_as_if_large, target)
+    counts = catch_up(namespace, read_updates(spark_as_if_large, data_dir))
+
+    # The later delivery wins although its line number is lower, and takes the earlier list away.
+    assert_rows(namespace.read("basics_genres"), [("tt1", "Last", "Drama")])
+    assert_rows(Loader(namespace).quarantine("basics_genres").read().select("line_no"), [(9,)])
+    # The rating came before its title, and the second director before that person.
+    assert counts["ratings"] == ("ratings", 1, 0, 0)
+    assert_rows(namespace.read("crew_directors"), [("tt1", "nm1")])
+    assert {namespace.table(name).location[-7:] for name in counts} == {"v000002"}
+
+
 def test_a_copy_that_stopped_misses_the_last_delivery(spark, awkward_dir, as_of):
     expected = []
     for name in TABLES:

@@ -16,10 +16,19 @@ from reelkeep.plans.loading import upkeep
 from reelkeep.plans.loading.bulk import load_catalog
 from reelkeep.plans.loading.feeds import catalog_health_counts, load_ratings
 from reelkeep.plans.people.merges import merge_people
+from reelkeep.sources.tables import StoredTable
 from reelkeep.workspace import report_frame
 from tests.support import as_tuples, assert_rows, numbered, write_input, write_inputs
 
 
+def bloom_filtered_columns(table: StoredTable) -> set[str]:
+    files = f"{table.location.removeprefix('file:')}/*/*.parquet"
+    with duckdb.connect() as connection:
+        columns = connection.sql(f"FROM parquet_metadata('{files}')")
+        filtered = columns.filter("bloom_filter_offset IS NOT NULL").select("path_in_schema")
+        return {name for (name,) in filtered.fetchall()}
+
+
 def store(spark, folder: str, **tables: list[tuple]) -> None:
     """Append rows without any check. A row that ends early is padded with nulls."""
     namespace = open_namespace(spark, folder)
@@ -88,10 +97,22 @@ def test_compaction_keeps_the_rows_and_gives_each_file_a_range_of_keys(spark, ta
     keys = [pq.read_table(file)["tconst"].to_pylist() for file in files]
     assert len(keys) > 1
     assert all(max(earlier) < min(later) for earlier, later in pairwise(keys))
-    with duckdb.connect() as connection:
-        columns = connection.sql(f"FROM parquet_metadata('{files[0]}')")
-        filtered = columns.filter("bloom_filter_offset IS NOT NULL").select("path_in_schema")
-        assert filtered.fetchall() == [("nconst",)]
+    assert bloom_filtered_columns(table) == {"nconst"}
+
+
+def test_loads_and_refreshes_let_a_lookup_by_person_skip_files(spark, tmp_path, target):
+    people = [f"nm{n}" for n in range(200)]
+    delivery = write_inputs(
+        tmp_path,
+        title_feed=numbered(("tt1",)),
+        name_feed=numbered(*zip(people)),
+        principal_feed=numbered(*[("tt1", str(n), person) for n, person in enumerate(people)]),
+    )
+    credits = open_namespace(spark, target).table("principals")
+    load_catalog(spark, delivery, target, ["title_feed", "name_feed", "principal_feed"])
+    assert bloom_filtered_columns(credits) == {"nconst"}
+    upkeep.apply_delivery(spark, target, delivery, ["principal_feed"])
+    assert bloom_filtered_columns(credits) == {"nconst"}
 
 
 def test_a_widened_column_takes_the_rows_that_were_too_long(spark, tmp_path, target):
