@@ -16,7 +16,7 @@ from reelkeep.llm.decontamination import mark_contaminated
 from reelkeep.llm.language_model import score_documents, train_language_model
 from reelkeep.llm.lexicon_learning import learn_lexicon
 from reelkeep.llm.line_dedup import dedupe_lines
-from reelkeep.llm.packing import pack_documents
+from reelkeep.llm.packing import cut_pieces, place_pieces
 from reelkeep.llm.simhash import find_near_duplicates
 from reelkeep.llm.substring_dedup import remove_repeated_passages
 from reelkeep.llm.threshold_search import quantize, search_top_k
@@ -27,6 +27,8 @@ from reelkeep.llm.toxicity import THRESHOLD, score_toxicity
 TOXICITY_HELD_OUT = (2, 4)
 LANGUAGE_HELD_OUT = (0, 10)
 
+PACKING_END_ID = 0
+
 
 def default_tokenizer() -> str:
     """The byte-level BPE tokenizer in the folder that ``TOKENIZER_DIR`` names."""
@@ -78,12 +80,17 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_top_k(queries, vectors, k=5, skip_own=True)
 
 
+def packing_plan(documents: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Where each piece of the documents goes, with a checksum in place of its ids."""
+    pieces = cut_pieces(documents, tokenizer_path, PACKING_END_ID)
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
 def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_path: str | None = None
 ) -> DataFrame:
     """Pack all documents, each ended by id 0, into sequences of 2048 tokens."""
-    documents = read_documents(spark, data_dir)
-    return pack_documents(documents, tokenizer_path or default_tokenizer(), end_id=0)
+    return packing_plan(read_documents(spark, data_dir), tokenizer_path or default_tokenizer())
 
 
 def stored_token_ids(

@@ -5,15 +5,20 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelkeep.llm.bin_genetics import Breeder
-from reelkeep.llm.packing import Evolution, pack_documents
-from reelkeep.llm.queries import default_tokenizer
+from reelkeep.llm.packing import Evolution, join_sequences, pack_documents, place_pieces
+from reelkeep.llm.queries import default_tokenizer, packing_plan
 from tests.llm.support import ODD_ROWS, by_id, checksum, documents, ids_of, prose
 
 
+def as_bytes(ids) -> bytes:
+    return np.array(ids, "<u4").tobytes()
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(1, 20), min_size=1, max_size=40), st.integers(0, 99))
 def test_every_child_places_every_item_within_capacity(sizes, seed):
@@ -38,7 +43,7 @@ def test_all_pieces_are_packed_without_gaps_whatever_the_partitions(spark):
         ids = [*ids_of(text), 0]
         for piece, end in enumerate(reversed(range(len(ids), 0, -128))):
             start = max(end - 128, 0)
-            expected.append((doc_id, piece, start, end - start, checksum(ids[start:end])))
+            expected.append((doc_id, piece, start, end - start, as_bytes(ids[start:end])))
 
     def pack(partitions: int) -> list:
         frame, plan = documents(spark, rows, partitions), Evolution(lot_size=600, epochs=3)
@@ -54,5 +59,28 @@ def test_all_pieces_are_packed_without_gaps_whatever_the_partitions(spark):
     assert pack(3) == found
 
 
+def test_the_plan_holds_the_checksum_of_every_piece(spark):
+    ids = {doc_id: [*ids_of(text), 0] for doc_id, text in by_id(ODD_ROWS).items()}
+    planned = packing_plan(documents(spark, ODD_ROWS), default_tokenizer()).collect()
+    assert sum(row.length for row in planned) == sum(map(len, ids.values()))
+    for row in planned:
+        assert row.ids_crc32 == checksum(ids[row.doc_id][row.start : row.start + row.length])
+
+
+def test_sequences_give_back_every_document_also_when_packed_again(spark):
+    rows = [(n, prose(n, n % 9) or None) for n in range(60)]
+    narrow = pack_documents(documents(spark, rows), default_tokenizer(), 0, 32)
+    found = []
+    for sequence in join_sequences(place_pieces(narrow, 64)).collect():
+        ids = np.frombuffer(sequence.ids, "<u4")
+        assert len(ids) == sequence.n_tokens <= 64
+        found += zip(sequence.doc_ids, map(list, np.split(ids, sequence.offsets[1:])), strict=True)
+    assert sorted(found) == [(doc_id, [*ids_of(text), 0]) for doc_id, text in by_id(rows).items()]
+    with pytest.raises(ValueError, match="fits no sequence"):
+        place_pieces(narrow, 4)
+
+
 def test_no_documents_give_no_rows(spark):
-    assert pack_documents(documents(spark, []), default_tokenizer(), 0).isEmpty()
+    packed = pack_documents(documents(spark, []), default_tokenizer(), 0)
+    assert packed.isEmpty()
+    assert join_sequences(packed).isEmpty()
