@@ -15,8 +15,8 @@ from reelkeep.llm.corpus import read_documents, read_table
 from reelkeep.llm.decontamination import drop_contaminated
 from reelkeep.llm.lexicon_learning import learn_lexicon
 from reelkeep.llm.line_dedup import drop_repeated_lines
-from reelkeep.llm.packing import pack_documents
-from reelkeep.llm.queries import default_tokenizer, training_labels
+from reelkeep.llm.packing import PIECE_KEY, cut_pieces, join_sequences
+from reelkeep.llm.queries import PACKING_END_ID, default_tokenizer, packing_plan, training_labels
 from reelkeep.llm.simhash import drop_near_duplicates
 from reelkeep.llm.toxicity import drop_toxic
 from reelkeep.sources.files import Files
@@ -48,7 +48,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every document, ended by id 0, in sequences of 2048 tokens: one row per piece."""
-    return pack_documents(docs, default_tokenizer(), end_id=0)
+    return packing_plan(docs, default_tokenizer())
 
 
 STAGES = [
@@ -75,3 +75,16 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
                 files.rename(draft, path)
         docs = spark.read.parquet(path)
     return docs
+
+
+def training_sequences(spark: SparkSession, target: str) -> DataFrame:
+    """The sequences that a finished run has planned, with their ids, as by ``join_sequences``.
+
+    The kept texts are encoded again. Reading fails if a piece is not the one that was planned, as
+    after a change of tokenizer.
+    """
+    kept, planned = (spark.read.parquet(f"{target}/{name}") for name, _ in STAGES[-2:])
+    pieces = cut_pieces(kept, default_tokenizer(), PACKING_END_ID).select(*PIECE_KEY, "ids")
+    refusal = F.raise_error(F.format_string("document %d is not as it was packed", "doc_id"))
+    ids = F.when(F.crc32("ids") == F.col("ids_crc32"), F.col("ids")).otherwise(refusal)
+    return join_sequences(planned.join(pieces, PIECE_KEY, "full_outer").withColumn("ids", ids))
