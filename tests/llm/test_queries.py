@@ -6,14 +6,16 @@ import os
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import PySparkException
 
 import corpus_pipeline
 from reelkeep.llm import queries
 from reelkeep.plain_sql import plain_sql
 from reelkeep.workspace import report_frame
-from tests.llm.support import ODD_ROWS, by_id, documents, prose
+from tests.llm.support import ODD_ROWS, by_id, documents, ids_of, prose
 from tests.support import assert_same_table
 
 STATED = [queries.lines_without_repeats, queries.nearest_embeddings, queries.words_without_repeats]
@@ -79,5 +81,18 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path, target)
     assert set(corpus_pipeline.run(spark, folder, target).inputFiles()) == set(packed.inputFiles())
 
 
+def test_a_plan_is_filled_only_with_the_texts_that_it_was_made_for(spark, tmp_path):
+    def finished_run(name: str, kept_text: str) -> str:
+        documents(spark, [(7, kept_text)]).write.parquet(f"{tmp_path}/{name}/decontamination")
+        planned.write.parquet(f"{tmp_path}/{name}/packing")
+        return f"{tmp_path}/{name}"
+
+    planned = corpus_pipeline.pack_sequences(spark, documents(spark, [(7, "as planned")]), "")
+    [filled] = corpus_pipeline.training_sequences(spark, finished_run("a", "as planned")).collect()
+    assert np.frombuffer(filled.ids, "<u4").tolist() == [*ids_of("as planned"), 0]
+    with pytest.raises(PySparkException, match="document 7 is not as it was packed"):
+        corpus_pipeline.training_sequences(spark, finished_run("b", "as altered")).collect()
+
+
 def test_an_empty_corpus_passes_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], [])).isEmpty()
