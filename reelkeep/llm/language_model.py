@@ -12,6 +12,7 @@ start from the same weights, learn from their own documents, and Spark averages
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -21,15 +22,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkeep.llm.arrays import from_lists, from_strings, mix, owners_of, to_lists
+from reelkeep.llm.arrays import from_lists, from_strings, mix, owners_of, to_lists, to_strings
 from reelkeep.llm.corpus import texts_of
 from reelkeep.llm.log_bilinear import LogBilinear
 from reelkeep.llm.tasks import Columns, map_batches, map_partitions
 from reelkeep.llm.words import Words
 from reelkeep.operators.joins import lookup
+from reelkeep.sources.files import Files
 from reelkeep.workspace import materialize
 
 # Added to every count, and given to the unseen words of each ending.
@@ -93,6 +95,39 @@ class LanguageModel:
     head: _Head
     network: LogBilinear
 
+    def save(self, path: str) -> None:
+        """Write the model to a new folder, which appears only when whole."""
+        files, head, arrays = Files(self.counts.sparkSession), self.head, io.BytesIO()
+        spellings, bounds = from_strings(head.words)
+        np.savez(
+            arrays,
+            sizes=[self.token_count, self.distinct_count, head.word_units, head.ending_units],
+            spellings=spellings,
+            bounds=bounds,
+            head_counts=head.counts,
+            prior=self.network.prior,
+            weights=self.network.weights,
+        )
+        with files.staging(files.qualified(path).rpartition("/")[0]) as draft:
+            self.counts.write.parquet(f"{draft}/counts")
+            files.write_bytes(f"{draft}/network.npz", arrays.getvalue())
+            files.rename(draft, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """Open a saved model, so that later corpora get comparable scores. Counts stay a table."""
+        [content] = spark.read.load(f"{path}/network.npz", "binaryFile").select("content").first()
+        arrays = np.load(io.BytesIO(content))
+        token_count, distinct_count, *units = arrays["sizes"].tolist()
+        words = to_strings(arrays["spellings"], arrays["bounds"])
+        return cls(
+            spark.read.parquet(f"{path}/counts"),
+            token_count,
+            distinct_count,
+            _Head(words, arrays["head_counts"], *units),
+            LogBilinear(arrays["prior"], arrays["weights"]),
+        )
+
 
 def _words_of(batch: pa.RecordBatch) -> tuple[Words, pa.Array]:
     words = Words.split(pc.ascii_lower(batch["text"]))

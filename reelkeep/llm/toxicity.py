@@ -7,6 +7,7 @@ raises it. Scoring is one pass over the texts without a shuffle.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import lru_cache, partial
@@ -14,7 +15,7 @@ from functools import lru_cache, partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkeep.llm.arrays import places_in_runs
@@ -22,6 +23,7 @@ from reelkeep.llm.corpus import ids_and_texts, one_per_id, texts_of, without
 from reelkeep.llm.fuzzy_terms import NO_TERM, TermMatcher
 from reelkeep.llm.tasks import Columns, map_batches
 from reelkeep.llm.words import Words
+from reelkeep.sources.files import Files
 
 THRESHOLD = 0.3
 # The share of a term's weight that its misspellings get, unless examples say otherwise.
@@ -57,6 +59,24 @@ class Lexicon:
     harmless: frozenset[str] = frozenset()
     alone: Mapping[str, float] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        for shares in (self.weights, self.trust, self.alone):
+            if wrong := [term for term, share in shares.items() if not 0 <= share <= 1]:
+                raise ValueError(f"the lexicon's numbers for {wrong} are not from 0 to 1")
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the lexicon to a new JSON file, in which people can read and amend it."""
+        parts = {name: dict(getattr(self, name)) for name in ("weights", "trust", "alone")}
+        text = json.dumps(parts | {"harmless": sorted(self.harmless)}, ensure_ascii=False, indent=2)
+        files = Files(spark)
+        files.write_bytes(files.qualified(path), text.encode())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Lexicon:
+        """Read a file of ``save``. One written by hand needs only its ``weights``."""
+        parts = json.loads(spark.read.text(path, wholetext=True).first().value)
+        return cls(**parts | {"harmless": frozenset(parts.get("harmless", ()))})
+
 
 @dataclass(frozen=True)
 class Context:

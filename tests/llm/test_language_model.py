@@ -10,8 +10,14 @@ from itertools import product
 import numpy as np
 import pytest
 
-from reelkeep.llm.language_model import ModelSize, score_documents, train_language_model
+from reelkeep.llm.language_model import (
+    LanguageModel,
+    ModelSize,
+    score_documents,
+    train_language_model,
+)
 from reelkeep.llm.log_bilinear import LogBilinear
+from reelkeep.workspace import temporary_steps
 from tests.llm.support import ODD_ROWS, by_id, documents, prose, words_of
 
 TINY = ModelSize(word_units=30, ending_units=20, head_words=50, averaging_steps=2)
@@ -60,3 +66,14 @@ def test_counts_are_exact_beyond_the_head_and_on_odd_rows(spark, training):
         assert row[:4] == (doc_id, len(seen), np.count_nonzero(seen), pytest.approx(base, abs=1e-6))
         assert -math.inf < row.score < 0
     assert score_documents(documents(spark, []), model).isEmpty()
+
+
+@pytest.mark.parametrize("training", [ODD_ROWS, []], ids=["odd", "none"])
+def test_a_saved_model_scores_alike_once_its_working_files_are_gone(spark, target, training):
+    texts = documents(spark, [(1, prose(9, 50)), (2, "Ünï 語 unseen"), (3, None)], 1)
+    with temporary_steps(spark):
+        model = train_language_model(documents(spark, training), TINY)
+        expected = sorted(score_documents(texts, model).collect())
+        model.save(target)
+    found = sorted(score_documents(texts, LanguageModel.load(spark, target)).collect())
+    assert np.array(found) == pytest.approx(np.array(expected))

@@ -96,3 +96,14 @@ def test_odd_rows_score_zero_and_stay(spark, rows):
 def test_toxic_examples_without_words_teach_nothing(spark):
     labels = report_frame(spark, [(-7, 1), (-6, 1)], LABELS)
     assert learn_lexicon(documents(spark, ODD_ROWS), labels) == Lexicon({})
+
+
+def test_a_lexicon_is_saved_whole_and_can_be_written_by_hand(spark, tmp_path):
+    lexicon = Lexicon({"zümplo": 0.9}, {"zümplo": 0.2}, frozenset({"sample"}), {"zümplo": 0.5})
+    lexicon.save(spark, f"{tmp_path}/learnt.json")
+    assert Lexicon.load(spark, f"{tmp_path}/learnt.json") == lexicon
+    (tmp_path / "short.json").write_text('{"weights": {"grolk": 1}}')
+    assert Lexicon.load(spark, f"{tmp_path}/short.json") == Lexicon({"grolk": 1})
+    (tmp_path / "percent.json").write_text('{"weights": {"grolk": 90}}')
+    with pytest.raises(ValueError, match="grolk"):
+        Lexicon.load(spark, f"{tmp_path}/percent.json")
