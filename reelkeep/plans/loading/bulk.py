@@ -20,7 +20,7 @@ from reelkeep.sources.inputs import FEEDS, read_feeds, read_input
 from reelkeep.sources.ledger import Ledger
 from reelkeep.sources.tables import new_label
 from reelkeep.sources.tsv import read_tsv, stage_tsv
-from reelkeep.workspace import report_frame, run_together, save, shared_folder
+from reelkeep.workspace import report_frame, run_together, save, shared_folder, temporary_steps
 
 logger = logging.getLogger(__name__)
 
@@ -64,7 +64,12 @@ def load_catalog(
     rows instead of only quarantining them, and parked orphans can be retried later.
     """
     loader = Loader(open_namespace(spark, target), strict, park_orphans)
-    return _load_and_account(loader, read_feeds(spark, data_dir, feeds))
+
+    def read(name: str) -> DataFrame:
+        return read_input(spark, data_dir, name, reused=len(tables_of([name])) > 1)
+
+    with temporary_steps(spark):
+        return _load_and_account(loader, run_together(spark, read, dict.fromkeys(feeds)))
 
 
 def bulk_load_catalog(

@@ -145,15 +145,18 @@ def require_input(spark: SparkSession, data_dir: str, name: str) -> Source:
     raise FileNotFoundError(f"{data_dir} holds no {name}, neither as Parquet nor as text")
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+def read_input(
+    spark: SparkSession, data_dir: str, name: str, spread: bool = True, reused: bool = False
+) -> DataFrame:
     """Read one input with its declared schema.
 
     An input in too few files to keep the cores busy is spread over them first. Callers that do
     little work per row turn that off with ``spread``; large inputs are never shuffled for it.
+    A text feed that is ``reused`` by several jobs is parsed only once.
     """
     source = require_input(configure(spark), data_dir, name)
     if source.format == "tsv":
-        return read_tsv(spark, source.paths, FEEDS[name])
+        return read_tsv(spark, source.paths, FEEDS[name], reused=reused)
     reader = spark.read.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
     if source.format == "json":
         return reader.options(**_JSON_OPTIONS).json(source.paths)

@@ -62,7 +62,11 @@ def _percent_decode(field: Column) -> Column:
 
 
 def read_tsv(
-    spark: SparkSession, path: str | list[str], feed: FeedSpec, staged: bool = False
+    spark: SparkSession,
+    path: str | list[str],
+    feed: FeedSpec,
+    staged: bool = False,
+    reused: bool = False,
 ) -> DataFrame:
     """Read files, a folder or a glob as a feed, binding each file by its own header.
 
@@ -70,6 +74,7 @@ def read_tsv(
     empty fields and absent optional columns give nulls. ``line_no`` comes from a column of that
     name, and the read fails where that holds no integer. Without such a column, the data lines are
     numbered in order of file name and position. ``staged`` reads the files of ``stage_tsv``.
+    Rows that are ``reused`` by several jobs are parsed once and stored, as are those of gzip files.
     """
     files = sorted(decode_uri(uri) for uri in spark.read.text(path).inputFiles())
     # Staged files are many and all start with the same header.
@@ -90,7 +95,7 @@ def read_tsv(
     refusal = F.raise_error(F.concat(F.lit("a line without a readable line_no is in "), "_file"))
     line_no = F.coalesce("line_no", refusal) if is_numbered else F.col("_number")
     rows = rows.select(line_no.alias("line_no"), *feed.fields)
-    return materialize(rows) if is_unsplittable else rows
+    return materialize(rows) if is_unsplittable or reused else rows
 
 
 def watch_tsv_files(spark: SparkSession, path: str, **options: object) -> DataFrame:

@@ -88,3 +88,11 @@ def test_a_line_number_that_cannot_be_read_is_refused(spark, tmp_path):
     (tmp_path / "crew.tsv").write_text("line_no\ttconst\n1\ttt1\nsecond\ttt2\n")
     with pytest.raises(Exception, match="without a readable line_no is in .*crew.tsv"):
         read_tsv(spark, str(tmp_path), CREW).collect()
+
+
+def test_a_reused_feed_reads_its_text_only_once(spark, tmp_path):
+    path = tmp_path / CREW.file_name
+    path.write_text("tconst\tdirectors\twriters\ntt1\tnm1\tnm2\n")
+    lines = read_input(spark, str(tmp_path), CREW.name, reused=True)
+    path.write_text("tconst\tdirectors\twriters\ntt7\tnm8\tnm9\n")
+    assert_rows(lines, [(1, "tt1", "nm1", "nm2")])
