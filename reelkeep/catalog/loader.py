@@ -27,7 +27,7 @@ from reelkeep.operators.constraints import (
     orphans,
 )
 from reelkeep.operators.frames import union_all
-from reelkeep.operators.joins import mark_matches
+from reelkeep.operators.joins import mark_matches, rows_with_keys
 from reelkeep.sources.inputs import FEEDS, find_input, read_feeds
 from reelkeep.sources.ledger import Ledger
 from reelkeep.sources.namespace import Namespace
@@ -38,8 +38,6 @@ from reelkeep.workspace import report_frame, run_together
 logger = logging.getLogger(__name__)
 
 REFUSED_SCHEMA = "line_no bigint, reasons string, offered_row string"
-# Up to so many ids of a small delivery are handed to the scan of a stored table.
-_PUSHED_IDS = 2000
 
 
 class InvalidRowsError(ValueError):
@@ -206,14 +204,7 @@ class Loader:
         if not self.small_deliveries:
             return keys
         asked = union_all(offered.select(*columns).toDF(*keys.columns) for columns in asked_by)
-        # Stored files are sorted by key, so Parquet skips the pages that hold none of these ids.
-        leading = F.col(keys.columns[0])
-        ids = [row[0] for row in asked.select(leading).dropna().distinct().take(_PUSHED_IDS + 1)]
-        if len(ids) <= _PUSHED_IDS:
-            keys = keys.where(leading.isin(ids))
-        else:
-            keys = keys.where(leading.between(*asked.agg(F.min(leading), F.max(leading)).first()))
-        return keys.join(asked.distinct(), keys.columns, "left_semi")
+        return rows_with_keys(keys, asked)
 
     def _refused_rows(self, folder: str) -> StoredTable:
         path = f"{self.namespace.location}/{folder}"

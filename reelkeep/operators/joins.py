@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # For rows of about a hundred bytes, this keeps a broadcast near 100 MB.
 BROADCAST_ROWS = 1_000_000
+# Up to so many ids are handed to the scan of a stored table; of more, only their range.
+_PUSHED_IDS = 2000
 
 
 def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
@@ -34,3 +36,17 @@ def mark_matches(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
     """Add a boolean column that says whether a row's key is among the distinct ``keys``."""
     marked = lookup(rows, keys.withColumn(name, F.lit(True)), keys.columns, "left")
     return marked.withColumn(name, F.col(name).isNotNull())
+
+
+def rows_with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large stored table that have one of some ``keys``, filtered during the scan.
+
+    Stored files are sorted by key, so Parquet skips the pages that hold none of the leading ids.
+    """
+    leading = F.col(keys.columns[0])
+    ids = [row[0] for row in keys.select(leading).dropna().distinct().take(_PUSHED_IDS + 1)]
+    if len(ids) <= _PUSHED_IDS:
+        stored = stored.where(leading.isin(ids))
+    else:
+        stored = stored.where(leading.between(*keys.agg(F.min(leading), F.max(leading)).first()))
+    return stored.join(keys.distinct(), keys.columns, "left_semi")

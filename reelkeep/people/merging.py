@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelkeep.catalog.tables import PROVENANCE
 from reelkeep.operators.frames import union_all
+from reelkeep.operators.joins import rows_with_keys
 from reelkeep.people.requests import (
     PEOPLE,
     REJECTED_SCHEMA,
@@ -18,14 +19,31 @@ from reelkeep.people.requests import (
 )
 from reelkeep.sources.namespace import Namespace
 from reelkeep.sources.tables import StoredTable
-from reelkeep.workspace import materialize_measured
+from reelkeep.workspace import materialize, materialize_measured
 
+_COLUMNS = [*PEOPLE.column_names, "last_request_id", "is_upsert", "item_pos", "created_at"]
 
-def merge_requests(namespace: Namespace, requests: DataFrame) -> None:
+
+def _merged(stored: DataFrame, writes: DataFrame) -> DataFrame:
+    request = F.col("request_id").alias("last_request_id")
+    row = F.struct(*PEOPLE.value_names, request, "is_upsert", "item_pos")
+    created_at = F.when(F.count("created_at") == F.count("*"), F.min("created_at"))
+    return (
+        union_all([stored.withColumnRenamed("last_request_id", "request_id"), writes])
+        .groupBy("nconst")
+        .agg(F.max_by(row, write_precedence()).alias("row"), created_at.alias("created_at"))
+        .select("nconst", "row.*", "created_at")
+    )
+
+
+def merge_requests(namespace: Namespace, requests: DataFrame, small_batch: bool = False) -> None:
     """Replace the stored people by the result of the accepted requests; quarantine the others.
 
     A row remembers the write that set it, so an older one that is replayed cannot undo it. A person
     whom no feed brought also keeps, as ``created_at``, when the first request for them came.
+
+    ``small_batch`` suits a trickle into a large table. Only the people whom it names are grouped,
+    and unless one of them changes, the new people are appended and no stored file is rewritten.
     """
     table = namespace.table(PEOPLE.name)
     path = f"{namespace.location}/quarantine/person_requests"
@@ -38,14 +56,14 @@ def merge_requests(namespace: Namespace, requests: DataFrame) -> None:
     if not seen["accepted"]:
         return
 
-    stored = table.read(extra=PROVENANCE).withColumnRenamed("last_request_id", "request_id")
+    stored = table.read(extra=PROVENANCE).select(_COLUMNS)
     writes = accepted_writes(parsed, "received_at").withColumnRenamed("received_at", "created_at")
-    request = F.col("request_id").alias("last_request_id")
-    row = F.struct(*PEOPLE.value_names, request, "is_upsert", "item_pos")
-    created_at = F.when(F.count("created_at") == F.count("*"), F.min("created_at"))
-    merged = (
-        union_all([stored, writes])
-        .groupBy("nconst")
-        .agg(F.max_by(row, write_precedence()).alias("row"), created_at.alias("created_at"))
-    )
-    table.replace(merged.select("nconst", "row.*", "created_at"))
+    if not small_batch:
+        table.replace(_merged(stored, writes))
+        return
+    named = materialize(rows_with_keys(stored, writes.select("nconst")))
+    merged = materialize(_merged(named, writes))
+    if named.subtract(merged).isEmpty():
+        table.append(merged.join(named, "nconst", "left_anti"))
+    else:
+        table.replace(stored.join(named, "nconst", "left_anti").unionByName(merged))

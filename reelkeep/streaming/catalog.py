@@ -10,14 +10,14 @@ from reelkeep.catalog.reading import open_namespace
 from reelkeep.catalog.tables import PROVENANCE
 from reelkeep.operators.constraints import ELIGIBLE, judge, narrow, offered_rows
 from reelkeep.operators.frames import union_all
-from reelkeep.operators.joins import lookup
+from reelkeep.operators.joins import lookup, rows_with_keys
 from reelkeep.operators.keyed import first_per_key
 from reelkeep.people.merging import merge_requests
 from reelkeep.people.requests import PEOPLE
 from reelkeep.sources.inputs import FEEDS
 from reelkeep.sources.namespace import Namespace
 from reelkeep.streaming.follower import Follower
-from reelkeep.workspace import materialize
+from reelkeep.workspace import materialize, materialize_counted
 
 _STREAM_FOLDER = "streams/catalog_writes"
 
@@ -44,7 +44,7 @@ class CatalogWriter(Follower):
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         batch, is_request = materialize(batch), F.col("request_id").isNotNull()
-        merge_requests(self._namespace, batch.where(is_request))
+        merge_requests(self._namespace, batch.where(is_request), small_batch=True)
         self._append_credits(batch.where(~is_request))
 
     def result(self) -> DataFrame:
@@ -54,18 +54,26 @@ class CatalogWriter(Follower):
 
     def _append_credits(self, lines: DataFrame) -> None:
         spec, key = self._credits.spec, list(self._credits.key)
-        offered = offered_rows(lines, spec, carried=["delivered_at"])
+        offered, count = materialize_counted(offered_rows(lines, spec, carried=["delivered_at"]))
+        if not count:
+            return
+        # Every stored table is read only where it may hold a key of this batch.
+        people = self._people.read(extra=PROVENANCE).select("nconst", "created_at")
+        people = materialize(rows_with_keys(people, offered.select("nconst")))
+        titles = rows_with_keys(self._namespace.keys("title_basics"), offered.select("tconst"))
+        parents = {PEOPLE.name: people.select("nconst"), "title_basics": titles}
+
         # A credit that came before its person is an orphan, even if one batch holds both.
-        created = self._people.read(extra=PROVENANCE).select("nconst", "created_at").dropna()
         is_timely = F.col("created_at").isNull() | (F.col("created_at") <= F.col("delivered_at"))
-        timely = lookup(offered, created, "nconst", "left").where(is_timely)
-        judged = materialize(judge(timely, spec, self._namespace.keys))
+        timely = lookup(offered, people, "nconst", "left").where(is_timely)
+        judged = materialize(judge(timely, spec, parents.get))
         Loader(self._namespace).quarantine_invalid(spec.name, judged)
 
         arrival = ["delivered_at", "line_no"]
         sound = narrow(judged.where(F.col("outcome") == ELIGIBLE), spec)
         firsts = first_per_key(sound.select(*spec.column_names, *arrival), key, F.struct(*arrival))
-        self._credits.append_new(firsts, key)
+        stored = rows_with_keys(self._namespace.keys(spec.name), sound.select(key))
+        self._credits.append(firsts.join(stored, key, "left_anti"))
 
 
 def stream_catalog_writes(

@@ -12,9 +12,12 @@ from reelkeep.catalog.loader import Loader
 from reelkeep.catalog.reading import open_namespace
 from reelkeep.catalog.refresh import catch_up, read_updates
 from reelkeep.catalog.tables import TABLES
+from reelkeep.people.merging import merge_requests
 from reelkeep.plans.loading.deliveries import compare_catalogs, refresh_catalog
 from reelkeep.plans.snapshots.catalog import back_up_catalog
+from reelkeep.sources.inputs import SCHEMAS
 from reelkeep.streaming.catalog import stream_catalog_writes
+from reelkeep.workspace import report_frame
 from tests.awkward_inputs import as_updates, later_deliveries
 from tests.support import assert_rows, march, numbered, query_catalog, write_input, write_inputs
 
@@ -167,3 +170,24 @@ def test_a_streamed_person_can_be_credited_from_then_on(spark, tmp_path, target)
         assert_rows(stored, [loaded, ("tt1", 2, "nm2", "writer", march(3), "Bea")])
     quarantine = Loader(open_namespace(spark, target)).quarantine("principals").read()
     assert_rows(quarantine.drop("offered_row"), [(4, "not_null:ordering")])
+
+
+def test_small_batches_rewrite_the_people_only_if_a_stored_one_changes(spark, target):
+    namespace = open_namespace(spark, target)
+    namespace.create(["name_basics"])
+    people = namespace.table("name_basics")
+
+    def files_after(day: int, nconst: str, name: str) -> set[str]:
+        body = json.dumps({"nconst": nconst, "primaryName": name})
+        request = (day, march(day), None, None, "/name_basics", None, body)
+        batch = report_frame(spark, [request], SCHEMAS["person_requests"])
+        merge_requests(namespace, batch, small_batch=True)
+        return set(people.read().inputFiles())
+
+    first, second = files_after(1, "nm1", "Ada"), files_after(2, "nm2", "Bo")
+    assert first < second
+    assert files_after(2, "nm2", "Bo") == second
+    renamed = files_after(3, "nm2", "Bea")
+    assert not renamed & second
+    assert files_after(2, "nm2", "Bo") == renamed
+    assert_rows(people.read().select("nconst", "primaryname"), [("nm1", "Ada"), ("nm2", "Bea")])
