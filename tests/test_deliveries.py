@@ -14,6 +14,7 @@ from reelkeep.catalog.refresh import catch_up, read_updates
 from reelkeep.catalog.tables import TABLES
 from reelkeep.people.merging import merge_requests
 from reelkeep.plans.loading.deliveries import compare_catalogs, refresh_catalog
+from reelkeep.plans.loading.gate import gate_deliveries
 from reelkeep.plans.snapshots.catalog import back_up_catalog
 from reelkeep.sources.inputs import SCHEMAS
 from reelkeep.streaming.catalog import stream_catalog_writes
@@ -117,6 +118,31 @@ def test_a_backlog_is_merged_in_order_with_one_rewrite(spark_as_if_large, tmp_pa
     assert {namespace.table(name).location[-7:] for name in counts} == {"v000002"}
 
 
+def test_a_feed_with_swapped_columns_is_held_back_and_the_others_applied(spark, tmp_path, target):
+    deliveries = {
+        1: {"name_feed": [(n, f"nm{n}", "1950", "Ada") for n in range(1, 17)]},
+        2: {"name_feed": [(20, "nm1", "Bo"), (21, "nm2", "Cy", "1960")]},
+    }
+    deliveries[1]["title_feed"] = [(17, "tt1")]
+    updates = [row for day, feeds in deliveries.items() for row in as_updates(march(day), feeds)]
+    people = numbered(*((f"nm{n}", "Ada", "1950") for n in range(1, 4)))
+    data_dir = write_inputs(tmp_path / "in", name_feed=people, feed_updates=updates)
+    assert_rows(
+        gate_deliveries(spark, data_dir, target=target).drop("allowed_drift"),
+        [
+            (march(1), "name_feed", 16, "birthyear", 1.0, False),
+            (march(1), "title_feed", 1, None, None, True),
+            # One missing year in two lines may well be chance.
+            (march(2), "name_feed", 2, "birthyear", 0.5, True),
+        ],
+    )
+    namespace = open_namespace(spark, target)
+    names = namespace.read("name_basics").select("nconst", "primaryname")
+    assert_rows(names, [("nm1", "Bo"), ("nm2", "Cy"), ("nm3", "Ada")])
+    assert_rows(namespace.keys("title_basics"), [("tt1",)])
+    assert read_updates(spark, f"{target}/held").count() == 16
+
+
 def test_a_copy_that_stopped_misses_the_last_delivery(spark, awkward_dir, as_of):
     expected = []
     for name in TABLES:
