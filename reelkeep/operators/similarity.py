@@ -6,16 +6,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkeep.operators.frames import union_all
-from reelkeep.operators.joins import lookup, mark_matches
+from reelkeep.operators.joins import candidates, lookup, mark_matches
 from reelkeep.operators.keyed import top_per_key
+from reelkeep.operators.overlaps import best_overlaps
 from reelkeep.workspace import materialize
 
 # A large group is paired up in slices of about this many members, each in a task of its own.
 _SLICE_MEMBERS = 256
 # A member of up to so many groups may be carried around with the list of them.
 _LISTED_GROUPS = 64
-# An item's commonest features, of those with more holders than a slice, are matched by subsets.
-_BROAD_FEATURES = 6
+# So many of an item's commonest features travel with it as a list, and are matched without pairs.
+_BROAD_FEATURES = 64
 
 
 def pairs_sharing_groups(memberships: DataFrame, at_least: int) -> DataFrame:
@@ -224,32 +225,42 @@ def nearest_by_shared_features(holdings: DataFrame, count: int) -> DataFrame:
     Takes distinct rows of item, feature, the feature's number of holders and its integer weight.
     Returns ``item``, ``other``, ``score`` and ``rank``; ties go to the smaller item.
 
-    An item's few commonest features are broad for it. Two items for which a feature is broad are
-    never paired by it: they are matched by the subsets of their broad features, within each of
-    which only the first few holders matter. All other shared features are summed pair by pair.
+    An item's commonest features, which for most items are all, are broad for it. Two items for
+    which a feature is broad are never paired by it: ``best_overlaps`` gives the few that matter.
+    All other shared features are summed pair by pair. Scores must stay below 2^53.
     """
     holdings = holdings.toDF("member", "group", "size", "weight")
-    common = holdings.where(F.col("size") > _SLICE_MEMBERS)
-    broad = top_per_key(common, ["member"], [F.desc("size"), "group"], _BROAD_FEATURES, "_rank")
-    listing = F.sort_array(F.collect_list(F.struct("group", "weight")))
+    broad = top_per_key(holdings, ["member"], [F.desc("size"), "group"], _BROAD_FEATURES, "_rank")
+    listing = F.sort_array(F.collect_list(F.struct("size", "group", "weight")))
     profiles = materialize(broad.groupBy("member").agg(listing.alias("broad")))
 
-    def total(features: Column) -> Column:
-        return F.aggregate(features["weight"], F.lit(0).cast("bigint"), lambda a, b: a + b)
-
-    masks = F.expr("explode(sequence(1, shiftleft(1, size(broad)) - 1))")
-    subset = F.filter("broad", lambda _, place: F.bit_get("mask", place) == 1)
-    subsets = profiles.withColumn("mask", masks).select("member", subset["group"], total(subset))
-    subsets = materialize(subsets.toDF("item", "trait", "weight"))
-    by_subset = nearest_by_best_trait(subsets, count).select("item", "other")
-
-    spared = profiles.select("member", F.explode("broad.group").alias("group"))
-    paired = _pairs_in_slices(mark_matches(holdings, spared, "is_spared"), "weight")
-    both_ways = paired.selectExpr("stack(2, a, b, b, a) AS (item, other)", "weight")
-    met = union_all([both_ways, by_subset])
-    scored = met.groupBy("item", "other").agg(F.sum("weight").alias("weight"))
-    for side in ("item", "other"):
-        scored = lookup(scored, profiles.toDF(side, f"of_{side}"), side, "left")
-    score = F.zeroifnull("weight") + F.zeroifnull(total(F.array_intersect("of_item", "of_other")))
-    scored = scored.select("item", "other", score.alias("score"))
+    lists = best_overlaps(profiles, count, _SLICE_MEMBERS)
+    lists = lists.unionByName(_narrow_overlaps(holdings, profiles))
+    met = lists.repartition("item").select("item", F.inline(F.arrays_zip("others", "scores")))
+    met = met.toDF("item", "other", "score").where("item != other")
+    scored = met.groupBy("item", "other").agg(F.max("score").alias("score"))
     return top_per_key(scored, ["item"], [F.desc("score"), "other"], count, "rank")
+
+
+def _narrow_overlaps(holdings: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The whole score of any two items that share a feature which is not broad for one of them."""
+    full = profiles.where(F.size("broad") == _BROAD_FEATURES)
+    listed = full.select("member", F.explode("broad.group").alias("group"))
+    crowded = candidates(holdings, full.select("member")).join(full, "member", "left_semi")
+    narrow = materialize(crowded.join(listed, listed.columns, "left_anti"))
+    holders = candidates(holdings.select("member", "group"), narrow.select("group"))
+    holders = mark_matches(holders, narrow.select("member", "group"), "is_narrow")
+    met = narrow.join(holders.withColumnRenamed("member", "other"), "group")
+    # The side with a full list comes last, so that its list is never shuffled with the pairs.
+    met = mark_matches(met, full.select(F.col("member").alias("other")), "is_full")
+    met = met.where("NOT is_narrow OR member < other").selectExpr(
+        "if(is_full, least(member, other), other) AS a",
+        "if(is_full, greatest(member, other), member) AS b",
+        "weight",
+    )
+    pairs = met.groupBy("a", "b").agg(F.sum("weight").alias("weight"))
+    for side in "ab":
+        pairs = lookup(pairs, profiles.toDF(side, f"of_{side}"), side)
+    shared = F.array_intersect("of_a", "of_b")["weight"]
+    scores = F.array(F.aggregate(shared, F.col("weight"), lambda a, b: a + b)).alias("scores")
+    return pairs.select(F.expr("stack(2, a, array(b), b, array(a)) AS (item, others)"), scores)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import re
+from collections import Counter
 from threading import Lock
 
 import pytest
@@ -10,7 +12,8 @@ from pyspark.sql import DataFrameWriter
 
 from reelkeep.backups.snapshots import SnapshotStore
 from reelkeep.catalog.tables import TABLES
-from reelkeep.operators import joins, keyed
+from reelkeep.operators import joins, keyed, similarity
+from reelkeep.workspace import report_frame
 from tests.support import assert_rows, march
 
 
@@ -75,3 +78,19 @@ def test_a_delta_compares_the_touched_keys_and_measures_all(spark, target, writt
     assert (link.inserted, link.updated, link.deleted, link.table_rows) == (0, 1, 1, 4999)
     assert store.matches(2, "name_basics", store.restore(2, "name_basics"))
     assert 0 < sum(shuffles(*written.values())) < 100
+
+
+def test_items_with_many_common_features_are_matched_without_pairs(spark, plan_of, monkeypatch):
+    monkeypatch.setattr("reelkeep.operators.overlaps._TILE_TAILS", 150)
+    dice = random.Random(1)
+    held = [set(dice.sample(range(16), 10)) for _ in range(500)]
+    sizes, expected = Counter(feature for features in held for feature in features), []
+    for item, features in enumerate(held):
+        scores = [(-sum(1 + f for f in features & theirs), n) for n, theirs in enumerate(held)]
+        best = sorted(scores[:item] + scores[item + 1 :])[:3]
+        expected += [(item, other, -score, rank) for rank, (score, other) in enumerate(best, 1)]
+    rows = [(item, f, sizes[f], 1 + f) for item, features in enumerate(held) for f in features]
+    holdings = report_frame(spark, rows, "i int, f int, s bigint, w bigint")
+    nearest = similarity.nearest_by_shared_features(holdings, 3)
+    assert max(shuffles(plan_of(nearest))) <= 2 * len(rows)
+    assert_rows(nearest, expected)
