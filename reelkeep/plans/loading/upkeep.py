@@ -67,9 +67,11 @@ def compare_namespaces(
 ) -> DataFrame:
     """Count, table by table, the rows that a copy of the catalogue lacks, adds or gets wrong."""
     source, copy = require_namespace(spark, catalog_dir), require_namespace(spark, copy_dir)
+    sizes = source.row_counts(tables), copy.row_counts(tables)
 
     def reconcile(name: str) -> DataFrame:
-        return copy_counts(source.read(name), copy.read(name), TABLES[name].key)
+        size = max(counts[name] for counts in sizes)
+        return copy_counts(source.read(name), copy.read(name), TABLES[name].key, size)
 
     return _per_table(reconcile, tables)
 

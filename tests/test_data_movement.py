@@ -11,8 +11,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from reelkeep.backups.snapshots import SnapshotStore
+from reelkeep.catalog.reading import open_namespace
 from reelkeep.catalog.tables import TABLES
-from reelkeep.operators import joins, keyed, similarity
+from reelkeep.operators import joins, keyed, parcels, similarity
+from reelkeep.plans.loading.upkeep import compare_namespaces
 from reelkeep.workspace import report_frame
 from tests.support import assert_rows, march
 
@@ -94,3 +96,19 @@ def test_items_with_many_common_features_are_matched_without_pairs(spark, plan_o
     nearest = similarity.nearest_by_shared_features(holdings, 3)
     assert max(shuffles(plan_of(nearest))) <= 2 * len(rows)
     assert_rows(nearest, expected)
+
+
+def test_large_namespaces_are_compared_in_parcels(spark, target, plan_of, monkeypatch):
+    monkeypatch.setattr(parcels, "BUCKET_ROWS", 2000)
+    names = "CASE id WHEN 7 THEN NULL WHEN 8 THEN {} WHEN 9 THEN {} ELSE 'Ada' END"
+    sides = {
+        target: people(spark, 0, 5000, names.format("NULL", "'Ada'")),
+        f"{target}_copy": people(spark, 3, 5001, names.format("''", "'Ada '")),
+    }
+    for folder, rows in sides.items():
+        namespace = open_namespace(spark, folder)
+        namespace.create(["name_basics"])
+        namespace.table("name_basics").append(rows)
+    counts = compare_namespaces(spark, *sides, ["name_basics"])
+    assert 0 < sum(shuffles(plan_of(counts))) < 500
+    assert_rows(counts, [("name_basics", 5000, 4998, 3, 1, 2)])
