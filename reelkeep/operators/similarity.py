@@ -30,25 +30,29 @@ def pairs_sharing_groups(memberships: DataFrame, at_least: int) -> DataFrame:
     set aside are then looked up for each proposed pair, which makes the counts exact.
 
     Members of a few large groups would still propose many pairs. Among themselves they meet on
-    pairs of groups instead, which hardly any two share by chance.
+    pairs of groups instead, which hardly any two share by chance. Numbers stand in for the ids.
     """
     if at_least < 2:
         raise ValueError("at_least must be 2 or more; 1 would list every pair of every group")
     memberships = memberships.toDF("group", "member")
+    number = F.monotonically_increasing_id()
     sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
     degrees = memberships.groupBy("member").agg(F.count("*").alias("groups"))
-    active = lookup(memberships, degrees.where(F.col("groups") >= at_least), "member")
-    sized = materialize(lookup(active, sizes, "group"))
+    members = materialize(degrees.where(F.col("groups") >= at_least).withColumn("number", number))
+    active = lookup(memberships, members, "member").select("group", "number", "groups")
+    sized = lookup(active, materialize(sizes.withColumn("group_no", number)), "group")
+    sized = materialize(sized.selectExpr("group_no AS group", "number AS member", "groups", "size"))
 
     weight = F.struct("size", "group")
     largest = top_per_key(sized, ["member"], [weight.desc()], at_least - 1, "_rank")
     profiles = materialize(
-        largest.groupBy("member", "groups").agg(
+        largest.groupBy("member").agg(
             F.min(weight).alias("cut"), F.collect_list("group").alias("aside")
         )
     )
-    cuts = profiles.select("member", "cut")
-    with_cuts, is_proposing = lookup(sized, cuts, "member"), weight < F.col("cut")
+    aside = [f"aside{position}" for position in range(at_least - 1)]
+    cuts = profiles.withColumns({name: F.get("aside", n) for n, name in enumerate(aside)})
+    with_cuts, is_proposing = lookup(sized, cuts.drop("aside"), "member"), weight < F.col("cut")
     listed = materialize(
         with_cuts.where(F.col("groups") <= _LISTED_GROUPS)
         .groupBy("member", "groups")
@@ -60,29 +64,28 @@ def pairs_sharing_groups(memberships: DataFrame, at_least: int) -> DataFrame:
         .where(F.col("partners") > F.pow("groups", 2))
     )
     proposing = mark_matches(with_cuts.where(is_proposing), listed.select("member"), "is_spared")
-    proposed = _pairs_in_slices(proposing).groupBy("a", "b").agg(F.count("*").alias("met"))
-
-    for side in "ab":
-        profile = profiles.toDF(side, f"groups_{side}", f"cut_{side}", f"aside_{side}")
-        proposed = lookup(proposed, profile, side)
     # Every group not yet counted lies at or above the lower cut, so that side has set it aside.
-    a_is_lower = F.col("cut_a") <= F.col("cut_b")
-    pair = ["a", "b", "groups_a", "groups_b"]
-    probes = proposed.select(
-        *pair,
-        F.col("met").alias("shared"),
-        F.when(a_is_lower, F.col("b")).otherwise(F.col("a")).alias("member"),
-        F.when(a_is_lower, F.col("aside_a")).otherwise(F.col("aside_b")).alias("aside"),
+    profile = F.struct("cut.size", "cut.group", "member", *aside)
+    probes = _pairs_in_slices(proposing.withColumn("member", profile)).select(
+        F.col("a.member").alias("lower"), "b.member", *[f"a.{name}" for name in aside]
     )
     held = sized.select("group", "member", F.lit(1).alias("found"))
-    for position in range(at_least - 1):
-        probed = lookup(
-            probes.withColumn("group", F.get("aside", position)), held, ["group", "member"], "left"
-        )
+    for position, name in enumerate(aside):
+        probed = lookup(probes.withColumnRenamed(name, "group"), held, ["group", "member"], "left")
+        if not position:
+            # The lookup has brought all proposals of a pair together.
+            probed = probed.groupBy(*probed.columns).agg(F.count("*").alias("shared"))
         shared = F.col("shared") + F.coalesce("found", F.lit(0))
         can_still_qualify = F.col("shared") >= position + 2
-        probes = probed.withColumn("shared", shared).where(can_still_qualify).drop("found")
-    return probes.select(*pair, "shared").unionByName(_pairs_of_listed(listed, at_least))
+        probes = probed.withColumn("shared", shared).where(can_still_qualify).drop("found", "group")
+
+    pairs = probes.select("lower", "member", "shared").union(_pairs_of_listed(listed, at_least))
+    pairs, named = pairs.toDF("a", "b", "shared"), F.struct("member", "groups")
+    for side in "ab":
+        pairs = lookup(pairs, members.select("number", named).toDF(side, f"of_{side}"), side)
+    a, b = F.least("of_a", "of_b"), F.greatest("of_a", "of_b")
+    ordered = pairs.select(a["member"], b["member"], a["groups"], b["groups"], "shared")
+    return ordered.toDF("a", "b", "groups_a", "groups_b", "shared")
 
 
 def _pairs_of_listed(listed: DataFrame, at_least: int) -> DataFrame:
@@ -90,15 +93,13 @@ def _pairs_of_listed(listed: DataFrame, at_least: int) -> DataFrame:
     keyed = listed.withColumn("first", F.explode("smallest"))
     keyed = keyed.withColumn("second", F.explode("smallest")).where("first < second")
     a, b = (
-        keyed.select("first", "second", F.struct("member", "groups", "all").alias(side))
+        keyed.select("first", "second", F.struct("member", "all").alias(side))
         for side in "ab"
     )
     met = a.hint("shuffle_hash").join(b, ["first", "second"]).where("a.member < b.member")
     counted = met.selectExpr(
         "a.member AS a",
         "b.member AS b",
-        "a.groups AS groups_a",
-        "b.groups AS groups_b",
         "bigint(size(array_intersect(a.all, b.all))) AS shared",
     )
     return counted.where(F.col("shared") >= at_least).distinct()

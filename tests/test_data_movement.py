@@ -112,3 +112,14 @@ def test_large_namespaces_are_compared_in_parcels(spark, target, plan_of, monkey
     counts = compare_namespaces(spark, *sides, ["name_basics"])
     assert 0 < sum(shuffles(plan_of(counts))) < 500
     assert_rows(counts, [("name_basics", 5000, 4998, 3, 1, 2)])
+
+
+def test_proposed_pairs_are_shuffled_once(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(similarity, "_LISTED_GROUPS", 0)
+    # No two members of a group of 30 meet again in one of their larger groups.
+    groups = "explode(array(id div 30, 100 + id % 31, 200 + id % 37)) AS g"
+    duo = spark.range(2000, 2002).selectExpr("explode(array(-1, -2, -3))", "id")
+    memberships = spark.range(1500).selectExpr(groups, "id").union(duo)
+    pairs = similarity.pairs_sharing_groups(memberships, 3)
+    assert len([rows for rows in shuffles(plan_of(pairs)) if rows > 20_000]) == 1
+    assert_rows(pairs, [(2000, 2001, 3, 3, 3)])
