@@ -13,7 +13,7 @@ from pyspark.sql import DataFrameWriter
 from reelkeep.backups.snapshots import SnapshotStore
 from reelkeep.catalog.reading import open_namespace
 from reelkeep.catalog.tables import TABLES
-from reelkeep.operators import joins, keyed, parcels, similarity
+from reelkeep.operators import differences, joins, keyed, parcels, similarity
 from reelkeep.plans.loading.upkeep import compare_namespaces
 from reelkeep.workspace import report_frame
 from tests.support import assert_rows, march
@@ -123,3 +123,11 @@ def test_proposed_pairs_are_shuffled_once(spark, plan_of, monkeypatch):
     pairs = similarity.pairs_sharing_groups(memberships, 3)
     assert len([rows for rows in shuffles(plan_of(pairs)) if rows > 20_000]) == 1
     assert_rows(pairs, [(2000, 2001, 3, 3, 3)])
+
+
+def test_large_restores_are_compared_in_parcels_with_their_surplus_copies(spark, monkeypatch):
+    monkeypatch.setattr(parcels, "BUCKET_ROWS", 10)
+    source, twice = people(spark, 0, 50), people(spark, 7, 8)
+    restored = people(spark, 1, 51, "if(id = 5, NULL, 'Ada')").union(twice).union(twice)
+    assert differences.count_differences(source, restored, ["nconst"], size=50) == 5
+    assert differences.count_differences(source, restored.limit(0), ["nconst"], size=50) == 50
