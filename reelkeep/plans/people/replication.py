@@ -12,6 +12,7 @@ from reelkeep.catalog.tables import TABLES
 from reelkeep.functions.times import micros, time_slot
 from reelkeep.operators.differences import copy_counts, difference, require_same_rows
 from reelkeep.operators.frames import union_all
+from reelkeep.operators.joins import candidates
 from reelkeep.operators.keyed import DELETED, apply_changes, insert_ignore, last_per_key
 from reelkeep.operators.ordered import number_rows
 from reelkeep.people.changes import (
@@ -163,18 +164,21 @@ def dangling_person_links(spark: SparkSession, data_dir: str) -> DataFrame:
     The change log covers only the person table. A copy that follows it must drop these rows too,
     or its foreign keys break.
     """
-    catalog = open_catalog(spark, data_dir)
-    links = union_all(
-        catalog.read(name).select("nconst", F.lit(name).alias("table_name"))
-        for name, spec in TABLES.items()
-        if PEOPLE.name in spec.parents
-    )
-    counts = links.groupBy(*links.columns).agg(F.count("*").alias("dangling_rows"))
+    catalog = open_catalog(spark, data_dir, keys=["title_basics", PEOPLE.name])
     latest = last_per_key(read_changes(spark, data_dir), PEOPLE.key, "lsn")
     deleted = latest.where(F.col("op") == DELETED).select(
         "nconst", F.col("lsn").alias("deleted_lsn"), F.col("committed_at").alias("deleted_at")
     )
-    return counts.join(deleted, "nconst")
+    deleted = materialize(deleted)
+
+    def count(name: str) -> DataFrame:
+        links = catalog.read(name).select("nconst", F.lit(name).alias("table_name"))
+        doubtful = candidates(links, deleted.select("nconst")).groupBy(*links.columns)
+        return materialize(doubtful.agg(F.count("*").alias("dangling_rows")))
+
+    # Each table is counted in a job of its own, so that no task holds the joins of several.
+    children = [name for name, spec in TABLES.items() if PEOPLE.name in spec.parents]
+    return union_all(run_together(spark, count, children).values()).join(deleted, "nconst")
 
 
 def replication_outages(

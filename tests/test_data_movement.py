@@ -15,8 +15,9 @@ from reelkeep.catalog.reading import open_namespace
 from reelkeep.catalog.tables import TABLES
 from reelkeep.operators import differences, joins, keyed, parcels, similarity
 from reelkeep.plans.loading.upkeep import compare_namespaces
+from reelkeep.plans.people.replication import dangling_person_links
 from reelkeep.workspace import report_frame
-from tests.support import assert_rows, march
+from tests.support import assert_rows, march, numbered, write_inputs
 
 
 @pytest.fixture
@@ -131,3 +132,21 @@ def test_large_restores_are_compared_in_parcels_with_their_surplus_copies(spark,
     restored = people(spark, 1, 51, "if(id = 5, NULL, 'Ada')").union(twice).union(twice)
     assert differences.count_differences(source, restored, ["nconst"], size=50) == 5
     assert differences.count_differences(source, restored.limit(0), ["nconst"], size=50) == 50
+
+
+def one_career(folder) -> str:
+    return write_inputs(
+        folder,
+        title_feed=numbered(("tt1",)),
+        name_feed=numbered(("nm1", "Ada", None, None, "actor", "tt1")),
+        principal_feed=numbered(("tt1", "1", "nm1")),
+        crew_feed=numbered(("tt1", "nm1", "nm1")),
+        rating_feed=numbered(("tt1", "7.0", "9")),
+        person_changes=[(1, march(1), None, "D", "nm1")],
+    )
+
+
+def test_dangling_links_are_counted_table_by_table(spark, tmp_path, plan_of):
+    links = dangling_person_links(spark, one_career(tmp_path))
+    assert plan_of(links).count("Join") == 1
+    assert_rows(links.select("nconst", "dangling_rows"), [("nm1", 1)] * 5)
