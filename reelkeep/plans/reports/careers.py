@@ -11,26 +11,26 @@ from reelkeep.functions.json import as_string, parse_json
 from reelkeep.functions.text import trim
 from reelkeep.operators.frames import compute_once, union_all
 from reelkeep.operators.joins import lookup
+from reelkeep.workspace import materialize, run_together
 
 
 def person_filmography(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each person's titles across credits, directing and writing."""
-    catalog, pair = open_catalog(spark, data_dir), ["tconst", "nconst"]
-    links = union_all(
-        [
-            catalog.read("principals").select(*pair),
-            catalog.read("crew_directors").withColumn("directed", F.lit(True)),
-            catalog.read("crew_writers").withColumn("written", F.lit(True)),
-        ]
-    )
-    work = links.groupBy(*pair).agg(
-        *[F.bool_or(role).alias(role) for role in ("directed", "written")]
-    )
-    titles = (
-        catalog.read("title_basics")
-        .select("tconst", "startyear")
-        .join(real_ratings(catalog), "tconst", "left")
-    )
+    catalog = open_catalog(spark, data_dir, keys=["title_basics", "name_basics"])
+    pair = ["tconst", "nconst"]
+    plans = {
+        "starts": catalog.read("title_basics").select("tconst", "startyear"),
+        "ratings": real_ratings(catalog),
+        "credited": catalog.read("principals").select(*pair),
+        "directed": catalog.read("crew_directors").withColumn("directed", F.lit(True)),
+        "written": catalog.read("crew_writers").withColumn("written", F.lit(True)),
+    }
+    # All are partitioned by title, so in a single plan each task would hold the joins of them all.
+    parts = run_together(spark, lambda name: materialize(plans[name]), plans)
+    starts, ratings, *links = parts.values()
+    titles = materialize(starts.join(ratings, "tconst", "left"))
+    roles = [F.bool_or(role).alias(role) for role in ("directed", "written")]
+    work = union_all(links).groupBy(*pair).agg(*roles)
     by_votes = F.when(F.col("numvotes").isNotNull(), F.struct(-F.col("numvotes"), "tconst"))
     careers = (
         lookup(work, titles, "tconst")

@@ -16,6 +16,7 @@ from reelkeep.catalog.tables import TABLES
 from reelkeep.operators import differences, joins, keyed, parcels, similarity
 from reelkeep.plans.loading.upkeep import compare_namespaces
 from reelkeep.plans.people.replication import dangling_person_links
+from reelkeep.plans.reports.careers import person_filmography
 from reelkeep.workspace import report_frame
 from tests.support import assert_rows, march, numbered, write_inputs
 
@@ -150,3 +151,9 @@ def test_dangling_links_are_counted_table_by_table(spark, tmp_path, plan_of):
     links = dangling_person_links(spark, one_career(tmp_path))
     assert plan_of(links).count("Join") == 1
     assert_rows(links.select("nconst", "dangling_rows"), [("nm1", 1)] * 5)
+
+
+def test_a_filmography_is_summed_apart_from_the_parent_checks(spark, tmp_path, plan_of):
+    careers = person_filmography(spark, one_career(tmp_path))
+    assert plan_of(careers).count("Join") == 2
+    assert_rows(careers, [("nm1", "Ada", 1, 1, 1, None, None, 7.0, "tt1")])
