@@ -15,6 +15,7 @@ from reelkeep.catalog.reading import open_namespace
 from reelkeep.catalog.refresh import Timeline
 from reelkeep.catalog.tables import TABLES
 from reelkeep.operators.frames import union_all
+from reelkeep.operators.joins import candidates
 from reelkeep.plans.loading.upkeep import compare_namespaces
 from reelkeep.specs import TableSpec
 from reelkeep.workspace import run_together
@@ -39,7 +40,13 @@ def refresh_catalog(spark: SparkSession, data_dir: str, target: str | None = Non
     timeline = Timeline(spark, data_dir, target)
     loaded = {name: timeline.namespace.read(name) for name in TABLES}
     final = timeline.advance()
-    return union_all(_net_changes(loaded[name], final.read(name), TABLES[name]) for name in TABLES)
+
+    def changes(name: str) -> DataFrame:
+        keys = timeline.mentioned(name)
+        before, after = candidates(loaded[name], keys), candidates(final.read(name), keys)
+        return _net_changes(before, after, TABLES[name])
+
+    return union_all(map(changes, TABLES))
 
 
 def compare_catalogs(

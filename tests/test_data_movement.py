@@ -14,10 +14,12 @@ from reelkeep.backups.snapshots import SnapshotStore
 from reelkeep.catalog.reading import open_namespace
 from reelkeep.catalog.tables import TABLES
 from reelkeep.operators import differences, joins, keyed, parcels, similarity
+from reelkeep.plans.loading.deliveries import refresh_catalog
 from reelkeep.plans.loading.upkeep import compare_namespaces
 from reelkeep.plans.people.replication import dangling_person_links
 from reelkeep.plans.reports.careers import person_filmography
 from reelkeep.workspace import report_frame
+from tests.awkward_inputs import as_updates
 from tests.support import assert_rows, march, numbered, write_inputs
 
 
@@ -100,6 +102,17 @@ def test_items_with_many_common_features_are_matched_without_pairs(spark, plan_o
     assert_rows(nearest, expected)
 
 
+def test_net_changes_are_sought_only_under_the_delivered_keys(spark, tmp_path, plan_of):
+    folder = write_inputs(
+        tmp_path,
+        name_feed=numbered(*[(f"nm{n}", "Ada") for n in range(5000)]),
+        feed_updates=as_updates(march(1), {"name_feed": [(1, "nm1", "Bo"), (2, "nm2", "Ada")]}),
+    )
+    changes = refresh_catalog(spark, folder)
+    assert 0 < sum(shuffles(plan_of(changes))) < 100
+    assert_rows(changes, [("name_basics", "nm1", 0, "", "updated", "Ada\t\t", "Bo\t\t")])
+
+
 def test_large_namespaces_are_compared_in_parcels(spark, target, plan_of, monkeypatch):
     monkeypatch.setattr(parcels, "BUCKET_ROWS", 2000)
     names = "CASE id WHEN 7 THEN NULL WHEN 8 THEN {} WHEN 9 THEN {} ELSE 'Ada' END"
