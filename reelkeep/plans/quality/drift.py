@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelkeep.catalog.refresh import read_updates
 from reelkeep.functions.numbers import integer, real_number
-from reelkeep.functions.text import clean
+from reelkeep.functions.text import MISSING, clean
 from reelkeep.operators.frames import compute_once, union_all
 from reelkeep.sources.inputs import FEEDS, read_feeds
 
@@ -24,8 +24,13 @@ def _form_counts(feeds: dict[str, DataFrame], *by: str) -> DataFrame:
         )
         for name, lines in feeds.items()
     )
+    field = F.col("field")
+    # Nearly every field is settled by the first three tests, which neither trim nor parse it.
     form = (
-        F.when(clean("field").isNull(), "missing")
+        F.when(field.isNull() | (field == MISSING), "missing")
+        .when(field.between(":", "[~") | field.between("]", "~"), "text")
+        .when(field.rlike(r"\A[0-9]{1,18}\z"), "integer")
+        .when(clean("field").isNull(), "missing")
         .when(integer("field").isNotNull(), "integer")
         .when(real_number("field").isNotNull(), "decimal")
         .otherwise("text")

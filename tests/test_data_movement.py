@@ -11,12 +11,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from reelkeep.backups.snapshots import SnapshotStore
-from reelkeep.catalog.reading import open_namespace
+from reelkeep.catalog.reading import FeedCatalog, open_namespace
 from reelkeep.catalog.tables import TABLES
 from reelkeep.operators import differences, joins, keyed, parcels, similarity
 from reelkeep.plans.loading.deliveries import refresh_catalog
 from reelkeep.plans.loading.upkeep import compare_namespaces
 from reelkeep.plans.people.replication import dangling_person_links
+from reelkeep.plans.quality import drift
 from reelkeep.plans.reports.careers import person_filmography
 from reelkeep.workspace import report_frame
 from tests.awkward_inputs import as_updates
@@ -129,6 +130,19 @@ def test_large_namespaces_are_compared_in_parcels(spark, target, plan_of, monkey
     assert_rows(counts, [("name_basics", 5000, 4998, 3, 1, 2)])
 
 
+def test_plain_fields_get_their_form_without_being_parsed(spark, tmp_path, monkeypatch):
+    def forms(*fields: str | None):
+        lines = numbered(*[("tt1", None, field) for field in fields])
+        feed = FeedCatalog(spark, write_inputs(tmp_path / str(len(fields)), rating_feed=lines))
+        counts = drift._form_counts({"rating_feed": feed.feed("rating_feed")})
+        return counts.where("column_name = 'numvotes'").select("counts.*")
+
+    odd = "", " \\N", "\\N ", "+7", "7\n", "9" * 19, "1e3", ".5", "\\n", "7a", "é", "~~"
+    assert_rows(forms(*odd), [(12, 3, 2, 3, 4)])
+    monkeypatch.setattr(drift, "clean", lambda field: drift.F.raise_error(field))
+    assert_rows(forms(None, "\\N", "12", "Ada", "tt1", '["Bo"]'), [(6, 2, 1, 0, 3)])
+
+
 def test_proposed_pairs_are_shuffled_once(spark, plan_of, monkeypatch):
     monkeypatch.setattr(similarity, "_LISTED_GROUPS", 0)
     # No two members of a group of 30 meet again in one of their larger groups.
