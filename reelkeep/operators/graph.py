@@ -8,7 +8,9 @@ per membership however large a group is. Lineage is cut in the shared folder as
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,9 @@ _PASSES_PER_CUT = 5
 _USUAL_HOPS = 10
 # Once no more memberships than this are left on those paths, one task follows them to their ends.
 _MEMBERSHIPS_PER_TASK = 500_000
+# Scores travel between blocks of about so many memberships, unless a group is too large for any.
+_BLOCK_MEMBERSHIPS = 1_000_000
+_LARGEST_BLOCKED_GROUP = 4_000_000
 
 
 def follow_to_roots(links: DataFrame) -> DataFrame:
@@ -177,10 +182,101 @@ def breadth_first(memberships: DataFrame, start: DataFrame, member_count: int) -
 def influence(memberships: DataFrame, passes: int, damping: float) -> DataFrame:
     """PageRank through the groups: ``member``, its number of ``groups`` and its ``score``.
 
-    Members share their score equally among their groups, and groups among their members. The
-    passes run on numbers in place of the ids, and reuse the two shuffles of the memberships.
+    Members share their score equally among their groups, and groups among their members.
     """
     memberships = memberships.toDF("group", "member")
+    # Counted by hash, groups may seem larger than they are, but few rows are shuffled.
+    lumps = memberships.groupBy(F.pmod(F.xxhash64("group"), F.lit(2**14))).count()
+    total, largest = lumps.agg(F.sum("count"), F.max("count")).first()
+    if passes < 1 or not total or largest > _LARGEST_BLOCKED_GROUP:
+        return _influence_by_rows(memberships, passes, damping)
+    return _influence_by_blocks(memberships, passes, damping, total // _BLOCK_MEMBERSHIPS + 1)
+
+
+def _flat(rows: pa.Table, name: str) -> tuple[np.ndarray, np.ndarray]:
+    """The values of a column of lists end to end, and the bounds of each list among them."""
+    lists = rows[name].combine_chunks()
+    return lists.flatten().to_numpy(), np.append(0, lists.value_lengths().to_numpy().cumsum())
+
+
+def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+
+
+def _routes_of_block(links: pa.Table) -> pa.Table:
+    """Per ``home``, its members in a block, and the ``seats`` there of each membership's member."""
+    links = links.sort_by([("home", "ascending"), ("number", "ascending")])
+    homes, numbers = links["home"].to_numpy(), links["number"].to_numpy()
+    is_first = np.diff(numbers, prepend=-1) != 0
+    bounds = np.flatnonzero(np.diff(homes, prepend=-1, append=-1))
+    seat_bounds = np.append(0, is_first.cumsum())[bounds]
+    group_numbers = links["group"].combine_chunks().dictionary_encode().indices.to_numpy()
+    routes = {
+        "block": links["block"].take(bounds[:-1]),
+        "home": homes[bounds[:-1]],
+        "numbers": _lists(numbers[is_first], seat_bounds),
+        "degrees": _lists(links["groups"].to_numpy()[is_first], seat_bounds),
+        "seats": _lists((is_first.cumsum() - 1).astype(np.int32), bounds),
+        "groups": _lists(group_numbers, bounds),
+    }
+    return pa.table(routes)
+
+
+def _share_within_groups(routes: pa.Table, inbox: pa.Table) -> pa.Table:
+    routes, inbox = routes.sort_by("home"), inbox.sort_by("home")
+    (seats, _), (groups, _) = _flat(routes, "seats"), _flat(routes, "groups")
+    given, bounds = _flat(inbox, "shares")
+    held = np.bincount(groups, given[seats]) / np.bincount(groups)
+    return inbox.set_column(2, "shares", _lists(np.bincount(seats, held[groups]), bounds))
+
+
+def _influence_by_blocks(
+    memberships: DataFrame, passes: int, damping: float, blocks: int
+) -> DataFrame:
+    """Each group lives in a ``block`` and each member in a ``home``, both chosen by hash.
+
+    A home and a block agree once on the order of the members that concern both. After that they
+    exchange only arrays of shares, with one number per member however many groups it has there.
+    """
+
+    def renew(routes: pa.Table, inbox: pa.Table) -> pa.Table:
+        routes, inbox = routes.sort_by("block"), inbox.sort_by("block")
+        (numbers, _), (degrees, _) = _flat(routes, "numbers"), _flat(routes, "degrees")
+        received, bounds = _flat(inbox, "shares")
+        _, owners = np.unique(numbers, return_inverse=True)
+        scores = 1 - damping + damping * np.bincount(owners, received)
+        return inbox.set_column(2, "shares", _lists(scores[owners] / degrees, bounds))
+
+    memberships = memberships.dropna()
+    members = memberships.groupBy("member").agg(F.count("*").alias("groups"))
+    members = materialize(members.withColumn("number", F.monotonically_increasing_id()))
+    block, home = (F.pmod(F.xxhash64(name), F.lit(blocks)) for name in ("group", "number"))
+    links = lookup(memberships, members, "member").withColumns({"block": block, "home": home})
+    ends, address = ["block", "home"], "block bigint, home bigint"
+    lists = "numbers array<bigint>, degrees array<bigint>, seats array<int>, groups array<int>"
+    by_block = links.drop("member").groupBy("block")
+    routes = materialize(by_block.applyInArrow(_routes_of_block, f"{address}, {lists}"))
+
+    def deliver(mail: DataFrame, to: str, needs: list[str], answer: Callable) -> DataFrame:
+        known = routes.select(*ends, *needs).toDF(*ends, *needs).groupBy(to)
+        inboxes = known.cogroup(mail.toDF(*ends, "shares").groupBy(to))
+        return inboxes.applyInArrow(answer, f"{address}, shares array<double>")
+
+    first_shares = F.transform("degrees", lambda degree: 1 / degree).alias("shares")
+    mail = materialize(routes.select(*ends, first_shares))
+    for done in range(1, passes + 1):
+        mail = deliver(mail, "block", ["seats", "groups"], _share_within_groups)
+        if done < passes:
+            mail = deliver(mail, "home", ["numbers", "degrees"], renew)
+            mail = mail if done % _PASSES_PER_CUT else materialize(mail)
+    received = mail.join(routes, ends).select(F.inline(F.arrays_zip("numbers", "shares")))
+    score = (1 - damping + damping * F.sum("share")).alias("score")
+    scores = received.toDF("number", "share").groupBy("number").agg(score)
+    return members.join(scores, "number").select("member", "groups", "score")
+
+
+def _influence_by_rows(memberships: DataFrame, passes: int, damping: float) -> DataFrame:
+    """The passes run on numbers in place of the ids, and spread even a huge group over tasks."""
     degree = F.count("*").alias("groups")
 
     def numbered(side: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrameWriter
 from reelkeep.backups.snapshots import SnapshotStore
 from reelkeep.catalog.reading import FeedCatalog, open_namespace
 from reelkeep.catalog.tables import TABLES
-from reelkeep.operators import differences, joins, keyed, parcels, similarity
+from reelkeep.operators import differences, graph, joins, keyed, parcels, similarity
 from reelkeep.plans.loading.deliveries import refresh_catalog
 from reelkeep.plans.loading.upkeep import compare_namespaces
 from reelkeep.plans.people.replication import dangling_person_links
@@ -143,6 +143,16 @@ def test_plain_fields_get_their_form_without_being_parsed(spark, tmp_path, monke
     assert_rows(forms(None, "\\N", "12", "Ada", "tt1", '["Bo"]'), [(6, 2, 1, 0, 3)])
 
 
+def test_scores_travel_between_blocks_as_arrays(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(graph, "_BLOCK_MEMBERSHIPS", 2000)
+    memberships = spark.range(5000).selectExpr("id div 3 AS g", "hash(id) % 20 AS m").distinct()
+    scores = graph.influence(memberships, 3, 0.85)
+    assert 0 < max(shuffles(plan_of(scores))) < 200
+    expected = graph._influence_by_rows(memberships.toDF("group", "member"), 3, 0.85)
+    by_member = [{row[:2]: row.score for row in rows.collect()} for rows in (scores, expected)]
+    assert by_member[0] == pytest.approx(by_member[1])
+
+
 def test_proposed_pairs_are_shuffled_once(spark, plan_of, monkeypatch):
     monkeypatch.setattr(similarity, "_LISTED_GROUPS", 0)
     # No two members of a group of 30 meet again in one of their larger groups.
