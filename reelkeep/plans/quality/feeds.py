@@ -22,7 +22,7 @@ from reelkeep.operators.constraints import (
     violations,
 )
 from reelkeep.operators.frames import compute_once, union_all
-from reelkeep.operators.joins import lookup
+from reelkeep.operators.joins import candidates, lookup, mark_candidates
 from reelkeep.sources.inputs import FEEDS, read_input
 from reelkeep.workspace import materialize, output_folder, report_frame, run_together, save
 
@@ -80,7 +80,10 @@ def dropped_feed_rows(spark: SparkSession, data_dir: str, target: str | None = N
         spec, is_eligible = TABLES[name], F.col("outcome") == ELIGIBLE
         judged = judge(catalog.offered(name), spec, catalog.keys)
         judged = materialize(judged.select("line_no", "element_pos", "outcome", *spec.key))
-        ranked = lookup(judged, repeated_keys(judged.where(is_eligible), spec), spec.key, "left")
+        repeated = materialize(repeated_keys(judged.where(is_eligible), spec))
+        marked = mark_candidates(judged, repeated.select(*spec.key), "may_repeat")
+        doubtful = marked.where(~is_eligible | F.col("may_repeat"))
+        ranked = lookup(doubtful, repeated, spec.key, "left")
         element = [F.col(spec.column_names[-1]).alias("element")] if spec.list_field else []
         losers = ranked.where(~is_eligible | (place_in_feed() > F.col("first_place"))).select(
             "line_no",
@@ -89,7 +92,8 @@ def dropped_feed_rows(spark: SparkSession, data_dir: str, target: str | None = N
             F.when(is_eligible, F.col("first_place.line_no")).alias("kept_line_no"),
             *element,
         )
-        raw = catalog.feed(spec.feed)
+        losers = materialize(losers)
+        raw = candidates(catalog.feed(spec.feed), losers.select("line_no"))
         if spec.list_field:
             raw = raw.drop(*[other.list_field for other in TABLES.values() if other.list_field])
         stored = save(lookup(losers, raw, "line_no"), f"{folder}/{name}")

@@ -18,6 +18,7 @@ from reelkeep.plans.loading.deliveries import refresh_catalog
 from reelkeep.plans.loading.upkeep import compare_namespaces
 from reelkeep.plans.people.replication import dangling_person_links
 from reelkeep.plans.quality import drift
+from reelkeep.plans.quality.feeds import dropped_feed_rows
 from reelkeep.plans.reports.careers import person_filmography
 from reelkeep.workspace import report_frame
 from tests.awkward_inputs import as_updates
@@ -194,3 +195,10 @@ def test_a_filmography_is_summed_apart_from_the_parent_checks(spark, tmp_path, p
     careers = person_filmography(spark, one_career(tmp_path))
     assert plan_of(careers).count("Join") == 2
     assert_rows(careers, [("nm1", "Ada", 1, 1, 1, None, None, 7.0, "tt1")])
+
+
+def test_raw_lines_are_shuffled_only_if_they_lost_a_row(spark, tmp_path, target, written):
+    lines = numbered(*[(f"nm{n % 5000}", "Ada") for n in range(5001)])
+    dropped = dropped_feed_rows(spark, write_inputs(tmp_path, name_feed=lines), target)
+    assert_rows(dropped, [("name_basics", 5001, 0, "duplicate", 1)])
+    assert 0 < sum(shuffles(written[f"{target}/name_basics"])) < 100
