@@ -103,14 +103,17 @@ class Breeder:
         return (np.cumsum(np.bincount(packing) > 0) - 1)[packing]
 
     def evolve(self, population: list[np.ndarray], births: int) -> list[np.ndarray]:
-        """The population, fittest first, after each new child has competed with its weakest."""
+        """The population, fittest first, after each new child has competed with its weakest.
+
+        Breeding ends at a proven optimum, or once ``births`` children in a row have saved no bin.
+        """
         rated = sorted(((self.cost(packing), packing) for packing in population), key=_cost_of)
-        for _ in range(births):
-            if self.is_optimal(rated[0][1]):
-                break
+        fruitless = 0
+        while fruitless < births and not self.is_optimal(rated[0][1]):
             first, second, donor = self.random.integers(len(rated), size=3)
             crossed = self.crossover(rated[min(first, second)][1], rated[donor][1])
             child = self.repair(self.mutate(crossed))
+            fruitless = 0 if child.max() < rated[0][1].max() else fruitless + 1
             if (cost := self.cost(child)) not in map(_cost_of, rated):
                 insort(rated, (cost, child), key=_cost_of)
                 rated.pop()

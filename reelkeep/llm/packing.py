@@ -38,13 +38,17 @@ _DISORDER_STEP = 0.01
 
 @dataclass(frozen=True)
 class Evolution:
-    """The effort spent on each lot. ``births`` counts the children per island and epoch."""
+    """The effort spent on each lot.
+
+    In each epoch an island breeds for as long as that pays: until its best packing is provably
+    optimal, or ``births`` children in a row have saved no sequence.
+    """
 
     lot_size: int = 16_384
     islands: int = 3
-    population: int = 3
-    epochs: int = 2
-    births: int = 12
+    population: int = 6
+    epochs: int = 3
+    births: int = 64
     elites: int = 1
     seed: int = 0
 

@@ -84,3 +84,12 @@ def test_no_documents_give_no_rows(spark):
     packed = pack_documents(documents(spark, []), default_tokenizer(), 0)
     assert packed.isEmpty()
     assert join_sequences(packed).isEmpty()
+
+
+def test_the_default_search_goes_on_while_it_saves_sequences():
+    dice, plan = np.random.default_rng(0), Evolution()
+    breeder = Breeder(np.sort(dice.integers(400, 1000, 6000)), 2048, dice)
+    founders = [breeder.founder(0.01 * step) for step in range(plan.population)]
+    bred = breeder.evolve(founders, plan.births)[0]
+    assert min(founder.max() for founder in founders) - bred.max() >= 40
+    assert np.bincount(bred, breeder.sizes).max() <= 2048
