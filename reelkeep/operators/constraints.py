@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from reelkeep.functions.text import failed_checks, list_elements
 from reelkeep.operators.frames import any_of, compute_once
-from reelkeep.operators.joins import lookup, mark_matches
+from reelkeep.operators.joins import lookup, mark_candidates, mark_matches
 from reelkeep.specs import ForeignKey, TableSpec
+from reelkeep.workspace import materialize
 
 # Gives the distinct keys of a parent table, by the table's name.
 ParentKeys = Callable[[str], DataFrame]
@@ -190,12 +191,26 @@ def violations(offered: DataFrame, spec: TableSpec, parent_keys: ParentKeys) ->
 
     ``rule_name`` is not_null, length, range, foreign_key or primary_key. As in SQL, a key that
     holds a null breaks neither of the last two.
+
+    The repeated keys and the missing parents are found first, from the ids alone. Whole rows are
+    then shuffled only if they may have one of those, or break a limit.
     """
-    marked, found = _mark_parents(offered, spec, parent_keys)
-    marked = lookup(marked, repeated_keys(offered, spec), spec.key, "left")
-    checks = broken_limits(offered, spec)
-    for link, is_found in found.items():
-        checks[f"foreign_key:{','.join(link.columns)}"] = ~is_found & ~_has_null(link.columns)
+    checks, repeated = broken_limits(offered, spec), materialize(repeated_keys(offered, spec))
+    missing = {}
+    for link in spec.foreign_keys:
+        named = offered.select(*link.columns).distinct()
+        known = parent_keys(link.parent).toDF(*link.columns)
+        missing[link] = materialize(named.join(known, list(link.columns), "left_anti"))
+
+    marked, doubts = offered, [breaks_a_limit(offered, spec)]
+    for number, keys in enumerate([repeated.select(*spec.key), *missing.values()]):
+        marked = mark_candidates(marked, keys, f"_doubt{number}")
+        doubts.append(F.col(f"_doubt{number}"))
+    marked = marked.where(any_of(doubts))
+    for number, (link, keys) in enumerate(missing.items()):
+        marked = mark_matches(marked, keys, f"_missing{number}")
+        checks[f"foreign_key:{','.join(link.columns)}"] = F.col(f"_missing{number}")
+    marked = lookup(marked, repeated, spec.key, "left")
     checks[f"primary_key:{','.join(spec.key)}"] = place_in_feed() > F.col("first_place")
 
     broken = F.concat_ws(" ", *[F.when(failed, name) for name, failed in checks.items()])

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrameWriter
 from reelkeep.backups.snapshots import SnapshotStore
 from reelkeep.catalog.reading import FeedCatalog, open_namespace
 from reelkeep.catalog.tables import TABLES
-from reelkeep.operators import differences, graph, joins, keyed, parcels, similarity
+from reelkeep.operators import constraints, differences, graph, joins, keyed, parcels, similarity
 from reelkeep.plans.loading.deliveries import refresh_catalog
 from reelkeep.plans.loading.upkeep import compare_namespaces
 from reelkeep.plans.people.replication import dangling_person_links
@@ -144,6 +144,17 @@ def test_plain_fields_get_their_form_without_being_parsed(spark, tmp_path, monke
     assert_rows(forms(None, "\\N", "12", "Ada", "tt1", '["Bo"]'), [(6, 2, 1, 0, 3)])
 
 
+def test_an_audit_shuffles_whole_rows_only_if_they_are_in_doubt(spark, tmp_path, plan_of):
+    titles = [(f"tt{n}",) for n in range(5000)]
+    ratings = numbered(*titles, ("tt1",), ("unknown",))
+    folder = write_inputs(tmp_path, title_feed=numbered(*titles), rating_feed=ratings)
+    catalog = FeedCatalog(spark, folder)
+    found = constraints.violations(catalog.offered("ratings"), TABLES["ratings"], catalog.keys)
+    assert 0 < sum(shuffles(plan_of(found))) < 100
+    expected = [("primary_key", 5001), ("foreign_key", 5002)]
+    assert_rows(found.select("rule_name", "line_no"), expected)
+
+
 def test_scores_travel_between_blocks_as_arrays(spark, plan_of, monkeypatch):
     monkeypatch.setattr(graph, "_BLOCK_MEMBERSHIPS", 2000)
     memberships = spark.range(5000).selectExpr("id div 3 AS g", "hash(id) % 20 AS m").distinct()
