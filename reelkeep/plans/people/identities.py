@@ -9,7 +9,7 @@ from reelkeep.catalog.reading import open_catalog
 from reelkeep.functions.text import MISSING, ascii_lower, fold_spelling
 from reelkeep.operators.frames import all_of, union_all
 from reelkeep.operators.graph import connected_components
-from reelkeep.operators.joins import lookup
+from reelkeep.operators.joins import candidates, lookup
 from reelkeep.operators.similarity import one_deletion, one_edit_neighbours
 from reelkeep.people.requests import accepted_writes, parse_requests, winning_writes
 from reelkeep.sources.inputs import read_input
@@ -23,6 +23,8 @@ _YEARS_IN_FASHION = 10
 _SAME_DEATH_YEAR = 1 / 30
 # At this length, a name one letter away is half expected by chance. Each further letter halves it.
 _TELLING_LENGTH = 6
+# Clues whose hashes collide are told apart later, so the hashes can do without some of their bits.
+_SPARED_BITS = 24
 
 _YEARS = 3
 # In a shorter name, one changed letter usually makes another name.
@@ -91,10 +93,11 @@ def _typo_clues(born: DataFrame) -> DataFrame:
     usable, length = materialize(spellings.where("is_one_person")), F.length("spelling")
     longer = one_deletion(weakened(usable, length), "spelling")
     existing = usable.select("birthyear", F.col("spelling").alias("shortened"))
+    cut = candidates(longer, existing).join(existing, existing.columns, "left_semi")
     return union_all(
         [
             _dated_clues(longer, "replaced", "position", "shortened"),
-            _dated_clues(longer.join(existing, existing.columns, "left_semi"), "cut", "shortened"),
+            _dated_clues(materialize(cut), "cut", "shortened"),
             _dated_clues(weakened(usable, length + 1), "cut", "spelling"),
         ]
     )
@@ -111,13 +114,14 @@ def _matches(evidence: DataFrame) -> DataFrame:
     """The (clue, nconst) rows of the clues that several people share without conflicting years.
 
     Most clues have a single bearer. They are weeded out by their hashes, which are cheaper to
-    shuffle than the clues themselves.
+    shuffle than the clues themselves, and are screened out where they are made.
     """
-    hashed, person = evidence.withColumn("digest", F.xxhash64("clue")), F.xxhash64("nconst")
-    digests = hashed.groupBy("digest").agg((F.min(person) != F.max(person)).alias("shared"))
-    shared = lookup(hashed, materialize(digests.where("shared")), "digest", "left_semi")
-    shared = materialize(shared.distinct())
-    verdicts = shared.groupBy("clue").agg(_years_agree().alias("sound"))
+    hashed = evidence.withColumn("digest", F.shiftrightunsigned(F.xxhash64("clue"), _SPARED_BITS))
+    repeated = hashed.select("digest").repartition("digest").groupBy("digest").count()
+    shared = candidates(hashed, repeated.where("count > 1").select("digest"))
+    shared = materialize(shared.drop("digest").distinct())
+    is_sound = _years_agree() & (F.min("nconst") != F.max("nconst"))
+    verdicts = shared.groupBy("clue").agg(is_sound.alias("sound"))
     return materialize(lookup(shared, verdicts.where("sound"), "clue").select("clue", "nconst"))
 
 

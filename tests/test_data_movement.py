@@ -16,6 +16,7 @@ from reelkeep.catalog.tables import TABLES
 from reelkeep.operators import constraints, differences, graph, joins, keyed, parcels, similarity
 from reelkeep.plans.loading.deliveries import refresh_catalog
 from reelkeep.plans.loading.upkeep import compare_namespaces
+from reelkeep.plans.people import identities
 from reelkeep.plans.people.replication import dangling_person_links
 from reelkeep.plans.quality import drift
 from reelkeep.plans.quality.feeds import dropped_feed_rows
@@ -104,6 +105,13 @@ def test_items_with_many_common_features_are_matched_without_pairs(spark, plan_o
     assert_rows(nearest, expected)
 
 
+def test_clues_that_nobody_shares_are_shuffled_only_once_as_hashes(spark, written):
+    years = "1950 AS birthyear", "2000 AS deathyear"
+    clues = spark.range(5000).selectExpr("'c' || greatest(id, 1) clue", "'nm' || id nconst", *years)
+    assert_rows(identities._matches(clues), [("c1", "nm0"), ("c1", "nm1")])
+    assert 0 < sum(shuffles(*written.values())) < 5100
+
+
 def test_net_changes_are_sought_only_under_the_delivered_keys(spark, tmp_path, plan_of):
     folder = write_inputs(
         tmp_path,
